@@ -11,11 +11,10 @@ from alsoliked.learning.factors import FactorSettings, fit_factors
 from alsoliked.operators.groups import group_sizes, lookup, shuffle_partitions, top_per_group
 from alsoliked.sources.scratch import materialize
 
-ITEM_VECTORS = FactorSettings(rank=16, iterations=5, regularization=0.05, confidence=10.0)
-TASTE_VECTORS = FactorSettings(rank=16, iterations=5, regularization=0.05, confidence=3.0)
+TASTE_FACTORS = FactorSettings(rank=16, iterations=5, regularization=0.1, confidence=3.0)
 
 
-def item_embeddings(preferences: DataFrame, settings: FactorSettings = ITEM_VECTORS) -> DataFrame:
+def item_embeddings(preferences: DataFrame, settings: FactorSettings = TASTE_FACTORS) -> DataFrame:
     """Each item's ``n_users`` and an ``embedding`` that lies near those with a like audience."""
     directions = _directions(fit_factors(preferences, settings).items, "item_id", settings.rank)
     return group_sizes(preferences, "item_id", "n_users").join(directions, "item_id")
@@ -25,7 +24,7 @@ def taste_segments(
     ratings: DataFrame,
     n_segments: int = 12,
     n_typical_items: int = 10,
-    settings: FactorSettings = TASTE_VECTORS,
+    settings: FactorSettings = TASTE_FACTORS,
 ) -> DataFrame:
     """Each user's ``segment``, with its ``segment_size`` and ``typical_items``.
 

@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alsoliked.functions.vectors import elementwise
+from alsoliked.functions.vectors import elementwise, length
 from alsoliked.operators.groups import group_sizes, lookup, running_totals
 from alsoliked.operators.sampling import DEFAULT_SEED
 from alsoliked.sources.scratch import enable_checkpoints, materialize
@@ -88,11 +88,27 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings) -> Factors:
         numbers = F.sequence("first_shard", F.col("first_shard") + F.col("n_shards") - 1)
         owners = shards[key].select(key, F.explode(numbers).alias("id"))
         factors = elementwise(F.sum if implicit else F.avg, "features", settings.rank)
-        return owners.join(learned, "id").groupBy(key).agg(factors.alias("factors"))
+        return materialize(owners.join(learned, "id").groupBy(key).agg(factors.alias("factors")))
 
     return Factors(merged("user_id", model.userFactors), merged("item_id", model.itemFactors))
 
 
+def with_popularity(factors: Factors, preferences: DataFrame, weight: float) -> Factors:
+    """Append a coordinate that adds ``weight`` times an item's share of all users to its scores.
+
+    A few ratings say little about a user's taste, and this prior leans such lists towards the hits.
+    """
+    n_users, mean_length = factors.users.agg(F.count("*"), F.avg(length("factors"))).first()
+    # On the scale of the other coordinates it keeps the bounds of a search by length tight.
+    scale = mean_length or 1.0
+    prior = F.col("size") * (weight / scale / max(n_users, 1))
+    items = factors.items.join(group_sizes(preferences, "item_id", "size"), "item_id")
+    return Factors(
+        factors.users.withColumn("factors", F.array_append("factors", scale)),
+        items.select("item_id", F.array_append("factors", prior).alias("factors")),
+    )
+
+
 def _number_shards(ratings: DataFrame, key: str) -> DataFrame:
     n_shards = F.ceil(F.col("size") / MAX_SHARD_SIZE).alias("n_shards")
     owners = group_sizes(ratings, key, "size").select(key, n_shards)

@@ -98,7 +98,11 @@ def _search_shelves(visits: DataFrame, items: DataFrame, seen: DataFrame, n: int
     calls = visits.select(*call).distinct().repartition(n_tasks, *call)
     shelves = lookup(calls, items.groupBy("shelf").agg(entries), "shelf")
     visitors = visits.select("user_id", "factors", *call).join(seen, ["user_id", "shelf"], "left")
-    left, right = (side.repartition(n_tasks, *call).groupBy(*call) for side in (visitors, shelves))
+    # Both sides descend from the visits; new column identities keep Spark from confusing them.
+    left, right = (
+        side.repartition(n_tasks, *call).toDF(*side.columns).groupBy(*call)
+        for side in (visitors, shelves)
+    )
     user_type, item_type = dict(visits.dtypes)["user_id"], dict(items.dtypes)["item_id"]
     schema = f"user_id {user_type}, item_id {item_type}, score double"
     return left.cogroup(right).applyInArrow(best_on_shelf, schema)

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
 
-_TASKS_PER_CORE = 4
-
 Keys = str | Sequence[str]
 
 
@@ -28,17 +26,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def expansion_partitions(spark: SparkSession) -> int:
-    """How many tasks should share a step that turns few rows into many.
-
-    Adaptive execution sizes tasks by what they read, and would merge such a step into too few.
-    """
-    return max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-
-
 def group_sizes(rows: DataFrame, keys: Keys, name: str) -> DataFrame:
     """The number of rows per key, in a column called ``name``."""
-    return rows.groupBy(*_names(keys)).agg(F.count("*").alias(name))
+    return rows.groupBy(*_names(keys)).agg(F.expr(f"count(*) AS {name}"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -51,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     """
     keys = _names(keys)
     types = dict(rows.dtypes)
-    route = F.hash(*(F.col(key).try_cast(types[key]) for key in keys))
+    route = F.expr(f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")
     left, right = (side.withColumn("_route", route) for side in (rows, table))
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
@@ -82,11 +72,11 @@ def top_per_group(
 
     def cut(table: DataFrame, *group: Column | str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return table.withColumn(rank, position).where(F.col(rank) <= n)
+        return table.withColumn(rank, position).where(f"{rank} <= {n}")
 
     if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = cut(rows, *keys, F.pmod(F.xxhash64(order[-1]), F.lit(shuffle_partitions(spark))))
-    return cut(rows, *keys).withColumn(rank, F.col(rank).cast("bigint"))
+    return cut(rows, *keys).withColumn(rank, F.expr(f"bigint({rank})"))
 
 
 def running_totals(

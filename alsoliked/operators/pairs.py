@@ -1,17 +1,26 @@
 """The statistics of item pairs that share a user, from which every similarity measure follows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alsoliked.operators.groups import group_sizes, keep_listed, lookup
-from alsoliked.operators.products import heavy_keys, reduce_rows, stripes, tiled_join
+from alsoliked.operators.products import reduce_rows, stripes, tiled_join
 
 ITEM_PAIR = ["item_a", "item_b"]
-MOMENTS = ["support", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy"]
 
-_TOTALS = ("count", "total", "squares")
+# Aggregates over the common users, x being a user's rating of item_a and y of item_b.
+MOMENTS = {
+    "support": "count(*)",
+    "sum_x": "sum(x)",
+    "sum_y": "sum(y)",
+    "sum_xx": "sum(x * x)",
+    "sum_yy": "sum(y * y)",
+    "sum_xy": "sum(x * y)",
+}
+
+_TOTALS = {"count": "count(*)", "total": "sum(rating)", "squares": "sum(rating * rating)"}
 _MIRRORED = (
     ("item_a", "item_b"),
     ("sum_x", "sum_y"),
@@ -22,12 +31,7 @@ _MIRRORED = (
 
 def item_totals(ratings: DataFrame) -> DataFrame:
     """Each item's ``count``, ``total`` and ``squares``: number, sum and square sum of ratings."""
-    rating = F.col("rating")
-    return ratings.groupBy("item_id").agg(
-        F.count("*").alias("count"),
-        F.sum(rating).alias("total"),
-        F.sum(rating * rating).alias("squares"),
-    )
+    return ratings.groupBy("item_id").agg(*_aggregates(_TOTALS))
 
 
 def count_users(ratings: DataFrame) -> DataFrame:
@@ -38,12 +42,12 @@ def count_users(ratings: DataFrame) -> DataFrame:
 def item_pairs(ratings: DataFrame) -> DataFrame:
     """Every co-rating, as ``user_id, item_a, x, item_b, y`` with ``item_a < item_b``."""
     left, right = _side(ratings, "a", "x"), _side(ratings, "b", "y")
-    return tiled_join(left, right, "user_id", *ITEM_PAIR).where(F.col("item_a") < F.col("item_b"))
+    return tiled_join(left, right, "user_id", *ITEM_PAIR).where("item_a < item_b")
 
 
 def pair_statistics(ratings: DataFrame) -> DataFrame:
     """The moments and both items' totals for each pair ``item_a < item_b`` with a common user."""
-    return _statistics(ratings, F.col("item_a") < F.col("item_b"), None, lambda pairs: pairs)
+    return _statistics(ratings, "item_a < item_b", None, lambda pairs: pairs)
 
 
 def row_statistics(
@@ -55,7 +59,7 @@ def row_statistics(
     pairs, so whatever it drops is never shuffled. ``items`` limits the work to the listed rows of
     the matrix; everybody's ratings still count.
     """
-    return _statistics(ratings, F.col("item_a") != F.col("item_b"), items, finish)
+    return _statistics(ratings, "item_a != item_b", items, finish)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -96,39 +100,30 @@ def moments_of_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     audiences = ratings.toDF("user_id", "_rare", "_rare_rating")
     visits = tiled_join(probes, audiences, "_rare", "item_id", "user_id")
     common = lookup(visits, ratings, ["user_id", "item_id"])
-    moments = _moments(either("_rare_rating", "rating"), either("rating", "_rare_rating"))
-    return common.groupBy(*pairs.columns).agg(*moments)
+    sides = {"x": either("_rare_rating", "rating"), "y": either("rating", "_rare_rating")}
+    return common.withColumns(sides).groupBy(*pairs.columns).agg(*_aggregates(MOMENTS))
 
 
-def _moments(x: Column, y: Column) -> list[Column]:
-    sums = (F.count("*"), F.sum(x), F.sum(y), F.sum(x * x), F.sum(y * y), F.sum(x * y))
-    return [column.alias(name) for name, column in zip(MOMENTS, sums, strict=True)]
+def _aggregates(expressions: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
-def _side(ratings: DataFrame, side: str, value: str, totals: tuple[str, ...] = ()) -> DataFrame:
-    return ratings.select(
-        "user_id",
-        F.col("item_id").alias(f"item_{side}"),
-        F.col("rating").alias(value),
-        *(F.col(name).alias(f"{name}_{side}") for name in totals),
-    )
+def _side(ratings: DataFrame, side: str, value: str, totals: Iterable[str] = ()) -> DataFrame:
+    renamed = (f"{name} AS {name}_{side}" for name in totals)
+    return ratings.selectExpr("user_id", f"item_id AS item_{side}", f"rating AS {value}", *renamed)
 
 
 def _statistics(
-    ratings: DataFrame,
-    wanted: Column,
-    items: DataFrame | None,
-    finish: Callable[[DataFrame], DataFrame],
+    ratings: DataFrame, wanted: str, items: DataFrame | None, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     # Totals ride along with the ratings, which spares two joins on the far larger table of pairs.
     with_totals = lookup(ratings, item_totals(ratings), "item_id", "left")
     rows = with_totals if items is None else keep_listed(with_totals, items, "item_id")
     left, right = _side(rows, "a", "x", _TOTALS), _side(with_totals, "b", "y", _TOTALS)
-    totals = [F.max(f"{name}_{side}").alias(f"{name}_{side}") for name in _TOTALS for side in "ab"]
+    carried = {f"{name}_{side}": f"max({name}_{side})" for name in _TOTALS for side in "ab"}
+    aggregates = _aggregates(MOMENTS | carried)
 
     def summed(terms: DataFrame) -> DataFrame:
-        pairs = terms.where(wanted).groupBy(*ITEM_PAIR)
-        return finish(pairs.agg(*_moments(F.col("x"), F.col("y")), *totals))
+        return finish(terms.where(wanted).groupBy(*ITEM_PAIR).agg(*aggregates))
 
-    striped = stripes(left, right, "user_id", *ITEM_PAIR)
-    return reduce_rows(striped, "item_a", heavy_keys(ratings, "item_id"), summed)
+    return reduce_rows(stripes(left, right, "user_id", *ITEM_PAIR), "item_a", left, summed)

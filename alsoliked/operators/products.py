@@ -12,95 +12,125 @@ tasks, and an output row with very many stripes is summed where its stripes lie
 cell by cell.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from alsoliked.operators.groups import expansion_partitions, group_sizes, lookup, shuffle_partitions
+from alsoliked.operators.groups import group_sizes, lookup
 
 # The expected number of rows along one side of a tile, and so the length of a stripe.
-TILE_SIZE = 512
+TILE_SIZE = 1024
 
-# An output row is heavy above this many left rows.
+# An output row is heavy above this many stripes.
 HEAVY_ROW_SIZE = 5_000
 
+# A product with fewer terms is over in seconds however skewed, so no heavy rows are looked for.
+MIN_TERMS_TO_ROUTE = 4_000_000
+
 # Only this many heavy rows need their own route: any other holds less than 1/10,000 of all rows.
 MAX_HEAVY_ROWS = 10_000
 
+# A task is worth starting for the smaller number of terms, and its sums fit memory at the larger.
+MIN_TERMS_PER_TASK = 100_000
+_TERMS_PER_TASK = 2_000_000
+_PACKED_TERMS_PER_TASK = 10_000_000
+_MAX_TASKS = 500_000
+
+
+@dataclass(frozen=True)
+class Stripes:
+    """Rows whose array columns line up, and about how many terms they hold together."""
 
-def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str) -> DataFrame:
+    rows: DataFrame
+    n_terms: int
+
+
+def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str) -> Stripes:
     """Join ``left`` and ``right`` many-to-many, with the right columns packed into arrays.
 
     ``left_id`` and ``right_id`` tell the rows of one group apart. The sides share no column but
-    ``on`` and hold no arrays, and the right side holds no nulls.
+    ``on`` and hold no arrays, and the right side holds no nulls. Both are counted at once.
     """
-    sides = left.select(on, F.lit(True).alias("_left")).union(right.select(on, F.lit(False)))
-    grid = (
-        sides.groupBy(on)
-        .agg(
-            F.ceil(F.count_if("_left") / TILE_SIZE).alias("_left_blocks"),
-            F.ceil(F.count_if(~F.col("_left")) / TILE_SIZE).alias("_right_blocks"),
-        )
-        .where(F.greatest("_left_blocks", "_right_blocks") > 1)
-    )
-    tile = [on, "_left_block", "_right_block"]
+    sides = left.selectExpr(on, "1 AS _left", "0 AS _right").union(right.selectExpr(on, "0", "1"))
+    sizes = sides.groupBy(on).sum("_left", "_right").toDF(on, "_left", "_right")
+    work = sizes.selectExpr("sum(double(_left) * _right)", "max(greatest(_left, _right))").first()
+    n_terms, largest_group = (int(value or 0) for value in work)
+    n_tasks = _task_count(left.sparkSession, n_terms, _PACKED_TERMS_PER_TASK)
+    packed = [right_id, *(name for name in right.columns if name not in (on, right_id))]
 
-    def send_to_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = (F.greatest(f"_{side}_blocks", F.lit(1)) for side in (own, other))
-        placed = lookup(rows, grid, on, "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(row_id), own_blocks).alias(f"_{own}_block"),
-            F.explode_outer(F.sequence(F.lit(0), other_blocks - 1)).alias(f"_{other}_block"),
-        )
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+    tile, columns = [on], [*left.columns, *packed]
+    if largest_group > TILE_SIZE:
+        large = sizes.where(f"greatest(_left, _right) > {TILE_SIZE}")
+        left = _copy_to_tiles(lookup(left, large, on, "left"), left_id, "_left", "_right")
+        right = _copy_to_tiles(lookup(right, large, on, "left"), right_id, "_right", "_left")
+        tile += ["_left_block", "_right_block"]
 
     # One list per column lets Spark prune unused ones. They line up because no value is null.
-    packed = [right_id, *(name for name in right.columns if name not in (on, right_id))]
-    blocks = (
-        send_to_tiles(right, right_id, "right", "left")
-        .groupBy(*tile)
-        .agg(*(F.collect_list(name).alias(name) for name in packed))
-    )
-    tiled = send_to_tiles(left, left_id, "left", "right").join(blocks.hint("merge"), tile)
-    return tiled.select(*left.columns, *packed)
+    lists = (F.expr(f"collect_list({name}) AS {name}") for name in packed)
+    blocks = right.repartition(n_tasks, *tile).groupBy(*tile).agg(*lists)
+    joined = left.repartition(n_tasks, *tile).join(blocks.hint("merge"), tile)
+    return Stripes(joined.selectExpr(*columns), n_terms)
 
 
 def unpack(striped: DataFrame) -> DataFrame:
-    """One row per term of the stripes."""
+    """One row per term."""
     packed = [field.name for field in striped.schema if isinstance(field.dataType, ArrayType)]
     first, *others = packed
     plain = [name for name in striped.columns if name not in packed]
-    terms = striped.select(*plain, *others, F.posexplode(first).alias("_position", first))
-    return terms.select(*plain, first, *(F.get(name, "_position").alias(name) for name in others))
+    terms = striped.selectExpr(*plain, *others, f"posexplode({first}) AS (_position, {first})")
+    return terms.selectExpr(*plain, first, *(f"get({name}, _position) AS {name}" for name in others))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str) -> DataFrame:
     """An inner many-to-many join that spreads a group over tasks even if both sides are large."""
-    return unpack(stripes(left, right, on, left_id, right_id))
-
-
-def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task, at most ``MAX_HEAVY_ROWS`` of them."""
-    heavy = group_sizes(rows, key, "_size").where(F.col("_size") > HEAVY_ROW_SIZE).dropna()
-    return [row[key] for row in heavy.orderBy(F.desc("_size")).take(MAX_HEAVY_ROWS)]
+    return unpack(stripes(left, right, on, left_id, right_id).rows)
 
 
 def reduce_rows(
-    striped: DataFrame, row: str, heavy: list, reducer: Callable[[DataFrame], DataFrame]
+    striped: Stripes, row: str, load: DataFrame, reducer: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Apply ``reducer`` to the terms of the stripes.
 
     The reducer may group and rank as it likes as long as it keeps different values of ``row``
-    apart. ``heavy`` only chooses each row's route and never changes the result.
+    apart. ``load`` is a cheap table with about one entry per stripe. It only decides which rows
+    take the route for heavy ones, and never changes the result.
     """
+    n_tasks = _task_count(load.sparkSession, striped.n_terms, _TERMS_PER_TASK)
 
     def gathered(rows: DataFrame) -> DataFrame:
-        together = rows.repartition(expansion_partitions(rows.sparkSession), row)
-        return reducer(unpack(together.sortWithinPartitions(row)))
+        return reducer(unpack(rows.repartition(n_tasks, row).sortWithinPartitions(row)))
 
+    heavy = _heavy_keys(load, row) if striped.n_terms > MIN_TERMS_TO_ROUTE else []
     if not heavy:
-        return gathered(striped)
+        return gathered(striped.rows)
     is_heavy = F.col(row).isin(heavy)
-    return gathered(striped.where(~is_heavy)).unionByName(reducer(unpack(striped.where(is_heavy))))
+    spread = reducer(unpack(striped.rows.where(is_heavy)))
+    return gathered(striped.rows.where(~is_heavy)).unionByName(spread)
+
+
+def _copy_to_tiles(rows: DataFrame, row_id: str, own_size: str, other_size: str) -> DataFrame:
+    """Hash each row to a block of its own side, and copy it once per block of the other side."""
+    own_blocks, other_blocks = (
+        f"greatest(ceil({size} / {TILE_SIZE}), 1)" for size in (own_size, other_size)
+    )
+    return rows.selectExpr(
+        "*",
+        f"pmod(xxhash64({row_id}), {own_blocks}) AS {own_size}_block",
+        f"explode(sequence(0, {other_blocks} - 1)) AS {other_size}_block",
+    )
+
+
+def _heavy_keys(rows: DataFrame, key: str) -> list:
+    heavy = group_sizes(rows, key, "_size").where(f"_size > {HEAVY_ROW_SIZE} AND {key} IS NOT NULL")
+    return [row[key] for row in heavy.orderBy(F.desc("_size")).take(MAX_HEAVY_ROWS)]
+
+
+def _task_count(spark: SparkSession, n_terms: int, terms_per_task: int) -> int:
+    """Size a step by the terms it produces. Adaptive execution would go by the little it reads."""
+    n_cores = spark.sparkContext.defaultParallelism
+    in_full_waves = n_cores * math.ceil(n_terms / terms_per_task / n_cores)
+    return max(min(in_full_waves, math.ceil(n_terms / MIN_TERMS_PER_TASK), _MAX_TASKS), 1)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from alsoliked.functions.numeric import best_first
 from alsoliked.functions.scores import ScoreRule, weighted_mean
 from alsoliked.operators.groups import keep_listed, top_per_group, union_all
-from alsoliked.operators.prepare import PAIR, has_ids
-from alsoliked.operators.products import heavy_keys, reduce_rows, stripes
+from alsoliked.operators.prepare import PAIR
+from alsoliked.operators.products import Stripes, reduce_rows, stripes
 from alsoliked.operators.sampling import strongest_preferences
 from alsoliked.operators.similarity import EDGE
 from alsoliked.rules import NO_RULES, Rules
+from alsoliked.sources.scratch import materialize
 
 # What a term says about its candidate. The highest mark wins.
 _NOMINATED, _ALLOWED, _BLOCKED = range(3)
@@ -23,23 +24,25 @@ def nominations(
     neighbors: DataFrame,
     rules: Rules = NO_RULES,
     max_preferences: int | None = None,
-) -> DataFrame:
+) -> Stripes:
     """Join each rated item to its neighbors, as stripes of ``neighbor_id`` and ``similarity``.
 
     With ``max_preferences`` only that many of a user's strongest ratings nominate.
     """
-    nominators = _of_served_users(history.select(*PAIR, "rating"), rules)
+    nominators = _of_served_users(history, rules)
     if max_preferences is not None:
         nominators = strongest_preferences(nominators, max_preferences)
-    edges = neighbors.select(*EDGE, "similarity").dropna(subset="similarity")
+    if nominators is not history:
+        nominators = materialize(nominators)
+    edges = neighbors.select(*EDGE, "similarity").where("similarity IS NOT NULL")
     if rules.items is not None:
-        eligible = rules.items.select(F.col("item_id").alias("neighbor_id"))
-        edges = keep_listed(edges, eligible, "neighbor_id")
-    return stripes(nominators, edges, "item_id", "user_id", "neighbor_id").drop("item_id")
+        edges = keep_listed(edges, rules.items.selectExpr("item_id AS neighbor_id"), "neighbor_id")
+    striped = stripes(nominators.select(*PAIR, "rating"), edges, "item_id", "user_id", "neighbor_id")
+    return Stripes(striped.rows.drop("item_id"), striped.n_terms)
 
 
 def score_nominations(
-    nominated: DataFrame,
+    nominated: Stripes,
     history: DataFrame,
     *,
     score: ScoreRule = weighted_mean,
@@ -52,36 +55,22 @@ def score_nominations(
     Seen, denied and allowed pairs join the terms as marks, because joining them to the scores
     afterwards would shuffle every candidate once more.
     """
-    seen = _of_served_users(history, rules).select(*PAIR)
-    lists = (
-        (seen if exclude_seen else None, _BLOCKED),
-        (rules.denied, _BLOCKED),
-        (rules.allowed, _ALLOWED),
-    )
-    marks = [
-        pairs.where(has_ids()).select(
-            "user_id", F.array("item_id").alias("neighbor_id"), F.lit(mark).alias("_mark")
-        )
-        for pairs, mark in lists
-        if pairs is not None
-    ]
-    striped = nominated.withColumn("_mark", F.lit(_NOMINATED))
-    for marked in marks:
-        striped = striped.unionByName(marked, allowMissingColumns=True)
+    seen = _marks(_of_served_users(history, rules), _BLOCKED)
+    ruled = ((rules.denied, _BLOCKED), (rules.allowed, _ALLOWED))
+    listed = [_marks(pairs, mark) for pairs, mark in ruled if pairs is not None]
+    rows = nominated.rows.withColumn("_mark", F.lit(_NOMINATED))
+    for marks in [seen, *listed] if exclude_seen else listed:
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    sums = (score().alias("score"), F.expr("count(similarity) AS evidence"))
     wanted = _NOMINATED if rules.allowed is None else _ALLOWED
 
     def scored(terms: DataFrame) -> DataFrame:
-        candidates = terms.groupBy("user_id", F.col("neighbor_id").alias("item_id")).agg(
-            score().alias("score"),
-            F.count("similarity").alias("evidence"),
-            F.max("_mark").alias("_mark"),
-        )
-        eligible = (F.col("_mark") == wanted) & (F.col("evidence") > 0)
-        return finish(candidates.where(eligible).drop("_mark"))
+        candidates = terms.groupBy("user_id", F.expr("neighbor_id AS item_id"))
+        marked = candidates.agg(*sums, F.expr("max(_mark) AS _mark"))
+        return finish(marked.where(f"_mark = {wanted} AND evidence > 0").drop("_mark"))
 
-    load = marks if exclude_seen else [seen, *marks]
-    heavy = heavy_keys(union_all(rows.select("user_id") for rows in load), "user_id")
-    return reduce_rows(striped, "user_id", heavy, scored)
+    load = union_all([seen, *listed])
+    return reduce_rows(Stripes(rows, nominated.n_terms), "user_id", load, scored)
 
 
 def recommend(
@@ -130,3 +119,8 @@ def recommendation_lists(recommendations: DataFrame) -> DataFrame:
 def _of_served_users(rows: DataFrame, rules: Rules) -> DataFrame:
     users = rules.users if rules.allowed is None else rules.allowed
     return rows if users is None else keep_listed(rows, users, "user_id")
+
+
+def _marks(pairs: DataFrame, mark: int) -> DataFrame:
+    complete = pairs.dropna(subset=PAIR)
+    return complete.selectExpr("user_id", "array(item_id) AS neighbor_id", f"{mark} AS _mark")

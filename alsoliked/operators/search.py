@@ -19,7 +19,7 @@ from alsoliked.functions.numeric import reaches
 from alsoliked.operators.groups import group_sizes, lookup, top_per_group
 from alsoliked.operators.pairs import ITEM_PAIR, moments_of_pairs
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import heavy_keys, reduce_rows, stripes, tiled_join
+from alsoliked.operators.products import reduce_rows, stripes, tiled_join
 from alsoliked.operators.similarity import EDGE, similarity_column, similarity_edges
 from alsoliked.sources.scratch import materialize
 
@@ -216,5 +216,5 @@ def _search(
         return sums.where(F.col("_partial") >= (1 - SKIPPED_SHARE) * needed(*squares)).drop("_partial")
 
     striped = stripes(left, right, "user_id", *ITEM_PAIR)
-    pairs = materialize(reduce_rows(striped, "item_a", heavy_keys(prefixes, "item_id"), candidates))
+    pairs = materialize(reduce_rows(striped, "item_a", left, candidates))
     return moments_of_pairs(pairs, ratings).where(F.col("support") >= min_support)

@@ -1,14 +1,16 @@
 """Item-to-item similarities and the neighbor lists that are cut from them."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alsoliked.functions.measures import Measure, MeasureLike, PairStatistics, resolve_measure
 from alsoliked.functions.numeric import best_first, reaches
-from alsoliked.operators.groups import top_per_group
+from alsoliked.operators.groups import top_per_group, union_all
 from alsoliked.operators.pairs import (
     ITEM_PAIR,
     both_directions,
@@ -45,7 +47,7 @@ def nearest_neighbors(
     n_neighbors: int,
     threshold: float | None = None,
     min_support: int = 1,
-    n_users: int | None = None,
+    n_users: Column | int | None = None,
 ) -> DataFrame:
     """Each item's most similar other items. The lists need not be mutual.
 
@@ -63,6 +65,31 @@ def nearest_neighbors(
     return pruned(both_directions(pair_statistics(ratings).where(F.col("support") >= min_support)))
 
 
+def neighbor_variants(
+    ratings: DataFrame, variants: Sequence[tuple[MeasureLike, int]], n_neighbors: int
+) -> DataFrame:
+    """The neighbor lists for several ``(measure, min_support)`` choices, numbered in ``variant``.
+
+    Variants that center the ratings alike share one pass over the co-ratings.
+    """
+    choices_by_centering = defaultdict(list)
+    for number, (measure, min_support) in enumerate(variants):
+        measure = resolve_measure(measure)
+        similarity = F.when(F.col("support") >= min_support, similarity_column(measure))
+        choices_by_centering[measure.center_on] += [F.lit(number), similarity]
+    n_users = count_users(ratings).scalar()
+
+    def pruned(choices: list[Column], statistics: DataFrame) -> DataFrame:
+        stacked = F.stack(F.lit(len(choices) // 2), *choices).alias("variant", "similarity")
+        edges = _as_edges(statistics.withColumn("n_users", n_users).select(*ITEM_PAIR, "support", stacked))
+        return prune_edges(edges.where("similarity IS NOT NULL"), n_neighbors, ["variant"])
+
+    return union_all(
+        row_statistics(_centered(ratings, center_on), partial(pruned, choices))
+        for center_on, choices in choices_by_centering.items()
+    )
+
+
 def filter_similarities(
     similarities: DataFrame, threshold: float | None = None, min_support: int = 1
 ) -> DataFrame:
@@ -105,18 +132,20 @@ def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed(dict(zip(ITEM_PAIR, EDGE, strict=True)))
 
 
+def _centered(ratings: DataFrame, key: str | None) -> DataFrame:
+    return ratings if key is None else materialize(center_ratings(ratings, key))
+
+
 def _measuring(
     ratings: DataFrame,
     measure: MeasureLike,
     threshold: float | None,
     min_support: int,
-    n_users: int | None = None,
+    n_users: Column | int | None = None,
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The ratings that the measure pairs up, and the step from their statistics to similarities."""
     require_positive(min_support=min_support)
     measure = resolve_measure(measure)
-    if measure.center_on is not None:
-        ratings = materialize(center_ratings(ratings, measure.center_on))
     user_count = count_users(ratings).scalar() if n_users is None else F.lit(n_users)
 
     def measured(statistics: DataFrame) -> DataFrame:
@@ -125,4 +154,4 @@ def _measuring(
         )
         return filter_similarities(similarities, threshold, min_support)
 
-    return ratings, measured
+    return _centered(ratings, measure.center_on), measured

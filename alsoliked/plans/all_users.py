@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from alsoliked.operators.pairs import count_users
+from alsoliked.operators.products import Stripes
 from alsoliked.operators.recommend import (
     nominations,
     recommendation_lists,
@@ -12,6 +13,7 @@ from alsoliked.operators.recommend import (
     top_items,
 )
 from alsoliked.operators.similarity import neighbor_pairs
+from alsoliked.plans.loading import REFORMATTED, reformat_exports
 from alsoliked.plans.options import Options
 from alsoliked.rules import NO_RULES, Rules
 from alsoliked.sources.files import exists, require_absent
@@ -47,6 +49,7 @@ class AllUsersJob:
         options: How to train and score.
         source: A folder of text files in ``layout``, or a rating log. Only *prepare* needs it.
         output: Where to write one record per user, in ``output_format`` (text or sequencefile).
+        raw_exports: The source holds raw exports, which are reformatted before they are read.
         similarity_output: Where to write the pruned similarity matrix as text.
         rule_files: Lists that limit who is recommended what.
         quarantine: Where invalid lines go. Without it they fail the job.
@@ -58,6 +61,7 @@ class AllUsersJob:
     source: str | DataFrame | None = None
     output: str | None = None
     layout: Layout = PREFERENCES
+    raw_exports: bool = False
     output_format: str = "text"
     similarity_output: str | None = None
     rule_files: RuleFiles = RuleFiles()
@@ -120,7 +124,9 @@ class AllUsersJob:
                 neighbors = self.options.train(tables.read("ratings"), tables.properties["n_users"])
                 tables.replace("neighbors", neighbors)
             case "multiply" if self.work is not None:
-                tables.replace("nominations", self._nominations(tables, rules))
+                nominated = self._nominations(tables, rules)
+                tables.replace("nominations", nominated.rows)
+                tables.properties["n_nominations"] = nominated.n_terms
             case "recommend":
                 recommendations = score_nominations(
                     self._nominations(tables, rules),
@@ -136,12 +142,17 @@ class AllUsersJob:
             raise PhaseError("the prepare phase needs a source")
         if isinstance(self.source, DataFrame):
             return self.source
-        layout = self.layout.without_ratings() if self.options.boolean else self.layout
-        return read_ratings(spark, self.source, layout, self.quarantine)
-
-    def _nominations(self, tables: Snapshot, rules: Rules) -> DataFrame:
+        path, layout = self.source, self.layout
+        if self.raw_exports:
+            path, layout = scratch_path(spark, "formatted"), REFORMATTED
+            reformat_exports(spark, self.source, path)
+        if self.options.boolean:
+            layout = layout.without_ratings()
+        return read_ratings(spark, path, layout, self.quarantine)
+
+    def _nominations(self, tables: Snapshot, rules: Rules) -> Stripes:
         if "nominations" in tables:
-            return tables.read("nominations")
+            return Stripes(tables.read("nominations"), tables.properties["n_nominations"])
         ratings, neighbors = tables.read("ratings"), tables.read("neighbors")
         return nominations(ratings, neighbors, rules, self.options.max_preferences)
 

@@ -5,14 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alsoliked.learning.factors import Factors, FactorSettings, fit_factors
+from alsoliked.learning.factors import Factors, FactorSettings, fit_factors, with_popularity
 from alsoliked.learning.retrieval import top_unseen_items
 from alsoliked.operators.groups import union_all
 from alsoliked.operators.prepare import PAIR
 from alsoliked.operators.serving import fill_with_popular
 from alsoliked.sources.store import TableStore
 
-LIST_FACTORS = FactorSettings(rank=8, iterations=5, regularization=0.1, confidence=3.0)
+LIST_FACTORS = FactorSettings(rank=8, iterations=5, regularization=0.1, confidence=20.0)
+POPULARITY_WEIGHT = 2.0
 
 _log = logging.getLogger(__name__)
 
@@ -30,8 +31,10 @@ def recommend_by_factors(
     these lists and the popularity baseline's hold, and over how many items each spreads.
     """
     with store.transaction() as tables:
-        fit_factors(preferences, settings).save(tables)
-        lists = tables.replace("recommendations", top_unseen_items(Factors.load(tables), preferences, n))
+        learned = fit_factors(preferences, settings)
+        with_popularity(learned, preferences, POPULARITY_WEIGHT).save(tables)
+        best = top_unseen_items(Factors.load(tables), preferences, n)
+        lists = tables.replace("recommendations", best)
         if held_out is not None:
             baseline = fill_with_popular(lists.where(F.lit(False)), preferences, preferences, n)
             report = _hit_report({"factors": lists, "popularity": baseline}, held_out)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from alsoliked.functions.measures import MeasureLike, resolve_measure
 from alsoliked.functions.scores import ScoreRule, similarity_sum, weighted_mean
+from alsoliked.operators.pairs import count_users
 from alsoliked.operators.prepare import binarize, clean_ratings, keep_active_users
 from alsoliked.operators.sampling import DEFAULT_LIMIT, DEFAULT_SEED, downsample_matrix
 from alsoliked.operators.similarity import nearest_neighbors
@@ -46,12 +47,12 @@ class Options:
         resolve_measure(self.measure)
         require_positive(
             min_preferences=self.min_preferences,
-            sample_size=self.sample_size,
             min_support=self.min_support,
             n_neighbors=self.n_neighbors,
-            max_preferences=self.max_preferences,
             n_recommendations=self.n_recommendations,
         )
+        optional = {"sample_size": self.sample_size, "max_preferences": self.max_preferences}
+        require_positive(**{name: limit for name, limit in optional.items() if limit is not None})
         if self.threshold is not None and not math.isfinite(self.threshold):
             raise ValueError(f"threshold must be a finite number, got {self.threshold!r}")
 
@@ -71,12 +72,13 @@ class Options:
             ratings = keep_active_users(materialize(ratings), self.min_preferences)
         return ratings
 
-    def train(self, ratings: DataFrame, n_users: int) -> DataFrame:
-        """The neighbor lists of a stored preference matrix with that many users."""
+    def train(self, ratings: DataFrame, n_users: int | None = None) -> DataFrame:
+        """The neighbor lists of a stored preference matrix, whose user count may be known."""
+        user_count = count_users(ratings).scalar() if n_users is None else n_users
         if self.sample_size is not None:
             ratings = materialize(downsample_matrix(ratings, self.sample_size, self.seed))
         return nearest_neighbors(
-            ratings, self.measure, self.n_neighbors, self.threshold, self.min_support, n_users
+            ratings, self.measure, self.n_neighbors, self.threshold, self.min_support, user_count
         )
 
 

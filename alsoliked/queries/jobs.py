@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alsoliked.plans.all_users import AllUsersJob
 from alsoliked.plans.holdout import evaluate_files
-from alsoliked.plans.loading import REFORMATTED, reformat_exports
+from alsoliked.plans.loading import reformat_exports
 from alsoliked.plans.one_user import run_cosine_job
 from alsoliked.plans.options import Options
 from alsoliked.queries import inputs
@@ -87,8 +87,7 @@ def recommend_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
 
 def recommend_from_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reformat raw exports, then recommend five items to every user with at least three."""
-    formatted = scratch_path(spark, "formatted")
-    reformat_exports(spark, inputs.text_folder(spark, data_dir, "export_lines"), formatted)
+    exports = inputs.text_folder(spark, data_dir, "export_lines")
     options = Options(
         "cooccurrence",
         min_preferences=3,
@@ -97,7 +96,7 @@ def recommend_from_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         max_preferences=20,
         n_recommendations=5,
     )
-    return _recommend(spark, options, formatted, layout=REFORMATTED).drop("evidence")
+    return _recommend(spark, options, exports, raw_exports=True).drop("evidence")
 
 
 def evaluate_holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:

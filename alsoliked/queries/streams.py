@@ -4,7 +4,7 @@ The input is replayed into an inbox in several deliveries. After each one the jo
 its checkpoint, catches up and stops, as it would under a scheduler.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from alsoliked.sources.replay import deliveries
 from alsoliked.sources.scratch import scratch_path
 from alsoliked.sources.store import Snapshot, TableStore
 from alsoliked.sources.tables import read_table, stream_feed
+from alsoliked.streaming.batches import await_all
 from alsoliked.streaming.monitoring import daily_prediction_error, monitor_prediction_error
-from alsoliked.streaming.preferences import PREFERENCE_TABLE, ingest_preferences
+from alsoliked.streaming.preferences import ingest_preferences, ingested_preferences
 from alsoliked.streaming.ratings import track_ratings, track_similarities
 from alsoliked.streaming.recommendations import live_recommendations, refresh_recommendations
 from alsoliked.streaming.trending import TRENDING, track_trending_items
@@ -35,7 +36,7 @@ def stream_ingest_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in deliveries(lines, F.col("line_id"), inputs.N_DELIVERIES):
         write_lines(delivery, inbox, append=True)
         ingest_preferences(stream_lines(spark, inbox), store).awaitTermination()
-    return store.read(PREFERENCE_TABLE)
+    return ingested_preferences(store.snapshot())
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +73,10 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_feed(
     spark: SparkSession,
     data_dir: str,
-    start: Callable[[DataFrame, TableStore], Iterable[StreamingQuery]],
+    start: Callable[[DataFrame, TableStore], list[StreamingQuery]],
 ) -> Snapshot:
     inbox, store = scratch_path(spark, "inbox"), inputs.new_store(spark, "state")
     for delivery in inputs.feed_deliveries(spark, data_dir):
         delivery.write.mode("append").parquet(inbox)
-        for query in start(stream_feed(spark, inbox), store):
-            query.awaitTermination()
+        await_all(start(stream_feed(spark, inbox), store))
     return store.snapshot()

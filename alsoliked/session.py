@@ -4,8 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates several hundred classes, and iterations and micro-batches reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
-    """Create or reuse a session, leaving all but ``settings`` to the cluster's configuration."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Create or reuse a session. Master, memory and partitions come from the cluster's settings."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

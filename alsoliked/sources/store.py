@@ -37,8 +37,8 @@ class Snapshot:
         self.properties: dict = manifest["properties"]
         self._tables: dict = manifest["tables"]
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._tables))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -52,9 +52,9 @@ class Snapshot:
         untouched = base.join(changed_keys, table["key"], "left_anti").select(*base.columns)
         return untouched.unionByName(self._latest(table).where(~F.col(_DELETED)).drop(_DELETED))
 
-    def folders(self) -> set[str]:
-        """The names of the data folders that this version reads."""
-        return {name for table in self._tables.values() for name in table["base"] + table["changes"]}
+    def folders(self, name: str) -> list[str]:
+        """The names of the data folders that make up a table."""
+        return self._tables[name]["base"] + self._tables[name]["changes"]
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         paths = (f"{self.path}/data/{folder}" for folder in folders)
@@ -132,9 +132,12 @@ class TableStore:
         with self.transaction() as tables:
             return tables.replace(name, rows)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table without its change sets, which makes it a plain Parquet folder again."""
-        self.replace(name, self.read(name))
+    def compact(self) -> None:
+        """Rewrite every table that spans several folders as one plain Parquet folder."""
+        with self.transaction() as tables:
+            for name in tables:
+                if len(tables.folders(name)) > 1:
+                    tables.replace(name, tables.read(name))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -159,7 +162,9 @@ class TableStore:
         """Data folders outside the latest version, for the owner's retention job to remove."""
         system, pattern = files.locate(self.spark, f"{self.path}/data/*")
         present = {status.getPath().getName() for status in system.globStatus(pattern) or ()}
-        return sorted(f"{self.path}/data/{name}" for name in present - self.snapshot().folders())
+        latest = self.snapshot()
+        used = {folder for name in latest for folder in latest.folders(name)}
+        return sorted(f"{self.path}/data/{folder}" for folder in present - used)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

@@ -1,6 +1,6 @@
 """Applying micro-batches to a table store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -43,6 +43,17 @@ def apply_batches(
     return stream_writer(rows, store, name, interval).outputMode("update").foreachBatch(commit).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def first_deliveries(events: DataFrame, clock: str, watermark: str | None) -> DataFrame:
     """Each event once, however often it is delivered.
 

@@ -13,7 +13,7 @@ from alsoliked.sources.ratings import (
     valid_ratings,
 )
 from alsoliked.sources.scratch import materialize
-from alsoliked.sources.store import TableStore, Transaction
+from alsoliked.sources.store import Snapshot, TableStore, Transaction
 from alsoliked.streaming.batches import apply_batches
 
 PREFERENCE_TABLE = "preferences"
@@ -26,6 +26,14 @@ def ingest_preferences(
     return apply_batches(parse_lines(lines, PREFERENCES), store, "ingest", _ingest, interval)
 
 
+def ingested_preferences(tables: Snapshot) -> DataFrame:
+    """The preference table, which is empty until the first file has arrived."""
+    if PREFERENCE_TABLE in tables:
+        return tables.read(PREFERENCE_TABLE)
+    schema = "user_id bigint, item_id bigint, rating double, n_lines bigint"
+    return tables.spark.createDataFrame([], schema)
+
+
 def _ingest(tables: Transaction, parsed: DataFrame) -> None:
     tables.append(INVALID_LINES, invalid_lines(parsed))
     arrived = counted_ratings(valid_ratings(parsed))

@@ -7,15 +7,14 @@ tables, where other jobs can read it, and not in the executors' memory.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from alsoliked.plans.rating_table import merge_events
-from alsoliked.plans.similarity_table import refresh_similarity_table
+from alsoliked.plans.similarity_table import apply_events, refresh_similarity_table
 from alsoliked.sources.store import TableStore
 from alsoliked.streaming.batches import apply_batches
 
 
 def track_ratings(events: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep the rating table current; read it with ``current_ratings``."""
-    return apply_batches(events, store, "ratings", merge_events, interval)
+    return apply_batches(events, store, "ratings", apply_events, interval)
 
 
 def track_similarities(

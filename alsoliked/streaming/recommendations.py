@@ -25,7 +25,7 @@ def refresh_recommendations(
     A user's items are those in the boolean ``model`` and those of all their events so far. Rating
     values and withdrawals are ignored.
     """
-    if not model.settings["boolean"]:
+    if not model.boolean:
         raise ValueError("live lists need a model that was trained in boolean mode")
 
     def refresh(tables: Transaction, batch: DataFrame) -> None:

@@ -3,11 +3,9 @@
 from collections.abc import Collection
 
 
-def require_positive(**limits: int | None) -> None:
-    """Raise unless every limit is a whole number of at least 1, or None for "no limit"."""
+def require_positive(**limits: int) -> None:
+    """Raise unless every limit is a whole number of at least 1."""
     for name, limit in limits.items():
-        if limit is None:
-            continue
         if isinstance(limit, bool) or not isinstance(limit, int) or limit < 1:
             raise ValueError(f"{name} must be a positive integer, got {limit!r}")
 

@@ -1,6 +1,9 @@
 """Helpers that the tests share."""
 
 import os
+from collections import defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -20,11 +23,32 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def frame(spark: SparkSession, rows, schema: str = RATING_SCHEMA) -> DataFrame:
-    """A DataFrame of tuples that lives in the JVM, so that reading it starts no Python worker."""
+def arrow_table(rows, schema: str) -> pa.Table:
+    """Tuples as an Arrow table with a schema in Spark's notation."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, rows, schema: str = RATING_SCHEMA) -> DataFrame:
+    """A DataFrame of tuples that lives in the JVM, so that reading it starts no Python worker."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def members(pairs) -> dict:
+    """The set of second values for each first value."""
+    grouped = defaultdict(set)
+    for owner, member, *_ in pairs:
+        grouped[owner].add(member)
+    return dict(grouped)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
