@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from alsoliked.functions.vectors import elementwise, length
 from alsoliked.operators.groups import group_sizes, lookup, running_totals
+from alsoliked.operators.prepare import PAIR
 from alsoliked.operators.sampling import DEFAULT_SEED
 from alsoliked.sources.scratch import enable_checkpoints, materialize
 from alsoliked.sources.store import Snapshot, Transaction
@@ -61,10 +62,12 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings) -> Factors:
         return Factors(ratings.select("user_id", nothing), ratings.select("item_id", nothing))
 
     enable_checkpoints(spark)
-    shards = {key: _number_shards(ratings, key) for key in ("user_id", "item_id")}
+    shards = {key: _number_shards(ratings, key) for key in PAIR}
     numbered = ratings
-    for key, other in (("user_id", "item_id"), ("item_id", "user_id")):
-        shard = F.col("first_shard") + F.pmod(F.xxhash64(other), "n_shards")
+    for key in PAIR:
+        # Hashing both ids mixes the shards. Otherwise they could form unconnected submatrices,
+        # whose factors would come out in unrelated rotations.
+        shard = F.col("first_shard") + F.pmod(F.xxhash64(F.lit(key), *PAIR), "n_shards")
         numbered = lookup(numbered, shards[key], key).select(
             *numbered.columns, shard.alias(f"{key}_shard")
         )

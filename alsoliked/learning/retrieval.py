@@ -41,7 +41,7 @@ def top_unseen_items(factors: Factors, history: DataFrame, n: int) -> DataFrame:
 
     n_parties = max(1, math.ceil(factors.users.count() / USERS_PER_CALL))
     users = factors.users.withColumn("party", F.pmod(F.xxhash64("user_id"), F.lit(n_parties)))
-    top_shelf = users.withColumn("shelf", F.lit(0).cast("bigint"))
+    top_shelf = materialize(users.withColumn("shelf", F.lit(0).cast("bigint")))
     first_finds = materialize(_search_shelves(top_shelf, items, seen, n))
 
     to_beat = F.when(F.count("*") >= n, F.min("score")).alias("to_beat")

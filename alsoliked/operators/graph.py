@@ -61,13 +61,11 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     while not _is_star_forest(forest):
         forest = materialize(_merge_parents(_skip_to_grandparents(forest)))
     roots = forest.toDF("item_id", "component_id")
-    labelled = items.select("item_id").join(roots, "item_id", "left")
-    sized = lookup(labelled, group_sizes(roots, "component_id", "_others"), "component_id", "left")
-    return sized.select(
-        "item_id",
-        F.coalesce("component_id", "item_id").alias("component_id"),
-        (F.coalesce("_others", F.lit(0)) + 1).alias("component_size"),
-    )
+    own_root = F.coalesce("component_id", "item_id").alias("component_id")
+    labelled = items.select("item_id").join(roots, "item_id", "left").select("item_id", own_root)
+    sized = lookup(labelled, group_sizes(roots, "component_id", "_leaves"), "component_id", "left")
+    size = (F.zeroifnull("_leaves") + 1).alias("component_size")
+    return sized.select("item_id", "component_id", size)
 
 
 def transitions(neighbors: DataFrame) -> DataFrame:

@@ -1,23 +1,21 @@
 """The statistics of item pairs that share a user, from which every similarity measure follows."""
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alsoliked.operators.groups import group_sizes, keep_listed, lookup
-from alsoliked.operators.products import reduce_rows, stripes, tiled_join
+from alsoliked.operators.groups import group_sizes, lookup
+from alsoliked.operators.products import Reducer, self_product, tiled_join
 
 ITEM_PAIR = ["item_a", "item_b"]
 
-# Aggregates over the common users, x being a user's rating of item_a and y of item_b.
+# Aggregates over the common users, x standing for the ratings of item_a and y for those of item_b.
 MOMENTS = {
     "support": "count(*)",
-    "sum_x": "sum(x)",
-    "sum_y": "sum(y)",
-    "sum_xx": "sum(x * x)",
-    "sum_yy": "sum(y * y)",
-    "sum_xy": "sum(x * y)",
+    "sum_x": "sum(rating_a)",
+    "sum_y": "sum(rating_b)",
+    "sum_xx": "sum(rating_a * rating_a)",
+    "sum_yy": "sum(rating_b * rating_b)",
+    "sum_xy": "sum(rating_a * rating_b)",
 }
 
 _TOTALS = {"count": "count(*)", "total": "sum(rating)", "squares": "sum(rating * rating)"}
@@ -40,8 +38,9 @@ def count_users(ratings: DataFrame) -> DataFrame:
 
 
 def item_pairs(ratings: DataFrame) -> DataFrame:
-    """Every co-rating, as ``user_id, item_a, x, item_b, y`` with ``item_a < item_b``."""
-    left, right = _side(ratings, "a", "x"), _side(ratings, "b", "y")
+    """Every co-rating, as ``user_id, item_a, rating_a, item_b, rating_b``, the lower id first."""
+    cells = ratings.select("user_id", "item_id", "rating")
+    left, right = (cells.toDF("user_id", f"item_{side}", f"rating_{side}") for side in "ab")
     return tiled_join(left, right, "user_id", *ITEM_PAIR).where("item_a < item_b")
 
 
@@ -51,7 +50,7 @@ def pair_statistics(ratings: DataFrame) -> DataFrame:
 
 
 def row_statistics(
-    ratings: DataFrame, finish: Callable[[DataFrame], DataFrame], items: DataFrame | None = None
+    ratings: DataFrame, finish: Reducer, items: DataFrame | None = None
 ) -> DataFrame:
     """The statistics of each item (``item_a``) with every other, passed through ``finish``.
 
@@ -97,10 +96,10 @@ def moments_of_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
         {"_rare": either("item_a", "item_b"), "item_id": either("item_b", "item_a")}
     )
     ratings = ratings.select("user_id", "item_id", "rating")
-    audiences = ratings.toDF("user_id", "_rare", "_rare_rating")
+    audiences = ratings.toDF("user_id", "_rare", "_own")
     visits = tiled_join(probes, audiences, "_rare", "item_id", "user_id")
     common = lookup(visits, ratings, ["user_id", "item_id"])
-    sides = {"x": either("_rare_rating", "rating"), "y": either("rating", "_rare_rating")}
+    sides = {"rating_a": either("_own", "rating"), "rating_b": either("rating", "_own")}
     return common.withColumns(sides).groupBy(*pairs.columns).agg(*_aggregates(MOMENTS))
 
 
@@ -108,22 +107,17 @@ def _aggregates(expressions: dict[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
-def _side(ratings: DataFrame, side: str, value: str, totals: Iterable[str] = ()) -> DataFrame:
-    renamed = (f"{name} AS {name}_{side}" for name in totals)
-    return ratings.selectExpr("user_id", f"item_id AS item_{side}", f"rating AS {value}", *renamed)
-
-
 def _statistics(
-    ratings: DataFrame, wanted: str, items: DataFrame | None, finish: Callable[[DataFrame], DataFrame]
+    ratings: DataFrame, wanted: str, items: DataFrame | None, finish: Reducer
 ) -> DataFrame:
     # Totals ride along with the ratings, which spares two joins on the far larger table of pairs.
     with_totals = lookup(ratings, item_totals(ratings), "item_id", "left")
-    rows = with_totals if items is None else keep_listed(with_totals, items, "item_id")
-    left, right = _side(rows, "a", "x", _TOTALS), _side(with_totals, "b", "y", _TOTALS)
+    cells = with_totals.selectExpr("user_id", "item_id AS item", "rating", *_TOTALS)
     carried = {f"{name}_{side}": f"max({name}_{side})" for name in _TOTALS for side in "ab"}
     aggregates = _aggregates(MOMENTS | carried)
 
     def summed(terms: DataFrame) -> DataFrame:
         return finish(terms.where(wanted).groupBy(*ITEM_PAIR).agg(*aggregates))
 
-    return reduce_rows(stripes(left, right, "user_id", *ITEM_PAIR), "item_a", left, summed)
+    rows = None if items is None else items.selectExpr("item_id AS item")
+    return self_product(cells, "user_id", "item", summed, rows)

@@ -39,10 +39,13 @@ def neighbor_terms(pairs: DataFrame, history: DataFrame, neighbors: DataFrame) -
         .groupBy("user_id")
         .agg(F.collect_list("neighbor_id").alias("neighbor_id"))
     )
-    tried = lookup(history, short_lists, "user_id").withColumn("neighbor_id", F.explode("neighbor_id"))
+    with_lists = lookup(history, short_lists, "user_id")
+    # Spark cannot tell how much either route multiplies its rows, so it must not broadcast them.
+    tried = with_lists.withColumn("neighbor_id", F.explode("neighbor_id")).hint("merge")
     walked = lookup(history, demanding, "user_id", "left_semi").join(neighbors, "item_id")
-    terms = lookup(tried, neighbors, EDGE).unionByName(walked.join(asked, ["user_id", "neighbor_id"]))
-    return terms.withColumnRenamed("item_id", "via_item_id").withColumnRenamed("neighbor_id", "item_id")
+    reached = walked.join(asked, ["user_id", "neighbor_id"], "left_semi")
+    terms = lookup(tried, neighbors, EDGE).unionByName(reached)
+    return terms.withColumnsRenamed({"item_id": "via_item_id", "neighbor_id": "item_id"})
 
 
 def neighbor_predictions(

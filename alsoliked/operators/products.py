@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from alsoliked.operators.groups import group_sizes, lookup
+from alsoliked.operators.groups import group_sizes, keep_listed, lookup
+from alsoliked.sources.scratch import materialize
 
 # The expected number of rows along one side of a tile, and so the length of a stripe.
 TILE_SIZE = 1024
@@ -40,6 +41,8 @@ _TERMS_PER_TASK = 2_000_000
 _PACKED_TERMS_PER_TASK = 10_000_000
 _MAX_TASKS = 500_000
 
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Stripes:
@@ -59,21 +62,37 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     sizes = sides.groupBy(on).sum("_left", "_right").toDF(on, "_left", "_right")
     work = sizes.selectExpr("sum(double(_left) * _right)", "max(greatest(_left, _right))").first()
     n_terms, largest_group = (int(value or 0) for value in work)
-    n_tasks = _task_count(left.sparkSession, n_terms, _PACKED_TERMS_PER_TASK)
-    packed = [right_id, *(name for name in right.columns if name not in (on, right_id))]
+    columns = (left.columns, [right_id, *right.drop(on, right_id).columns])
+    if largest_group <= TILE_SIZE:
+        return _packed_join(left, right, [on], *columns, n_terms)
+    large = sizes.where(f"greatest(_left, _right) > {TILE_SIZE}")
+    left, right = (lookup(side, large, on, "left") for side in (left, right))
+    return _packed_join(*_tiled(left, right, on, left_id, right_id), *columns, n_terms)
 
-    tile, columns = [on], [*left.columns, *packed]
-    if largest_group > TILE_SIZE:
-        large = sizes.where(f"greatest(_left, _right) > {TILE_SIZE}")
-        left = _copy_to_tiles(lookup(left, large, on, "left"), left_id, "_left", "_right")
-        right = _copy_to_tiles(lookup(right, large, on, "left"), right_id, "_right", "_left")
-        tile += ["_left_block", "_right_block"]
 
-    # One list per column lets Spark prune unused ones. They line up because no value is null.
-    lists = (F.expr(f"collect_list({name}) AS {name}") for name in packed)
-    blocks = right.repartition(n_tasks, *tile).groupBy(*tile).agg(*lists)
-    joined = left.repartition(n_tasks, *tile).join(blocks.hint("merge"), tile)
-    return Stripes(joined.selectExpr(*columns), n_terms)
+def self_product(
+    rows: DataFrame, on: str, row_id: str, reducer: Reducer, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Pair up the rows of each group, and apply ``reducer`` as ``reduce_rows`` does.
+
+    Terms have every column but ``on`` twice, ending in ``_a`` and ``_b``. ``wanted`` lists the
+    values of ``row_id`` that side a is limited to. ``rows`` is computed once, and holds no nulls.
+    """
+    sized = materialize(lookup(rows, group_sizes(rows, on, "_size"), on))
+    chosen = sized if wanted is None else materialize(keep_listed(sized, wanted, row_id))
+    work = chosen.selectExpr("sum(double(_size))", "max(_size)").first()
+    n_terms, largest_group = (int(value or 0) for value in work)
+
+    names = [row_id, *rows.drop(on, row_id).columns]
+    columns = [[f"{name}_{side}" for name in names] for side in "ab"]
+    left, right = (
+        table.selectExpr(on, "_size", "_size", *names).toDF(on, "_left", "_right", *renamed)
+        for table, renamed in zip((chosen, sized), columns, strict=True)
+    )
+    sides = (left, right, [on])
+    if largest_group > TILE_SIZE:
+        sides = _tiled(left, right, on, f"{row_id}_a", f"{row_id}_b")
+    return reduce_rows(_packed_join(*sides, *columns, n_terms), f"{row_id}_a", left, reducer)
 
 
 def unpack(striped: DataFrame) -> DataFrame:
@@ -90,9 +109,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, left_id: str, right_i
     return unpack(stripes(left, right, on, left_id, right_id).rows)
 
 
-def reduce_rows(
-    striped: Stripes, row: str, load: DataFrame, reducer: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def reduce_rows(striped: Stripes, row: str, load: DataFrame, reducer: Reducer) -> DataFrame:
     """Apply ``reducer`` to the terms of the stripes.
 
     The reducer may group and rank as it likes as long as it keeps different values of ``row``
@@ -112,16 +129,43 @@ def reduce_rows(
     return gathered(striped.rows.where(~is_heavy)).unionByName(spread)
 
 
-def _copy_to_tiles(rows: DataFrame, row_id: str, own_size: str, other_size: str) -> DataFrame:
-    """Hash each row to a block of its own side, and copy it once per block of the other side."""
-    own_blocks, other_blocks = (
-        f"greatest(ceil({size} / {TILE_SIZE}), 1)" for size in (own_size, other_size)
-    )
-    return rows.selectExpr(
-        "*",
-        f"pmod(xxhash64({row_id}), {own_blocks}) AS {own_size}_block",
-        f"explode(sequence(0, {other_blocks} - 1)) AS {other_size}_block",
-    )
+def _tiled(
+    left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Hash each row to a block of its own side, and copy it once per block of the other side.
+
+    Rows carry both sides' group sizes in ``_left`` and ``_right``, which may be null if small.
+    Returns the two sides and the key of a tile.
+    """
+
+    def copies(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        n_own, n_other = (f"greatest(ceil({size} / {TILE_SIZE}), 1)" for size in (own, other))
+        return rows.selectExpr(
+            "*",
+            f"pmod(xxhash64({row_id}), {n_own}) AS {own}_block",
+            f"explode(sequence(0, {n_other} - 1)) AS {other}_block",
+        )
+
+    tile = [on, "_left_block", "_right_block"]
+    return copies(left, left_id, "_left", "_right"), copies(right, right_id, "_right", "_left"), tile
+
+
+def _packed_join(
+    left: DataFrame,
+    right: DataFrame,
+    tile: list[str],
+    plain: list[str],
+    packed: list[str],
+    n_terms: int,
+) -> Stripes:
+    n_tasks = _task_count(left.sparkSession, n_terms, _PACKED_TERMS_PER_TASK)
+    # One list per column lets Spark prune unused ones. They line up because no value is null.
+    lists = (F.expr(f"collect_list({name}) AS {name}") for name in packed)
+    # If Spark saw that a tile has one block, it would take the terms to be as few as the input
+    # rows, and might broadcast them. The redundant key leaves it to measure them instead.
+    blocks = right.repartition(n_tasks, *tile).groupBy(*tile, F.hash(*tile)).agg(*lists)
+    joined = left.repartition(n_tasks, *tile).join(blocks.hint("merge"), tile)
+    return Stripes(joined.selectExpr(*plain, *packed), n_terms)
 
 
 def _heavy_keys(rows: DataFrame, key: str) -> list:
@@ -133,4 +177,4 @@ def _task_count(spark: SparkSession, n_terms: int, terms_per_task: int) -> int:
     """Size a step by the terms it produces. Adaptive execution would go by the little it reads."""
     n_cores = spark.sparkContext.defaultParallelism
     in_full_waves = n_cores * math.ceil(n_terms / terms_per_task / n_cores)
-    return max(min(in_full_waves, math.ceil(n_terms / MIN_TERMS_PER_TASK), _MAX_TASKS), 1)
+    return max(min(in_full_waves, math.ceil(n_terms / MIN_TERMS_PER_TASK), _MAX_TASKS), 2)

@@ -19,7 +19,7 @@ from alsoliked.functions.numeric import reaches
 from alsoliked.operators.groups import group_sizes, lookup, top_per_group
 from alsoliked.operators.pairs import ITEM_PAIR, moments_of_pairs
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import reduce_rows, stripes, tiled_join
+from alsoliked.operators.products import self_product, tiled_join
 from alsoliked.operators.similarity import EDGE, similarity_column, similarity_edges
 from alsoliked.sources.scratch import materialize
 
@@ -194,14 +194,7 @@ def _search(
         & (F.col("count") >= min_support)
         & (F.col("rating") != 0)
     )
-    prefixes = materialize(_with_tails(ratings).where(promising))
-    carried = ("rating", "count", "squares", "tail")
-    left, right = (
-        prefixes.select("user_id", "item_id", *carried).toDF(
-            "user_id", f"item_{side}", *(f"{name}_{side}" for name in carried)
-        )
-        for side in "ab"
-    )
+    prefixes = materialize(_with_tails(ratings).where(promising).withColumnRenamed("item_id", "item"))
     squares = (F.col("squares_a"), F.col("squares_b"))
     worth_summing = (
         (F.col("item_a") < F.col("item_b"))
@@ -215,6 +208,5 @@ def _search(
         sums = terms.where(worth_summing).groupBy(*ITEM_PAIR).agg(partial, *totals)
         return sums.where(F.col("_partial") >= (1 - SKIPPED_SHARE) * needed(*squares)).drop("_partial")
 
-    striped = stripes(left, right, "user_id", *ITEM_PAIR)
-    pairs = materialize(reduce_rows(striped, "item_a", left, candidates))
+    pairs = materialize(self_product(prefixes, "user_id", "item", candidates))
     return moments_of_pairs(pairs, ratings).where(F.col("support") >= min_support)

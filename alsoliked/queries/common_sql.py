@@ -108,8 +108,9 @@ def moments(ratings: str) -> str:
 def edges(ratings: str, measure: str, where: str = "true") -> str:
     """Similarities in both directions."""
     return f"""
-        SELECT item_id, neighbor_id, {measure} AS similarity, support
-        FROM ({moments(ratings)}) WHERE {where}"""
+        FROM (SELECT item_id, neighbor_id, {measure} AS similarity, support
+              FROM ({moments(ratings)}))
+        WHERE {where}"""
 
 
 def similarities(ratings: str, measure: str, where: str = "true") -> str:
@@ -145,9 +146,16 @@ def best(scored: str, n: int = 10) -> str:
 def predictions(test: str, train: str, model: str) -> str:
     """Every test row with its weighted-mean ``prediction`` and ``evidence``."""
     return f"""
-        SELECT test.*, score AS prediction, coalesce(evidence, 0) AS evidence
-        FROM ({test}) test
-        LEFT JOIN ({scores(train, model, WEIGHTED_MEAN)}) USING (user_id, item_id)"""
+        WITH test AS ({test}),
+             tried AS MATERIALIZED (
+                 FROM (SELECT DISTINCT user_id, item_id AS neighbor_id FROM test)
+                 JOIN ({train}) USING (user_id))
+        SELECT test.*, prediction, coalesce(n_terms, 0) AS evidence
+        FROM test LEFT JOIN (
+            SELECT user_id, neighbor_id AS item_id, count(*) AS n_terms,
+                   {WEIGHTED_MEAN} AS prediction
+            FROM tried JOIN ({model}) USING (item_id, neighbor_id)
+            GROUP BY user_id, neighbor_id) USING (user_id, item_id)"""
 
 
 RATINGS = highest("FROM ratings")

@@ -5,10 +5,8 @@ from alsoliked.queries import common_sql as sql
 _ERRORS = "count(prediction) AS n_matched, avg(abs(prediction - rating)) AS mae"
 
 
-def _predicted(
-    measure: str, n: int = 50, where: str = "true", train: str = sql.RATINGS, test: str = sql.HOLDOUT
-) -> str:
-    return sql.predictions(test, train, sql.neighbors(train, measure, n, where))
+def _predicted(measure: str, train: str = sql.RATINGS, test: str = sql.HOLDOUT) -> str:
+    return sql.predictions(test, train, sql.neighbors(train, measure, 50))
 
 
 RANKING_QUALITY = f"""
@@ -33,12 +31,18 @@ ERROR_BY_MEASURE = " UNION ALL ".join(
     )
 )
 
-ERROR_BY_NEIGHBORHOOD = " UNION ALL ".join(
-    f"""SELECT {n}::BIGINT AS n_neighbors, {support}::BIGINT AS min_support, {_ERRORS}
-        FROM ({_predicted(sql.CORATED_COSINE, n, f"support >= {support}")})"""
-    for n in (10, 20, 50, 100)
-    for support in (1, 3, 5)
-)
+
+def _errors_by_list_length(min_support: int) -> str:
+    longest = sql.neighbors(sql.RATINGS, sql.CORATED_COSINE, 100, f"support >= {min_support}")
+    errors = " UNION ALL ".join(
+        f"""SELECT {n}::BIGINT AS n_neighbors, {min_support}::BIGINT AS min_support, {_ERRORS}
+            FROM ({sql.predictions(sql.HOLDOUT, sql.RATINGS, f"FROM longest WHERE rank <= {n}")})"""
+        for n in (10, 20, 50, 100)
+    )
+    return f"(WITH longest AS MATERIALIZED ({longest}) {errors})"
+
+
+ERROR_BY_NEIGHBORHOOD = " UNION ALL ".join(map(_errors_by_list_length, (1, 3, 5)))
 
 
 def _fold(comparison: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alsoliked.operators.prepare import binarize, clean_ratings
+from alsoliked.operators.prepare import binarize, clean_ratings, ratings_from_orders
 from alsoliked.plans.neighbor_model import NeighborModel
 from alsoliked.plans.options import Options
 from alsoliked.sources.lines import write_lines
@@ -34,6 +34,13 @@ def preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(binarize(read_table(spark, data_dir, "ratings")))
 
 
+def order_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' ratings of parts, derived from ordered quantities and stored for repeated use."""
+    lines = read_table(spark, data_dir, "lineitem").toDF("order_id", "item_id", "quantity")
+    orders = read_table(spark, data_dir, "orders").toDF("order_id", "user_id")
+    return materialize(ratings_from_orders(lines, orders))
+
+
 def model(spark: SparkSession, data_dir: str, options: Options = OVERLAP_MODEL) -> NeighborModel:
     """A neighbor model trained on the rating log, as reloaded from its saved copy."""
     log = read_table(spark, data_dir, "ratings")

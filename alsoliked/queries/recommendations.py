@@ -6,7 +6,7 @@ from alsoliked.functions.measures import confidence
 from alsoliked.functions.scores import similarity_sum
 from alsoliked.operators import prediction, serving
 from alsoliked.operators.changes import additions
-from alsoliked.operators.prepare import binarize, ratings_from_orders
+from alsoliked.operators.prepare import binarize
 from alsoliked.operators.recommend import likely_audience, recommend
 from alsoliked.operators.similarity import EDGE, nearest_neighbors
 from alsoliked.queries import inputs
@@ -68,9 +68,7 @@ def score_new_users_from_saved_model(spark: SparkSession, data_dir: str) -> Data
 
 def recommend_parts_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten parts for every customer, with ratings derived from ordered quantities."""
-    lines = read_table(spark, data_dir, "lineitem").toDF("order_id", "item_id", "quantity")
-    orders = read_table(spark, data_dir, "orders").toDF("order_id", "user_id")
-    ratings = materialize(ratings_from_orders(lines, orders))
+    ratings = inputs.order_ratings(spark, data_dir)
     neighbors = nearest_neighbors(ratings, "cosine_corated", 50, min_support=3)
     return recommend(ratings, materialize(neighbors))
 

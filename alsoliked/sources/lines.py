@@ -33,21 +33,24 @@ def read_lines_verbatim(spark: SparkSession, path: str) -> DataFrame:
     Spark's reader always swallows that mark. A first pass finds the files that are a mark longer
     than their lines, at the price of reading the input twice.
     """
-    lines = _scan(spark, spark.read, path).select(
-        "file_name", "line", "_file.*", F.monotonically_increasing_id().alias("_row")
-    )
+    scanned = _scan(spark, spark.read, path)
+    lines = scanned.select("file_name", "line")
     mark_size = len(_BYTE_ORDER_MARK.encode())
-    unread = F.max("file_size") - F.sum(F.octet_length("line") + 1)
-    opening_row = F.min(F.when(F.col("file_block_start") == 0, F.col("_row")))
-    marked = materialize(
-        lines.groupBy("file_path")
-        .agg(unread.alias("_unread"), opening_row.alias("_row"))
+    unread = F.max("_file.file_size") - F.sum(F.octet_length("line") + 1)
+    position = F.when(F.col("_file.file_block_start") == 0, F.monotonically_increasing_id())
+    openers = materialize(
+        scanned.withColumn("_position", position)
+        .groupBy("_file.file_path", "file_name")
+        .agg(unread.alias("_unread"), F.min_by("line", "_position").alias("line"))
         # One byte fewer is left over where the last line has no line feed.
         .where(F.col("_unread").between(mark_size - 1, mark_size))
-        .select("_row", F.lit(_BYTE_ORDER_MARK).alias("_mark"))
+        .select(*lines.columns)
     )
-    restored = lines.join(marked, "_row", "left")
-    return restored.select("file_name", F.concat_ws("", "_mark", "line").alias("line"))
+    if openers.isEmpty():
+        return lines
+    lookalikes = lines.join(openers, lines.columns, "left_semi").exceptAll(openers)
+    marked = openers.withColumn("line", F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
+    return marked.union(lookalikes).union(lines.join(openers, lines.columns, "left_anti"))
 
 
 def write_lines(lines: DataFrame, path: str, *, append: bool = False) -> None:
