@@ -46,11 +46,19 @@ Formula = Callable[[PairStatistics], Column]
 
 @dataclass(frozen=True)
 class Measure:
-    """A named formula. ``center_on`` is the id whose mean is first taken off every rating."""
+    """A named formula.
+
+    Attributes:
+        center_on: The id whose mean is first taken off every rating.
+        common_order: Promises that all items rank the partners that they share only one and the
+            same user with in one order, or its reverse. Neighbor search then need not pair up a
+            dominant history.
+    """
 
     name: str
     formula: Formula
     center_on: str | None = None
+    common_order: bool = False
 
 
 MeasureLike = str | Measure | Formula
@@ -122,7 +130,7 @@ def shrunk_cosine(shrinkage: float) -> Measure:
     def formula(pair: PairStatistics) -> Column:
         return cosine_corated(pair) * pair.support / (pair.support + shrinkage)
 
-    return Measure(f"shrunk_cosine({shrinkage})", formula)
+    return Measure(f"shrunk_cosine({shrinkage})", formula, common_order=True)
 
 
 def sql_measure(expression: str) -> Measure:
@@ -130,17 +138,22 @@ def sql_measure(expression: str) -> Measure:
     return Measure(expression, lambda pair: F.expr(expression))
 
 
+def _denoised(formula: Formula) -> Formula:
+    return lambda pair: zero_if_negligible(formula(pair))
+
+
 BUILT_IN = {
     measure.name: measure
     for measure in (
-        Measure("cooccurrence", cooccurrence),
-        Measure("cosine", cosine),
-        Measure("cosine_corated", cosine_corated),
-        Measure("pearson", lambda pair: zero_if_negligible(cosine(pair)), "item_id"),
-        Measure("adjusted_cosine", lambda pair: zero_if_negligible(cosine_corated(pair)), "user_id"),
-        Measure("tanimoto", tanimoto),
+        Measure("cooccurrence", cooccurrence, common_order=True),
+        Measure("confidence", confidence, common_order=True),
+        Measure("cosine", cosine, common_order=True),
+        Measure("cosine_corated", cosine_corated, common_order=True),
+        Measure("pearson", _denoised(cosine), center_on="item_id"),
+        Measure("adjusted_cosine", _denoised(cosine_corated), center_on="user_id"),
+        Measure("tanimoto", tanimoto, common_order=True),
         Measure("loglikelihood", loglikelihood),
-        Measure("city_block", city_block),
+        Measure("city_block", city_block, common_order=True),
         Measure("euclidean", euclidean),
     )
 }

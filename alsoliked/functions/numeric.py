@@ -33,11 +33,16 @@ def zero_if_negligible(value: Column) -> Column:
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
+def ranking_value(value: Column) -> Column:
+    """A value in whole units of the ninth decimal."""
+    return F.rint(value * RANKING_SCALE)
+
+
 def best_first(name: str) -> Column:
     """Descending sort order of a column, compared at nine decimals."""
-    return F.rint(F.col(name) * RANKING_SCALE).desc()
+    return ranking_value(F.col(name)).desc()
 
 
 def reaches(name: str, threshold: float) -> Column:
     """Whether a column, compared at nine decimals, is at or above ``threshold``."""
-    return F.rint(F.col(name) * RANKING_SCALE) / RANKING_SCALE >= threshold
+    return ranking_value(F.col(name)) / RANKING_SCALE >= threshold

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from alsoliked.functions.numeric import zero_if_negligible
 from alsoliked.operators.groups import group_sizes, keep_listed, lookup
-from alsoliked.operators.pairs import ITEM_PAIR, pair_statistics
+from alsoliked.operators.pairs import CoRatings
 from alsoliked.operators.similarity import EDGE, nearest_neighbors
 from alsoliked.sources.scratch import materialize
 
@@ -27,18 +27,16 @@ def fit_neighbor_weights(
     row = neighbors.select("item_id", "neighbor_id", "rank", "support")
     column = neighbors.select("item_id", "neighbor_id", "rank").toDF("item_id", "item_b", "column")
     cells = row.toDF("item_id", "item_a", "row", "target").join(column, "item_id")
-    upper_cells = cells.where(F.col("item_a") <= F.col("item_b"))
 
-    chosen = neighbors.select(F.col("neighbor_id").alias("item_id"))
+    chosen = neighbors.selectExpr("neighbor_id AS item_id")
     regressors = materialize(keep_listed(preferences, chosen, "item_id"))
-    diagonal = group_sizes(regressors, "item_id", "support").select("item_id", "item_id", "support")
-    common_users = pair_statistics(regressors).select(*ITEM_PAIR, "support").union(diagonal)
-
-    cell = F.struct("row", "column", "support", "target")
+    own_counts = group_sizes(regressors, "item_id", "support").toDF("item_a", "support")
+    diagonal = lookup(cells.where("item_a = item_b"), own_counts, "item_a")
+    above_diagonal = CoRatings(regressors).attach(cells.where("item_a < item_b"))
     systems = (
-        lookup(upper_cells, common_users, ITEM_PAIR)
+        diagonal.union(above_diagonal.select(*diagonal.columns))
         .groupBy("item_id")
-        .agg(F.collect_list(cell).alias("cells"))
+        .agg(F.collect_list(F.struct("row", "column", "support", "target")).alias("cells"))
     )
     solutions = _solve(F.col("cells"), n_neighbors, penalty)
     weights = systems.select("item_id", F.posexplode_outer(solutions).alias("position", "weight"))

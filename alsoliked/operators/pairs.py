@@ -1,35 +1,139 @@
 """The statistics of item pairs that share a user, from which every similarity measure follows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alsoliked.operators.groups import group_sizes, lookup
-from alsoliked.operators.products import Reducer, self_product, tiled_join
+from alsoliked.operators.products import (
+    Reducer,
+    SizedGroups,
+    Stripes,
+    reduce_rows,
+    self_stripes,
+    tiled_join,
+)
+from alsoliked.sources.scratch import materialize
 
 ITEM_PAIR = ["item_a", "item_b"]
 
-# Aggregates over the common users, x standing for the ratings of item_a and y for those of item_b.
+# What one common user adds to each moment by rating item_a with x and item_b with y.
 MOMENTS = {
-    "support": "count(*)",
-    "sum_x": "sum(rating_a)",
-    "sum_y": "sum(rating_b)",
-    "sum_xx": "sum(rating_a * rating_a)",
-    "sum_yy": "sum(rating_b * rating_b)",
-    "sum_xy": "sum(rating_a * rating_b)",
+    "support": "1",
+    "sum_x": "{x}",
+    "sum_y": "{y}",
+    "sum_xx": "{x} * {x}",
+    "sum_yy": "{y} * {y}",
+    "sum_xy": "{x} * {y}",
 }
 
-_TOTALS = {"count": "count(*)", "total": "sum(rating)", "squares": "sum(rating * rating)"}
+# Aggregates over all ratings of one item.
+TOTALS = {"count": "count(*)", "total": "sum(rating)", "squares": "sum(rating * rating)"}
+
 _MIRRORED = (
     ("item_a", "item_b"),
     ("sum_x", "sum_y"),
     ("sum_xx", "sum_yy"),
-    *((f"{name}_a", f"{name}_b") for name in _TOTALS),
+    *((f"{name}_a", f"{name}_b") for name in TOTALS),
 )
 
+# From a dominant user's cells and everybody else's, that user's co-ratings that must be formed.
+Shortlist = Callable[[DataFrame, SizedGroups], Stripes]
+
+
+class CoRatings:
+    """A rating matrix, stored in the form in which its ratings are paired up.
+
+    Each cell carries its item's totals, which spares two joins on the far larger table of pairs.
+
+    One history, say that of a crawler or of a shared guest account, may hold most of all
+    co-ratings. Such a *dominant* history is not paired up unless the result really has a row for
+    each of its pairs. Its ratings ride along with the items as *anchors* instead, and are added to
+    the pairs that other users form.
+    """
+
+    def __init__(self, ratings: DataFrame):
+        with_totals = lookup(ratings, item_totals(ratings), "item_id")
+        cells = with_totals.selectExpr("user_id", "item_id AS item", "rating", *TOTALS)
+        self._histories = SizedGroups.store(cells, "user_id")
+        self.dominant_user = self._histories.dominant_key
+
+    def pairs(self, min_support: int = 1) -> DataFrame:
+        """Moments and both items' totals for each pair ``item_a < item_b`` with that support."""
+        return self._reduce("item_a < item_b", min_support, lambda pairs: pairs)
+
+    def rows(
+        self,
+        finish: Reducer,
+        *,
+        min_support: int = 1,
+        items: DataFrame | None = None,
+        shortlist: Shortlist | None = None,
+    ) -> DataFrame:
+        """The same for each item (``item_a``) with every other, passed through ``finish``.
+
+        ``finish`` must treat each ``item_a`` on its own. It runs in the task that summed the item's
+        pairs, so whatever it drops is never shuffled. Give at most one of these:
+
+        Args:
+            items: Limits the work to these rows of the matrix. Everybody's ratings still count.
+            shortlist: Names the pairs that ``finish`` may keep although only a dominant user
+                connects them.
+        """
+        return self._reduce("item_a != item_b", min_support, finish, items, shortlist)
+
+    def attach(self, asked: DataFrame) -> DataFrame:
+        """Add the moments to rows with ``item_a < item_b``, dropping those without common user."""
+        if self.dominant_user is None:
+            return lookup(asked, self.pairs().select(*ITEM_PAIR, *MOMENTS), ITEM_PAIR)
+        own, others = self._split_off_dominant()
+        rest = pair_statistics(others.selectExpr("user_id", "item AS item_id", "rating"))
+        rows = lookup(asked, rest.select(*ITEM_PAIR, *MOMENTS), ITEM_PAIR, "left")
+        for side in "ab":
+            anchors = own.selectExpr(f"item AS item_{side}", f"rating AS anchor_{side}")
+            rows = lookup(rows, anchors, f"item_{side}", "left")
+        return _add_anchors(rows.fillna(0, list(MOMENTS))).where("support > 0")
+
+    def _split_off_dominant(self) -> tuple[DataFrame, DataFrame]:
+        cells, is_dominant = self._histories.members, F.col("user_id") == self.dominant_user
+        return materialize(cells.where(is_dominant).drop("user_id")), cells.where(~is_dominant)
+
+    def _reduce(
+        self,
+        wanted: str,
+        min_support: int,
+        finish: Reducer,
+        items: DataFrame | None = None,
+        shortlist: Shortlist | None = None,
+    ) -> DataFrame:
+        histories, carried = self._histories, list(TOTALS)
+        anchored = self.dominant_user is not None and (min_support > 1 or shortlist is not None)
+        if anchored:
+            own, others = self._split_off_dominant()
+            others = lookup(others, own.selectExpr("item", "rating AS anchor"), "item", "left")
+            histories = SizedGroups.store(others.fillna(float("nan"), "anchor"), "user_id")
+            carried.append("anchor")
+
+        chosen = None if items is None else items.selectExpr("item_id AS item")
+        striped = self_stripes(histories, "item", chosen)
+        if anchored and min_support == 1:
+            striped = striped.union(_without_anchors(shortlist(own, histories)))
+        totals = (f"max({name}_{side}) AS {name}_{side}" for name in carried for side in "ab")
+        aggregates = [*_moment_sums(), *map(F.expr, totals)]
+
+        def summed(terms: DataFrame) -> DataFrame:
+            pairs = terms.where(wanted).groupBy(*ITEM_PAIR).agg(*aggregates)
+            if anchored:
+                pairs = _add_anchors(pairs)
+            return finish(pairs.where(f"support >= {min_support}"))
+
+        return reduce_rows(striped, "item_a", histories.members.selectExpr("item AS item_a"), summed)
+
 
 def item_totals(ratings: DataFrame) -> DataFrame:
     """Each item's ``count``, ``total`` and ``squares``: number, sum and square sum of ratings."""
-    return ratings.groupBy("item_id").agg(*_aggregates(_TOTALS))
+    return ratings.groupBy("item_id").agg(*(F.expr(f"{TOTALS[name]} AS {name}") for name in TOTALS))
 
 
 def count_users(ratings: DataFrame) -> DataFrame:
@@ -44,32 +148,18 @@ def item_pairs(ratings: DataFrame) -> DataFrame:
     return tiled_join(left, right, "user_id", *ITEM_PAIR).where("item_a < item_b")
 
 
-def pair_statistics(ratings: DataFrame) -> DataFrame:
-    """The moments and both items' totals for each pair ``item_a < item_b`` with a common user."""
-    return _statistics(ratings, "item_a < item_b", None, lambda pairs: pairs)
-
-
-def row_statistics(
-    ratings: DataFrame, finish: Reducer, items: DataFrame | None = None
-) -> DataFrame:
-    """The statistics of each item (``item_a``) with every other, passed through ``finish``.
-
-    ``finish`` must treat each ``item_a`` on its own. It runs in the task that summed the item's
-    pairs, so whatever it drops is never shuffled. ``items`` limits the work to the listed rows of
-    the matrix; everybody's ratings still count.
-    """
-    return _statistics(ratings, "item_a != item_b", items, finish)
+def pair_statistics(ratings: DataFrame, min_support: int = 1) -> DataFrame:
+    """Moments and both items' totals for each pair ``item_a < item_b`` with that many users."""
+    return CoRatings(ratings).pairs(min_support)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and with its two sides swapped, in one pass."""
     swaps = [(a, b) for a, b in _MIRRORED if a in pairs.columns]
     # A column of flags, unlike an array of rows, leaves unused columns prunable.
-    doubled = pairs.withColumn("_swap", F.explode(F.array(F.lit(False), F.lit(True))))
+    doubled = pairs.selectExpr("*", "explode(array(false, true)) AS _swap")
     swapped = {
-        own: F.when(F.col("_swap"), F.col(other)).otherwise(F.col(own))
-        for a, b in swaps
-        for own, other in ((a, b), (b, a))
+        own: F.expr(f"if(_swap, {other}, {own})") for a, b in swaps for own, other in ((a, b), (b, a))
     }
     return doubled.withColumns(swapped).drop("_swap")
 
@@ -83,14 +173,13 @@ def with_item_counts(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def moments_of_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add the moments to distinct pairs that carry their item counts, computing no other pair.
+    """Add the moments to a few distinct pairs that carry their item counts, forming no other.
 
     Each pair costs as much as its rarer item has users. Pairs without a common user drop out.
     """
-    a_is_rarer = F.col("count_a") <= F.col("count_b")
 
     def either(if_a_is_rarer: str, otherwise: str) -> Column:
-        return F.when(a_is_rarer, F.col(if_a_is_rarer)).otherwise(F.col(otherwise))
+        return F.expr(f"if(count_a <= count_b, {if_a_is_rarer}, {otherwise})")
 
     probes = pairs.withColumns(
         {"_rare": either("item_a", "item_b"), "item_id": either("item_b", "item_a")}
@@ -100,24 +189,27 @@ def moments_of_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     visits = tiled_join(probes, audiences, "_rare", "item_id", "user_id")
     common = lookup(visits, ratings, ["user_id", "item_id"])
     sides = {"rating_a": either("_own", "rating"), "rating_b": either("rating", "_own")}
-    return common.withColumns(sides).groupBy(*pairs.columns).agg(*_aggregates(MOMENTS))
+    return common.withColumns(sides).groupBy(*pairs.columns).agg(*_moment_sums())
 
 
-def _aggregates(expressions: dict[str, str]) -> list[Column]:
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+def _moment_sums() -> list[Column]:
+    return [
+        F.expr(f"sum({term.format(x='rating_a', y='rating_b')}) AS {name}")
+        for name, term in MOMENTS.items()
+    ]
 
 
-def _statistics(
-    ratings: DataFrame, wanted: str, items: DataFrame | None, finish: Reducer
-) -> DataFrame:
-    # Totals ride along with the ratings, which spares two joins on the far larger table of pairs.
-    with_totals = lookup(ratings, item_totals(ratings), "item_id", "left")
-    cells = with_totals.selectExpr("user_id", "item_id AS item", "rating", *_TOTALS)
-    carried = {f"{name}_{side}": f"max({name}_{side})" for name in _TOTALS for side in "ab"}
-    aggregates = _aggregates(MOMENTS | carried)
+def _add_anchors(pairs: DataFrame) -> DataFrame:
+    """Count the dominant user in wherever both anchors are numbers."""
+    both_rated = "NOT isnan(coalesce(anchor_a + anchor_b, double('NaN')))"
+    moments = {
+        name: F.expr(f"{name} + if({both_rated}, {term.format(x='anchor_a', y='anchor_b')}, 0)")
+        for name, term in MOMENTS.items()
+    }
+    return pairs.withColumns(moments).drop("anchor_a", "anchor_b")
 
-    def summed(terms: DataFrame) -> DataFrame:
-        return finish(terms.where(wanted).groupBy(*ITEM_PAIR).agg(*aggregates))
 
-    rows = None if items is None else items.selectExpr("item_id AS item")
-    return self_product(cells, "user_id", "item", summed, rows)
+def _without_anchors(own: Stripes) -> Stripes:
+    """Keep the dominant user's own terms from counting twice: NaN wins a pair's ``max``."""
+    blank = ("double('NaN') AS anchor_a", "array(double('NaN')) AS anchor_b")
+    return Stripes(own.rows.selectExpr("*", *blank), own.n_terms)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators.groups import group_sizes, lookup
-from alsoliked.operators.pairs import ITEM_PAIR, pair_statistics
+from alsoliked.operators.pairs import CoRatings
 from alsoliked.operators.prepare import PAIR, center_ratings, mean_ratings
 from alsoliked.operators.products import tiled_join
-from alsoliked.operators.similarity import EDGE, item_similarities
+from alsoliked.operators.similarity import EDGE, item_similarities, similarity_edges
 from alsoliked.sources.scratch import materialize
 
 # Up to this many pairs, trying each against a rated item beats walking the item's neighbor list.
@@ -69,8 +69,8 @@ def predict_mean_centered(pairs: DataFrame, ratings: DataFrame, min_support: int
     """
     deviations = materialize(center_ratings(ratings, "item_id"))
     correlations = item_similarities(deviations, "cosine", min_support=min_support)
-    usable = correlations.where(F.abs("similarity") >= _MIN_CORRELATION)
-    shifts = _answered(pairs, _summed(_pair_terms(pairs, deviations, usable), weighted_mean()))
+    usable = materialize(correlations.where(F.abs("similarity") >= _MIN_CORRELATION))
+    shifts = predict_ratings(pairs, deviations, similarity_edges(usable))
     with_means = lookup(shifts, mean_ratings(ratings, "item_id", "_mean"), "item_id", "left")
     prediction = F.col("_mean") + F.coalesce("prediction", F.lit(0.0))
     return with_means.withColumn("prediction", prediction).select(*shifts.columns)
@@ -82,21 +82,13 @@ def predict_slope_one(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     Each of the user's ratings is moved by the mean difference between the two items and weighted
     by their number of common users.
     """
-    lead_of_a = (F.col("sum_x") - F.col("sum_y")).alias("lead_of_a")
-    differences = pair_statistics(ratings).select(*ITEM_PAIR, "support", lead_of_a)
-    direction = F.when(F.col("item_id") == F.col("item_a"), 1).otherwise(-1)
-    votes = F.col("support") * F.col("rating") + direction * F.col("lead_of_a")
-    terms = _pair_terms(pairs, ratings, differences)
-    return _answered(pairs, _summed(terms, F.sum(votes) / F.sum("support")))
-
-
-def _pair_terms(pairs: DataFrame, history: DataFrame, item_pairs: DataFrame) -> DataFrame:
-    """Match each pair with all of its user's items in an unpruned ``item_a < item_b`` table."""
-    rated = history.select("user_id", F.col("item_id").alias("via_item_id"), "rating")
+    rated = ratings.selectExpr("user_id", "item_id AS via_item_id", "rating")
     both = ("item_id", "via_item_id")
-    tried = tiled_join(pairs.select(*PAIR), rated, "user_id", *both)
+    tried = tiled_join(pairs.select(*PAIR), rated, "user_id", *both).where("item_id != via_item_id")
     ordered = tried.withColumns({"item_a": F.least(*both), "item_b": F.greatest(*both)})
-    return lookup(ordered, item_pairs, ITEM_PAIR)
+    lead = F.expr("if(item_id = item_a, sum_x - sum_y, sum_y - sum_x)")
+    prediction = F.sum(F.col("support") * F.col("rating") + lead) / F.sum("support")
+    return _answered(pairs, _summed(CoRatings(ratings).attach(ordered), prediction))
 
 
 def _summed(terms: DataFrame, prediction: Column, within: Sequence[str] = ()) -> DataFrame:

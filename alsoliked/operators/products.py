@@ -35,6 +35,9 @@ MIN_TERMS_TO_ROUTE = 4_000_000
 # Only this many heavy rows need their own route: any other holds less than 1/10,000 of all rows.
 MAX_HEAVY_ROWS = 10_000
 
+# A smaller group is cheap to pair up even if it holds most of the terms.
+MIN_DOMINANT_SIZE = 4_000
+
 # A task is worth starting for the smaller number of terms, and its sums fit memory at the larger.
 MIN_TERMS_PER_TASK = 100_000
 _TERMS_PER_TASK = 2_000_000
@@ -51,6 +54,55 @@ class Stripes:
     rows: DataFrame
     n_terms: int
 
+    def drop(self, column: str) -> "Stripes":
+        """The same stripes without a column."""
+        return Stripes(self.rows.drop(column), self.n_terms)
+
+    def union(self, other: "Stripes") -> "Stripes":
+        """The terms of both."""
+        return Stripes(self.rows.unionByName(other.rows), self.n_terms + other.n_terms)
+
+
+@dataclass(frozen=True)
+class SizedGroups:
+    """Stored rows that know the ``_size`` of their group, and what pairing them up would cost.
+
+    ``dominant_key`` names the group that holds most of the ``n_terms``, if there is a large one.
+    """
+
+    rows: DataFrame
+    key: str
+    n_terms: int
+    largest_size: int
+    dominant_key: int | str | None
+
+    @classmethod
+    def store(cls, members: DataFrame, key: str) -> "SizedGroups":
+        """Count and store rows that hold no nulls."""
+        return cls._measure(lookup(members, group_sizes(members, key, "_size"), key), key)
+
+    @classmethod
+    def _measure(cls, sized: DataFrame, key: str) -> "SizedGroups":
+        rows = materialize(sized)
+        n_terms, size, largest = rows.selectExpr(
+            "zeroifnull(sum(double(_size)))", "zeroifnull(max(_size))", f"max_by({key}, _size)"
+        ).first()
+        dominates = size >= MIN_DOMINANT_SIZE and 2 * size * size > n_terms
+        return cls(rows, key, int(n_terms), size, largest if dominates else None)
+
+    @property
+    def members(self) -> DataFrame:
+        """The rows as they were given."""
+        return self.rows.drop("_size")
+
+    def only(self, listed: DataFrame, column: str) -> "SizedGroups":
+        """The rows whose ``column`` is listed, still with the sizes of their whole groups."""
+        return self._measure(keep_listed(self.rows, listed, column), self.key)
+
+    def partner_counts(self, column: str) -> DataFrame:
+        """Per value of ``column``, how many other rows share a group with it, as ``n_partners``."""
+        return self.rows.groupBy(column).agg(F.expr("sum(_size - 1) AS n_partners"))
+
 
 def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str) -> Stripes:
     """Join ``left`` and ``right`` many-to-many, with the right columns packed into arrays.
@@ -70,29 +122,22 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     return _packed_join(*_tiled(left, right, on, left_id, right_id), *columns, n_terms)
 
 
-def self_product(
-    rows: DataFrame, on: str, row_id: str, reducer: Reducer, wanted: DataFrame | None = None
-) -> DataFrame:
-    """Pair up the rows of each group, and apply ``reducer`` as ``reduce_rows`` does.
+def self_stripes(groups: SizedGroups, row_id: str, wanted: DataFrame | None = None) -> Stripes:
+    """Pair up the rows of each group. Every column but the key comes twice, as ``_a`` and ``_b``.
 
-    Terms have every column but ``on`` twice, ending in ``_a`` and ``_b``. ``wanted`` lists the
-    values of ``row_id`` that side a is limited to. ``rows`` is computed once, and holds no nulls.
+    ``wanted`` lists the values of ``row_id`` that side a is limited to.
     """
-    sized = materialize(lookup(rows, group_sizes(rows, on, "_size"), on))
-    chosen = sized if wanted is None else materialize(keep_listed(sized, wanted, row_id))
-    work = chosen.selectExpr("sum(double(_size))", "max(_size)").first()
-    n_terms, largest_group = (int(value or 0) for value in work)
-
-    names = [row_id, *rows.drop(on, row_id).columns]
+    chosen = groups if wanted is None else groups.only(wanted, row_id)
+    key, names = groups.key, [row_id, *groups.members.drop(groups.key, row_id).columns]
     columns = [[f"{name}_{side}" for name in names] for side in "ab"]
     left, right = (
-        table.selectExpr(on, "_size", "_size", *names).toDF(on, "_left", "_right", *renamed)
-        for table, renamed in zip((chosen, sized), columns, strict=True)
+        side.rows.selectExpr(key, "_size", "_size", *names).toDF(key, "_left", "_right", *renamed)
+        for side, renamed in zip((chosen, groups), columns, strict=True)
     )
-    sides = (left, right, [on])
-    if largest_group > TILE_SIZE:
-        sides = _tiled(left, right, on, f"{row_id}_a", f"{row_id}_b")
-    return reduce_rows(_packed_join(*sides, *columns, n_terms), f"{row_id}_a", left, reducer)
+    sides = (left, right, [key])
+    if groups.largest_size > TILE_SIZE:
+        sides = _tiled(left, right, key, f"{row_id}_a", f"{row_id}_b")
+    return _packed_join(*sides, *columns, chosen.n_terms)
 
 
 def unpack(striped: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def nominations(
     edges = neighbors.select(*EDGE, "similarity").where("similarity IS NOT NULL")
     if rules.items is not None:
         edges = keep_listed(edges, rules.items.selectExpr("item_id AS neighbor_id"), "neighbor_id")
-    striped = stripes(nominators.select(*PAIR, "rating"), edges, "item_id", "user_id", "neighbor_id")
-    return Stripes(striped.rows.drop("item_id"), striped.n_terms)
+    rated = nominators.select(*PAIR, "rating")
+    return stripes(rated, edges, "item_id", "user_id", "neighbor_id").drop("item_id")
 
 
 def score_nominations(

@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 from alsoliked.functions.measures import BUILT_IN
 from alsoliked.functions.numeric import reaches
 from alsoliked.operators.groups import group_sizes, lookup, top_per_group
-from alsoliked.operators.pairs import ITEM_PAIR, moments_of_pairs
+from alsoliked.operators.pairs import ITEM_PAIR, moments_of_pairs, pair_statistics
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import self_product, tiled_join
-from alsoliked.operators.similarity import EDGE, similarity_column, similarity_edges
+from alsoliked.operators.products import SizedGroups, reduce_rows, self_stripes, tiled_join
+from alsoliked.operators.similarity import (
+    EDGE,
+    nearest_neighbors,
+    similarity_column,
+    similarity_edges,
+)
 from alsoliked.sources.scratch import materialize
 
 # Histories whose lengths are within a factor of 2 ** (1 / 8) share a place in the order.
@@ -91,27 +96,28 @@ def overlapping_audiences(
 
 def tanimoto_neighbors(ratings: DataFrame, n_neighbors: int, threshold: float) -> DataFrame:
     """Each item's closest neighbors by audience overlap, among those that reach the threshold."""
+    if SizedGroups.store(ratings.select("user_id"), "user_id").dominant_key is not None:
+        # All rare items of that history reach the threshold together, but few can make a list.
+        best = nearest_neighbors(ratings, "tanimoto", n_neighbors, threshold)
+        return best.select(*EDGE, "similarity")
+
     classes, similarities = overlapping_audiences(ratings, threshold)
-    order = [F.desc("similarity"), "neighbor_id"]
     # A class's list is shared by its members, each of which then drops itself from it.
     n_shared = n_neighbors + 1
-    itself = classes.where(F.col("item_id") == F.col("representative")).select(
-        "item_id", F.col("item_id").alias("neighbor_id"), F.lit(1.0).alias("similarity")
-    )
-    class_edges = similarity_edges(similarities).drop("support").unionByName(itself)
-    near_classes = top_per_group(class_edges, "item_id", order, n_shared)
+    representatives = classes.where("item_id = representative")
+    loops = representatives.selectExpr("item_id", "item_id", "1D", "size")
+    near_classes = prune_edges(similarity_edges(similarities).union(loops), n_shared)
     first_members = (
         top_per_group(classes, "representative", ["item_id"], n_shared)
         .groupBy(F.col("representative").alias("neighbor_id"))
         .agg(F.collect_list("item_id").alias("members"))
     )
-    near_items = lookup(near_classes, first_members, "neighbor_id").select(
-        "item_id", F.explode("members").alias("neighbor_id"), "similarity"
-    )
+    near_items = lookup(near_classes, first_members, "neighbor_id")
+    entries = F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "similarity")))
     shared_lists = (
-        top_per_group(near_items, "item_id", order, n_shared)
+        prune_edges(near_items.withColumn("neighbor_id", F.explode("members")), n_shared)
         .groupBy(F.col("item_id").alias("representative"))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "similarity"))).alias("near"))
+        .agg(entries.alias("near"))
     )
     others = F.filter("near", lambda entry: entry["neighbor_id"] != F.col("item_id"))
     own_lists = lookup(classes, shared_lists, "representative")
@@ -194,7 +200,12 @@ def _search(
         & (F.col("count") >= min_support)
         & (F.col("rating") != 0)
     )
-    prefixes = materialize(_with_tails(ratings).where(promising).withColumnRenamed("item_id", "item"))
+    prefixes = materialize(_with_tails(ratings).where(promising))
+    histories = SizedGroups.store(prefixes.withColumnRenamed("item_id", "item"), "user_id")
+    if histories.dominant_key is not None and min_support > 1:
+        # Even the prefix of one history outweighs the rest, and the support rules out more of it.
+        return pair_statistics(ratings, min_support)
+
     squares = (F.col("squares_a"), F.col("squares_b"))
     worth_summing = (
         (F.col("item_a") < F.col("item_b"))
@@ -208,5 +219,6 @@ def _search(
         sums = terms.where(worth_summing).groupBy(*ITEM_PAIR).agg(partial, *totals)
         return sums.where(F.col("_partial") >= (1 - SKIPPED_SHARE) * needed(*squares)).drop("_partial")
 
-    pairs = materialize(self_product(prefixes, "user_id", "item", candidates))
+    load = prefixes.selectExpr("item_id AS item_a")
+    pairs = materialize(reduce_rows(self_stripes(histories, "item"), "item_a", load, candidates))
     return moments_of_pairs(pairs, ratings).where(F.col("support") >= min_support)

@@ -1,7 +1,6 @@
 """Item-to-item similarities and the neighbor lists that are cut from them."""
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import fields
 from functools import partial
 
@@ -11,14 +10,9 @@ from pyspark.sql import functions as F
 from alsoliked.functions.measures import Measure, MeasureLike, PairStatistics, resolve_measure
 from alsoliked.functions.numeric import best_first, reaches
 from alsoliked.operators.groups import top_per_group, union_all
-from alsoliked.operators.pairs import (
-    ITEM_PAIR,
-    both_directions,
-    count_users,
-    pair_statistics,
-    row_statistics,
-)
+from alsoliked.operators.pairs import ITEM_PAIR, CoRatings, both_directions, count_users
 from alsoliked.operators.prepare import center_ratings
+from alsoliked.operators.shortlist import shortlisted_pairs
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
 
@@ -29,16 +23,19 @@ def item_similarities(
     ratings: DataFrame, measure: MeasureLike, threshold: float | None = None, min_support: int = 1
 ) -> DataFrame:
     """The similarity of every pair ``item_a < item_b`` with enough common users."""
-    ratings, measured = _measuring(ratings, measure, threshold, min_support)
-    return measured(pair_statistics(ratings))
+    measure = resolve_measure(measure)
+    pairs = _co_ratings(ratings, measure).pairs(min_support)
+    return filter_similarities(_measured(pairs, measure, count_users(ratings).scalar()), threshold)
 
 
 def similarities_of_items(
     ratings: DataFrame, items: DataFrame, measure: MeasureLike, min_support: int = 1
 ) -> DataFrame:
     """Unpruned edges from the listed items to all others, without computing any other pair."""
-    ratings, measured = _measuring(ratings, measure, None, min_support)
-    return _as_edges(row_statistics(ratings, measured, items))
+    measure = resolve_measure(measure)
+    measured = partial(_measured, measure=measure, n_users=count_users(ratings).scalar())
+    co_ratings = _co_ratings(ratings, measure)
+    return _as_edges(co_ratings.rows(measured, min_support=min_support, items=items))
 
 
 def nearest_neighbors(
@@ -53,16 +50,20 @@ def nearest_neighbors(
 
     Where ``ratings`` is a sample, ``n_users`` tells the measure how many users there really are.
     """
-    require_positive(n_neighbors=n_neighbors)
-    ratings, measured = _measuring(ratings, measure, threshold, min_support, n_users)
+    require_positive(n_neighbors=n_neighbors, min_support=min_support)
+    measure = resolve_measure(measure)
+    n_users = count_users(ratings).scalar() if n_users is None else F.lit(n_users).cast("bigint")
 
     def pruned(statistics: DataFrame) -> DataFrame:
-        return prune_edges(_as_edges(measured(statistics)), n_neighbors)
+        similarities = filter_similarities(_measured(statistics, measure, n_users), threshold)
+        return prune_edges(_as_edges(similarities), n_neighbors)
 
-    if min_support == 1:
-        return row_statistics(ratings, pruned)
-    # Most pairs have one common user, so it pays to sum half the matrix and mirror what is left.
-    return pruned(both_directions(pair_statistics(ratings).where(F.col("support") >= min_support)))
+    co_ratings = _co_ratings(ratings, measure)
+    if min_support > 1:
+        # Most pairs have one common user, so it pays to sum half the matrix and mirror the rest.
+        return pruned(both_directions(co_ratings.pairs(min_support)))
+    shortlist = partial(shortlisted_pairs, measure=measure, n_neighbors=n_neighbors)
+    return co_ratings.rows(pruned, shortlist=shortlist if measure.common_order else None)
 
 
 def neighbor_variants(
@@ -70,24 +71,26 @@ def neighbor_variants(
 ) -> DataFrame:
     """The neighbor lists for several ``(measure, min_support)`` choices, numbered in ``variant``.
 
-    Variants that center the ratings alike share one pass over the co-ratings.
+    They share one pass over the co-ratings, unless they would need different ones: because a
+    measure centers the ratings, or because each has its own way around a dominant history.
     """
-    choices_by_centering = defaultdict(list)
+    variants = [(resolve_measure(measure), min_support) for measure, min_support in variants]
+    co_ratings = CoRatings(ratings)
+    if co_ratings.dominant_user is not None or any(measure.center_on for measure, _ in variants):
+        models = (nearest_neighbors(ratings, m, n_neighbors, min_support=s) for m, s in variants)
+        return union_all(model.selectExpr(f"{n} AS variant", "*") for n, model in enumerate(models))
+
+    n_users, choices = count_users(ratings).scalar(), []
     for number, (measure, min_support) in enumerate(variants):
-        measure = resolve_measure(measure)
-        similarity = F.when(F.col("support") >= min_support, similarity_column(measure))
-        choices_by_centering[measure.center_on] += [F.lit(number), similarity]
-    n_users = count_users(ratings).scalar()
+        supported = F.col("support") >= min_support
+        choices += [F.lit(number), F.when(supported, similarity_column(measure))]
+    stacked = F.stack(F.lit(len(variants)), *choices).alias("variant", "similarity")
 
-    def pruned(choices: list[Column], statistics: DataFrame) -> DataFrame:
-        stacked = F.stack(F.lit(len(choices) // 2), *choices).alias("variant", "similarity")
-        edges = _as_edges(statistics.withColumn("n_users", n_users).select(*ITEM_PAIR, "support", stacked))
-        return prune_edges(edges.where("similarity IS NOT NULL"), n_neighbors, ["variant"])
+    def pruned(statistics: DataFrame) -> DataFrame:
+        edges = statistics.withColumn("n_users", n_users).select(*ITEM_PAIR, "support", stacked)
+        return prune_edges(_as_edges(edges.dropna()), n_neighbors, ["variant"])
 
-    return union_all(
-        row_statistics(_centered(ratings, center_on), partial(pruned, choices))
-        for center_on, choices in choices_by_centering.items()
-    )
+    return co_ratings.rows(pruned)
 
 
 def filter_similarities(
@@ -132,26 +135,12 @@ def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed(dict(zip(ITEM_PAIR, EDGE, strict=True)))
 
 
-def _centered(ratings: DataFrame, key: str | None) -> DataFrame:
-    return ratings if key is None else materialize(center_ratings(ratings, key))
-
-
-def _measuring(
-    ratings: DataFrame,
-    measure: MeasureLike,
-    threshold: float | None,
-    min_support: int,
-    n_users: Column | int | None = None,
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The ratings that the measure pairs up, and the step from their statistics to similarities."""
-    require_positive(min_support=min_support)
-    measure = resolve_measure(measure)
-    user_count = count_users(ratings).scalar() if n_users is None else F.lit(n_users)
+def _co_ratings(ratings: DataFrame, measure: Measure) -> CoRatings:
+    if measure.center_on is not None:
+        ratings = materialize(center_ratings(ratings, measure.center_on))
+    return CoRatings(ratings)
 
-    def measured(statistics: DataFrame) -> DataFrame:
-        similarities = statistics.withColumn("n_users", user_count.cast("bigint")).select(
-            *ITEM_PAIR, similarity_column(measure).alias("similarity"), "support"
-        )
-        return filter_similarities(similarities, threshold, min_support)
 
-    return _centered(ratings, measure.center_on), measured
+def _measured(statistics: DataFrame, measure: Measure, n_users: Column) -> DataFrame:
+    similarity = similarity_column(measure).alias("similarity")
+    return statistics.withColumn("n_users", n_users).select(*ITEM_PAIR, similarity, "support")

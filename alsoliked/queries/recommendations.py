@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alsoliked.functions.measures import confidence
 from alsoliked.functions.scores import similarity_sum
 from alsoliked.operators import prediction, serving
 from alsoliked.operators.changes import additions
@@ -77,5 +76,6 @@ def parts_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each part's ten most frequent companions in the same order."""
     lines = read_table(spark, data_dir, "lineitem")
     baskets = materialize(binarize(lines.toDF("user_id", "item_id", "quantity")))
-    companions = nearest_neighbors(baskets, confidence, 10).select(*EDGE, "rank", "support", "similarity")
+    neighbors = nearest_neighbors(baskets, "confidence", 10)
+    companions = neighbors.select(*EDGE, "rank", "support", "similarity")
     return companions.toDF("part_id", "other_part_id", "rank", "n_orders", "confidence")

@@ -51,10 +51,9 @@ STRONG_COSINES = sql.similarities(sql.RATINGS, sql.COSINE, "support >= 3 AND rou
 
 CORATED_NEIGHBORS = sql.neighbors(sql.RATINGS, sql.CORATED_COSINE, 50, "support >= 3")
 
-_CLOSE_AUDIENCES = sql.edges(sql.PREFERENCES, sql.TANIMOTO, "similarity >= 0.2")
 CLOSEST_AUDIENCES = f"""
     SELECT item_id, neighbor_id, similarity
-    FROM ({sql.first_per(_CLOSE_AUDIENCES, "item_id", "similarity DESC, neighbor_id", 10)})"""
+    FROM ({sql.neighbors(sql.PREFERENCES, sql.TANIMOTO, 10, "similarity >= 0.2")})"""
 
 NEAR_DUPLICATE_USERS = f"""
     WITH histories AS (

@@ -46,7 +46,7 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 def test_item_families(spark, tmp_path):
     folder = write_tables(tmp_path, odd_tables())
-    linked = sql.edges(sql.PREFERENCES, sql.TANIMOTO, "support >= 3 AND 6 * support >= na + nb")
+    linked = sql.edges(sql.PREFERENCES, sql.TANIMOTO, "support >= 3 AND similarity >= 0.2")
     links = [(row["item_id"], row["neighbor_id"]) for row in run_sql(folder, linked).to_pylist()]
     items = set(run_sql(folder, sql.PREFERENCES)["item_id"].to_pylist())
     assert tuples(item_similarity_components(spark, folder)) == components(items, links)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from alsoliked.functions.measures import confidence, sql_measure
+from alsoliked.functions.measures import sql_measure
 from alsoliked.operators.similarity import (
     item_similarities,
     nearest_neighbors,
@@ -74,7 +74,7 @@ def test_neighbor_lists_need_not_be_mutual(example):
 
 
 def test_a_directed_measure_survives_mirroring(example):
-    found = nearest_neighbors(example, confidence, 9, min_support=2)
+    found = nearest_neighbors(example, "confidence", 9, min_support=2)
     shares = keyed(found, "item_id", "neighbor_id", "similarity")
     assert (shares[50, 30], shares[30, 50]) == (1, 0.5)
 
