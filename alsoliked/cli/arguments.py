@@ -59,8 +59,13 @@ def add_options(parser: ArgumentParser) -> None:
         ("max_preferences", limit, "strongest ratings per user that nominate items, or 'all'"),
         ("n_recommendations", int, "length of each user's list"),
     ):
-        flag, text = "--" + name.replace("_", "-"), f"{meaning} (default: %(default)s)"
-        group.add_argument(flag, type=convert, default=getattr(Options, name), metavar="N", help=text)
+        group.add_argument(
+            "--" + name.replace("_", "-"),
+            type=convert,
+            default=getattr(Options, name),
+            metavar="N",
+            help=f"{meaning} (default: %(default)s)",
+        )
 
 
 def options(arguments: Namespace) -> Options:

@@ -14,29 +14,32 @@ from alsoliked.sources.lines import read_lines
 from alsoliked.sources.ratings import CSV, PREFERENCES, parse_lines, read_ratings
 from alsoliked.sources.store import TableStore
 
+_RATINGS = "user,item,rating files"
+_PREFERENCES = "user,item[,rating] files"
+_FOLDER = "new folder"
 _STORE = "table store for the results and the invalid lines"
 
 
 def register(commands) -> None:
     """Add this module's subcommands."""
-    parser = shared.add_command(commands, "format", _format, input="raw exports", output="new folder")
+    parser = shared.add_command(commands, "format", _format, input="raw exports", output=_FOLDER)
     parser.add_argument("--delimiter", help="a regular expression (default: by file name)")
     parser.add_argument("--literal", action="store_true", help="take the delimiter literally")
 
-    parser = shared.add_command(commands, "audit", _audit, input="user,item,rating files")
+    parser = shared.add_command(commands, "audit", _audit, input=_RATINGS)
     shared.add_report_output(parser)
 
-    parser = shared.add_command(commands, "load", _load, input="user,item,rating files", store=_STORE)
+    parser = shared.add_command(commands, "load", _load, input=_RATINGS, store=_STORE)
     parser.add_argument("--repeats", choices=("max", "mean", "error"), default="max")
     parser.add_argument("--strict", action="store_true", help="fail on any invalid line")
 
     parser = shared.add_command(commands, "index", _index, input="rating files", store=_STORE)
     parser.add_argument("--separator", default="|", help="a literal string (default: |)")
 
-    parser = shared.add_command(commands, "prepare", _prepare, input="preference files", store=_STORE)
+    parser = shared.add_command(commands, "prepare", _prepare, input=_PREFERENCES, store=_STORE)
     parser.add_argument("--min-preferences", type=int, default=1, metavar="N")
 
-    parser = shared.add_command(commands, "split", _split, input="preference files", output="new folder")
+    parser = shared.add_command(commands, "split", _split, input=_PREFERENCES, output=_FOLDER)
     parser.add_argument("--test-share", type=float, default=0.2)
     shared.add_quarantine(parser)
 

@@ -37,7 +37,7 @@ def register(commands) -> None:
     parser = shared.add_command(commands, "stream", _stream, input="folder to watch", store=_STORE)
     parser.add_argument("job", choices=_STREAMS, help=f"all but preferences read {_EVENTS}")
     parser.add_argument("--model", metavar="PATH", help="for recommendations and error")
-    parser.add_argument("--interval", help="keep running, e.g. '1 minute' (default: catch up, stop)")
+    parser.add_argument("--interval", help="keep running, with batches e.g. '1 minute' apart")
     parser.add_argument("--watermark", help="for trending and error: bound state, e.g. '14 days'")
 
     parser = shared.add_command(commands, "show", _show, store=_STORE)
@@ -49,8 +49,9 @@ def register(commands) -> None:
 
 def _seed(spark: SparkSession, arguments: Namespace) -> None:
     """Start a rating table that merge and stream keep current."""
-    ratings = clean_ratings(read_ratings(spark, arguments.input, PREFERENCES, _store(spark, arguments)))
-    with _store(spark, arguments).transaction() as tables:
+    store = _store(spark, arguments)
+    ratings = clean_ratings(read_ratings(spark, arguments.input, PREFERENCES, store))
+    with store.transaction() as tables:
         if arguments.similarities or similarity_table.SIMILARITIES in tables:
             similarity_table.build_similarity_table(tables, ratings)
         else:
@@ -59,8 +60,9 @@ def _seed(spark: SparkSession, arguments: Namespace) -> None:
 
 def _merge(spark: SparkSession, arguments: Namespace) -> None:
     """Apply rating events to a store's ratings, and to its similarities if it has them."""
+    events = spark.read.schema(FEED_SCHEMA).parquet(arguments.input)
     with _store(spark, arguments).transaction() as tables:
-        similarity_table.apply_events(tables, spark.read.schema(FEED_SCHEMA).parquet(arguments.input))
+        similarity_table.apply_events(tables, events)
 
 
 def _erase(spark: SparkSession, arguments: Namespace) -> None:

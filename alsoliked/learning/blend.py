@@ -46,8 +46,8 @@ def blend_features(pairs: DataFrame, ratings: DataFrame, neighbors: DataFrame) -
     """Add the features to distinct pairs. One that is missing is the mean of all ``ratings``."""
     rows = predict_ratings(pairs, ratings, neighbors)
     rows = rows.withColumnRenamed("prediction", "neighbor_prediction")
-    for side in ("user", "item"):
-        rows = lookup(rows, mean_ratings(ratings, f"{side}_id", f"{side}_mean"), f"{side}_id", "left")
+    for key, feature in (("user_id", "user_mean"), ("item_id", "item_mean")):
+        rows = lookup(rows, mean_ratings(ratings, key, feature), key, "left")
     overall_mean = ratings.agg(F.avg("rating")).scalar()
     features = (F.coalesce(name, overall_mean).alias(name) for name in FEATURES)
     return rows.select(*pairs.columns, *features)

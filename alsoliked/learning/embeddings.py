@@ -73,4 +73,4 @@ def _cluster(users: DataFrame, n_segments: int, seed: int) -> DataFrame:
         .select("user_id", array_to_vector("embedding").alias("features"))
     )
     model = KMeans(k=n_segments, seed=seed).fit(points)
-    return model.transform(points).select("user_id", F.col("prediction").cast("bigint").alias("segment"))
+    return model.transform(points).selectExpr("user_id", "bigint(prediction) AS segment")

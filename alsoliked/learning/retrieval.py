@@ -27,7 +27,7 @@ USERS_PER_CALL = 4096
 
 # Lengths are compared in steps of 10%, which bounds the summary of the shelves at this many rows.
 _LENGTH_STEP = 1.1
-_N_LENGTH_LEVELS = 100
+_N_LEVELS = 100
 
 
 def top_unseen_items(factors: Factors, history: DataFrame, n: int) -> DataFrame:
@@ -36,8 +36,8 @@ def top_unseen_items(factors: Factors, history: DataFrame, n: int) -> DataFrame:
     numbered = running_totals(by_length, [F.desc("length"), "item_id"], position=F.lit(1))
     shelf = F.expr(f"(position - 1) div {SHELF_SIZE}").alias("shelf")
     items = materialize(numbered.select("item_id", "factors", "length", shelf))
-    seen = lookup(history.select(*PAIR), items.select("item_id", "shelf"), "item_id")
-    seen = materialize(seen.groupBy("user_id", "shelf").agg(F.collect_list("item_id").alias("seen")))
+    by_shelf = lookup(history.select(*PAIR), items, "item_id").groupBy("user_id", "shelf")
+    seen = materialize(by_shelf.agg(F.collect_list("item_id").alias("seen")))
 
     n_parties = max(1, math.ceil(factors.users.count() / USERS_PER_CALL))
     users = factors.users.withColumn("party", F.pmod(F.xxhash64("user_id"), F.lit(n_parties)))
@@ -46,7 +46,7 @@ def top_unseen_items(factors: Factors, history: DataFrame, n: int) -> DataFrame:
 
     to_beat = F.when(F.count("*") >= n, F.min("score")).alias("to_beat")
     users = users.join(first_finds.groupBy("user_id").agg(to_beat), "user_id", "left")
-    onward = users.withColumn("last_shelf", _last_useful_shelf(items)).where(F.col("last_shelf") > 0)
+    onward = users.withColumn("last_shelf", _last_useful_shelf(items)).where("last_shelf > 0")
     visits = materialize(onward).withColumn("shelf", F.explode(F.sequence(F.lit(1), "last_shelf")))
     finds = first_finds.union(_search_shelves(visits, items, seen, n))
     best = top_per_group(finds, "user_id", [F.desc("score"), "item_id"], n)
@@ -59,10 +59,10 @@ def _last_useful_shelf(items: DataFrame) -> Column:
 
     def level(item_length: Column) -> Column:
         steps = F.floor(F.log(_LENGTH_STEP, F.try_divide(F.lit(longest or 0.0), item_length)))
-        return F.greatest(F.least(steps, F.lit(_N_LENGTH_LEVELS)), F.lit(0)).cast("int")
+        return F.greatest(F.least(steps, F.lit(_N_LEVELS)), F.lit(0)).cast("int")
 
     ends = dict(items.groupBy(level(F.col("length"))).agg(F.max("shelf")).collect())
-    last_shelves = np.maximum.accumulate([ends.get(step, 0) for step in range(_N_LENGTH_LEVELS + 1)])
+    last_shelves = np.maximum.accumulate([ends.get(step, 0) for step in range(_N_LEVELS + 1)])
     own_length = length("factors")
     return (
         F.when(F.col("to_beat").isNull(), F.lit(final_shelf or 0))

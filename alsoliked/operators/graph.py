@@ -7,15 +7,13 @@ its executors.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alsoliked.operators.groups import group_sizes, lookup, shuffle_partitions, union_all
+from alsoliked.joins import as_join_side
+from alsoliked.operators.groups import group_sizes, lookup, shuffle_partitions
 from alsoliked.operators.prepare import PAIR
 from alsoliked.operators.similarity import EDGE
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
 
-# Ids removed in one pass are broadcast up to this number, and shuffled beyond it.
-MAX_BROADCAST_IDS = 1_000_000
-
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -35,8 +33,7 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
 
     degrees = materialize(group_sizes(arcs, node, "degree"))
     while n_weak := degrees.where(is_weak).count():
-        weak = degrees.where(is_weak)
-        lost = arcs.join(F.broadcast(weak) if n_weak <= MAX_BROADCAST_IDS else weak, node, "left_semi")
+        lost = arcs.join(as_join_side(degrees.where(is_weak), n_weak), node, "left_semi")
         ledger = degrees.where(~is_weak).union(lost.select("target.*", F.lit(-1)))
         # A node that is gone already, or has lost all its partners, has nobody left to weaken.
         balance = ledger.groupBy(*node).agg(F.sum("degree").alias("degree"))
@@ -117,13 +114,16 @@ def random_walk_scores(history: DataFrame, neighbors: DataFrame, n_steps: int =
     start = materialize(sized.select(*PAIR, (1 / F.col("size")).alias("score")))
 
     # Setting off a new walk before every step sums all path lengths in one table.
-    walks = []
+    walkers, n_tasks = start, shuffle_partitions(start.sparkSession)
     for _ in range(n_steps):
-        spread = union_all([start, *walks]).repartition(shuffle_partitions(start.sparkSession), *PAIR)
-        moves = lookup(spread, exits, "item_id").select("user_id", "score", F.inline("exits"))
-        arrivals = moves.groupBy("user_id", F.col("neighbor_id").alias("item_id"))
-        walks = [arrivals.agg(F.sum(F.col("score") * F.col("probability")).alias("score"))]
-    return walks[0].join(start, PAIR, "left_anti")
+        with_exits = lookup(walkers.repartition(n_tasks, *PAIR), exits, "item_id")
+        visits = (
+            with_exits.select("user_id", "score", F.inline("exits"))
+            .groupBy("user_id", F.col("neighbor_id").alias("item_id"))
+            .agg(F.sum(F.col("score") * F.col("probability")).alias("score"))
+        )
+        walkers = start.unionByName(visits)
+    return visits.join(start, PAIR, "left_anti")
 
 
 def _lowest_parents(forest: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from alsoliked.operators.products import (
     tiled_join,
 )
 from alsoliked.sources.scratch import materialize
+from alsoliked.validation import require_positive
 
 ITEM_PAIR = ["item_a", "item_b"]
 
@@ -107,6 +108,7 @@ class CoRatings:
         items: DataFrame | None = None,
         shortlist: Shortlist | None = None,
     ) -> DataFrame:
+        require_positive(min_support=min_support)
         histories, carried = self._histories, list(TOTALS)
         anchored = self.dominant_user is not None and (min_support > 1 or shortlist is not None)
         if anchored:
@@ -128,7 +130,8 @@ class CoRatings:
                 pairs = _add_anchors(pairs)
             return finish(pairs.where(f"support >= {min_support}"))
 
-        return reduce_rows(striped, "item_a", histories.members.selectExpr("item AS item_a"), summed)
+        load = histories.members.selectExpr("item AS item_a")
+        return reduce_rows(striped, "item_a", load, summed)
 
 
 def item_totals(ratings: DataFrame) -> DataFrame:
@@ -155,12 +158,10 @@ def pair_statistics(ratings: DataFrame, min_support: int = 1) -> DataFrame:
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and with its two sides swapped, in one pass."""
-    swaps = [(a, b) for a, b in _MIRRORED if a in pairs.columns]
+    swaps = [swap for a, b in _MIRRORED if a in pairs.columns for swap in ((a, b), (b, a))]
     # A column of flags, unlike an array of rows, leaves unused columns prunable.
     doubled = pairs.selectExpr("*", "explode(array(false, true)) AS _swap")
-    swapped = {
-        own: F.expr(f"if(_swap, {other}, {own})") for a, b in swaps for own, other in ((a, b), (b, a))
-    }
+    swapped = {own: F.expr(f"if(_swap, {other}, {own})") for own, other in swaps}
     return doubled.withColumns(swapped).drop("_swap")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alsoliked.functions.scores import weighted_mean
-from alsoliked.operators.groups import group_sizes, lookup
+from alsoliked.operators.groups import group_sizes, lookup, union_all
 from alsoliked.operators.pairs import CoRatings
 from alsoliked.operators.prepare import PAIR, center_ratings, mean_ratings
 from alsoliked.operators.products import tiled_join
@@ -82,13 +82,38 @@ def predict_slope_one(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     Each of the user's ratings is moved by the mean difference between the two items and weighted
     by their number of common users.
     """
+    co_ratings, asked, predictions = CoRatings(ratings), pairs.select(*PAIR), []
+    if co_ratings.dominant_user is not None:
+        is_dominant = F.col("user_id") == co_ratings.dominant_user
+        own, others = ratings.where(is_dominant), ratings.where(~is_dominant)
+        predictions.append(_slope_one_by_item(asked.where(is_dominant), own, others))
+        asked = asked.where(~is_dominant)
+
     rated = ratings.selectExpr("user_id", "item_id AS via_item_id", "rating")
     both = ("item_id", "via_item_id")
-    tried = tiled_join(pairs.select(*PAIR), rated, "user_id", *both).where("item_id != via_item_id")
+    tried = tiled_join(asked, rated, "user_id", *both).where("item_id != via_item_id")
     ordered = tried.withColumns({"item_a": F.least(*both), "item_b": F.greatest(*both)})
     lead = F.expr("if(item_id = item_a, sum_x - sum_y, sum_y - sum_x)")
     prediction = F.sum(F.col("support") * F.col("rating") + lead) / F.sum("support")
-    return _answered(pairs, _summed(CoRatings(ratings).attach(ordered), prediction))
+    predictions.append(_summed(co_ratings.attach(ordered), prediction))
+    return _answered(pairs, union_all(predictions))
+
+
+def _slope_one_by_item(asked: DataFrame, history: DataFrame, others: DataFrame) -> DataFrame:
+    """Slope One for the owner of one huge history, without trying each pair against all of it."""
+    differences = CoRatings(others).rows(lambda pairs: pairs, items=asked)
+    votes = lookup(differences, history.selectExpr("item_id AS item_b", "rating"), "item_b")
+    by_others = votes.groupBy(F.col("item_a").alias("item_id")).agg(
+        F.expr("sum(support * rating + sum_x - sum_y) AS votes"),
+        F.sum("support").alias("weight"),
+        F.count("*").alias("evidence"),
+    )
+    # By the owner's own differences, every other item votes for the rating that an item has.
+    n_voters = F.lit(history.count() - 1)
+    by_owner = history.select("item_id", F.col("rating") * n_voters, n_voters, n_voters)
+    prediction = (F.sum("votes") / F.sum("weight")).alias("prediction")
+    by_all = by_others.union(by_owner).groupBy("item_id")
+    return asked.join(by_all.agg(prediction, F.max("evidence").alias("evidence")), "item_id")
 
 
 def _summed(terms: DataFrame, prediction: Column, within: Sequence[str] = ()) -> DataFrame:

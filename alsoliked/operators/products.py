@@ -146,10 +146,13 @@ def unpack(striped: DataFrame) -> DataFrame:
     first, *others = packed
     plain = [name for name in striped.columns if name not in packed]
     terms = striped.selectExpr(*plain, *others, f"posexplode({first}) AS (_position, {first})")
-    return terms.selectExpr(*plain, first, *(f"get({name}, _position) AS {name}" for name in others))
+    elements = (f"get({name}, _position) AS {name}" for name in others)
+    return terms.selectExpr(*plain, first, *elements)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str
+) -> DataFrame:
     """An inner many-to-many join that spreads a group over tasks even if both sides are large."""
     return unpack(stripes(left, right, on, left_id, right_id).rows)
 
@@ -191,8 +194,11 @@ def _tiled(
             f"explode(sequence(0, {n_other} - 1)) AS {other}_block",
         )
 
-    tile = [on, "_left_block", "_right_block"]
-    return copies(left, left_id, "_left", "_right"), copies(right, right_id, "_right", "_left"), tile
+    return (
+        copies(left, left_id, "_left", "_right"),
+        copies(right, right_id, "_right", "_left"),
+        [on, "_left_block", "_right_block"],
+    )
 
 
 def _packed_join(

@@ -23,6 +23,7 @@ from alsoliked.operators.products import SizedGroups, reduce_rows, self_stripes,
 from alsoliked.operators.similarity import (
     EDGE,
     nearest_neighbors,
+    prune_edges,
     similarity_column,
     similarity_edges,
 )
@@ -82,7 +83,7 @@ def overlapping_audiences(
     sought = _loosened(threshold)
     large_enough = F.col("size") >= max(min_size, min_support)
     classes = materialize(audience_classes(ratings).where(large_enough))
-    representatives = classes.where(F.col("item_id") == F.col("representative"))
+    representatives = classes.where("item_id = representative")
     members = lookup(ratings.select(*PAIR), representatives, "item_id", "left_semi")
     found = _search(
         materialize(members).withColumn("rating", F.lit(1.0)),
@@ -130,15 +131,15 @@ def overlap_links(ratings: DataFrame, threshold: float, min_support: int) -> Dat
     Items with equal audiences are tied to their representative instead of to each other.
     """
     classes, similarities = overlapping_audiences(ratings, threshold, min_support)
-    copies = classes.where(F.col("item_id") != F.col("representative"))
-    return similarities.select(*ITEM_PAIR).union(copies.select("representative", "item_id")).toDF(*EDGE)
+    copies = classes.where("item_id != representative").select("representative", "item_id")
+    return similarities.select(*ITEM_PAIR).union(copies).toDF(*EDGE)
 
 
 def similar_users(ratings: DataFrame, threshold: float, min_items: int) -> DataFrame:
     """All pairs ``user_a < user_b`` whose item sets overlap by at least the threshold."""
     transposed = ratings.select(*PAIR).toDF(*reversed(PAIR))
     classes, similarities = overlapping_audiences(transposed, threshold, min_size=min_items)
-    copied = classes.where(F.col("item_id") != F.col("representative"))
+    copied = classes.where("item_id != representative")
     within = copied.select("representative", "representative", F.lit(1.0), "size")
     class_pairs = similarities.union(within.toDF(*similarities.columns).distinct())
 
@@ -214,10 +215,10 @@ def _search(
     )
 
     def candidates(terms: DataFrame) -> DataFrame:
-        totals = (F.max(name).alias(name) for name in ("count_a", "count_b", "squares_a", "squares_b"))
-        partial = F.sum(F.col("rating_a") * F.col("rating_b")).alias("_partial")
-        sums = terms.where(worth_summing).groupBy(*ITEM_PAIR).agg(partial, *totals)
-        return sums.where(F.col("_partial") >= (1 - SKIPPED_SHARE) * needed(*squares)).drop("_partial")
+        pair = (*ITEM_PAIR, "count_a", "count_b", "squares_a", "squares_b")
+        partial = F.expr("sum(rating_a * rating_b) AS partial")
+        sums = terms.where(worth_summing).groupBy(*pair).agg(partial)
+        return sums.where(F.col("partial") >= (1 - SKIPPED_SHARE) * needed(*squares)).select(*pair)
 
     load = prefixes.selectExpr("item_id AS item_a")
     pairs = materialize(reduce_rows(self_stripes(histories, "item"), "item_a", load, candidates))

@@ -2,8 +2,8 @@
 
 Take an item a of that history. Its partners that share no other user with it rank in one order,
 the same for every a: by their *pull*, the similarity they would have to an item that nobody else
-rated, and then by id. If other users give a at most w partners, the first ``n + w + 1`` items of that
-order include n of the remaining kind, and no later one can displace them. Pairing a with just
+rated, and then by id. If other users give a at most w partners, the first ``n + w + 1`` items of
+that order include n of the remaining kind, and no later one can displace them. Pairing a with just
 those keeps the work proportional to that of all other users together, and the lists exact.
 
 Rankings compare rounded values, so for some a the first item left out may tie with the last one
@@ -35,12 +35,13 @@ def shortlisted_pairs(
     whole = math.ceil(math.log2(history.count()))
     lone = F.struct(*(F.lit(1.0).alias(name) for name in _PROFILE))
     profiled = history.withColumn("profile", F.struct(*_PROFILE))
-    ordered = _in_order_of_pull(profiled.withColumn("pull", _alone(measure, lone, F.col("profile"))))
+    pull = _alone(measure, lone, F.col("profile"))
+    ordered = _in_order_of_pull(profiled.withColumn("pull", pull))
 
     by_level = ordered.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(whole))))
-    in_reach = F.col("stronger") < F.pow(2, "level")
+    in_reach = F.expr("stronger < pow(2, level)")
     # Each pull that is reached supplies a full depth of its own, since stronger ones may tie too.
-    shortlists = by_level.where(in_reach & (F.col("position") - F.col("stronger") <= F.pow(2, "level")))
+    shortlists = by_level.where(in_reach).where("position - stronger <= pow(2, level)")
     edges = by_level.groupBy("level").agg(
         F.min_by("profile", F.when(in_reach, F.col("pull"))).alias("last_in"),
         F.max_by("profile", F.when(~in_reach, F.col("pull"))).alias("first_out"),
@@ -54,8 +55,8 @@ def shortlisted_pairs(
         for edge in ("last_in", "first_out")
     )
     clear_cut = F.col("first_out").isNull() | (last_in > first_out)
-    items = lookup(items, edges, "level")
-    items = materialize(items.withColumn("level", F.when(clear_cut, F.col("level")).otherwise(whole)))
+    safe_level = F.when(clear_cut, F.col("level")).otherwise(whole)
+    items = materialize(lookup(items, edges, "level").withColumn("level", safe_level))
 
     left, right = (
         table.selectExpr("level", *(f"{name} AS {name}_{side}" for name in ("item", *_PROFILE)))

@@ -20,12 +20,13 @@ _QUANTILE_ACCURACY = 20_000
 def item_reach(log: DataFrame) -> DataFrame:
     """Each item's rows and estimated distinct users per UTC year and for the period ``all``."""
     year = F.when(F.col("rated_at").isNotNull(), F.format_string("%04d", utc_year("rated_at")))
+    users = F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("users")
     by_year = (
         log.where(has_ids())
         .groupBy("item_id", year.alias("year"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("users"))
+        .agg(F.count("*").alias("n_rows"), users)
     )
-    periods = by_year.withColumn("period", F.explode(F.array_compact(F.array("year", F.lit("all")))))
+    periods = by_year.selectExpr("*", "explode(array_compact(array(year, 'all'))) AS period")
     return periods.groupBy("item_id", "period").agg(
         F.sum("n_rows").alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),

@@ -72,7 +72,7 @@ class AllUsersJob:
         require_choice("output format", self.output_format, LIST_WRITERS)
 
     def run(self, spark: SparkSession, first: str = PHASES[0], last: str = PHASES[-1]) -> Snapshot:
-        """Run those phases from ``first`` to ``last`` that are unfinished, and return the tables."""
+        """Run the unfinished phases from ``first`` to ``last``, and return the saved tables."""
         store = TableStore(spark, self.work or scratch_path(spark, "work"))
         due = self._due_phases(store.snapshot(), first, last)
         exports = {"similarity": self.similarity_output, "recommend": self.output}

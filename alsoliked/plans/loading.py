@@ -33,13 +33,19 @@ def reformat_exports(
     ``delimiter`` is a regular expression. Without one, each file's name decides.
     """
     with appearing_at_once(spark, output) as draft:
-        lines = drop_header_rows(normalize_delimiters(read_lines_verbatim(spark, source), delimiter))
+        exports = read_lines_verbatim(spark, source)
+        lines = drop_header_rows(normalize_delimiters(exports, delimiter))
         write_lines(lines, draft)
     return lines
 
 
 def load_ratings(
-    source: str, store: TableStore, layout: Layout = CSV, *, repeats: str = "max", strict: bool = False
+    source: str,
+    store: TableStore,
+    layout: Layout = CSV,
+    *,
+    repeats: str = "max",
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the store's ``ratings`` table by the validated content of rating files.
 

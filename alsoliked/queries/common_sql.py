@@ -17,7 +17,8 @@ SIMILARITY_SUM = "sum(similarity)"
 
 def highest(log: str) -> str:
     """The highest finite rating per user and item."""
-    return f"SELECT user_id, item_id, max(rating) AS rating FROM ({log}) WHERE {USABLE} GROUP BY ALL"
+    return f"""
+        SELECT user_id, item_id, max(rating) AS rating FROM ({log}) WHERE {USABLE} GROUP BY ALL"""
 
 
 def distinct_pairs(log: str) -> str:
@@ -27,13 +28,13 @@ def distinct_pairs(log: str) -> str:
 
 def integer(field: str) -> str:
     """The expression that reads a field as a 64-bit integer."""
-    return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN try_cast({field} AS BIGINT) END"
+    return f"if(regexp_full_match({field}, '[+-]?[0-9]+'), try_cast({field} AS BIGINT), NULL)"
 
 
 def number(field: str) -> str:
     """The expression that reads a field as a decimal number."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN try_cast({field} AS DOUBLE) END"
+    return f"if(regexp_full_match({field}, '{pattern}'), try_cast({field} AS DOUBLE), NULL)"
 
 
 def fields(table: str, separator: str, padding: str = "' '") -> str:
@@ -162,6 +163,7 @@ RATINGS = highest("FROM ratings")
 HOLDOUT = highest("FROM holdout_ratings")
 PREFERENCES = distinct_pairs("FROM ratings")
 FEED_PREFERENCES = distinct_pairs("FROM rating_feed WHERE NOT withdrawn")
+ITEM_MEANS = f"SELECT item_id, avg(rating) AS mean FROM ({RATINGS}) GROUP BY item_id"
 
 CSV_FIELDS = fields("csv_lines", "','")
 CSV_LOG = parsed(CSV_FIELDS, number("f[3]"))

@@ -75,8 +75,8 @@ def _per_test_year(comparison: str) -> str:
 
 
 ERROR_BY_YEAR = f"""
-    SELECT test_year, (SELECT count(*) FROM ({_FIRST_RATINGS}) WHERE rated_in < test_year) AS n_train,
-           count(*) AS n_test, {_ERRORS}
+    SELECT test_year, count(*) AS n_test, {_ERRORS},
+           (SELECT count(*) FROM ({_FIRST_RATINGS}) WHERE rated_in < test_year) AS n_train
     FROM ({_predicted(sql.TANIMOTO, train=_per_test_year("<"), test=_per_test_year("="))})
     GROUP BY test_year"""
 
@@ -87,7 +87,7 @@ ERROR_BY_HISTORY = f"""
            avg(abs(mean - rating)) FILTER (prediction IS NOT NULL) AS item_mean_mae
     FROM ({_predicted(sql.TANIMOTO)})
     LEFT JOIN (SELECT user_id, count(*) AS h FROM ({sql.RATINGS}) GROUP BY ALL) USING (user_id)
-    LEFT JOIN (SELECT item_id, avg(rating) AS mean FROM ({sql.RATINGS}) GROUP BY ALL) USING (item_id)
+    LEFT JOIN ({sql.ITEM_MEANS}) USING (item_id)
     GROUP BY min_history"""
 
 ITEM_EXPOSURE = f"""

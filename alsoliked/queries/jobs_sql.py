@@ -21,10 +21,9 @@ def _boolean_lists(pairs: str, measure: str) -> str:
     return sql.best(sql.without(sql.scores(pairs, model, sql.SIMILARITY_SUM), pairs))
 
 
+_TABBED = f"regexp_replace(line, {_EXPORT_DELIMITER}, chr(9), 'g')"
 FORMATTED_EXPORTS = f"""
-    FROM (SELECT file_name,
-                 rtrim(regexp_replace(line, {_EXPORT_DELIMITER}, chr(9), 'g'), {_WHITE_SPACE}) AS line
-          FROM export_lines)
+    FROM (SELECT file_name, rtrim({_TABBED}, {_WHITE_SPACE}) AS line FROM export_lines)
     WHERE split_part(line, chr(9), 1) <> 'userId'"""
 
 _CSV_RATINGS = sql.highest(sql.CSV_LOG)
@@ -52,12 +51,14 @@ RULED_LISTS = sql.best(
 )
 
 ALLOWED_LISTS = sql.best(f"""
-    FROM ({_candidates(sql.RATINGS, sql.TANIMOTO)}) SEMI JOIN allow_pairs USING (user_id, item_id)""")
+    FROM ({_candidates(sql.RATINGS, sql.TANIMOTO)})
+    SEMI JOIN allow_pairs USING (user_id, item_id)""")
 
+_PRUNED = sql.neighbors(sql.sampled(sql.RATINGS), sql.COSINE, 100, "round(similarity, 9) >= 0.1")
 PRUNED_COSINE_MATRIX = f"""
     SELECT DISTINCT least(item_id, neighbor_id) AS item_a,
            greatest(item_id, neighbor_id) AS item_b, similarity
-    FROM ({sql.neighbors(sql.sampled(sql.RATINGS), sql.COSINE, 100, "round(similarity, 9) >= 0.1")})"""
+    FROM ({_PRUNED})"""
 
 LISTS_AS_TEXT = f"""
     SELECT user_id, count(*) AS n_items,
@@ -76,7 +77,8 @@ EXPORT_LISTS = f"""
     FROM ({sql.best(_candidates(_ACTIVE_EXPORTS, sql.COOCCURRENCE, 20, 20, "support >= 2"), 5)})"""
 
 _TRAINING = sql.sampled(sql.pipe_ratings("pipe_train_lines"), ("user_id",))
-_PREDICTED = sql.scores(_TRAINING, sql.neighbors(_TRAINING, sql.CORATED_COSINE, 50), sql.WEIGHTED_MEAN)
+_TRAINED = sql.neighbors(_TRAINING, sql.CORATED_COSINE, 50)
+_PREDICTED = sql.scores(_TRAINING, _TRAINED, sql.WEIGHTED_MEAN)
 TOP_PREDICTION_ERROR = f"""
     SELECT avg(abs(score - rating)) AS mae, count(*) AS n_matched
     FROM ({sql.best(_PREDICTED, 500)})

@@ -10,14 +10,16 @@ _ONE_USER_SCORES = sql.scores(
 UNSEEN_TOP_TEN = f"""
     SELECT * EXCLUDE (user_id) FROM ({sql.best(sql.without(_ONE_USER_SCORES, sql.RATINGS))})"""
 
-COSINE_PREDICTIONS = sql.predictions(sql.HOLDOUT, sql.RATINGS, sql.neighbors(sql.RATINGS, sql.COSINE, 50))
+COSINE_PREDICTIONS = sql.predictions(
+    sql.HOLDOUT, sql.RATINGS, sql.neighbors(sql.RATINGS, sql.COSINE, 50)
+)
 
 _DEVIATIONS = sql.centered(sql.RATINGS, "item_id")
 _CORRELATIONS = sql.edges(_DEVIATIONS, sql.COSINE, "support >= 3 AND abs(similarity) >= 1e-6")
 MEAN_CENTERED_PREDICTIONS = f"""
     SELECT user_id, item_id, mean + coalesce(prediction, 0) AS prediction, evidence
     FROM ({sql.predictions(sql.HOLDOUT, _DEVIATIONS, _CORRELATIONS)})
-    LEFT JOIN (SELECT item_id, avg(rating) AS mean FROM ({sql.RATINGS}) GROUP BY ALL) USING (item_id)"""
+    LEFT JOIN ({sql.ITEM_MEANS}) USING (item_id)"""
 
 SLOPE_ONE_PREDICTIONS = f"""
     SELECT test.user_id, test.item_id, count(support) AS evidence,

@@ -9,7 +9,8 @@ LINE_STATUS_COUNTS = f"""
                  CASE WHEN trim(line, ' ') = '' THEN 'blank'
                       WHEN f[1] = 'userId' THEN 'header'
                       WHEN len(f) < 3 THEN 'short'
-                      WHEN {sql.integer("f[1]")} IS NULL OR {sql.integer("f[2]")} IS NULL THEN 'bad_id'
+                      WHEN {sql.integer("f[1]")} IS NULL THEN 'bad_id'
+                      WHEN {sql.integer("f[2]")} IS NULL THEN 'bad_id'
                       WHEN isfinite({sql.number("f[3]")}) THEN 'valid'
                       ELSE 'bad_rating' END AS status
           FROM ({sql.CSV_FIELDS}))
@@ -20,7 +21,7 @@ def _rule_list_flaws(table: str, *keys: str) -> str:
     complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     unknown = " OR ".join(f"NOT EXISTS (FROM ratings r WHERE r.{key} = e.{key})" for key in keys)
     entries = f"(SELECT DISTINCT * FROM {table} WHERE {complete}) e"
-    conflicts = f"SELECT count(*) FROM (FROM deny_pairs INTERSECT FROM allow_pairs) WHERE {complete}"
+    conflicts = "SELECT count(*) FROM (SELECT DISTINCT * FROM deny_pairs NATURAL JOIN allow_pairs)"
     return f"""
         SELECT '{table}' AS list_name, count(*) AS n_rows,
                count(*) FILTER (NOT ({complete})) AS n_incomplete,

@@ -41,13 +41,19 @@ LOGLIKELIHOODS = sql.similarities(
 
 CITY_BLOCK_SIMILARITIES = sql.similarities(sql.PREFERENCES, "1 / (1 + na + nb - 2 * support)")
 
-EUCLIDEAN_SIMILARITIES = sql.similarities(sql.RATINGS, "1 / (1 + sqrt(greatest(qa + qb - 2 * sxy, 0)))")
+EUCLIDEAN_SIMILARITIES = sql.similarities(
+    sql.RATINGS, "1 / (1 + sqrt(greatest(qa + qb - 2 * sxy, 0)))"
+)
 
 SHRUNK_COSINES = sql.similarities(sql.RATINGS, f"{sql.CORATED_COSINE} * support / (support + 10)")
 
-ADJUSTED_COSINES = sql.similarities(sql.centered(sql.RATINGS, "user_id"), _snapped(sql.CORATED_COSINE))
+ADJUSTED_COSINES = sql.similarities(
+    sql.centered(sql.RATINGS, "user_id"), _snapped(sql.CORATED_COSINE)
+)
 
-STRONG_COSINES = sql.similarities(sql.RATINGS, sql.COSINE, "support >= 3 AND round(similarity, 9) >= 0.5")
+STRONG_COSINES = sql.similarities(
+    sql.RATINGS, sql.COSINE, "support >= 3 AND round(similarity, 9) >= 0.5"
+)
 
 CORATED_NEIGHBORS = sql.neighbors(sql.RATINGS, sql.CORATED_COSINE, 50, "support >= 3")
 
@@ -57,7 +63,8 @@ CLOSEST_AUDIENCES = f"""
 
 NEAR_DUPLICATE_USERS = f"""
     WITH histories AS (
-        SELECT *, count(*) OVER (PARTITION BY user_id) AS h FROM ({sql.PREFERENCES}) QUALIFY h >= 10)
+        SELECT *, count(*) OVER (PARTITION BY user_id) AS h
+        FROM ({sql.PREFERENCES}) QUALIFY h >= 10)
     SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common,
            count(*) / (a.h + b.h - count(*)) AS overlap
     FROM histories a JOIN histories b ON a.item_id = b.item_id AND a.user_id < b.user_id

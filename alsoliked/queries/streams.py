@@ -47,7 +47,8 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most rated items of each sliding week."""
     late = scratch_path(spark, "late")
-    return _replay_feed(spark, data_dir, lambda *ends: track_trending_items(*ends, late)).read(TRENDING)
+    tables = _replay_feed(spark, data_dir, lambda *ends: track_trending_items(*ends, late))
+    return tables.read(TRENDING)
 
 
 def stream_item_similarities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ _NEW_RATINGS = f"SELECT DISTINCT * FROM rating_feed WHERE NOT withdrawn AND {sql
 
 TRENDING_ITEMS = sql.ranked(
     f"""SELECT week_start, item_id, count(*) AS n_ratings, avg(rating) AS mean_rating
-        FROM (SELECT *, make_timestamp(epoch_us(rated_at))::DATE - unnest(range(7))::INT AS week_start
+        FROM (SELECT *,
+                     make_timestamp(epoch_us(rated_at))::DATE - unnest(range(7))::INT AS week_start
               FROM ({_NEW_RATINGS})
               WHERE epoch_us(received_at) - epoch_us(rated_at) <= 72 * 3600e6)
         GROUP BY ALL""",
@@ -30,8 +31,9 @@ _ACTIVE_SCORES = sql.scores(_ACTIVE_HISTORIES, sql.OVERLAP_NEIGHBORS, sql.SIMILA
 LIVE_LISTS = f"""
     SELECT * EXCLUDE (evidence) FROM ({sql.best(sql.without(_ACTIVE_SCORES, _ACTIVE_HISTORIES))})"""
 
+_MONITORED = sql.neighbors(sql.RATINGS, sql.TANIMOTO, 50)
 DAILY_ERROR = f"""
     SELECT make_timestamp(epoch_us(received_at))::DATE AS received_date, count(*) AS n_events,
            count(prediction) AS n_matched, avg(abs(prediction - rating)) AS mae
-    FROM ({sql.predictions(_NEW_RATINGS, sql.RATINGS, sql.neighbors(sql.RATINGS, sql.TANIMOTO, 50))})
+    FROM ({sql.predictions(_NEW_RATINGS, sql.RATINGS, _MONITORED)})
     GROUP BY ALL"""

@@ -91,7 +91,9 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line", F.col("status").alias("reason"))
 
 
-def set_aside(invalid: DataFrame, quarantine: TableStore | None, table: str = INVALID_LINES) -> None:
+def set_aside(
+    invalid: DataFrame, quarantine: TableStore | None, table: str = INVALID_LINES
+) -> None:
     """Keep invalid lines in a quarantine table or, without a quarantine, fail on the first."""
     if quarantine is not None:
         quarantine.replace(table, invalid)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alsoliked.joins import as_join_side
 from alsoliked.sources import files
 
 # A table's change sets are folded into one when there are more than this many.
@@ -48,7 +49,7 @@ class Snapshot:
         base = self._scan(StructType.fromJson(table["schema"]), *table["base"])
         if not table["changes"]:
             return base
-        changed_keys = self._change_log(table).select(*table["key"])
+        changed_keys = as_join_side(self._change_log(table), table["n_changed"])
         untouched = base.join(changed_keys, table["key"], "left_anti").select(*base.columns)
         return untouched.unionByName(self._latest(table).where(~F.col(_DELETED)).drop(_DELETED))
 
@@ -105,6 +106,7 @@ class Transaction(Snapshot):
         table["changes"].append(self._write(name, rows.withColumn(_DELETED, deleted)))
         if len(table["changes"]) > MAX_CHANGE_SETS:
             table["changes"] = [self._write(name, self._latest(table))]
+        table["n_changed"] = self._scan(rows.schema, *table["changes"]).count()
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"

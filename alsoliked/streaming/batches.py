@@ -40,7 +40,8 @@ def apply_batches(
                 step(tables, batch)
                 tables.properties[progress] = batch_id
 
-    return stream_writer(rows, store, name, interval).outputMode("update").foreachBatch(commit).start()
+    writer = stream_writer(rows, store, name, interval).outputMode("update")
+    return writer.foreachBatch(commit).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

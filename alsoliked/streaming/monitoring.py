@@ -44,6 +44,6 @@ def monitor_prediction_error(
 
 
 def daily_prediction_error(tables: Snapshot) -> DataFrame:
-    """Per ``received_date``: ``n_events``, the ``n_matched`` with a prediction, and their ``mae``."""
+    """Per ``received_date``: ``n_events``, the predicted ``n_matched``, and their ``mae``."""
     mae = F.try_divide("error_sum", "n_matched").alias("mae")
     return tables.read(DAILY_ERROR).select("received_date", "n_events", "n_matched", mae)

@@ -12,7 +12,9 @@ from alsoliked.sources.store import TableStore
 from alsoliked.streaming.batches import apply_batches
 
 
-def track_ratings(events: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def track_ratings(
+    events: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep the rating table current; read it with ``current_ratings``."""
     return apply_batches(events, store, "ratings", apply_events, interval)
 

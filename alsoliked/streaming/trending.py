@@ -47,7 +47,8 @@ def track_trending_items(
         # Counts only grow, so a week's leaders are among its old leaders and the updated items.
         if TRENDING in tables:
             leaders = keep_listed(tables.read(TRENDING).drop("rank"), updated, "week_start")
-            updated = updated.unionByName(leaders.join(updated, ["week_start", "item_id"], "left_anti"))
+            unchanged = leaders.join(updated, ["week_start", "item_id"], "left_anti")
+            updated = updated.unionByName(unchanged)
         ranked = top_per_group(updated, "week_start", [F.desc("n_ratings"), "item_id"], n_items)
         columns = ("week_start", "item_id", "rank", "n_ratings", "mean_rating")
         tables.upsert(TRENDING, ranked.select(*columns), ["week_start", "rank"])

@@ -4,8 +4,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from alsoliked import joins
 from alsoliked.learning import factors, retrieval
-from alsoliked.operators import graph, prediction, products, serving
+from alsoliked.operators import prediction, products, serving
 from alsoliked.session import build_session
 from alsoliked.sources.store import TableStore
 from tests.samples import WORKED_EXAMPLE, skewed_ratings
@@ -73,7 +74,7 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(products, "MIN_TERMS_PER_TASK", 500)
     monkeypatch.setattr(prediction, "FEW_PAIRS", 3)
     monkeypatch.setattr(serving, "POPULAR_PAGE_SIZE", 2)
-    monkeypatch.setattr(graph, "MAX_BROADCAST_IDS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(factors, "MAX_SHARD_SIZE", 25)
     monkeypatch.setattr(retrieval, "SHELF_SIZE", 7)
     monkeypatch.setattr(retrieval, "USERS_PER_CALL", 16)

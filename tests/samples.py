@@ -32,7 +32,7 @@ ODD_LINES = [
     "   ",
     "userId,itemId,rating",
     " userId ,x",
-    "﻿userId,itemId,rating",
+    "\ufeffuserId,itemId,rating",
     "7",
     "7,8",
     "7,9,",
@@ -43,7 +43,7 @@ ODD_LINES = [
     "9223372036854775807,8,1",
     "9223372036854775808,8,1",
     "7.0,8,1",
-    "٧,8,1",
+    "\u0667,8,1",
     '"7","8","1"',
     "7;8;1",
     "7,10,NaN",
@@ -53,7 +53,7 @@ ODD_LINES = [
     "7,14,0x1p2",
     "7,15,3\r",
     "7,16,3\x0b,9",
-    "7,17,3 ",
+    "7,17,3\u00a0",
     "7,18\t2,\t",
     '7,19,-1,"a,b"',
 ]

@@ -12,7 +12,7 @@ from tests.support import data_folder, frame, keyed, tuples, write_files, writte
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command in which ``@name`` is a path in the test's folder, and return what it prints."""
+    """Run a command, ``@name`` being a path in the test's folder, and return what it prints."""
     for name, separator in (("csv", ","), ("dat", "::"), ("pipe", "|")):
         text = "".join(separator.join(map(str, row)) + "\n" for row in WORKED_EXAMPLE)
         write_files(tmp_path / name, {f"ratings.{name}": text})
@@ -66,7 +66,8 @@ def test_the_cosine_job_with_and_without_a_user(spark, run, tmp_path):
 def test_format_split_and_evaluate(run, tmp_path):
     run("format --input @pipe --output @tabs --delimiter | --literal")
     run("split --input @tabs --output @split --test-share 0.3")
-    assert sorted(written_lines(tmp_path / "split")) == [f"{u}|{i}|{r}" for u, i, r in WORKED_EXAMPLE]
+    expected = [f"{user}|{item}|{rating}" for user, item, rating in WORKED_EXAMPLE]
+    assert sorted(written_lines(tmp_path / "split")) == expected
     write_files(tmp_path, {"test": "1|30|4.5\n1|50|2\n3|20|3\n6|10|4\n"})
     printed = run("evaluate --train @pipe --test @test")
     assert printed.startswith("mae=0.95359") and printed.endswith("n_matched=3\n")

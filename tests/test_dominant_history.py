@@ -55,12 +55,12 @@ def test_neighbor_lists_when_rounding_makes_many_ties(assert_unchanged, monkeypa
     assert_unchanged(lambda ratings: nearest_neighbors(ratings, measure, 6))
 
 
+VARIANTS = [("cosine_corated", 1), ("cosine", 2)]
 STEPS = {
     "moments": lambda ratings: pairs.pair_statistics(ratings, min_support=2),
     "centered": lambda ratings: item_similarities(ratings, "pearson", min_support=3),
-    "variants": lambda ratings: neighbor_variants(ratings, [("cosine_corated", 1), ("cosine", 2)], 6),
+    "variants": lambda ratings: neighbor_variants(ratings, VARIANTS, 6),
     "one user": lambda ratings: recommend_for_user(ratings, 1, min_support=2),
-    "slope one": lambda ratings: predict_slope_one(ratings.where("user_id BETWEEN 1 AND 99"), ratings),
     "weights": lambda ratings: fit_neighbor_weights(ratings, 4),
     "threshold": lambda ratings: cosine_pairs(ratings, 0.4, min_support=2),
     "closest": lambda ratings: tanimoto_neighbors(ratings, 3, 0.25),
@@ -72,6 +72,11 @@ def test_other_steps(assert_unchanged, step):
     assert_unchanged(STEPS[step])
 
 
+def test_slope_one_for_everybody_including_the_owner(spark, assert_unchanged):
+    asked = spark.range(4 * 425).selectExpr("id % 4 AS user_id", "id div 4 AS item_id")
+    assert_unchanged(lambda ratings: predict_slope_one(asked, ratings))
+
+
 def test_the_work_grows_with_the_history_and_not_with_its_square(spark, monkeypatch):
     n_items, sizes = 100_000, []
 

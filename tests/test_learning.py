@@ -21,7 +21,8 @@ from tests.support import data_folder, frame, keyed, members, run_sql, tuples
 
 def test_biases_after_ten_sweeps(skewed):
     user_ids, item_ids, ratings = map(np.array, zip(*skewed_ratings(), strict=True))
-    (users, user), (items, item) = (np.unique(ids, return_inverse=True) for ids in (user_ids, item_ids))
+    users, user = np.unique(user_ids, return_inverse=True)
+    items, item = np.unique(item_ids, return_inverse=True)
     residual, user_bias = ratings - ratings.mean(), np.zeros(len(users))
     for _ in range(10):
         item_bias = np.bincount(item, residual - user_bias[user]) / (np.bincount(item) + 5)
@@ -48,16 +49,16 @@ def test_neighbor_weights_solve_the_ridge_problem(skewed):
 
 def test_the_blend_is_the_least_squares_fit(spark, tmp_path):
     folder = write_tables(tmp_path, odd_tables())
-    predicted = sql.predictions(sql.HOLDOUT, sql.RATINGS, sql.neighbors(sql.RATINGS, sql.TANIMOTO, 50))
+    model = sql.neighbors(sql.RATINGS, sql.TANIMOTO, 50)
+    user_means = f"SELECT user_id, avg(rating) AS level FROM ({sql.RATINGS}) GROUP BY user_id"
     rows = run_sql(
         folder,
-        f"""FROM ({predicted})
-            LEFT JOIN (SELECT user_id, avg(rating) AS u FROM ({sql.RATINGS}) GROUP BY 1) USING (user_id)
-            LEFT JOIN (SELECT item_id, avg(rating) AS i FROM ({sql.RATINGS}) GROUP BY 1) USING (item_id)
+        f"""FROM ({sql.predictions(sql.HOLDOUT, sql.RATINGS, model)})
+            LEFT JOIN ({user_means}) USING (user_id) LEFT JOIN ({sql.ITEM_MEANS}) USING (item_id)
             ORDER BY user_id, item_id""",
     ).to_pandas()
     overall_mean = np.mean(run_sql(folder, sql.RATINGS)["rating"])
-    design = rows[["prediction", "u", "i"]].fillna(overall_mean).assign(intercept=1.0).to_numpy()
+    design = rows[["prediction", "level", "mean"]].fillna(overall_mean).assign(one=1.0).to_numpy()
     expected = design @ np.linalg.lstsq(design, rows["rating"])[0]
     found = tuples(learned.blended_predictions(spark, folder))
     assert [row[-1] for row in found] == pytest.approx(expected, rel=1e-9)
@@ -87,7 +88,7 @@ def test_retrieval_finds_the_exact_best_items(spark, everything_is_large):
         own = [row for row in found if row[0] == user]
         open_scores = np.delete(items @ users[user], list(seen[user]))
         assert [row[3] for row in own] == pytest.approx(sorted(open_scores, reverse=True)[:4])
-        assert [row[3] for row in own] == pytest.approx([items[row[2]] @ users[user] for row in own])
+        assert all(score == pytest.approx(items[item] @ users[user]) for _, _, item, score in own)
         assert len({row[2] for row in own} - seen[user]) == len(own)
 
 

@@ -71,7 +71,8 @@ def test_preferences_may_lack_a_value_and_boolean_data_ignores_it(spark):
 
 def test_string_ids_are_verbatim(spark):
     lines = ["a |01| 3 ", "userId|x,y|4", "|b|3", "a||3"]
-    assert tuples(valid_ratings(parsed(spark, lines, PIPE))) == [("a ", "01", 3), ("userId", "x,y", 4)]
+    ratings = valid_ratings(parsed(spark, lines, PIPE))
+    assert tuples(ratings) == [("a ", "01", 3), ("userId", "x,y", 4)]
 
 
 def test_every_line_is_loaded_or_quarantined_and_a_rerun_replaces_both(store, tmp_path):
@@ -100,9 +101,9 @@ def test_repeat_policies(spark):
 
 
 def test_dictionaries_follow_code_point_order_under_a_literal_separator(store, tmp_path):
-    text = "b.*i.*1\nB.*i.*2\n\U0001f600.*i.*3\nｚ.*j.*4\n"
+    text = "b.*i.*1\nB.*i.*2\n\U0001f600.*i.*3\n\uff5a.*j.*4\n"
     index_ratings(write_files(tmp_path / "in", {"f": text}), store, separator=".*")
-    assert keyed(store.read("user_index")) == {"B": 0, "b": 1, "ｚ": 2, "\U0001f600": 3}
+    assert keyed(store.read("user_index")) == {"B": 0, "b": 1, "\uff5a": 2, "\U0001f600": 3}
     assert keyed(store.read("item_index")) == {"i": 0, "j": 1}
 
 
@@ -116,10 +117,10 @@ def test_the_matrix_is_stored_both_ways(store, tmp_path):
 
 
 def test_reformatting_keeps_everything_but_exact_headers(spark, tmp_path):
-    text = '﻿userId;x\n1;;20;3.0;;\r\nuserId;x\nuserid;x\n\n7;"a;b";1 \n'
+    text = '\ufeffuserId;x\n1;;20;3.0;;\r\nuserId;x\nuserid;x\n\n7;"a;b";1\u00a0\n'
     source, output = write_files(tmp_path / "in", {"e.csv": text}), str(tmp_path / "out")
     reformat_exports(spark, source, output, ";+")
-    expected = ["﻿userId\tx", "1\t20\t3.0", "userid\tx", "", '7\t"a\tb"\t1 ']
+    expected = ["\ufeffuserId\tx", "1\t20\t3.0", "userid\tx", "", '7\t"a\tb"\t1\u00a0']
     assert sorted(written_lines(output)) == sorted(expected)
     with pytest.raises(FileExistsError):
         reformat_exports(spark, source, output)
@@ -127,7 +128,7 @@ def test_reformatting_keeps_everything_but_exact_headers(spark, tmp_path):
 
 def test_opening_byte_order_marks_survive_file_splits(spark, configured, tmp_path):
     body = "\n".join(f"line {number}" for number in range(60))
-    texts = {"marked": f"﻿{body}\n", "unended": f"﻿{body}", "plain": body}
+    texts = {"marked": f"\ufeff{body}\n", "unended": f"\ufeff{body}", "plain": body}
     source = write_files(tmp_path, texts)
     with configured({"spark.sql.files.maxPartitionBytes": "100"}):
         lines = tuples(read_lines_verbatim(spark, source))
