@@ -57,6 +57,7 @@ def add_options(parser: ArgumentParser) -> None:
         ("min_support", int, "discard item pairs with fewer common users"),
         ("n_neighbors", int, "similar items to keep per item"),
         ("max_preferences", limit, "strongest ratings per user that nominate items, or 'all'"),
+        ("min_evidence", int, "nominations that an item needs"),
         ("n_recommendations", int, "length of each user's list"),
     ):
         group.add_argument(

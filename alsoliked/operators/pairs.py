@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alsoliked.operators.groups import group_sizes, lookup
+from alsoliked.operators.groups import group_sizes, keep_listed, lookup
 from alsoliked.operators.products import (
     Reducer,
     SizedGroups,
     Stripes,
+    as_side,
     reduce_rows,
     self_stripes,
+    stripes,
     tiled_join,
 )
 from alsoliked.sources.scratch import materialize
@@ -117,8 +119,7 @@ class CoRatings:
             histories = SizedGroups.store(others.fillna(float("nan"), "anchor"), "user_id")
             carried.append("anchor")
 
-        chosen = None if items is None else items.selectExpr("item_id AS item")
-        striped = self_stripes(histories, "item", chosen)
+        striped = _co_rating_stripes(histories, items).drop("user_id")
         if anchored and min_support == 1:
             striped = striped.union(_without_anchors(shortlist(own, histories)))
         totals = (f"max({name}_{side}) AS {name}_{side}" for name in carried for side in "ab")
@@ -146,8 +147,8 @@ def count_users(ratings: DataFrame) -> DataFrame:
 
 def item_pairs(ratings: DataFrame) -> DataFrame:
     """Every co-rating, as ``user_id, item_a, rating_a, item_b, rating_b``, the lower id first."""
-    cells = ratings.select("user_id", "item_id", "rating")
-    left, right = (cells.toDF("user_id", f"item_{side}", f"rating_{side}") for side in "ab")
+    cells = ratings.selectExpr("user_id", "item_id AS item", "rating")
+    left, right = (as_side(cells, "user_id", side) for side in "ab")
     return tiled_join(left, right, "user_id", *ITEM_PAIR).where("item_a < item_b")
 
 
@@ -193,6 +194,15 @@ def moments_of_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return common.withColumns(sides).groupBy(*pairs.columns).agg(*_moment_sums())
 
 
+def _co_rating_stripes(histories: SizedGroups, items: DataFrame | None) -> Stripes:
+    if items is None:
+        return self_stripes(histories, "item")
+    cells = histories.members
+    chosen = materialize(keep_listed(cells, items.selectExpr("item_id AS item"), "item"))
+    left, right = as_side(chosen, "user_id", "a"), as_side(cells, "user_id", "b")
+    return stripes(left, right, "user_id", *ITEM_PAIR)
+
+
 def _moment_sums() -> list[Column]:
     return [
         F.expr(f"sum({term.format(x='rating_a', y='rating_b')}) AS {name}")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from alsoliked.operators.groups import group_sizes, keep_listed, lookup
+from alsoliked.operators.groups import group_sizes, lookup
 from alsoliked.sources.scratch import materialize
 
 # The expected number of rows along one side of a tile, and so the length of a stripe.
@@ -38,10 +38,12 @@ MAX_HEAVY_ROWS = 10_000
 # A smaller group is cheap to pair up even if it holds most of the terms.
 MIN_DOMINANT_SIZE = 4_000
 
-# A task is worth starting for the smaller number of terms, and its sums fit memory at the larger.
+# The terms that are worth starting a task for, that one can sum in memory, and that one can pack.
 MIN_TERMS_PER_TASK = 100_000
-_TERMS_PER_TASK = 2_000_000
-_PACKED_TERMS_PER_TASK = 10_000_000
+SUMMED_TERMS_PER_TASK = 2_000_000
+PACKED_TERMS_PER_TASK = 10_000_000
+
+# Beyond this many tasks the scheduler suffers more than larger tasks do from spilling.
 _MAX_TASKS = 500_000
 
 Reducer = Callable[[DataFrame], DataFrame]
@@ -79,11 +81,7 @@ class SizedGroups:
     @classmethod
     def store(cls, members: DataFrame, key: str) -> "SizedGroups":
         """Count and store rows that hold no nulls."""
-        return cls._measure(lookup(members, group_sizes(members, key, "_size"), key), key)
-
-    @classmethod
-    def _measure(cls, sized: DataFrame, key: str) -> "SizedGroups":
-        rows = materialize(sized)
+        rows = materialize(lookup(members, group_sizes(members, key, "_size"), key))
         n_terms, size, largest = rows.selectExpr(
             "zeroifnull(sum(double(_size)))", "zeroifnull(max(_size))", f"max_by({key}, _size)"
         ).first()
@@ -95,10 +93,6 @@ class SizedGroups:
         """The rows as they were given."""
         return self.rows.drop("_size")
 
-    def only(self, listed: DataFrame, column: str) -> "SizedGroups":
-        """The rows whose ``column`` is listed, still with the sizes of their whole groups."""
-        return self._measure(keep_listed(self.rows, listed, column), self.key)
-
     def partner_counts(self, column: str) -> DataFrame:
         """Per value of ``column``, how many other rows share a group with it, as ``n_partners``."""
         return self.rows.groupBy(column).agg(F.expr("sum(_size - 1) AS n_partners"))
@@ -108,7 +102,7 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     """Join ``left`` and ``right`` many-to-many, with the right columns packed into arrays.
 
     ``left_id`` and ``right_id`` tell the rows of one group apart. The sides share no column but
-    ``on`` and hold no arrays, and the right side holds no nulls. Both are counted at once.
+    ``on`` and hold no arrays, and the right side holds no nulls. This call counts both sides.
     """
     sides = left.selectExpr(on, "1 AS _left", "0 AS _right").union(right.selectExpr(on, "0", "1"))
     sizes = sides.groupBy(on).sum("_left", "_right").toDF(on, "_left", "_right")
@@ -122,22 +116,22 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     return _packed_join(*_tiled(left, right, on, left_id, right_id), *columns, n_terms)
 
 
-def self_stripes(groups: SizedGroups, row_id: str, wanted: DataFrame | None = None) -> Stripes:
-    """Pair up the rows of each group. Every column but the key comes twice, as ``_a`` and ``_b``.
+def self_stripes(groups: SizedGroups, row_id: str) -> Stripes:
+    """``stripes`` of sides a and b of the same rows, which need no counting again."""
+    left, right = (as_side(groups.members, groups.key, side) for side in "ab")
+    left_id, right_id = f"{row_id}_a", f"{row_id}_b"
+    columns = (left.columns, [right_id, *right.drop(groups.key, right_id).columns])
+    if groups.largest_size <= TILE_SIZE:
+        return _packed_join(left, right, [groups.key], *columns, groups.n_terms)
+    sized = groups.rows.select(*groups.members.columns, "_size", "_size")
+    left, right = (sized.toDF(*side.columns, "_left", "_right") for side in (left, right))
+    tiles = _tiled(left, right, groups.key, left_id, right_id)
+    return _packed_join(*tiles, *columns, groups.n_terms)
 
-    ``wanted`` lists the values of ``row_id`` that side a is limited to.
-    """
-    chosen = groups if wanted is None else groups.only(wanted, row_id)
-    key, names = groups.key, [row_id, *groups.members.drop(groups.key, row_id).columns]
-    columns = [[f"{name}_{side}" for name in names] for side in "ab"]
-    left, right = (
-        side.rows.selectExpr(key, "_size", "_size", *names).toDF(key, "_left", "_right", *renamed)
-        for side, renamed in zip((chosen, groups), columns, strict=True)
-    )
-    sides = (left, right, [key])
-    if groups.largest_size > TILE_SIZE:
-        sides = _tiled(left, right, key, f"{row_id}_a", f"{row_id}_b")
-    return _packed_join(*sides, *columns, chosen.n_terms)
+
+def as_side(rows: DataFrame, key: str, side: str) -> DataFrame:
+    """Append ``_<side>`` to the name of every column but the join key."""
+    return rows.toDF(*(name if name == key else f"{name}_{side}" for name in rows.columns))
 
 
 def unpack(striped: DataFrame) -> DataFrame:
@@ -164,7 +158,7 @@ def reduce_rows(striped: Stripes, row: str, load: DataFrame, reducer: Reducer) -
     apart. ``load`` is a cheap table with about one entry per stripe. It only decides which rows
     take the route for heavy ones, and never changes the result.
     """
-    n_tasks = _task_count(load.sparkSession, striped.n_terms, _TERMS_PER_TASK)
+    n_tasks = _task_count(load.sparkSession, striped.n_terms, SUMMED_TERMS_PER_TASK)
 
     def gathered(rows: DataFrame) -> DataFrame:
         return reducer(unpack(rows.repartition(n_tasks, row).sortWithinPartitions(row)))
@@ -209,7 +203,7 @@ def _packed_join(
     packed: list[str],
     n_terms: int,
 ) -> Stripes:
-    n_tasks = _task_count(left.sparkSession, n_terms, _PACKED_TERMS_PER_TASK)
+    n_tasks = _task_count(left.sparkSession, n_terms, PACKED_TERMS_PER_TASK)
     # One list per column lets Spark prune unused ones. They line up because no value is null.
     lists = (F.expr(f"collect_list({name}) AS {name}") for name in packed)
     # If Spark saw that a tile has one block, it would take the terms to be as few as the input

@@ -1,7 +1,5 @@
 """Top-N recommendations from user histories and neighbor lists."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +7,12 @@ from alsoliked.functions.numeric import best_first
 from alsoliked.functions.scores import ScoreRule, weighted_mean
 from alsoliked.operators.groups import keep_listed, top_per_group, union_all
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import Stripes, reduce_rows, stripes
+from alsoliked.operators.products import Reducer, Stripes, reduce_rows, stripes
 from alsoliked.operators.sampling import strongest_preferences
 from alsoliked.operators.similarity import EDGE
 from alsoliked.rules import NO_RULES, Rules
 from alsoliked.sources.scratch import materialize
+from alsoliked.validation import require_positive
 
 # What a term says about its candidate. The highest mark wins.
 _NOMINATED, _ALLOWED, _BLOCKED = range(3)
@@ -48,13 +47,15 @@ def score_nominations(
     score: ScoreRule = weighted_mean,
     rules: Rules = NO_RULES,
     exclude_seen: bool = True,
-    finish: Callable[[DataFrame], DataFrame] = lambda scores: scores,
+    min_evidence: int = 1,
+    finish: Reducer = lambda scores: scores,
 ) -> DataFrame:
     """Sum nominations into scores and pass them through ``finish``, user by user.
 
     Seen, denied and allowed pairs join the terms as marks, because joining them to the scores
     afterwards would shuffle every candidate once more.
     """
+    require_positive(min_evidence=min_evidence)
     seen = _marks(_of_served_users(history, rules), _BLOCKED)
     ruled = ((rules.denied, _BLOCKED), (rules.allowed, _ALLOWED))
     listed = [_marks(pairs, mark) for pairs, mark in ruled if pairs is not None]
@@ -67,7 +68,8 @@ def score_nominations(
     def scored(terms: DataFrame) -> DataFrame:
         candidates = terms.groupBy("user_id", F.expr("neighbor_id AS item_id"))
         marked = candidates.agg(*sums, F.expr("max(_mark) AS _mark"))
-        return finish(marked.where(f"_mark = {wanted} AND evidence > 0").drop("_mark"))
+        eligible = marked.where(f"_mark = {wanted} AND evidence >= {min_evidence}")
+        return finish(eligible.drop("_mark"))
 
     load = union_all([seen, *listed])
     return reduce_rows(Stripes(rows, nominated.n_terms), "user_id", load, scored)
@@ -82,14 +84,20 @@ def recommend(
     rules: Rules = NO_RULES,
     max_preferences: int | None = None,
     exclude_seen: bool = True,
+    min_evidence: int = 1,
 ) -> DataFrame:
-    """Each user's ``n`` best items, as ``user_id, item_id, rank, score, evidence``."""
+    """Each user's ``n`` best items, as ``user_id, item_id, rank, score, evidence``.
+
+    ``evidence`` counts the user's items that nominated an item. A weighted mean of one of them is
+    just its rating, however weak the similarity; a ``min_evidence`` of 2 rules such guesses out.
+    """
     return score_nominations(
         nominations(history, neighbors, rules, max_preferences),
         history,
         score=score,
         rules=rules,
         exclude_seen=exclude_seen,
+        min_evidence=min_evidence,
         finish=lambda scores: top_items(scores, n),
     )
 

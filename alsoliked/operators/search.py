@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from alsoliked.functions.measures import BUILT_IN
 from alsoliked.functions.numeric import reaches
+from alsoliked.operators.graph import connected_components
 from alsoliked.operators.groups import group_sizes, lookup, top_per_group
 from alsoliked.operators.pairs import ITEM_PAIR, moments_of_pairs, pair_statistics
 from alsoliked.operators.prepare import PAIR
@@ -125,20 +126,21 @@ def tanimoto_neighbors(ratings: DataFrame, n_neighbors: int, threshold: float) -
     return own_lists.select("item_id", F.inline(F.slice(others, 1, n_neighbors))).drop("rank")
 
 
-def overlap_links(ratings: DataFrame, threshold: float, min_support: int) -> DataFrame:
+def overlap_links(
+    ratings: DataFrame, threshold: float, min_support: int = 1, min_size: int = 1
+) -> DataFrame:
     """Edges that connect the same items as all pairs at the Tanimoto threshold would.
 
     Items with equal audiences are tied to their representative instead of to each other.
     """
-    classes, similarities = overlapping_audiences(ratings, threshold, min_support)
+    classes, similarities = overlapping_audiences(ratings, threshold, min_support, min_size)
     copies = classes.where("item_id != representative").select("representative", "item_id")
     return similarities.select(*ITEM_PAIR).union(copies).toDF(*EDGE)
 
 
 def similar_users(ratings: DataFrame, threshold: float, min_items: int) -> DataFrame:
     """All pairs ``user_a < user_b`` whose item sets overlap by at least the threshold."""
-    transposed = ratings.select(*PAIR).toDF(*reversed(PAIR))
-    classes, similarities = overlapping_audiences(transposed, threshold, min_size=min_items)
+    classes, similarities = overlapping_audiences(_transposed(ratings), threshold, 1, min_items)
     copied = classes.where("item_id != representative")
     within = copied.select("representative", "representative", F.lit(1.0), "size")
     class_pairs = similarities.union(within.toDF(*similarities.columns).distinct())
@@ -157,6 +159,20 @@ def similar_users(ratings: DataFrame, threshold: float, min_items: int) -> DataF
     )
 
 
+def account_rings(ratings: DataFrame, threshold: float, min_items: int) -> DataFrame:
+    """The users whom chains of ``similar_users`` connect, with ``ring_id`` and ``ring_size``.
+
+    A ring is named after its lowest user id. Unlike the pairs, this result has one row per user.
+    """
+    links = materialize(overlap_links(_transposed(ratings), threshold, min_size=min_items))
+    linked = links.select(F.explode(F.array(*EDGE)).alias("item_id")).distinct()
+    return connected_components(linked, links).toDF("user_id", "ring_id", "ring_size")
+
+
+def _transposed(ratings: DataFrame) -> DataFrame:
+    return ratings.select(*PAIR).toDF(*reversed(PAIR))
+
+
 def _loosened(threshold: float) -> float:
     if not _MARGIN < threshold <= 1:
         raise ValueError(f"the threshold must be above {_MARGIN} and at most 1, got {threshold!r}")

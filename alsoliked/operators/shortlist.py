@@ -19,7 +19,7 @@ from alsoliked.functions.measures import Measure, PairStatistics
 from alsoliked.functions.numeric import ranking_value
 from alsoliked.operators.groups import lookup, running_totals
 from alsoliked.operators.pairs import TOTALS
-from alsoliked.operators.products import SizedGroups, Stripes, stripes
+from alsoliked.operators.products import SizedGroups, Stripes, as_side, stripes
 from alsoliked.sources.scratch import materialize
 
 _PROFILE = ("rating", *TOTALS)
@@ -42,7 +42,7 @@ def shortlisted_pairs(
     in_reach = F.expr("stronger < pow(2, level)")
     # Each pull that is reached supplies a full depth of its own, since stronger ones may tie too.
     shortlists = by_level.where(in_reach).where("position - stronger <= pow(2, level)")
-    edges = by_level.groupBy("level").agg(
+    cuts = by_level.groupBy("level").agg(
         F.min_by("profile", F.when(in_reach, F.col("pull"))).alias("last_in"),
         F.max_by("profile", F.when(~in_reach, F.col("pull"))).alias("first_out"),
     )
@@ -51,17 +51,15 @@ def shortlisted_pairs(
     level = F.least(F.floor(F.log2(depth)) + 1, F.lit(whole)).cast("int")
     items = profiled.join(others.partner_counts("item"), "item", "left").withColumn("level", level)
     last_in, first_out = (
-        ranking_value(_alone(measure, F.col("profile"), F.col(edge)))
-        for edge in ("last_in", "first_out")
+        ranking_value(_alone(measure, F.col("profile"), F.col(end)))
+        for end in ("last_in", "first_out")
     )
     clear_cut = F.col("first_out").isNull() | (last_in > first_out)
     safe_level = F.when(clear_cut, F.col("level")).otherwise(whole)
-    items = materialize(lookup(items, edges, "level").withColumn("level", safe_level))
+    items = materialize(lookup(items, cuts, "level").withColumn("level", safe_level))
 
-    left, right = (
-        table.selectExpr("level", *(f"{name} AS {name}_{side}" for name in ("item", *_PROFILE)))
-        for table, side in ((items, "a"), (shortlists, "b"))
-    )
+    left = as_side(items.select("level", *history.columns), "level", "a")
+    right = as_side(shortlists.select("level", *history.columns), "level", "b")
     return stripes(left, right, "level", "item_a", "item_b").drop("level")
 
 

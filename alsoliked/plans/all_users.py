@@ -29,7 +29,7 @@ _PHASE_OPTIONS = {
     "prepare": ("boolean", "min_preferences"),
     "similarity": ("measure", "sample_size", "seed", "threshold", "min_support", "n_neighbors"),
     "multiply": ("max_preferences", "users", "items", "allowed"),
-    "recommend": ("n_recommendations", "denied"),
+    "recommend": ("min_evidence", "n_recommendations", "denied"),
 }
 PHASES = tuple(_PHASE_OPTIONS)
 
@@ -53,8 +53,8 @@ class AllUsersJob:
         similarity_output: Where to write the pruned similarity matrix as text.
         rule_files: Lists that limit who is recommended what.
         quarantine: Where invalid lines go. Without it they fail the job.
-        work: Keeps the phases for a later run. Without it the job runs in scratch space and
-            *multiply* is fused with *recommend*.
+        work: Keeps the phases for a later run on the same input; new input needs a new folder.
+            Without it the job runs in scratch space and *multiply* is fused with *recommend*.
     """
 
     options: Options
@@ -133,6 +133,7 @@ class AllUsersJob:
                     tables.read("ratings"),
                     score=self.options.score_rule,
                     rules=rules,
+                    min_evidence=self.options.min_evidence,
                     finish=lambda scores: top_items(scores, self.options.n_recommendations),
                 )
                 tables.replace("recommendations", recommendations)

@@ -29,6 +29,7 @@ class Options:
         min_support: Item pairs with fewer common users are discarded.
         n_neighbors: The number of most similar items kept per item.
         max_preferences: Only this many of a user's strongest ratings nominate. None is all.
+        min_evidence: An item needs this many nominations to be recommended.
         n_recommendations: The length of a user's list.
     """
 
@@ -41,6 +42,7 @@ class Options:
     min_support: int = 1
     n_neighbors: int = 100
     max_preferences: int | None = 10
+    min_evidence: int = 1
     n_recommendations: int = 10
 
     def __post_init__(self) -> None:
@@ -49,6 +51,7 @@ class Options:
             min_preferences=self.min_preferences,
             min_support=self.min_support,
             n_neighbors=self.n_neighbors,
+            min_evidence=self.min_evidence,
             n_recommendations=self.n_recommendations,
         )
         optional = {"sample_size": self.sample_size, "max_preferences": self.max_preferences}

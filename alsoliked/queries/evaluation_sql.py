@@ -90,6 +90,27 @@ ERROR_BY_HISTORY = f"""
     LEFT JOIN ({sql.ITEM_MEANS}) USING (item_id)
     GROUP BY min_history"""
 
+ERROR_BY_EVIDENCE = f"""
+    SELECT min_evidence::BIGINT AS min_evidence, {_ERRORS},
+           n_matched / nullif((SELECT count(*) FROM ({sql.HOLDOUT})), 0) AS coverage,
+           sqrt(avg((prediction - rating) ** 2)) AS rmse
+    FROM (VALUES (1), (2), (3), (5), (10)) minimums(min_evidence)
+    LEFT JOIN ({_predicted(sql.COSINE)}) ON evidence >= min_evidence
+    GROUP BY min_evidence"""
+
+LIST_VARIETY = f"""
+    WITH lists AS MATERIALIZED (SELECT user_id, item_id FROM ({sql.best(sql.OVERLAP_SCORES)})),
+         pairs AS ({sql.PREFERENCES})
+    FROM (SELECT user_id, count(*) AS n_items, avg(-log2(reach)) AS novelty
+          FROM lists
+          JOIN (SELECT item_id, count(*) / (SELECT count(DISTINCT user_id) FROM pairs) AS reach
+                FROM pairs GROUP BY item_id) USING (item_id)
+          GROUP BY user_id)
+    LEFT JOIN (SELECT user_id, 1 - avg(coalesce(similarity, 0)) AS diversity
+               FROM lists JOIN lists others(user_id, neighbor_id) USING (user_id)
+               LEFT JOIN ({sql.edges("FROM pairs", sql.TANIMOTO)}) USING (item_id, neighbor_id)
+               WHERE item_id < neighbor_id GROUP BY user_id) USING (user_id)"""
+
 ITEM_EXPOSURE = f"""
     SELECT item_id, n_users, coalesce(listed, 0) AS n_lists, mean_rank,
            coalesce((listed / sum(listed) OVER ()) / (n_users / sum(n_users) OVER ()), 0)

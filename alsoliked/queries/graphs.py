@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alsoliked.operators import graph
 from alsoliked.operators.groups import keep_listed
 from alsoliked.operators.recommend import top_items
-from alsoliked.operators.search import overlap_links
+from alsoliked.operators.search import account_rings, overlap_links
 from alsoliked.operators.similarity import nearest_neighbors
 from alsoliked.queries import inputs
 from alsoliked.sources.tables import read_table
@@ -25,6 +25,11 @@ def item_similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(preferences.select("item_id").distinct(), links)
 
 
+def duplicate_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate accounts into rings, so that each ring can be counted as one user."""
+    return account_rings(inputs.preferences(spark, data_dir), 0.8, min_items=10)
+
+
 def item_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's centrality in the neighbor graph: where "more like this" browsing leads."""
     preferences = inputs.preferences(spark, data_dir)

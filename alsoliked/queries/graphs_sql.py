@@ -1,6 +1,7 @@
 """What the graph queries with a fixed number of steps return, stated for DuckDB."""
 
 from alsoliked.queries import common_sql as sql
+from alsoliked.queries.similarities_sql import NEAR_DUPLICATE_USERS
 
 
 def _step(position: str) -> str:
@@ -23,3 +24,27 @@ _EXPECTED_VISITS = f"""
     FROM (FROM after_one UNION ALL FROM after_two UNION ALL FROM after_three) GROUP BY ALL"""
 
 RANDOM_WALK_LISTS = sql.best(sql.without(_EXPECTED_VISITS, sql.PREFERENCES))
+
+
+def _components(links: str) -> str:
+    """Each linked ``node`` with the lowest node it reaches as ``root``, and that group's size."""
+    return f"""
+        WITH RECURSIVE links(node, other) AS MATERIALIZED ({links}),
+             arcs AS (FROM links UNION SELECT other, node FROM links),
+             reached(node, origin) AS (
+                 SELECT node, node FROM arcs GROUP BY node HAVING node < min(other)
+                 UNION SELECT other, origin FROM reached JOIN arcs USING (node))
+        SELECT *, count(*) OVER (PARTITION BY root) AS size
+        FROM (SELECT node, min(origin) AS root FROM reached GROUP BY node)"""
+
+
+_CLOSE_ITEMS = sql.similarities(sql.PREFERENCES, sql.TANIMOTO, "support >= 3 AND similarity >= 0.2")
+ITEM_FAMILIES = f"""
+    SELECT DISTINCT item_id, coalesce(root, item_id) AS component_id,
+           coalesce(size, 1) AS component_size
+    FROM ({sql.PREFERENCES})
+    LEFT JOIN ({_components(f"SELECT item_a, item_b FROM ({_CLOSE_ITEMS})")}) ON node = item_id"""
+
+ACCOUNT_RINGS = f"""
+    SELECT node AS user_id, root AS ring_id, size AS ring_size
+    FROM ({_components(f"SELECT user_a, user_b FROM ({NEAR_DUPLICATE_USERS})")})"""

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from alsoliked.functions.scores import similarity_sum
 from alsoliked.operators import prediction, serving
 from alsoliked.operators.changes import additions
-from alsoliked.operators.prepare import binarize
+from alsoliked.operators.prepare import binarize, first_ratings
 from alsoliked.operators.recommend import likely_audience, recommend
+from alsoliked.operators.sequences import next_items
 from alsoliked.operators.similarity import EDGE, nearest_neighbors
 from alsoliked.queries import inputs
 from alsoliked.rules import Rules
@@ -79,3 +80,8 @@ def parts_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     neighbors = nearest_neighbors(baskets, "confidence", 10)
     companions = neighbors.select(*EDGE, "rank", "support", "similarity")
     return companions.toDF("part_id", "other_part_id", "rank", "n_orders", "confidence")
+
+
+def items_rated_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items that users most often discover right after each item, such as a sequel."""
+    return next_items(first_ratings(read_table(spark, data_dir, "ratings")), 10)

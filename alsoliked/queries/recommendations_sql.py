@@ -83,3 +83,16 @@ PART_COMPANIONS = sql.ranked(
     "n_orders DESC, other_part_id",
     10,
 )
+
+_STEPS = f"""
+    SELECT item_id,
+           lead(item_id) OVER (PARTITION BY user_id ORDER BY min(rated_at), item_id) AS next_item_id
+    FROM ratings WHERE {sql.USABLE} AND rated_at IS NOT NULL GROUP BY user_id, item_id"""
+NEXT_ITEMS = sql.ranked(
+    f"""SELECT item_id, next_item_id, count(*) AS n_users,
+               count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS share
+        FROM ({_STEPS}) WHERE next_item_id IS NOT NULL GROUP BY item_id, next_item_id""",
+    "item_id",
+    "n_users DESC, next_item_id",
+    10,
+)

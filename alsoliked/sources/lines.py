@@ -15,7 +15,7 @@ _FILE_FACTS = ("file_path", "file_size", "file_block_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder. A byte order mark that opens a file is skipped."""
+    """The lines of a file or folder tree. A byte order mark that opens a file is skipped."""
     return _scan(spark, spark.read, path).select("file_name", "line")
 
 
@@ -64,6 +64,7 @@ def _scan(spark: SparkSession, reader, path: str) -> DataFrame:
     if system.globStatus(pattern):
         schema, file_name = "value string, file_name string", F.coalesce("file_name", F.lit(""))
     else:
+        reader = reader.option("recursiveFileLookup", True)
         # Spark reports the name as part of a URI, where a plus sign is not a space.
         encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
         schema, file_name = "value string", F.url_decode(encoded)

@@ -91,6 +91,10 @@ def test_only_the_strongest_ratings_nominate_but_all_count_as_seen(example, neig
     assert scores(found) == pytest.approx({(1, 30): 5, (1, 50): 5})
 
 
+def test_guesses_from_a_single_item_can_be_ruled_out(example, neighbors):
+    assert set(members(tuples(recommend(example, neighbors, min_evidence=2)))) == {1, 2, 3, 4}
+
+
 def test_pairs_without_evidence_are_not_matched(spark, example, neighbors):
     held_out = frame(spark, [(1, 30, 4.5), (1, 50, 2.0), (3, 20, 3.0), (6, 10, 4.0)])
     error = predict_ratings(held_out, example, neighbors).agg(*error_metrics()).first()

@@ -28,7 +28,7 @@ def test_tiles_form_every_co_rating_once(skewed, everything_is_large):
 
 def test_the_pairs_of_one_history_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(products, "TILE_SIZE", 50)
-    monkeypatch.setattr(products, "_PACKED_TERMS_PER_TASK", 125_000)
+    monkeypatch.setattr(products, "PACKED_TERMS_PER_TASK", 125_000)
     history = frame(spark, [(1, item, 3.0) for item in range(1000)])
     per_task = keyed(item_pairs(history).groupBy(F.spark_partition_id()).count())
     assert sum(per_task.values()) == 1000 * 999 // 2
