@@ -58,7 +58,7 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Bi
     fitted = (n_ratings.alias("n_ratings"), bias.alias("bias"))
 
     def refit(key: str, other_side: DataFrame, other_key: str) -> DataFrame:
-        return lookup(residuals, other_side, other_key).groupBy(key).agg(*fitted)
+        return lookup(residuals, other_side, other_key, "left").groupBy(key).agg(*fitted)
 
     items = residuals.withColumn("bias", F.lit(0.0)).groupBy("item_id").agg(*fitted)
     for sweep in range(1, sweeps):

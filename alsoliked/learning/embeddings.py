@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from alsoliked.functions.numeric import NEGLIGIBLE
 from alsoliked.functions.vectors import elementwise, length
 from alsoliked.learning.factors import FactorSettings, fit_factors
-from alsoliked.operators.groups import group_sizes, lookup, shuffle_partitions, top_per_group
+from alsoliked.operators.groups import group_sizes, lookup, top_per_group
 from alsoliked.sources.scratch import materialize
 
 TASTE_FACTORS = FactorSettings(rank=16, iterations=5, regularization=0.1, confidence=3.0)
 
+_MIN_PARTITIONS = 8
+_USERS_PER_PARTITION = 500_000
+
 
 def item_embeddings(preferences: DataFrame, settings: FactorSettings = TASTE_FACTORS) -> DataFrame:
     """Each item's ``n_users`` and an ``embedding`` that lies near those with a like audience."""
@@ -64,11 +67,12 @@ def _unit_vectors(factors: DataFrame, key: str, rank: int) -> DataFrame:
 
 
 def _cluster(users: DataFrame, n_segments: int, seed: int) -> DataFrame:
-    if users.isEmpty():
+    n_users = users.count()
+    if n_users == 0:
         return users.select("user_id", F.lit(0).cast("bigint").alias("segment"))
     # The starting centers are drawn per partition, so a fixed layout makes a rerun agree.
     points = (
-        users.repartition(shuffle_partitions(users.sparkSession), "user_id")
+        users.repartition(max(_MIN_PARTITIONS, n_users // _USERS_PER_PARTITION), "user_id")
         .sortWithinPartitions("user_id")
         .select("user_id", array_to_vector("embedding").alias("features"))
     )

@@ -68,7 +68,7 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings) -> Factors:
         # Hashing both ids mixes the shards. Otherwise they could form unconnected submatrices,
         # whose factors would come out in unrelated rotations.
         shard = F.col("first_shard") + F.pmod(F.xxhash64(F.lit(key), *PAIR), "n_shards")
-        numbered = lookup(numbered, shards[key], key).select(
+        numbered = lookup(numbered, shards[key], key, "left").select(
             *numbered.columns, shard.alias(f"{key}_shard")
         )
 

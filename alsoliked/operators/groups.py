@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alsoliked.joins import as_join_side
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
 
@@ -52,6 +53,12 @@ def keep_listed(rows: DataFrame, listed: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, entries, keys, "left_semi").select(*rows.columns)
 
 
+def pick_listed(rows: DataFrame, listed: DataFrame, keys: Keys) -> DataFrame:
+    """Store ``keep_listed``. A short list is broadcast, so a huge table is only scanned."""
+    entries = materialize(listed.select(*_names(keys)).distinct())
+    return materialize(lookup(rows, as_join_side(entries, entries.count()), keys, "left_semi"))
+
+
 def drop_listed(rows: DataFrame, listed: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key does not occur in ``listed``, which may hold nulls and repeats."""
     entries = listed.select(*_names(keys)).distinct()

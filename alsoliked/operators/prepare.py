@@ -107,7 +107,7 @@ def center_ratings(ratings: DataFrame, key: str) -> DataFrame:
     """Replace each rating by its deviation from the mean of its user or item."""
     deviation = F.col("rating") - F.col("_mean")
     exact = F.when(F.abs(deviation) > _MEAN_PRECISION * F.abs("_mean"), deviation).otherwise(0.0)
-    with_means = lookup(ratings, mean_ratings(ratings, key, "_mean"), key)
+    with_means = lookup(ratings, mean_ratings(ratings, key, "_mean"), key, "left")
     return with_means.select(*PAIR, exact.alias("rating"))
 
 

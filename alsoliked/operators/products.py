@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from alsoliked.joins import MAX_BROADCAST_ROWS
 from alsoliked.operators.groups import group_sizes, lookup
 from alsoliked.sources.scratch import materialize
 
@@ -38,6 +39,9 @@ MAX_HEAVY_ROWS = 10_000
 # A smaller group is cheap to pair up even if it holds most of the terms.
 MIN_DOMINANT_SIZE = 4_000
 
+# If less of the right side has a partner, as when few users are scored, the rest is not shuffled.
+_MAX_MATCHED_SHARE_TO_FILTER = 0.5
+
 # The terms that are worth starting a task for, that one can sum in memory, and that one can pack.
 MIN_TERMS_PER_TASK = 100_000
 SUMMED_TERMS_PER_TASK = 2_000_000
@@ -54,7 +58,7 @@ class Stripes:
     """Rows whose array columns line up, and about how many terms they hold together."""
 
     rows: DataFrame
-    n_terms: int
+    n_terms: float
 
     def drop(self, column: str) -> "Stripes":
         """The same stripes without a column."""
@@ -74,19 +78,19 @@ class SizedGroups:
 
     rows: DataFrame
     key: str
-    n_terms: int
+    n_terms: float
     largest_size: int
     dominant_key: int | str | None
 
     @classmethod
     def store(cls, members: DataFrame, key: str) -> "SizedGroups":
         """Count and store rows that hold no nulls."""
-        rows = materialize(lookup(members, group_sizes(members, key, "_size"), key))
+        rows = materialize(lookup(members, group_sizes(members, key, "_size"), key, "left"))
         n_terms, size, largest = rows.selectExpr(
             "zeroifnull(sum(double(_size)))", "zeroifnull(max(_size))", f"max_by({key}, _size)"
         ).first()
         dominates = size >= MIN_DOMINANT_SIZE and 2 * size * size > n_terms
-        return cls(rows, key, int(n_terms), size, largest if dominates else None)
+        return cls(rows, key, n_terms, size, largest if dominates else None)
 
     @property
     def members(self) -> DataFrame:
@@ -106,8 +110,15 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     """
     sides = left.selectExpr(on, "1 AS _left", "0 AS _right").union(right.selectExpr(on, "0", "1"))
     sizes = sides.groupBy(on).sum("_left", "_right").toDF(on, "_left", "_right")
-    work = sizes.selectExpr("sum(double(_left) * _right)", "max(greatest(_left, _right))").first()
-    n_terms, largest_group = (int(value or 0) for value in work)
+    n_terms, largest_group, n_left_keys, matched_share = sizes.selectExpr(
+        "zeroifnull(sum(double(_left) * _right))",
+        "zeroifnull(max(greatest(_left, _right)))",
+        "count_if(_left > 0)",
+        "coalesce(try_divide(sum(if(_left > 0, _right, 0)), sum(_right)), 1)",
+    ).first()
+    if matched_share < _MAX_MATCHED_SHARE_TO_FILTER and n_left_keys <= MAX_BROADCAST_ROWS:
+        right = right.join(F.broadcast(left.select(on).distinct()), on, "left_semi")
+
     columns = (left.columns, [right_id, *right.drop(on, right_id).columns])
     if largest_group <= TILE_SIZE:
         return _packed_join(left, right, [on], *columns, n_terms)
@@ -201,7 +212,7 @@ def _packed_join(
     tile: list[str],
     plain: list[str],
     packed: list[str],
-    n_terms: int,
+    n_terms: float,
 ) -> Stripes:
     n_tasks = _task_count(left.sparkSession, n_terms, PACKED_TERMS_PER_TASK)
     # One list per column lets Spark prune unused ones. They line up because no value is null.
@@ -218,7 +229,7 @@ def _heavy_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in heavy.orderBy(F.desc("_size")).take(MAX_HEAVY_ROWS)]
 
 
-def _task_count(spark: SparkSession, n_terms: int, terms_per_task: int) -> int:
+def _task_count(spark: SparkSession, n_terms: float, terms_per_task: int) -> int:
     """Size a step by the terms it produces. Adaptive execution would go by the little it reads."""
     n_cores = spark.sparkContext.defaultParallelism
     in_full_waves = n_cores * math.ceil(n_terms / terms_per_task / n_cores)

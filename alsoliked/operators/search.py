@@ -188,7 +188,7 @@ def _with_tails(ratings: DataFrame) -> DataFrame:
     """Add to each rating its item's ``count``, ``squares`` and ``tail``."""
     level = F.floor(F.log2("size") * _LEVELS_PER_DOUBLING).alias("level")
     user_levels = group_sizes(ratings, "user_id", "size").select("user_id", level)
-    leveled = lookup(ratings, user_levels, "user_id")
+    leveled = lookup(ratings, user_levels, "user_id", "left")
     masses = leveled.groupBy("item_id", "level").agg(
         F.count("*").alias("count"), F.sum(F.col("rating") * F.col("rating")).alias("squares")
     )
@@ -231,10 +231,13 @@ def _search(
     )
 
     def candidates(terms: DataFrame) -> DataFrame:
-        pair = (*ITEM_PAIR, "count_a", "count_b", "squares_a", "squares_b")
-        partial = F.expr("sum(rating_a * rating_b) AS partial")
-        sums = terms.where(worth_summing).groupBy(*pair).agg(partial)
-        return sums.where(F.col("partial") >= (1 - SKIPPED_SHARE) * needed(*squares)).select(*pair)
+        totals = (f"{name}_{side}" for name in ("count", "squares") for side in "ab")
+        sums = (
+            terms.where(worth_summing)
+            .groupBy(*ITEM_PAIR)
+            .agg(F.expr("sum(rating_a * rating_b) AS kept"), *(F.max(t).alias(t) for t in totals))
+        )
+        return sums.where(F.col("kept") >= (1 - SKIPPED_SHARE) * needed(*squares)).drop("kept")
 
     load = prefixes.selectExpr("item_id AS item_a")
     pairs = materialize(reduce_rows(self_stripes(histories, "item"), "item_a", load, candidates))

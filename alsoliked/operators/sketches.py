@@ -60,7 +60,7 @@ def model_size(ratings: DataFrame) -> DataFrame:
     others = F.col("size") - 1
     estimate = F.hll_sketch_estimate(F.hll_union_agg("items")) - 1
     items = (
-        lookup(ratings, histories, "user_id")
+        lookup(ratings, histories, "user_id", "left")
         .groupBy("item_id")
         .agg(
             F.sum(others).alias("co_ratings"),

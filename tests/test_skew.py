@@ -11,7 +11,7 @@ from alsoliked.operators.groups import group_sizes, lookup, running_totals, top_
 from alsoliked.operators.pairs import item_pairs
 from alsoliked.operators.recommend import recommend
 from alsoliked.operators.sampling import downsample_matrix, sample_history
-from alsoliked.operators.similarity import nearest_neighbors
+from alsoliked.operators.similarity import EDGE, nearest_neighbors
 from alsoliked.operators.vectors import item_vector_blocks
 from alsoliked.sources.scratch import materialize
 from tests.samples import skewed_ratings
@@ -95,6 +95,13 @@ def test_samples_are_uniform_and_ignore_row_order(spark):
     assert both == tuples(downsample_matrix(reordered, 30, independent_draws=True))
 
 
+def test_scoring_a_few_users_does_not_shuffle_the_whole_model(spark):
+    model = spark.range(5000).selectExpr("id div 5", "id", "1D").toDF(*EDGE, "similarity")
+    lists = recommend(frame(spark, [(1, 7, 4.0)]), materialize(model))
+    assert tuples(lists, "item_id") == [(item,) for item in range(35, 40)]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", executed_plan(lists))
+
+
 def test_terms_are_summed_and_ranked_without_being_shuffled(skewed):
     ratings = materialize(skewed)
     neighbors = nearest_neighbors(ratings, "cooccurrence", 5)

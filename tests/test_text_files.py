@@ -135,8 +135,9 @@ def test_opening_byte_order_marks_survive_file_splits(spark, configured, tmp_pat
     assert lines == sorted((name, line) for name in texts for line in texts[name].splitlines())
 
 
-def test_compressed_files_are_read(spark, tmp_path):
-    (tmp_path / "r.csv.gz").write_bytes(gzip.compress(b"1,2,3\n"))
+def test_compressed_files_in_subfolders_are_read(spark, tmp_path):
+    (tmp_path / "january").mkdir()
+    (tmp_path / "january" / "r.csv.gz").write_bytes(gzip.compress(b"1,2,3\n"))
     assert tuples(read_lines(spark, str(tmp_path))) == [("r.csv.gz", "1,2,3")]
 
 
