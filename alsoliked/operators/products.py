@@ -119,25 +119,26 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     if matched_share < _MAX_MATCHED_SHARE_TO_FILTER and n_left_keys <= MAX_BROADCAST_ROWS:
         right = right.join(F.broadcast(left.select(on).distinct()), on, "left_semi")
 
-    columns = (left.columns, [right_id, *right.drop(on, right_id).columns])
-    if largest_group <= TILE_SIZE:
-        return _packed_join(left, right, [on], *columns, n_terms)
-    large = sizes.where(f"greatest(_left, _right) > {TILE_SIZE}")
-    left, right = (lookup(side, large, on, "left") for side in (left, right))
-    return _packed_join(*_tiled(left, right, on, left_id, right_id), *columns, n_terms)
+    packed = [right_id, *right.drop(on, right_id).columns]
+    sides = (left, right, [on])
+    if largest_group > TILE_SIZE:
+        large = sizes.where(f"greatest(_left, _right) > {TILE_SIZE}")
+        sized = (lookup(side, large, on, "left") for side in (left, right))
+        sides = _tiled(*sized, on, left_id, right_id)
+    return _packed_join(*sides, left.columns, packed, n_terms)
 
 
 def self_stripes(groups: SizedGroups, row_id: str) -> Stripes:
     """``stripes`` of sides a and b of the same rows, which need no counting again."""
     left, right = (as_side(groups.members, groups.key, side) for side in "ab")
     left_id, right_id = f"{row_id}_a", f"{row_id}_b"
-    columns = (left.columns, [right_id, *right.drop(groups.key, right_id).columns])
-    if groups.largest_size <= TILE_SIZE:
-        return _packed_join(left, right, [groups.key], *columns, groups.n_terms)
-    sized = groups.rows.select(*groups.members.columns, "_size", "_size")
-    left, right = (sized.toDF(*side.columns, "_left", "_right") for side in (left, right))
-    tiles = _tiled(left, right, groups.key, left_id, right_id)
-    return _packed_join(*tiles, *columns, groups.n_terms)
+    packed = [right_id, *right.drop(groups.key, right_id).columns]
+    sides = (left, right, [groups.key])
+    if groups.largest_size > TILE_SIZE:
+        rows = groups.rows.select(*groups.members.columns, "_size", "_size")
+        sized = (rows.toDF(*side.columns, "_left", "_right") for side in (left, right))
+        sides = _tiled(*sized, groups.key, left_id, right_id)
+    return _packed_join(*sides, left.columns, packed, groups.n_terms)
 
 
 def as_side(rows: DataFrame, key: str, side: str) -> DataFrame:
@@ -214,6 +215,7 @@ def _packed_join(
     packed: list[str],
     n_terms: float,
 ) -> Stripes:
+    """Give the ``plain`` columns of each left row the ``packed`` columns of its tile."""
     n_tasks = _task_count(left.sparkSession, n_terms, PACKED_TERMS_PER_TASK)
     # One list per column lets Spark prune unused ones. They line up because no value is null.
     lists = (F.expr(f"collect_list({name}) AS {name}") for name in packed)

@@ -89,7 +89,7 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is never upserted."""
         if name in self:
-            self._tables[name]["base"].append(self._write(name, rows))
+            self._table_for(name, rows)["base"].append(self._write(name, rows))
         else:
             self.replace(name, rows)
 
@@ -101,13 +101,23 @@ class Transaction(Snapshot):
         if name not in self:
             self.replace(name, rows.where(~deleted))
             return
-        table = self._tables[name]
+        table = self._table_for(name, rows)
         table["key"] = list(key)
         table["changes"].append(self._write(name, rows.withColumn(_DELETED, deleted)))
         if len(table["changes"]) > MAX_CHANGE_SETS:
             table["changes"] = [self._write(name, self._latest(table))]
         table["n_changed"] = self._scan(rows.schema, *table["changes"]).count()
 
+    def _table_for(self, name: str, rows: DataFrame) -> dict:
+        table = self._tables[name]
+        stored, given = (
+            sorted(field.simpleString() for field in schema)
+            for schema in (StructType.fromJson(table["schema"]), rows.schema)
+        )
+        if given != stored:
+            raise ValueError(f"table {name!r} has the columns {stored}, not {given}")
+        return table
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{folder}")

@@ -1,8 +1,11 @@
 """The command line, from files to files."""
 
+from pathlib import Path
+
 import pytest
 
 from alsoliked.cli import main
+from alsoliked.queries.catalog import named_queries
 from alsoliked.sources.sinks import read_lists_sequence_file
 from alsoliked.sources.store import TableStore
 from alsoliked.sources.tables import FEED_SCHEMA
@@ -99,3 +102,9 @@ def test_a_store_is_seeded_fed_and_purged(spark, run, store, tmp_path):
     assert run("erase --users @leavers --store @store").split() == store.unused_folders()
     supports = keyed(store.read("similarities"), "item_a", "item_b", "support")
     assert supports == {(10, 60): 1, (30, 60): 1}
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in guide

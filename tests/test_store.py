@@ -39,6 +39,12 @@ def test_upserts_insert_replace_delete_and_fold(store, monkeypatch):
     assert len(store.snapshot().folders("t")) == 1
 
 
+def test_rows_of_another_shape_are_refused(store):
+    upsert(store, [(1, "a")])
+    with pytest.raises(ValueError, match="k:bigint"), store.transaction() as tables:
+        tables.upsert("t", frame(store.spark, [(1, "b")], "k bigint, v string"), ["k"])
+
+
 def test_a_failed_transaction_changes_nothing(store):
     upsert(store, [(1, "a")])
     with pytest.raises(ZeroDivisionError), store.transaction() as tables:
