@@ -10,10 +10,11 @@ from alsoliked.operators.prediction import predict_ratings
 from alsoliked.operators.recommend import recommend
 from alsoliked.operators.serving import fill_with_popular, recommend_for_user
 from alsoliked.operators.similarity import nearest_neighbors
+from alsoliked.queries.inputs import order_ratings
 from alsoliked.rules import Rules
 from alsoliked.sources.scratch import materialize
 from tests.samples import WORKED_EXAMPLE, skewed_ratings
-from tests.support import frame, keyed, members, tuples
+from tests.support import data_folder, frame, keyed, members, tuples
 
 PAIR_SCHEMA = "user_id bigint, item_id bigint"
 
@@ -56,6 +57,16 @@ def test_one_way_scoring_of_one_user(example):
     assert recommend_for_user(example, 99).isEmpty()
 
 
+def test_one_way_scoring_of_a_customer_in_the_sample_orders(spark):
+    ratings = order_ratings(spark, data_folder("sf0.001"))
+    found = recommend_for_user(
+        ratings, 1, score=signed_weighted_mean, lower_ids_only=True, exclude_seen=False
+    )
+    _, items, values = zip(*tuples(found, "rank", "item_id", "score"), strict=True)
+    assert items == (108, 143, 138, 161, 107, 105, 152, 134, 127, 112)
+    assert (values[0], values[-1]) == pytest.approx((3.754783, 3.428639), abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("rule", "expected"),
     [
