@@ -7,7 +7,7 @@ when its JVM exits.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The folder of this application's own, which lasts until its JVM exits."""
     owner = (spark.sparkContext.applicationId, shared_folder(spark))
     if owner not in _application_folders:
         folder = f"{owner[1]}/alsoliked-{uuid.uuid4().hex}"
@@ -46,7 +47,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path on shared storage."""
-    return f"{_scope.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -71,6 +72,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a job of many steps returns, and remove the scratch tables it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Make sure that MLlib's iterative learners have somewhere reliable to cut their lineage."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -20,6 +20,8 @@ RATING_SCHEMA = "user_id bigint, item_id bigint, rating double"
 
 def data_folder(scale: str) -> str:
     """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -79,11 +81,11 @@ def written_lines(folder: str | Path) -> list[str]:
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables=tuple(SCHEMAS)) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(statement))
 
