@@ -46,18 +46,24 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     return core.select(*ratings.columns)
 
 
-def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Each of the distinct ``items`` with its component's lowest id and size.
+def star_forest(links: DataFrame) -> DataFrame:
+    """Every linked node but the lowest of its component as ``child``, with that one as ``parent``.
 
-    Links are rewired until every component is a star around its lowest item. That takes a number
-    of passes logarithmic in the length of a chain, and never adds links (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014).
+    The links, in two columns, are rewired until every component is a star. That takes a number of
+    passes logarithmic in the length of a chain, and never adds links (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014).
     """
-    upward = links.select(F.greatest(*EDGE).alias("child"), F.least(*EDGE).alias("parent"))
+    ends = links.columns
+    upward = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
     forest = materialize(upward.where(F.col("child") != F.col("parent")))
     while not _is_star_forest(forest):
         forest = materialize(_merge_parents(_skip_to_grandparents(forest)))
-    roots = forest.toDF("item_id", "component_id")
+    return forest
+
+
+def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
+    """Each of the distinct ``items`` with its component's lowest id and size."""
+    roots = star_forest(links.select(*EDGE)).toDF("item_id", "component_id")
     own_root = F.coalesce("component_id", "item_id").alias("component_id")
     labelled = items.select("item_id").join(roots, "item_id", "left").select("item_id", own_root)
     sized = lookup(labelled, group_sizes(roots, "component_id", "_leaves"), "component_id", "left")
