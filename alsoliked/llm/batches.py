@@ -35,12 +35,21 @@ def map_slices(
     max_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Replace each slice of the rows by the columns that ``kernel`` returns for it."""
+    return map_partitions(rows, lambda parts: map(kernel, parts), schema, max_rows)
+
+
+def map_partitions(
+    rows: DataFrame,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
+    schema: str,
+    max_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Like ``map_slices`` for a kernel that carries something from one slice to the next."""
     as_table = _table_maker(rows, schema)
 
     def run(batches):
-        for batch in batches:
-            for part in slices(batch, max_rows):
-                yield from as_table(kernel(part)).to_batches()
+        for columns in kernel(part for batch in batches for part in slices(batch, max_rows)):
+            yield from as_table(columns).to_batches()
 
     return rows.mapInArrow(run, schema)
 

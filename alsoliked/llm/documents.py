@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from alsoliked.joins import as_join_side
 from alsoliked.sources.scratch import materialize
 
+SENIORITY = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
+
 # Every stretch of ASCII white space but the usual one, a lone space, which can stay as it is.
 _IRREGULAR_GAP = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
 

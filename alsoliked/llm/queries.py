@@ -3,17 +3,22 @@
 Long outputs such as token ids and rewritten texts are reported by their checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alsoliked.llm.bpe import BytePairCodec
+from alsoliked.llm.class_lm import ClassModel
 from alsoliked.llm.digests import ids_crc32, ids_sha256
-from alsoliked.llm.documents import texts_of
+from alsoliked.llm.documents import single_spaced, texts_of
 from alsoliked.llm.exact_dedup import exact_duplicates
+from alsoliked.llm.near_dedup import near_duplicates
 from alsoliked.llm.packing import cut_documents, pack
-from alsoliked.llm.tables import read_documents
+from alsoliked.llm.substring_dedup import repeated_passages
+from alsoliked.llm.tables import read_documents, read_embeddings, read_labels
 from alsoliked.llm.token_files import read_token_files, write_token_files
 from alsoliked.llm.tokenizing import tokenizer_file
+from alsoliked.llm.toxicity import ToxicityModel
+from alsoliked.llm.vector_search import nearest_vectors
 from alsoliked.sources.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -21,6 +26,11 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 1024
 
+# Ids are dealt into five folds, and each model is kept from learning one of them.
+_N_FOLDS = 5
+_TOXICITY_TEST_FOLD = 0
+_LANGUAGE_MODEL_TEST_FOLD = 1
+
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, and decode it again."""
@@ -53,3 +63,66 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays of those that differ in white space at most."""
     return exact_duplicates(read_documents(spark, sf_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which document stays of those linked by sharing 80% of their four-word shingles."""
+    return near_duplicates(read_documents(spark, sf_dir), shingle_size=4, threshold=0.8)
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without the runs of 20 words that occur earlier."""
+    return repeated_passages(read_documents(spark, sf_dir), window=20).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256"),
+    )
+
+
+def embedding_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = read_embeddings(spark, sf_dir)
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a class bigram model of four fifths of the corpus."""
+    docs, held_out = read_documents(spark, sf_dir), _in_fold(_LANGUAGE_MODEL_TEST_FOLD)
+    model = ClassModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the terms and examples that say so."""
+    return (
+        toxicity_model(spark, sf_dir)
+        .score(read_documents(spark, sf_dir))
+        .select(
+            "doc_id",
+            _in_fold(_TOXICITY_TEST_FOLD).alias("held_out"),
+            "score",
+            (F.col("score") >= 0.5).cast("int").alias("predicted"),
+            "terms",
+            "neighbors",
+        )
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """A model of four fifths of a corpus folder's labels. The others are left to test it."""
+    labels = read_labels(spark, sf_dir).where(~_in_fold(_TOXICITY_TEST_FOLD))
+    return ToxicityModel.fit(read_documents(spark, sf_dir), labels)
+
+
+def _in_fold(fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % _N_FOLDS).eqNullSafe(fold)

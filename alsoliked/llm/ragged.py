@@ -96,6 +96,11 @@ class Ragged:
         """Concatenate neighbors: sequences ``groups[i]`` up to ``groups[i + 1]`` become one."""
         return Ragged(self.values, self.offsets[groups])
 
+    def each_ending_in(self, value: int) -> "Ragged":
+        """The sequences with ``value`` appended to every one."""
+        values = np.insert(self.values, self.offsets[1:], value)
+        return Ragged(values, self.offsets + np.arange(len(self.offsets)))
+
     def followed_by(self, other: "Ragged") -> "Ragged":
         """These sequences and then those of ``other``."""
         offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])

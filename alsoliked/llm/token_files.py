@@ -9,17 +9,15 @@ which says how many tokens precede each file.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alsoliked.joins import as_join_side
-from alsoliked.llm.batches import slices
+from alsoliked.llm.batches import Columns, map_partitions
 from alsoliked.llm.documents import texts_of
 from alsoliked.llm.tokenizing import text_encoder
 from alsoliked.sources import files
-from alsoliked.workers import ship_package
 
 _DOCUMENT_SCHEMA = "doc_id bigint, offset bigint, n_tokens bigint, token_ids array<int>"
 _TOKENS_SCHEMA = f"{_DOCUMENT_SCHEMA}, shard int"
@@ -57,29 +55,21 @@ def write_token_files(
     Rows that share an id are stored one after the other, in the order of their texts' hashes.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     encode = text_encoder(spark, tokenizer, end_id)
 
-    def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_written = np.int64(0)
-        for part in (part for batch in batches for part in slices(batch)):
+    def encode_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        n_written = 0
+        for part in parts:
             ids = encode(part["text"])
-            offsets = n_written + ids.offsets
-            n_written = offsets[-1]
-            columns = [part["doc_id"], offsets[:-1], ids.lengths, ids.to_arrow()]
-            yield pa.record_batch(columns, names=["doc_id", "offset", "n_tokens", "token_ids"])
+            yield part["doc_id"], n_written + ids.offsets[:-1], ids.lengths, ids.to_arrow()
+            n_written += len(ids.values)
 
     # Texts are sorted before they are encoded, or sampling the ranges would encode them twice.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    tokens = (
-        texts_of(docs)
-        .withColumns(ties)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(encode_shard, _DOCUMENT_SCHEMA)
-        .withColumn("shard", F.spark_partition_id())
-    )
+    texts = texts_of(docs).withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order)
+    encoded = map_partitions(texts, encode_shard, _DOCUMENT_SCHEMA)
+    tokens = encoded.withColumn("shard", F.spark_partition_id())
     with files.appearing_at_once(spark, path) as draft:
         tokens.write.options(**(layout or OrcLayout()).options()).orc(f"{draft}/tokens")
         sizes = _tokens(spark, draft).groupBy("shard").agg(F.sum("n_tokens").alias("size"))

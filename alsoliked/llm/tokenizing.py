@@ -52,13 +52,7 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 def text_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.Array], Ragged]:
     """A function for tasks: each text's ids by the ``tokenizers`` library, and then ``end_id``."""
     definition = spark.sparkContext.broadcast(read_tokenizer(spark, path))
-
-    def encode(texts: pa.Array) -> Ragged:
-        ids = library_encoder(definition.value).encode(texts)
-        ended = np.insert(ids.values, ids.offsets[1:], end_id)
-        return Ragged(ended, ids.offsets + np.arange(len(ids) + 1))
-
-    return encode
+    return lambda texts: library_encoder(definition.value).encode(texts).each_ending_in(end_id)
 
 
 @lru_cache(maxsize=1)
