@@ -1,22 +1,27 @@
-"""Latent user and item vectors, learned by MLlib's alternating least squares."""
+"""Latent user and item vectors, learned by alternating least squares.
+
+Explicit ratings follow Zhou et al. (2008) and implicit feedback Hu, Koren and Volinsky (2008). In
+both, the regularization of a vector grows with the number of its ratings.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alsoliked.functions.vectors import elementwise, length
-from alsoliked.operators.groups import group_sizes, lookup, running_totals
+from alsoliked.functions.vectors import length
+from alsoliked.learning.least_squares import gram_matrix, normal_equations, solution, summed_systems
+from alsoliked.operators.groups import group_sizes, lookup
 from alsoliked.operators.prepare import PAIR
+from alsoliked.operators.products import SizedGroups
 from alsoliked.operators.sampling import DEFAULT_SEED
-from alsoliked.sources.scratch import enable_checkpoints, materialize
+from alsoliked.sources.scratch import RollingTable
 from alsoliked.sources.store import Snapshot, Transaction
+from alsoliked.validation import require_positive
 
-# MLlib keeps all ratings of one id in one task, so larger users and items are split into shards.
-MAX_SHARD_SIZE = 100_000
-
-_RATINGS_PER_BLOCK = 2_000_000
+# The equations of an id with more ratings are added up in parts, which changes no result.
+PART_SIZE = 25_000
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,11 @@ class FactorSettings:
     confidence: float | None = None
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        require_positive(rank=self.rank, iterations=self.iterations)
+        if not self.regularization > 0:
+            raise ValueError(f"regularization must be positive, got {self.regularization!r}")
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -49,51 +59,18 @@ class Factors:
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings) -> Factors:
-    """Factorize the matrix. Ids may be of any type, up to 2**31 users and as many items.
+    """Factorize the matrix. Ids may be of any type and number.
 
-    The shards of an oversized user or item are trained as separate ids and merged afterwards.
-    Explicit shards each estimate the same vector, so they are averaged. Implicit shards each
-    explain a part of the audience, so they are added.
+    The start is a hash of the ids, and every step solves each id's equations exactly, so the result
+    depends neither on the partitioning nor on the size of the cluster.
     """
-    spark = ratings.sparkSession
-    n_ratings = ratings.count()
-    if n_ratings == 0:
-        nothing = F.array().cast("array<double>").alias("factors")
-        return Factors(ratings.select("user_id", nothing), ratings.select("item_id", nothing))
-
-    enable_checkpoints(spark)
-    shards = {key: _number_shards(ratings, key) for key in PAIR}
-    numbered = ratings
-    for key in PAIR:
-        # Hashing both ids mixes the shards. Otherwise they could form unconnected submatrices,
-        # whose factors would come out in unrelated rotations.
-        shard = F.col("first_shard") + F.pmod(F.xxhash64(F.lit(key), *PAIR), "n_shards")
-        numbered = lookup(numbered, shards[key], key, "left").select(
-            *numbered.columns, shard.alias(f"{key}_shard")
-        )
-
-    implicit = settings.confidence is not None
-    n_blocks = max(spark.sparkContext.defaultParallelism, n_ratings // _RATINGS_PER_BLOCK)
-    model = ALS(
-        userCol="user_id_shard",
-        itemCol="item_id_shard",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        implicitPrefs=implicit,
-        alpha=settings.confidence or 0.0,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=settings.seed,
-    ).fit(materialize(numbered.select("user_id_shard", "item_id_shard", "rating")))
-
-    def merged(key: str, learned: DataFrame) -> DataFrame:
-        numbers = F.sequence("first_shard", F.col("first_shard") + F.col("n_shards") - 1)
-        owners = shards[key].select(key, F.explode(numbers).alias("id"))
-        factors = elementwise(F.sum if implicit else F.avg, "features", settings.rank)
-        return materialize(owners.join(learned, "id").groupBy(key).agg(factors.alias("factors")))
-
-    return Factors(merged("user_id", model.userFactors), merged("item_id", model.itemFactors))
+    by_user, by_item = (SizedGroups.store(ratings.select(*PAIR, "rating"), key) for key in PAIR)
+    users, items = (_random_vectors(groups, settings) for groups in (by_user, by_item))
+    user_rounds, item_rounds = RollingTable(), RollingTable()
+    for _ in range(settings.iterations if by_user.n_terms else 0):
+        items = item_rounds.store(_best_response(by_item, users, settings))
+        users = user_rounds.store(_best_response(by_user, items, settings))
+    return Factors(users, items)
 
 
 def with_popularity(factors: Factors, preferences: DataFrame, weight: float) -> Factors:
@@ -112,9 +89,40 @@ def with_popularity(factors: Factors, preferences: DataFrame, weight: float) ->
     )
 
 
-def _number_shards(ratings: DataFrame, key: str) -> DataFrame:
-    n_shards = F.ceil(F.col("size") / MAX_SHARD_SIZE).alias("n_shards")
-    owners = group_sizes(ratings, key, "size").select(key, n_shards)
-    numbered = running_totals(owners, [key], end=F.col("n_shards"))
-    first_shard = (F.col("end") - F.col("n_shards")).alias("first_shard")
-    return materialize(numbered.select(key, first_shard, "n_shards"))
+def _random_vectors(groups: SizedGroups, settings: FactorSettings) -> DataFrame:
+    """For each id a vector of about unit length."""
+    scale = (3 / settings.rank) ** 0.5 / 2**63
+    draws = (F.xxhash64(groups.key, F.lit(settings.seed), F.lit(n)) for n in range(settings.rank))
+    vector = F.array(*(draw * scale for draw in draws))
+    return groups.rows.select(groups.key).distinct().withColumn("factors", vector)
+
+
+def _best_response(groups: SizedGroups, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
+    """The vectors of one side that best explain the ratings, given those of the other."""
+    key, other_key, rank = groups.key, fixed.columns[0], settings.rank
+    # With implicit feedback every unrated cell counts as a zero, which all ids have in common.
+    implicit = settings.confidence is not None
+    shared = gram_matrix(fixed.select("factors"), rank) if implicit else np.zeros((rank, rank))
+
+    def systems(rows: DataFrame, *part: Column) -> DataFrame:
+        observations = F.collect_list(_observation(settings)).alias("observations")
+        lists = lookup(rows, fixed, other_key).groupBy(key, *part).agg(observations)
+        return lists.select(key, normal_equations("observations", rank).alias("system"))
+
+    def solved(rows: DataFrame) -> DataFrame:
+        return rows.select(key, solution("system", shared).alias("factors"))
+
+    is_large = F.col("_size") > PART_SIZE
+    small = solved(systems(groups.rows.where(~is_large)))
+    if groups.largest_size <= PART_SIZE:
+        return small
+    part = F.pmod(F.xxhash64(other_key), F.ceil(F.col("_size") / PART_SIZE))
+    return small.union(solved(summed_systems(systems(groups.rows.where(is_large), part), key)))
+
+
+def _observation(settings: FactorSettings) -> Column:
+    weight, target = F.lit(1.0), F.col("rating").cast("double")
+    if settings.confidence is not None:
+        weight = settings.confidence * F.abs(target)
+        target = F.when(target > 0, 1 + weight).otherwise(0.0)
+    return F.struct("factors", weight, target, F.lit(float(settings.regularization)))

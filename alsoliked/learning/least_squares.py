@@ -1,0 +1,70 @@
+"""Many small least-squares problems at once, as column functions over Arrow batches.
+
+A system of ``rank`` unknowns is a flat array: its normal matrix, with the right-hand side as one
+more row. Systems add up, so one with very many observations can be put together from parts.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def normal_equations(observations: Column | str, rank: int) -> Column:
+    """The system of a non-empty array of ``(vector, weight, target, ridge)``.
+
+    That is the sum of ``weight * v v' + ridge * I``, against the sum of ``target * v``.
+    """
+
+    @F.arrow_udf("array<double>")
+    def build(lists: pa.Array) -> pa.Array:
+        vectors, *numbers = lists.flatten().flatten()
+        vectors = vectors.flatten().to_numpy().reshape(-1, rank)
+        weights, targets, ridges = (values.to_numpy() for values in numbers)
+        starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        systems = np.empty((len(lists), rank + 1, rank))
+        for row, scale in enumerate([*(weights * vectors.T), targets]):
+            systems[:, row] = np.add.reduceat(scale[:, None] * vectors, starts)
+        systems[:, range(rank), range(rank)] += np.add.reduceat(ridges, starts)[:, None]
+        return _as_lists(systems)
+
+    return build(observations)
+
+
+def solution(system: Column | str, shared: np.ndarray) -> Column:
+    """The solution of a system once the matrix ``shared`` is added to its own."""
+    rank = len(shared)
+
+    @F.arrow_udf("array<double>")
+    def solve(flat: pa.Array) -> pa.Array:
+        systems = flat.flatten().to_numpy().reshape(-1, rank + 1, rank)
+        return _as_lists(np.linalg.solve(systems[:, :rank] + shared, systems[:, rank, :, None]))
+
+    return solve(system)
+
+
+def summed_systems(parts: DataFrame, key: str) -> DataFrame:
+    """The sum of each key's ``system`` parts, added up in every task before they are shuffled."""
+    cells = parts.select(key, F.posexplode_outer("system").alias("cell", "value"))
+    totals = cells.groupBy(key, "cell").agg(F.sum("value").alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))
+    return totals.groupBy(key).agg(in_order["value"].alias("system"))
+
+
+def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of ``v v'`` over a table with one column of vectors."""
+
+    def add_up(batches):
+        total = np.zeros((rank, rank))
+        for batch in batches:
+            matrix = batch.column(0).flatten().to_numpy().reshape(-1, rank)
+            total += matrix.T @ matrix
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    partial = vectors.mapInArrow(add_up, "cell bigint, value double")
+    cells = sorted(partial.groupBy("cell").sum("value").collect())
+    return np.array([value for _, value in cells]).reshape(rank, rank)
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows[0].size, rows.ravel())

@@ -14,6 +14,8 @@ from alsoliked.sources.scratch import materialize
 from alsoliked.sources.store import TableStore
 
 STAR_SCALE = (0.5, 5.0)
+
+# Chosen by the error on one eighth of the training ratings, when fitted to the other seven.
 RESIDUAL_FACTORS = FactorSettings(rank=8, iterations=5, regularization=0.2)
 
 # The factors absorb what further sweeps would still move.

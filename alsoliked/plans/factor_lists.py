@@ -12,8 +12,9 @@ from alsoliked.operators.prepare import PAIR
 from alsoliked.operators.serving import fill_with_popular
 from alsoliked.sources.store import TableStore
 
-LIST_FACTORS = FactorSettings(rank=8, iterations=5, regularization=0.1, confidence=20.0)
-POPULARITY_WEIGHT = 2.0
+# Chosen by the hits on one eighth of the training ratings, when fitted to the other seven.
+LIST_FACTORS = FactorSettings(rank=8, iterations=5, regularization=0.1, confidence=5.0)
+POPULARITY_WEIGHT = 1.0
 
 _log = logging.getLogger(__name__)
 

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="alsoliked-"))
-    return context.getCheckpointDir()
+    return _temporary_folder().name
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="alsoliked-", ignore_cleanup_errors=True)
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -81,7 +86,18 @@ def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Dat
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that MLlib's iterative learners have somewhere reliable to cut their lineage."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+class RollingTable:
+    """The state of an iteration. Storing a round's rows removes those of the round before."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. What the previous call returned can no longer be read."""
+        spark, previous = rows.sparkSession, self._path
+        self._path = scratch_path(spark, "round")
+        rows.write.parquet(self._path)
+        if previous is not None:
+            system, location = files.locate(spark, previous)
+            system.delete(location, True)
+        return spark.read.schema(rows.schema).parquet(self._path)

@@ -75,6 +75,19 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(prediction, "FEW_PAIRS", 3)
     monkeypatch.setattr(serving, "POPULAR_PAGE_SIZE", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(factors, "MAX_SHARD_SIZE", 25)
+    monkeypatch.setattr(factors, "PART_SIZE", 25)
     monkeypatch.setattr(retrieval, "SHELF_SIZE", 7)
     monkeypatch.setattr(retrieval, "USERS_PER_CALL", 16)
+
+
+@pytest.fixture
+def planned_terms(monkeypatch):
+    """The number of terms of every product that gets planned."""
+    sizes, task_count = [], products._task_count
+
+    def recorded(spark, n_terms, terms_per_task):
+        sizes.append(n_terms)
+        return task_count(spark, n_terms, terms_per_task)
+
+    monkeypatch.setattr(products, "_task_count", recorded)
+    return sizes

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from alsoliked.learning import factors
 from alsoliked.learning.biases import fit_biases
 from alsoliked.learning.blend import FEATURES, Blend, fit_blend
 from alsoliked.learning.embeddings import taste_segments
-from alsoliked.learning.factors import Factors, FactorSettings
+from alsoliked.learning.factors import Factors, FactorSettings, fit_factors
 from alsoliked.learning.neighbor_weights import fit_neighbor_weights
 from alsoliked.learning.rating_model import RatingModel
 from alsoliked.learning.retrieval import top_unseen_items
@@ -78,12 +79,12 @@ def test_retrieval_finds_the_exact_best_items(spark, everything_is_large):
     users[1], items[9] = 0, 0
     seen = {user: set(draw.choice(60, 5).tolist()) for user in range(40)}
     seen |= {2: set(range(58)), 3: set(range(60))}
-    factors = Factors(
+    vectors = Factors(
         frame(spark, enumerate(users.tolist()), "user_id bigint, factors array<double>"),
         frame(spark, enumerate(items.tolist()), "item_id bigint, factors array<double>"),
     )
     history = frame(spark, [(user, item, 1.0) for user in seen for item in seen[user]])
-    found = tuples(top_unseen_items(factors, history, 4), "user_id", "rank", "item_id", "score")
+    found = tuples(top_unseen_items(vectors, history, 4), "user_id", "rank", "item_id", "score")
     for user in range(40):
         own = [row for row in found if row[0] == user]
         open_scores = np.delete(items @ users[user], list(seen[user]))
@@ -92,7 +93,7 @@ def test_retrieval_finds_the_exact_best_items(spark, everything_is_large):
         assert len({row[2] for row in own} - seen[user]) == len(own)
 
 
-def test_factors_learn_opposed_tastes_even_when_items_are_sharded(spark, everything_is_large):
+def test_factors_learn_opposed_tastes_even_when_items_are_split(spark, everything_is_large):
     cells = [(u, i, 5.0 if u % 2 == i % 2 else 1.0) for u in range(80) for i in range(12)]
     held_out = cells[::7]
     train = frame(spark, sorted(set(cells) - set(held_out)))
@@ -103,6 +104,31 @@ def test_factors_learn_opposed_tastes_even_when_items_are_sharded(spark, everyth
         assert prediction == pytest.approx(rating, abs=0.7)
 
 
+@pytest.mark.parametrize("confidence", [None, 5.0], ids=["explicit", "implicit"])
+def test_a_hot_item_gets_the_exact_factors_in_one_part_or_twenty(
+    spark, monkeypatch, configured, confidence
+):
+    draw = np.random.default_rng(3)
+    matrix = draw.integers(1, 6, (100, 9)) * (draw.random((100, 9)) < 0.3).astype(float)
+    matrix[:, 0] = draw.integers(1, 6, 100)
+    ratings = frame(spark, [(user, item, matrix[user, item]) for user, item in np.argwhere(matrix)])
+
+    def fitted(part_size, n_partitions):
+        monkeypatch.setattr(factors, "PART_SIZE", part_size)
+        with configured({"spark.sql.shuffle.partitions": n_partitions}):
+            settings = FactorSettings(3, 2, 0.1, confidence)
+            model = fit_factors(ratings.repartition(n_partitions), settings)
+        return np.array([row[1] for side in (model.users, model.items) for row in tuples(side)])
+
+    whole = fitted(part_size=100, n_partitions=2)
+    assert fitted(part_size=5, n_partitions=7) == pytest.approx(whole, abs=1e-9)
+    users, items = whole[:100], whole[100:]
+    for vector, row in zip(users, matrix, strict=True):
+        weights, targets = (row > 0, row) if confidence is None else (1 + confidence * row, row > 0)
+        gradient = items.T @ (weights * (items @ vector - targets)) + 0.1 * (row > 0).sum() * vector
+        assert gradient == pytest.approx(0, abs=1e-9)
+
+
 def test_factor_predictions_beat_the_mean(spark):
     folder = data_folder("sf0.01")
     found = learned.factor_model_predictions(spark, folder).toPandas()
