@@ -11,39 +11,35 @@ from alsoliked.joins import as_join_side
 from alsoliked.operators.groups import group_sizes, lookup, shuffle_partitions
 from alsoliked.operators.prepare import PAIR
 from alsoliked.operators.similarity import EDGE
-from alsoliked.sources.scratch import materialize
+from alsoliked.sources.scratch import RollingTable, materialize
 from alsoliked.validation import require_positive
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_NODE = ["is_user", "id"]
 
 
 def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     """The largest subset in which every user and every item has ``min_ratings`` ratings.
 
-    Weak users and items are peeled off until none is left. A pass rewrites only the table of
-    degrees, never the ratings.
+    Weak users and items are peeled off until none is left. A pass rewrites the table of degrees,
+    and the ratings only once half of them are gone, so passes get cheaper as the core shrinks.
     """
     require_positive(min_ratings=min_ratings)
-    user = F.struct(F.lit(True).alias("is_user"), F.col("user_id").alias("id"))
-    item = F.struct(F.lit(False).alias("is_user"), F.col("item_id").alias("id"))
-    node = ["is_user", "id"]
-    arcs = ratings.select(F.stack(F.lit(2), user, item, item, user).alias("source", "target"))
-    arcs = arcs.select("source.*", "target")
     is_weak = F.col("degree") < min_ratings
-
-    degrees = materialize(group_sizes(arcs, node, "degree"))
-    while n_weak := degrees.where(is_weak).count():
-        lost = arcs.join(as_join_side(degrees.where(is_weak), n_weak), node, "left_semi")
+    degree_rounds, rating_rounds = RollingTable(), RollingTable()
+    degrees, n_stored_arcs = degree_rounds.store(group_sizes(_arcs(ratings), _NODE, "degree")), 0
+    while True:
+        n_weak, n_arcs = degrees.agg(F.count_if(is_weak), F.sum("degree")).first()
+        if not n_weak:
+            return _among(ratings, degrees)
+        n_stored_arcs = n_stored_arcs or n_arcs
+        if 2 * n_arcs <= n_stored_arcs:
+            ratings, n_stored_arcs = rating_rounds.store(_among(ratings, degrees)), n_arcs
+        lost = _arcs(ratings).join(as_join_side(degrees.where(is_weak), n_weak), _NODE, "left_semi")
         ledger = degrees.where(~is_weak).union(lost.select("target.*", F.lit(-1)))
         # A node that is gone already, or has lost all its partners, has nobody left to weaken.
-        balance = ledger.groupBy(*node).agg(F.sum("degree").alias("degree"))
-        degrees = materialize(balance.where(F.col("degree") > 0))
-
-    core = ratings
-    for key, is_user in (("user_id", True), ("item_id", False)):
-        survivors = degrees.where(F.col("is_user") == is_user).select(F.col("id").alias(key))
-        core = lookup(core, survivors, key, "left_semi")
-    return core.select(*ratings.columns)
+        balance = ledger.groupBy(*_NODE).agg(F.sum("degree").alias("degree"))
+        degrees = degree_rounds.store(balance.where(F.col("degree") > 0))
 
 
 def star_forest(links: DataFrame) -> DataFrame:
@@ -53,11 +49,11 @@ def star_forest(links: DataFrame) -> DataFrame:
     passes logarithmic in the length of a chain, and never adds links (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014).
     """
-    ends = links.columns
+    ends, rounds = links.columns, RollingTable()
     upward = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
-    forest = materialize(upward.where(F.col("child") != F.col("parent")))
+    forest = rounds.store(upward.where(F.col("child") != F.col("parent")))
     while not _is_star_forest(forest):
-        forest = materialize(_merge_parents(_skip_to_grandparents(forest)))
+        forest = rounds.store(_merge_parents(_skip_to_grandparents(forest)))
     return forest
 
 
@@ -132,6 +128,22 @@ def random_walk_scores(history: DataFrame, neighbors: DataFrame, n_steps: int =
     return visits.join(start, PAIR, "left_anti")
 
 
+def _arcs(ratings: DataFrame) -> DataFrame:
+    """Every rating twice: as its user with the item as ``target``, and the other way round."""
+    user = F.struct(F.lit(True).alias("is_user"), F.col("user_id").alias("id"))
+    item = F.struct(F.lit(False).alias("is_user"), F.col("item_id").alias("id"))
+    arcs = ratings.select(F.stack(F.lit(2), user, item, item, user).alias("source", "target"))
+    return arcs.select("source.*", "target")
+
+
+def _among(ratings: DataFrame, nodes: DataFrame) -> DataFrame:
+    kept = ratings
+    for key, is_user in (("user_id", True), ("item_id", False)):
+        survivors = nodes.where(F.col("is_user") == is_user).select(F.col("id").alias(key))
+        kept = lookup(kept, survivors, key, "left_semi")
+    return kept.select(*ratings.columns)
+
+
 def _lowest_parents(forest: DataFrame) -> DataFrame:
     return forest.groupBy("child").agg(F.min("parent").alias("lowest"))
 

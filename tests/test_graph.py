@@ -2,12 +2,16 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
+from alsoliked.operators import graph
 from alsoliked.operators.graph import centrality, connected_components, dense_core
 from alsoliked.operators.similarity import nearest_neighbors
+from alsoliked.sources.scratch import scratch_path, scratch_scope
 from tests.samples import skewed_ratings
 from tests.support import frame, keyed, tuples
 
@@ -33,6 +37,17 @@ def test_the_core_is_what_repeated_peeling_leaves(spark, everything_is_large, mi
     assert tuples(dense_core(frame(spark, ratings), minimum)) == sorted(core)
 
 
+def test_peeling_a_chain_scans_ever_fewer_ratings_and_keeps_no_old_round(spark, monkeypatch):
+    core = [(user, item, 1.0) for user in (-1, -2) for item in (0, -1)]
+    chain = [(step, step + side, 1.0) for step in range(10) for side in (0, 1)]
+    scanned, arcs = [], graph._arcs
+    monkeypatch.setattr(graph, "_arcs", lambda rows: scanned.append(rows.count()) or arcs(rows))
+    with scratch_scope(spark):
+        assert tuples(dense_core(frame(spark, core + chain), 2)) == sorted(core)
+        tables = list(Path(urlparse(scratch_path(spark, "probe")).path).parent.iterdir())
+    assert sorted(set(scanned)) == [6, 12, 24] and len(tables) == 2
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(3).sample(range(-20, 180), 200)
     links = [*zip(chain, chain[1:]), *((299, leaf) for leaf in range(200, 290))]
