@@ -4,8 +4,9 @@ A measure is any function from ``PairStatistics`` to a column. Spark prunes the
 formula does not mention, so they are neither computed nor shuffled.
 """
 
+import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,12 +54,25 @@ class Measure:
         common_order: Promises that all items rank the partners that they share only one and the
             same user with in one order, or its reverse. Neighbor search then need not pair up a
             dominant history.
+        scale_free: Promises that multiplying all of an item's ratings by a positive number changes
+            nothing. Ratings whose squares would overflow or vanish are then scaled first.
     """
 
     name: str
     formula: Formula
     center_on: str | None = None
     common_order: bool = False
+    scale_free: bool = False
+
+    def column(self) -> Column:
+        """The formula over a table of pair statistics."""
+        statistics = PairStatistics(*(F.col(field.name) for field in fields(PairStatistics)))
+        return self.formula(statistics).cast("double")
+
+    def inputs(self) -> set[str]:
+        """The statistics that the formula mentions."""
+        words = re.findall(r"\w+", str(self.column()).lower())
+        return {field.name for field in fields(PairStatistics)}.intersection(words)
 
 
 MeasureLike = str | Measure | Formula
@@ -81,7 +95,9 @@ def cosine_corated(pair: PairStatistics) -> Column:
 
 def cosine_of(product: Column, squares_a: Column, squares_b: Column) -> Column:
     """A cosine from a dot product and two squared lengths. A zero vector gives 0."""
-    return ratio(product, F.sqrt(squares_a * squares_b))
+    both, apart = squares_a * squares_b, F.sqrt(squares_a) * F.sqrt(squares_b)
+    # One root rounds less, and gives equal vectors exactly 1, but its argument can leave the range.
+    return ratio(product, F.when(both.between(1e-300, 1e300), F.sqrt(both)).otherwise(apart))
 
 
 def tanimoto(pair: PairStatistics) -> Column:
@@ -130,7 +146,7 @@ def shrunk_cosine(shrinkage: float) -> Measure:
     def formula(pair: PairStatistics) -> Column:
         return cosine_corated(pair) * pair.support / (pair.support + shrinkage)
 
-    return Measure(f"shrunk_cosine({shrinkage})", formula, common_order=True)
+    return Measure(f"shrunk_cosine({shrinkage})", formula, common_order=True, scale_free=True)
 
 
 def sql_measure(expression: str) -> Measure:
@@ -147,10 +163,10 @@ BUILT_IN = {
     for measure in (
         Measure("cooccurrence", cooccurrence, common_order=True),
         Measure("confidence", confidence, common_order=True),
-        Measure("cosine", cosine, common_order=True),
-        Measure("cosine_corated", cosine_corated, common_order=True),
-        Measure("pearson", _denoised(cosine), center_on="item_id"),
-        Measure("adjusted_cosine", _denoised(cosine_corated), center_on="user_id"),
+        Measure("cosine", cosine, common_order=True, scale_free=True),
+        Measure("cosine_corated", cosine_corated, common_order=True, scale_free=True),
+        Measure("pearson", _denoised(cosine), center_on="item_id", scale_free=True),
+        Measure("adjusted_cosine", _denoised(cosine_corated), center_on="user_id", scale_free=True),
         Measure("tanimoto", tanimoto, common_order=True),
         Measure("loglikelihood", loglikelihood),
         Measure("city_block", city_block, common_order=True),

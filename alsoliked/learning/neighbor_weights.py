@@ -32,7 +32,7 @@ def fit_neighbor_weights(
     regressors = materialize(keep_listed(preferences, chosen, "item_id"))
     own_counts = group_sizes(regressors, "item_id", "support").toDF("item_a", "support")
     diagonal = lookup(cells.where("item_a = item_b"), own_counts, "item_a")
-    above_diagonal = CoRatings(regressors).attach(cells.where("item_a < item_b"))
+    above_diagonal = CoRatings(regressors, totals=()).attach(cells.where("item_a < item_b"))
     systems = (
         diagonal.union(above_diagonal.select(*diagonal.columns))
         .groupBy("item_id")

@@ -1,6 +1,6 @@
 """The statistics of item pairs that share a user, from which every similarity measure follows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,12 @@ _MIRRORED = (
     *((f"{name}_a", f"{name}_b") for name in TOTALS),
 )
 
+# Products and sums of squares of ratings beyond these may leave the range of a double.
+_IS_EXTREME = "rating != 0 AND abs(rating) NOT BETWEEN 1e-100 AND 1e100"
+
+# Looking a co-rating up costs about this many times as much as forming it in a stripe.
+_LOOKUP_COST = 3
+
 # From a dominant user's cells and everybody else's, that user's co-ratings that must be formed.
 Shortlist = Callable[[DataFrame, SizedGroups], Stripes]
 
@@ -48,7 +54,8 @@ Shortlist = Callable[[DataFrame, SizedGroups], Stripes]
 class CoRatings:
     """A rating matrix, stored in the form in which its ratings are paired up.
 
-    Each cell carries its item's totals, which spares two joins on the far larger table of pairs.
+    Each cell carries the ``totals`` of its item, which spares two joins on the far larger table of
+    pairs. If only the histories in ``paired`` are to be paired up, the totals still cover all.
 
     One history, say that of a crawler or of a shared guest account, may hold most of all
     co-ratings. Such a *dominant* history is not paired up unless the result really has a row for
@@ -56,15 +63,24 @@ class CoRatings:
     the pairs that other users form.
     """
 
-    def __init__(self, ratings: DataFrame):
-        with_totals = lookup(ratings, item_totals(ratings), "item_id", "left")
-        cells = with_totals.selectExpr("user_id", "item_id AS item", "rating", *TOTALS)
-        self._histories = SizedGroups.store(cells, "user_id")
-        self.dominant_user = self._histories.dominant_key
+    def __init__(
+        self,
+        ratings: DataFrame,
+        totals: Sequence[str] = tuple(TOTALS),
+        paired: DataFrame | None = None,
+    ):
+        cells = ratings if paired is None else paired
+        if totals:
+            cells = lookup(cells, item_totals(ratings, totals), "item_id", "left")
+        cells = cells.selectExpr("user_id", "item_id AS item", "rating", *totals)
+        self.ratings, self.totals = ratings, list(totals)
+        self.histories = SizedGroups.store(cells, "user_id", flag=_IS_EXTREME)
+        self.dominant_user = self.histories.dominant_key
+        self.has_extreme_ratings = self.histories.any_flagged
 
     def pairs(self, min_support: int = 1) -> DataFrame:
         """Moments and both items' totals for each pair ``item_a < item_b`` with that support."""
-        return self._reduce("item_a < item_b", min_support, lambda pairs: pairs)
+        return self._reduce(True, min_support, lambda pairs: pairs)
 
     def rows(
         self,
@@ -84,34 +100,34 @@ class CoRatings:
             shortlist: Names the pairs that ``finish`` may keep although only a dominant user
                 connects them.
         """
-        return self._reduce("item_a != item_b", min_support, finish, items, shortlist)
+        return self._reduce(False, min_support, finish, items, shortlist)
 
     def attach(self, asked: DataFrame) -> DataFrame:
         """Add the moments to rows with ``item_a < item_b``, dropping those without common user."""
         if self.dominant_user is None:
-            return lookup(asked, self.pairs().select(*ITEM_PAIR, *MOMENTS), ITEM_PAIR)
+            return lookup(asked, _asked_moments(asked, self.histories), ITEM_PAIR)
         own, others = self._split_off_dominant()
-        rest = pair_statistics(others.selectExpr("user_id", "item AS item_id", "rating"))
-        rows = lookup(asked, rest.select(*ITEM_PAIR, *MOMENTS), ITEM_PAIR, "left")
+        rest = _asked_moments(asked, SizedGroups.store(others, "user_id"))
+        rows = lookup(asked, rest, ITEM_PAIR, "left")
         for side in "ab":
             anchors = own.selectExpr(f"item AS item_{side}", f"rating AS anchor_{side}")
             rows = lookup(rows, anchors, f"item_{side}", "left")
         return _add_anchors(rows.fillna(0, list(MOMENTS))).where("support > 0")
 
     def _split_off_dominant(self) -> tuple[DataFrame, DataFrame]:
-        cells, is_dominant = self._histories.members, F.col("user_id") == self.dominant_user
+        cells, is_dominant = self.histories.members, F.col("user_id") == self.dominant_user
         return materialize(cells.where(is_dominant).drop("user_id")), cells.where(~is_dominant)
 
     def _reduce(
         self,
-        wanted: str,
+        ascending: bool,
         min_support: int,
         finish: Reducer,
         items: DataFrame | None = None,
         shortlist: Shortlist | None = None,
     ) -> DataFrame:
         require_positive(min_support=min_support)
-        histories, carried = self._histories, list(TOTALS)
+        histories, carried = self.histories, list(self.totals)
         anchored = self.dominant_user is not None and (min_support > 1 or shortlist is not None)
         if anchored:
             own, others = self._split_off_dominant()
@@ -119,11 +135,12 @@ class CoRatings:
             histories = SizedGroups.store(others.fillna(float("nan"), "anchor"), "user_id")
             carried.append("anchor")
 
-        striped = _co_rating_stripes(histories, items).drop("user_id")
+        striped = _co_rating_stripes(histories, items, ascending).drop("user_id")
         if anchored and min_support == 1:
             striped = striped.union(_without_anchors(shortlist(own, histories)))
         totals = (f"max({name}_{side}) AS {name}_{side}" for name in carried for side in "ab")
         aggregates = [*_moment_sums(), *map(F.expr, totals)]
+        wanted = "item_a < item_b" if ascending else "item_a != item_b"
 
         def summed(terms: DataFrame) -> DataFrame:
             pairs = terms.where(wanted).groupBy(*ITEM_PAIR).agg(*aggregates)
@@ -135,9 +152,12 @@ class CoRatings:
         return reduce_rows(striped, "item_a", load, summed)
 
 
-def item_totals(ratings: DataFrame) -> DataFrame:
+def item_totals(
+    ratings: DataFrame, names: Sequence[str] = tuple(TOTALS), *others: Column
+) -> DataFrame:
     """Each item's ``count``, ``total`` and ``squares``: number, sum and square sum of ratings."""
-    return ratings.groupBy("item_id").agg(*(F.expr(f"{TOTALS[name]} AS {name}") for name in TOTALS))
+    totals = (F.expr(f"{TOTALS[name]} AS {name}") for name in names)
+    return ratings.groupBy("item_id").agg(*totals, *others)
 
 
 def count_users(ratings: DataFrame) -> DataFrame:
@@ -194,9 +214,33 @@ def moments_of_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return common.withColumns(sides).groupBy(*pairs.columns).agg(*_moment_sums())
 
 
-def _co_rating_stripes(histories: SizedGroups, items: DataFrame | None) -> Stripes:
+def _asked_moments(asked: DataFrame, histories: SizedGroups) -> DataFrame:
+    """The moments of just the asked pairs, by whichever way has less to do.
+
+    Few pairs are looked up one by one. Many join the stripes as marks, and the task that sums an
+    item's pairs drops those without a mark.
+    """
+    ratings = histories.members.selectExpr("user_id", "item AS item_id", "rating")
+    wanted = materialize(with_item_counts(asked.select(*ITEM_PAIR).distinct(), ratings))
+    (n_lookups,) = wanted.selectExpr("zeroifnull(sum(least(count_a, count_b)))").first()
+    striped = self_stripes(histories, "item", ascending=True).drop("user_id")
+    if n_lookups * _LOOKUP_COST <= striped.n_terms:
+        return moments_of_pairs(wanted, ratings).select(*ITEM_PAIR, *MOMENTS)
+
+    def summed(terms: DataFrame) -> DataFrame:
+        sums = terms.groupBy(*ITEM_PAIR).agg(*_moment_sums(), F.count("_mark").alias("_marks"))
+        counted = sums.withColumn("support", F.col("support") - F.col("_marks"))
+        return counted.where("_marks > 0 AND support > 0").drop("_marks")
+
+    marks = wanted.selectExpr("item_a", "array(item_b) AS item_b", "true AS _mark")
+    rows = striped.rows.unionByName(marks, allowMissingColumns=True)
+    load = ratings.selectExpr("item_id AS item_a").union(wanted.select("item_a"))
+    return reduce_rows(Stripes(rows, striped.n_terms), "item_a", load, summed)
+
+
+def _co_rating_stripes(histories: SizedGroups, items: DataFrame | None, ascending: bool) -> Stripes:
     if items is None:
-        return self_stripes(histories, "item")
+        return self_stripes(histories, "item", ascending)
     cells = histories.members
     chosen = materialize(keep_listed(cells, items.selectExpr("item_id AS item"), "item"))
     left, right = as_side(chosen, "user_id", "a"), as_side(cells, "user_id", "b")

@@ -17,7 +17,7 @@ from alsoliked.operators.products import tiled_join
 from alsoliked.operators.similarity import EDGE, item_similarities, similarity_edges
 from alsoliked.sources.scratch import materialize
 
-# Up to this many pairs, trying each against a rated item beats walking the item's neighbor list.
+# Up to this many pairs, trying each against a rated item is too cheap to count the alternative.
 FEW_PAIRS = 200
 
 # Weaker correlations are no evidence.
@@ -28,23 +28,18 @@ def neighbor_terms(pairs: DataFrame, history: DataFrame, neighbors: DataFrame) -
     """One row per pair and each item of its user (``via_item_id``) that has it as a neighbor.
 
     Rows carry that item's ``rating`` and the other columns of ``neighbors``. Every user takes the
-    cheaper of two routes, so the work is linear in the history however many pairs are asked for.
+    route with fewer terms: trying each pair against each rated item, or walking those items' lists.
     """
     asked = pairs.select("user_id", F.col("item_id").alias("neighbor_id"))
     history = history.select(*PAIR, "rating")
-    demanding = group_sizes(asked, "user_id", "_size").where(F.col("_size") > FEW_PAIRS)
-
-    short_lists = (
-        lookup(asked, demanding, "user_id", "left_anti")
-        .groupBy("user_id")
-        .agg(F.collect_list("neighbor_id").alias("neighbor_id"))
-    )
-    with_lists = lookup(history, short_lists, "user_id")
-    # Spark cannot tell how much either route multiplies its rows, so it must not broadcast them.
-    tried = with_lists.withColumn("neighbor_id", F.explode("neighbor_id")).hint("merge")
-    walked = lookup(history, demanding, "user_id", "left_semi").join(neighbors, "item_id")
-    reached = walked.join(asked, ["user_id", "neighbor_id"], "left_semi")
-    terms = lookup(tried, neighbors, EDGE).unionByName(reached)
+    walkers = _users_who_walk(asked, history, neighbors)
+    trying = asked if walkers is None else lookup(asked, walkers, "user_id", "left_anti")
+    tried = tiled_join(history, trying, "user_id", *EDGE)
+    terms = lookup(tried, neighbors, EDGE)
+    if walkers is not None:
+        rated = lookup(history, walkers, "user_id", "left_semi")
+        walked = tiled_join(neighbors, rated, "item_id", "neighbor_id", "user_id")
+        terms = terms.unionByName(walked.join(asked, ["user_id", "neighbor_id"], "left_semi"))
     return terms.withColumnsRenamed({"item_id": "via_item_id", "neighbor_id": "item_id"})
 
 
@@ -82,7 +77,7 @@ def predict_slope_one(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     Each of the user's ratings is moved by the mean difference between the two items and weighted
     by their number of common users.
     """
-    co_ratings, asked, predictions = CoRatings(ratings), pairs.select(*PAIR), []
+    co_ratings, asked, predictions = CoRatings(ratings, totals=()), pairs.select(*PAIR), []
     if co_ratings.dominant_user is not None:
         is_dominant = F.col("user_id") == co_ratings.dominant_user
         own, others = ratings.where(is_dominant), ratings.where(~is_dominant)
@@ -99,9 +94,20 @@ def predict_slope_one(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return _answered(pairs, union_all(predictions))
 
 
+def _users_who_walk(asked: DataFrame, history: DataFrame, neighbors: DataFrame) -> DataFrame | None:
+    demanding = group_sizes(asked, "user_id", "n_asked").where(F.col("n_asked") > FEW_PAIRS)
+    if demanding.isEmpty():
+        return None
+    degrees = group_sizes(neighbors, "item_id", "degree")
+    costs = lookup(lookup(history, demanding, "user_id"), degrees, "item_id", "left")
+    saving = F.sum(F.col("n_asked") - F.zeroifnull("degree")).alias("saving")
+    walkers = materialize(costs.groupBy("user_id").agg(saving).where("saving > 0").drop("saving"))
+    return None if walkers.isEmpty() else walkers
+
+
 def _slope_one_by_item(asked: DataFrame, history: DataFrame, others: DataFrame) -> DataFrame:
     """Slope One for the owner of one huge history, without trying each pair against all of it."""
-    differences = CoRatings(others).rows(lambda pairs: pairs, items=asked)
+    differences = CoRatings(others, totals=()).rows(lambda pairs: pairs, items=asked)
     votes = lookup(differences, history.selectExpr("item_id AS item_b", "rating"), "item_b")
     by_others = votes.groupBy(F.col("item_a").alias("item_id")).agg(
         F.expr("sum(support * rating + sum_x - sum_y) AS votes"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from alsoliked.joins import MAX_BROADCAST_ROWS
+from alsoliked.joins import MAX_BROADCAST_ROWS, as_join_side
 from alsoliked.operators.groups import group_sizes, lookup
 from alsoliked.sources.scratch import materialize
 
@@ -33,12 +33,15 @@ HEAVY_ROW_SIZE = 5_000
 # A product with fewer terms is over in seconds however skewed, so no heavy rows are looked for.
 MIN_TERMS_TO_ROUTE = 4_000_000
 
-# Only this many heavy rows need their own route: any other holds less than 1/10,000 of all rows.
-MAX_HEAVY_ROWS = 10_000
+# Up to this many heavy rows are named in a filter. More are found by a join.
+MAX_NAMED_HEAVY_ROWS = 1_000
 
 # A smaller group is cheap to pair up even if it holds most of the terms.
 MIN_DOMINANT_SIZE = 4_000
 
+# At most this many large groups can be set aside together. All others are paired up in tiles.
+_MAX_LARGE_GROUPS = 8
+
 # If less of the right side has a partner, as when few users are scored, the rest is not shuffled.
 _MAX_MATCHED_SHARE_TO_FILTER = 0.5
 
@@ -74,6 +77,7 @@ class SizedGroups:
     """Stored rows that know the ``_size`` of their group, and what pairing them up would cost.
 
     ``dominant_key`` names the group that holds most of the ``n_terms``, if there is a large one.
+    ``any_flagged`` says whether a row meets the condition that was given as ``flag``.
     """
 
     rows: DataFrame
@@ -81,16 +85,30 @@ class SizedGroups:
     n_terms: float
     largest_size: int
     dominant_key: int | str | None
+    any_flagged: bool
 
     @classmethod
-    def store(cls, members: DataFrame, key: str) -> "SizedGroups":
+    def store(cls, members: DataFrame, key: str, flag: str = "false") -> "SizedGroups":
         """Count and store rows that hold no nulls."""
         rows = materialize(lookup(members, group_sizes(members, key, "_size"), key, "left"))
-        n_terms, size, largest = rows.selectExpr(
-            "zeroifnull(sum(double(_size)))", "zeroifnull(max(_size))", f"max_by({key}, _size)"
+        n_terms, size, largest, any_flagged = rows.selectExpr(
+            "zeroifnull(sum(double(_size)))",
+            "zeroifnull(max(_size))",
+            f"max_by({key}, _size)",
+            f"count_if({flag}) > 0",
         ).first()
         dominates = size >= MIN_DOMINANT_SIZE and 2 * size * size > n_terms
-        return cls(rows, key, n_terms, size, largest if dominates else None)
+        return cls(rows, key, n_terms, size, largest if dominates else None, any_flagged)
+
+    def large_keys(self) -> list:
+        """As many large groups as each hold more terms than all remaining groups together."""
+        if self.largest_size < MIN_DOMINANT_SIZE:
+            return []
+        large = self.rows.where(f"_size >= {MIN_DOMINANT_SIZE}").select(self.key, "_size")
+        groups = large.distinct().orderBy(F.desc("_size"), self.key).take(_MAX_LARGE_GROUPS)
+        while groups and groups[-1][1] ** 2 <= self.n_terms - sum(size**2 for _, size in groups):
+            groups.pop()
+        return [key for key, _ in groups]
 
     @property
     def members(self) -> DataFrame:
@@ -128,17 +146,39 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     return _packed_join(*sides, left.columns, packed, n_terms)
 
 
-def self_stripes(groups: SizedGroups, row_id: str) -> Stripes:
-    """``stripes`` of sides a and b of the same rows, which need no counting again."""
-    left, right = (as_side(groups.members, groups.key, side) for side in "ab")
-    left_id, right_id = f"{row_id}_a", f"{row_id}_b"
-    packed = [right_id, *right.drop(groups.key, right_id).columns]
-    sides = (left, right, [groups.key])
+def self_stripes(groups: SizedGroups, row_id: str, ascending: bool = False) -> Stripes:
+    """``stripes`` of sides a and b of the same rows, which need no counting again.
+
+    A group that fits one tile is packed once and needs no join. With ``ascending``, most terms in
+    which b does not have the greater ``row_id`` are left out.
+    """
+    key, columns = groups.key, [row_id, *groups.members.drop(groups.key, row_id).columns]
+    n_tasks = _task_count(groups.rows.sparkSession, groups.n_terms, PACKED_TERMS_PER_TASK)
+    fits = F.col("_size") <= TILE_SIZE
+    packing, partners = "collect_list({0})", "{0}"
+    if ascending:
+        packing = f"sort_array(collect_list(struct({row_id} AS _id, {{0}}))).{{0}}"
+        partners = "slice({0}, _position + 2, size({0}))"
+    rows = (
+        groups.rows.where(fits)
+        .repartition(n_tasks, key)
+        .groupBy(key)
+        .agg(*(F.expr(packing.format(name)).alias(name) for name in columns))
+        .selectExpr("*", f"posexplode({row_id}) AS (_position, {row_id}_a)")
+        .selectExpr(
+            key,
+            f"{row_id}_a",
+            *(f"get({name}, _position) AS {name}_a" for name in columns[1:]),
+            *(f"{partners.format(name)} AS {name}_b" for name in columns),
+        )
+    )
     if groups.largest_size > TILE_SIZE:
-        rows = groups.rows.select(*groups.members.columns, "_size", "_size")
-        sized = (rows.toDF(*side.columns, "_left", "_right") for side in (left, right))
-        sides = _tiled(*sized, groups.key, left_id, right_id)
-    return _packed_join(*sides, left.columns, packed, groups.n_terms)
+        large = groups.rows.where(~fits).select(key, *columns, "_size", "_size")
+        left, right = ([f"{name}_{side}" for name in columns] for side in "ab")
+        sized = (large.toDF(key, *names, "_left", "_right") for names in (left, right))
+        sides = _tiled(*sized, key, left[0], right[0])
+        rows = rows.unionByName(_packed_join(*sides, [key, *left], right, groups.n_terms).rows)
+    return Stripes(rows, groups.n_terms / 2 if ascending else groups.n_terms)
 
 
 def as_side(rows: DataFrame, key: str, side: str) -> DataFrame:
@@ -175,12 +215,21 @@ def reduce_rows(striped: Stripes, row: str, load: DataFrame, reducer: Reducer) -
     def gathered(rows: DataFrame) -> DataFrame:
         return reducer(unpack(rows.repartition(n_tasks, row).sortWithinPartitions(row)))
 
-    heavy = _heavy_keys(load, row) if striped.n_terms > MIN_TERMS_TO_ROUTE else []
-    if not heavy:
+    if striped.n_terms <= MIN_TERMS_TO_ROUTE:
+        return gathered(striped.rows)
+    sizes = group_sizes(load, row, "_size")
+    heavy_keys = sizes.where(f"_size > {HEAVY_ROW_SIZE} AND {row} IS NOT NULL").select(row)
+    found = heavy_keys.take(MAX_NAMED_HEAVY_ROWS + 1)
+    if not found:
         return gathered(striped.rows)
-    is_heavy = F.col(row).isin(heavy)
-    spread = reducer(unpack(striped.rows.where(is_heavy)))
-    return gathered(striped.rows.where(~is_heavy)).unionByName(spread)
+    if len(found) <= MAX_NAMED_HEAVY_ROWS:
+        is_heavy = F.col(row).isin([key for (key,) in found])
+        light, heavy = striped.rows.where(~is_heavy), striped.rows.where(is_heavy)
+    else:
+        listed = materialize(heavy_keys)
+        listed = as_join_side(listed, listed.count())
+        light, heavy = (lookup(striped.rows, listed, row, how) for how in ("anti", "semi"))
+    return gathered(light).unionByName(reducer(unpack(heavy)))
 
 
 def _tiled(
@@ -226,11 +275,6 @@ def _packed_join(
     return Stripes(joined.selectExpr(*plain, *packed), n_terms)
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> list:
-    heavy = group_sizes(rows, key, "_size").where(f"_size > {HEAVY_ROW_SIZE} AND {key} IS NOT NULL")
-    return [row[key] for row in heavy.orderBy(F.desc("_size")).take(MAX_HEAVY_ROWS)]
-
-
 def _task_count(spark: SparkSession, n_terms: float, terms_per_task: int) -> int:
     """Size a step by the terms it produces. Adaptive execution would go by the little it reads."""
     n_cores = spark.sparkContext.defaultParallelism

@@ -21,13 +21,7 @@ from alsoliked.operators.groups import group_sizes, lookup, top_per_group
 from alsoliked.operators.pairs import ITEM_PAIR, moments_of_pairs, pair_statistics
 from alsoliked.operators.prepare import PAIR
 from alsoliked.operators.products import SizedGroups, reduce_rows, self_stripes, tiled_join
-from alsoliked.operators.similarity import (
-    EDGE,
-    nearest_neighbors,
-    prune_edges,
-    similarity_column,
-    similarity_edges,
-)
+from alsoliked.operators.similarity import EDGE, nearest_neighbors, prune_edges, similarity_edges
 from alsoliked.sources.scratch import materialize
 
 # Histories whose lengths are within a factor of 2 ** (1 / 8) share a place in the order.
@@ -98,8 +92,8 @@ def overlapping_audiences(
 
 def tanimoto_neighbors(ratings: DataFrame, n_neighbors: int, threshold: float) -> DataFrame:
     """Each item's closest neighbors by audience overlap, among those that reach the threshold."""
-    if SizedGroups.store(ratings.select("user_id"), "user_id").dominant_key is not None:
-        # All rare items of that history reach the threshold together, but few can make a list.
+    if SizedGroups.store(ratings.select("user_id"), "user_id").large_keys():
+        # All rare items of such a history reach the threshold together, but few can make a list.
         best = nearest_neighbors(ratings, "tanimoto", n_neighbors, threshold)
         return best.select(*EDGE, "similarity")
 
@@ -180,7 +174,7 @@ def _loosened(threshold: float) -> float:
 
 
 def _measured(statistics: DataFrame, measure: str) -> DataFrame:
-    similarity = similarity_column(BUILT_IN[measure]).alias("similarity")
+    similarity = BUILT_IN[measure].column().alias("similarity")
     return statistics.select(*ITEM_PAIR, similarity, "support")
 
 
@@ -240,5 +234,6 @@ def _search(
         return sums.where(F.col("kept") >= (1 - SKIPPED_SHARE) * needed(*squares)).drop("kept")
 
     load = prefixes.selectExpr("item_id AS item_a")
-    pairs = materialize(reduce_rows(self_stripes(histories, "item"), "item_a", load, candidates))
+    striped = self_stripes(histories, "item", ascending=True)
+    pairs = materialize(reduce_rows(striped, "item_a", load, candidates))
     return moments_of_pairs(pairs, ratings).where(F.col("support") >= min_support)

@@ -1,23 +1,36 @@
 """Item-to-item similarities and the neighbor lists that are cut from them."""
 
 from collections.abc import Sequence
-from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alsoliked.functions.measures import Measure, MeasureLike, PairStatistics, resolve_measure
-from alsoliked.functions.numeric import best_first, reaches
-from alsoliked.operators.groups import top_per_group, union_all
-from alsoliked.operators.pairs import ITEM_PAIR, CoRatings, both_directions, count_users
+from alsoliked.functions.measures import Measure, MeasureLike, resolve_measure
+from alsoliked.functions.numeric import best_first, ratio, reaches
+from alsoliked.operators.groups import lookup, pick_listed, top_per_group, union_all
+from alsoliked.operators.lookalikes import Lookalikes
+from alsoliked.operators.pairs import (
+    ITEM_PAIR,
+    MOMENTS,
+    TOTALS,
+    CoRatings,
+    both_directions,
+    count_users,
+)
 from alsoliked.operators.prepare import center_ratings
+from alsoliked.operators.sampling import cap_history
 from alsoliked.operators.shortlist import shortlisted_pairs
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
 
 EDGE = ["item_id", "neighbor_id"]
 
+_COUNTS = {"support", "count_a", "count_b", "n_users"}
+
+# Comparing two profiles costs about this many times as much as forming a co-rating.
+_PROFILE_COST = 4
+
 
 def item_similarities(
     ratings: DataFrame, measure: MeasureLike, threshold: float | None = None, min_support: int = 1
@@ -29,12 +42,25 @@ def item_similarities(
 
 
 def similarities_of_items(
-    ratings: DataFrame, items: DataFrame, measure: MeasureLike, min_support: int = 1
+    ratings: DataFrame,
+    items: DataFrame,
+    measure: MeasureLike,
+    min_support: int = 1,
+    max_history: int | None = None,
 ) -> DataFrame:
-    """Unpruned edges from the listed items to all others, without computing any other pair."""
+    """Unpruned edges from the listed items to all others, without computing any other pair.
+
+    Only the histories with a listed item are rewritten, and cut to ``max_history`` if that is
+    given. The others are read just for what the measure needs to know about whole items.
+    """
     measure = resolve_measure(measure)
+    is_local = measure.inputs() <= set(MOMENTS) and measure.center_on != "item_id"
+    if is_local:
+        ratings = _histories_with(ratings, items)
+    if max_history is not None:
+        ratings = materialize(cap_history(ratings, max_history))
     measured = partial(_measured, measure=measure, n_users=count_users(ratings).scalar())
-    co_ratings = _co_ratings(ratings, measure)
+    co_ratings = _co_ratings(ratings, measure, None if is_local else items)
     return _as_edges(co_ratings.rows(measured, min_support=min_support, items=items))
 
 
@@ -59,6 +85,9 @@ def nearest_neighbors(
         return prune_edges(_as_edges(similarities), n_neighbors)
 
     co_ratings = _co_ratings(ratings, measure)
+    if lookalikes := _lookalikes(co_ratings, measure, min_support):
+        measured = partial(_measured, measure=measure, n_users=n_users)
+        return pruned(lookalikes.statistics(measured, n_neighbors, min_support))
     if min_support > 1:
         # Most pairs have one common user, so it pays to sum half the matrix and mirror the rest.
         return pruned(both_directions(co_ratings.pairs(min_support)))
@@ -72,18 +101,18 @@ def neighbor_variants(
     """The neighbor lists for several ``(measure, min_support)`` choices, numbered in ``variant``.
 
     They share one pass over the co-ratings, unless they would need different ones: because a
-    measure centers the ratings, or because each has its own way around a dominant history.
+    measure centers the ratings, or because each has its own way around large histories.
     """
     variants = [(resolve_measure(measure), min_support) for measure, min_support in variants]
     co_ratings = CoRatings(ratings)
-    if co_ratings.dominant_user is not None or any(measure.center_on for measure, _ in variants):
+    if co_ratings.histories.large_keys() or any(measure.center_on for measure, _ in variants):
         models = (nearest_neighbors(ratings, m, n_neighbors, min_support=s) for m, s in variants)
         return union_all(model.selectExpr(f"{n} AS variant", "*") for n, model in enumerate(models))
 
     n_users, choices = count_users(ratings).scalar(), []
     for number, (measure, min_support) in enumerate(variants):
         supported = F.col("support") >= min_support
-        choices += [F.lit(number), F.when(supported, similarity_column(measure))]
+        choices += [F.lit(number), F.when(supported, measure.column())]
     stacked = F.stack(F.lit(len(variants)), *choices).alias("variant", "similarity")
 
     def pruned(statistics: DataFrame) -> DataFrame:
@@ -125,22 +154,45 @@ def neighbor_pairs(neighbors: DataFrame) -> DataFrame:
     return neighbors.groupBy(*pair).agg(F.max("similarity").alias("similarity"))
 
 
-def similarity_column(measure: Measure) -> Column:
-    """A measure's formula over a table of pair statistics."""
-    statistics = PairStatistics(*(F.col(field.name) for field in fields(PairStatistics)))
-    return measure.formula(statistics).cast("double")
-
-
 def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed(dict(zip(ITEM_PAIR, EDGE, strict=True)))
 
 
-def _co_ratings(ratings: DataFrame, measure: Measure) -> CoRatings:
+def _histories_with(ratings: DataFrame, items: DataFrame) -> DataFrame:
+    return pick_listed(ratings, pick_listed(ratings, items, "item_id"), "user_id")
+
+
+def _co_ratings(ratings: DataFrame, measure: Measure, items: DataFrame | None = None) -> CoRatings:
+    """The matrix as the measure needs it, for pairing all histories or those with ``items``."""
     if measure.center_on is not None:
         ratings = materialize(center_ratings(ratings, measure.center_on))
-    return CoRatings(ratings)
+    inputs = measure.inputs()
+    totals = [name for name in TOTALS if inputs & {f"{name}_a", f"{name}_b"}]
+
+    def stored(cells: DataFrame) -> CoRatings:
+        return CoRatings(cells, totals, None if items is None else _histories_with(cells, items))
+
+    co_ratings = stored(ratings)
+    if not (measure.scale_free and co_ratings.has_extreme_ratings):
+        return co_ratings
+    largest = ratings.groupBy("item_id").agg(F.max(F.abs("rating")).alias("largest"))
+    scaled = ratio(F.col("rating"), F.col("largest"))
+    return stored(materialize(lookup(ratings, largest, "item_id").withColumn("rating", scaled)))
+
+
+def _lookalikes(co_ratings: CoRatings, measure: Measure, min_support: int) -> Lookalikes | None:
+    """The items of the large histories by profile, where that is the best way around them."""
+    large_users = co_ratings.histories.large_keys()
+    has_simpler_way = len(large_users) == 1 and (measure.common_order or min_support > 1)
+    if not large_users or has_simpler_way:
+        return None
+    ratings = co_ratings.ratings
+    if measure.inputs() <= _COUNTS:
+        ratings = ratings.withColumn("rating", F.lit(1.0))
+    found = Lookalikes(ratings, large_users, co_ratings.totals)
+    return found if _PROFILE_COST * found.n_profiles**2 < co_ratings.histories.n_terms else None
 
 
 def _measured(statistics: DataFrame, measure: Measure, n_users: Column) -> DataFrame:
-    similarity = similarity_column(measure).alias("similarity")
+    similarity = measure.column().alias("similarity")
     return statistics.withColumn("n_users", n_users).select(*ITEM_PAIR, similarity, "support")

@@ -7,7 +7,7 @@ import pytest
 from alsoliked.functions import numeric
 from alsoliked.functions.measures import shrunk_cosine
 from alsoliked.learning.neighbor_weights import fit_neighbor_weights
-from alsoliked.operators import pairs, products
+from alsoliked.operators import pairs, products, similarity
 from alsoliked.operators.prediction import predict_slope_one
 from alsoliked.operators.search import cosine_pairs, tanimoto_neighbors
 from alsoliked.operators.serving import recommend_for_user
@@ -55,6 +55,22 @@ def test_neighbor_lists_when_rounding_makes_many_ties(assert_unchanged, monkeypa
     assert_unchanged(lambda ratings: nearest_neighbors(ratings, measure, 6))
 
 
+@pytest.mark.parametrize(
+    ("n_more", "measure", "min_support"),
+    [(0, "loglikelihood", 1), (1, "tanimoto", 1), (1, "cosine", 2), (2, "loglikelihood", 1)],
+)
+def test_any_measure_and_several_histories(ratings, monkeypatch, n_more, measure, min_support):
+    for user in range(1, n_more + 1):
+        items = ratings.sparkSession.range(420).where(f"pmod(hash(id, {user}), 4) > 0")
+        ratings = ratings.union(items.selectExpr(f"-{user}L", "id", f"1D + id % {2 + user}"))
+    plain = nearest_neighbors(ratings, measure, 6, min_support=min_support).toArrow()
+    monkeypatch.setattr(products, "MIN_DOMINANT_SIZE", 100)
+    monkeypatch.setattr(similarity, "_PROFILE_COST", 0)
+    assert len(pairs.CoRatings(ratings).histories.large_keys()) == 1 + n_more
+    found = nearest_neighbors(ratings, measure, 6, min_support=min_support)
+    assert_same_table(found.toArrow(), plain)
+
+
 VARIANTS = [("cosine_corated", 1), ("cosine", 2)]
 STEPS = {
     "moments": lambda ratings: pairs.pair_statistics(ratings, min_support=2),
@@ -91,3 +107,15 @@ def test_the_work_grows_with_the_history_and_not_with_its_square(spark, monkeypa
     assert sum(sizes) < 20 * n_items
     last = neighbors.where(f"item_id = {n_items - 1}").orderBy("rank").collect()
     assert [(row.neighbor_id, row.support) for row in last] == [(n_items - 2, 2), (0, 1), (1, 1)]
+
+
+def test_three_huge_histories_are_not_paired_up_for_the_log_likelihood(spark, planned_terms):
+    n_items = 30_000
+    items = spark.range(n_items).selectExpr("id AS item_id", "1D AS rating")
+    ratings = items.selectExpr("item_id div 2 AS user_id", "*")
+    for user, size in ((-1, n_items), (-2, n_items), (-3, n_items // 2)):
+        ratings = ratings.union(items.where(f"item_id < {size}").selectExpr(f"{user}L", "*"))
+    neighbors = nearest_neighbors(ratings, "loglikelihood", 3)
+    assert sum(planned_terms) < 20 * n_items
+    first = neighbors.where("item_id = 10").orderBy("rank").collect()
+    assert [(row.neighbor_id, row.support) for row in first] == [(11, 4), (0, 3), (1, 3)]

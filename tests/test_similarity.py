@@ -104,3 +104,12 @@ def test_hot_users_and_items_get_the_neighbors_of_a_dense_product(skewed, everyt
         expected |= {(a, rank): b for rank, b in enumerate(others[:6], 1)}
     found = nearest_neighbors(skewed, "cosine", 6)
     assert keyed(found, "item_id", "rank", "neighbor_id") == expected
+
+
+@pytest.mark.parametrize("factor", [1e80, 1e-90, 1e160, 1e-200])
+def test_the_cosine_ignores_the_scale_of_the_ratings(example, factor):
+    def cosines(ratings):
+        return keyed(item_similarities(ratings, "cosine"), "item_a", "item_b", "similarity")
+
+    scaled = example.withColumn("rating", example.rating * factor)
+    assert cosines(scaled) == pytest.approx(cosines(example), rel=1e-12)

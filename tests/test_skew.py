@@ -6,12 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from alsoliked.operators import products
+from alsoliked.operators import pairs, products
 from alsoliked.operators.groups import group_sizes, lookup, running_totals, top_per_group
-from alsoliked.operators.pairs import item_pairs
+from alsoliked.operators.pairs import CoRatings, item_pairs, pair_statistics
 from alsoliked.operators.recommend import recommend
 from alsoliked.operators.sampling import downsample_matrix, sample_history
-from alsoliked.operators.similarity import EDGE, nearest_neighbors
+from alsoliked.operators.serving import recommend_for_user
+from alsoliked.operators.similarity import EDGE, item_similarities, nearest_neighbors
 from alsoliked.operators.vectors import item_vector_blocks
 from alsoliked.sources.scratch import materialize
 from tests.samples import skewed_ratings
@@ -110,3 +111,65 @@ def test_terms_are_summed_and_ranked_without_being_shuffled(skewed):
         assert "Exchange" not in plan[: plan.index("Generate posexplode")]
         assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
     assert "rating#" not in training and "count_a" not in training
+
+
+def test_histories_are_shuffled_once_and_not_joined(skewed, everything_is_large, monkeypatch):
+    monkeypatch.setattr(products, "TILE_SIZE", 1024)
+    plan = executed_plan(nearest_neighbors(materialize(skewed), "cosine", 5))
+    assert "Union" in plan and "Join" not in plan
+    assert len(re.findall(r"- Exchange hashpartitioning\(user_id", plan)) == 1
+
+
+def test_any_number_of_heavy_rows_is_spread(skewed, everything_is_large, monkeypatch):
+    expected = tuples(nearest_neighbors(skewed, "tanimoto", 5))
+    monkeypatch.setattr(products, "MAX_NAMED_HEAVY_ROWS", 1)
+    neighbors = nearest_neighbors(skewed, "tanimoto", 5)
+    assert "LeftAnti" in executed_plan(neighbors) and tuples(neighbors) == expected
+
+
+def test_only_half_of_the_terms_travel_for_unordered_pairs(skewed):
+    striped = products.self_stripes(CoRatings(skewed).histories, "item", ascending=True)
+    assert products.unpack(striped.rows).count() == item_pairs(skewed).count()
+
+
+@pytest.fixture
+def stored_histories(monkeypatch):
+    """Every table of histories that gets stored for pairing."""
+    tables = []
+    monkeypatch.setattr(products, "materialize", lambda x: tables.append(x) or materialize(x))
+    return tables
+
+
+@pytest.mark.parametrize(
+    ("measure", "totals"),
+    [("cosine_corated", []), ("tanimoto", ["count"]), ("cosine", ["squares"])],
+)
+def test_only_the_totals_of_the_measure_are_stored(example, stored_histories, measure, totals):
+    item_similarities(example, measure)
+    assert [name for name in pairs.TOTALS if name in stored_histories[0].columns] == totals
+
+
+@pytest.mark.parametrize(("measure", "score"), [("cooccurrence", 1), ("tanimoto", 1 / 42)])
+def test_one_user_needs_only_the_histories_of_co_raters(spark, stored_histories, measure, score):
+    strangers = [(user, item, 3.0) for user in range(10, 50) for item in (20, 30)]
+    ratings = frame(spark, [(1, 10, 4.0), (2, 10, 3.0), (2, 20, 3.0), *strangers])
+    best = recommend_for_user(ratings, 1, measure=measure, score=lambda: F.sum("similarity"))
+    assert tuples(best, "item_id", "score") == [(20, pytest.approx(score))]
+    assert [table.count() for table in stored_histories] == [3]
+
+
+@pytest.mark.parametrize("n_asked", [3, 10_000])
+def test_only_the_pairs_asked_for_are_formed_or_leave_their_task(skewed, monkeypatch, n_asked):
+    everything = pair_statistics(skewed).select(*pairs.ITEM_PAIR, *pairs.MOMENTS)
+    expected = tuples(everything)[::-2][:n_asked]
+    asked = [row[:2] for row in [*expected, (998, 999)]]
+    summed = []
+
+    def recorded(*arguments):
+        summed.append(products.reduce_rows(*arguments))
+        return summed[-1]
+
+    monkeypatch.setattr(pairs, "reduce_rows", recorded)
+    found = CoRatings(skewed).attach(frame(skewed.sparkSession, asked, "item_a long, item_b long"))
+    assert tuples(found, *everything.columns) == sorted(expected)
+    assert [table.count() for table in summed] == ([] if n_asked == 3 else [len(expected)])
