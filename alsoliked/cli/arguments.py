@@ -3,12 +3,13 @@
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from alsoliked.functions.measures import BUILT_IN, MeasureLike, sql_measure
 from alsoliked.plans.options import Options
+from alsoliked.sources.ratings import Layout
 from alsoliked.sources.rule_files import RuleFiles
 from alsoliked.sources.sinks import write_table
 from alsoliked.sources.store import TableStore
@@ -39,8 +40,20 @@ def quarantine(spark: SparkSession, arguments: Namespace) -> TableStore | None:
     return TableStore(spark, arguments.quarantine) if arguments.quarantine else None
 
 
-def add_options(parser: ArgumentParser) -> None:
-    """Add one option per field of ``Options``."""
+def add_crlf(parser: ArgumentParser) -> None:
+    """Let the caller accept files that were written on Windows."""
+    parser.add_argument(
+        "--crlf", action="store_true", help="accept Windows line ends and byte order marks"
+    )
+
+
+def layout(usual: Layout, arguments: Namespace) -> Layout:
+    """A command's layout, with what ``add_crlf`` parsed."""
+    return replace(usual, crlf=arguments.crlf)
+
+
+def add_options(parser: ArgumentParser, **defaults: str) -> None:
+    """Add one option per field of ``Options``, with its default unless another is given."""
     group = parser.add_argument_group("model")
     group.add_argument(
         "--measure",
@@ -63,7 +76,7 @@ def add_options(parser: ArgumentParser) -> None:
         group.add_argument(
             "--" + name.replace("_", "-"),
             type=convert,
-            default=getattr(Options, name),
+            default=defaults.get(name, getattr(Options, name)),
             metavar="N",
             help=f"{meaning} (default: %(default)s)",
         )

@@ -27,20 +27,25 @@ def register(commands) -> None:
     parser.add_argument("--literal", action="store_true", help="take the delimiter literally")
 
     parser = shared.add_command(commands, "audit", _audit, input=_RATINGS)
+    shared.add_crlf(parser)
     shared.add_report_output(parser)
 
     parser = shared.add_command(commands, "load", _load, input=_RATINGS, store=_STORE)
     parser.add_argument("--repeats", choices=("max", "mean", "error"), default="max")
     parser.add_argument("--strict", action="store_true", help="fail on any invalid line")
+    shared.add_crlf(parser)
 
     parser = shared.add_command(commands, "index", _index, input="rating files", store=_STORE)
     parser.add_argument("--separator", default="|", help="a literal string (default: |)")
+    shared.add_crlf(parser)
 
     parser = shared.add_command(commands, "prepare", _prepare, input=_PREFERENCES, store=_STORE)
     parser.add_argument("--min-preferences", type=int, default=1, metavar="N")
+    shared.add_crlf(parser)
 
     parser = shared.add_command(commands, "split", _split, input=_PREFERENCES, output=_FOLDER)
     parser.add_argument("--test-share", type=float, default=0.2)
+    shared.add_crlf(parser)
     shared.add_quarantine(parser)
 
 
@@ -54,29 +59,36 @@ def _format(spark: SparkSession, arguments: Namespace) -> None:
 
 def _audit(spark: SparkSession, arguments: Namespace) -> None:
     """Count each rating file's lines by what is wrong with them."""
-    parsed = parse_lines(read_lines(spark, arguments.input), CSV)
+    parsed = parse_lines(read_lines(spark, arguments.input), shared.layout(CSV, arguments))
     shared.report(line_status_counts(parsed).orderBy("file_name", "status"), arguments)
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Load rating files into a validated table."""
-    store = TableStore(spark, arguments.store)
-    loading.load_ratings(arguments.input, store, repeats=arguments.repeats, strict=arguments.strict)
+    loading.load_ratings(
+        arguments.input,
+        TableStore(spark, arguments.store),
+        shared.layout(CSV, arguments),
+        repeats=arguments.repeats,
+        strict=arguments.strict,
+    )
 
 
 def _index(spark: SparkSession, arguments: Namespace) -> None:
     """Give the string ids of rating files dense integer indexes."""
-    loading.index_ratings(arguments.input, TableStore(spark, arguments.store), arguments.separator)
+    store = TableStore(spark, arguments.store)
+    loading.index_ratings(arguments.input, store, arguments.separator, crlf=arguments.crlf)
 
 
 def _prepare(spark: SparkSession, arguments: Namespace) -> None:
     """Store preference files as user vectors, item vectors and an item dictionary."""
-    store = TableStore(spark, arguments.store)
-    loading.prepare_matrix(arguments.input, store, arguments.min_preferences)
+    store, layout = TableStore(spark, arguments.store), shared.layout(PREFERENCES, arguments)
+    loading.prepare_matrix(arguments.input, store, arguments.min_preferences, layout)
 
 
 def _split(spark: SparkSession, arguments: Namespace) -> None:
     """Split ratings into the training and test files that evaluate reads."""
-    lines = read_ratings(spark, arguments.input, PREFERENCES, shared.quarantine(spark, arguments))
+    layout = shared.layout(PREFERENCES, arguments)
+    lines = read_ratings(spark, arguments.input, layout, shared.quarantine(spark, arguments))
     split = split_holdout(clean_ratings(lines), arguments.test_share)
     loading.write_split_files(split, arguments.output)

@@ -13,12 +13,13 @@ from alsoliked.plans.neighbor_model import NeighborModel
 from alsoliked.plans.one_user import run_cosine_job
 from alsoliked.plans.serving_table import publish_lists
 from alsoliked.queries.catalog import named_queries
-from alsoliked.sources.ratings import PREFERENCES, read_ratings
+from alsoliked.sources.ratings import CSV, PIPE, PREFERENCES, read_ratings
 from alsoliked.sources.scratch import materialize
 from alsoliked.sources.sinks import LIST_WRITERS, score_lines
 from alsoliked.sources.store import TableStore
 
 _PREFERENCES = "user,item[,rating] files"
+_LAYOUTS = {"preferences": PREFERENCES, "pipe": PIPE}
 _EVALUATION_LIMITS = ("sample_size", "seed", "min_support", "n_neighbors", "n_predictions")
 
 
@@ -26,6 +27,9 @@ def register(commands) -> None:
     """Add this module's subcommands."""
     parser = shared.add_command(commands, "recommend", _recommend)
     parser.add_argument("--input", metavar="PATH", help=_PREFERENCES)
+    parser.add_argument(
+        "--layout", choices=_LAYOUTS, default="preferences", help="pipe: user|item|rating, any ids"
+    )
     parser.add_argument("--raw-exports", action="store_true", help="reformat the input first")
     parser.add_argument("--output", metavar="PATH", help="new folder for one record per user")
     parser.add_argument("--output-format", choices=LIST_WRITERS, default="text")
@@ -33,6 +37,7 @@ def register(commands) -> None:
     parser.add_argument("--work", metavar="PATH", help="folder that keeps each phase's output")
     parser.add_argument("--first-phase", choices=PHASES, default=PHASES[0])
     parser.add_argument("--last-phase", choices=PHASES, default=PHASES[-1])
+    shared.add_crlf(parser)
     shared.add_quarantine(parser)
     shared.add_options(parser)
     shared.add_rule_files(parser)
@@ -42,22 +47,26 @@ def register(commands) -> None:
     )
     parser.add_argument("--user", type=int, help="recommend to this user")
     parser.add_argument("--max-history", type=int, default=DEFAULT_LIMIT, metavar="N")
+    shared.add_crlf(parser)
     shared.add_quarantine(parser)
 
     pipe_files = "user|item|rating files"
     parser = shared.add_command(commands, "evaluate", _evaluate, train=pipe_files, test=pipe_files)
     for name in _EVALUATION_LIMITS:
         parser.add_argument("--" + name.replace("_", "-"), type=int, metavar="N")
+    shared.add_crlf(parser)
     shared.add_quarantine(parser)
 
     parser = shared.add_command(commands, "train", _train, input=_PREFERENCES, model="table store")
+    shared.add_crlf(parser)
     shared.add_quarantine(parser)
-    shared.add_options(parser)
+    shared.add_options(parser, sample_size="all", max_preferences="all")
 
     parser = shared.add_command(
         commands, "publish", _publish, model="what train saved", store="table store of the lists"
     )
     parser.add_argument("--input", metavar="PATH", help="histories to score (default: the model's)")
+    shared.add_crlf(parser)
     shared.add_quarantine(parser)
     shared.add_rule_files(parser)
 
@@ -74,6 +83,7 @@ def _recommend(spark: SparkSession, arguments: Namespace) -> None:
         shared.options(arguments),
         arguments.input,
         arguments.output,
+        layout=shared.layout(_LAYOUTS[arguments.layout], arguments),
         raw_exports=arguments.raw_exports,
         output_format=arguments.output_format,
         similarity_output=arguments.similarity_output,
@@ -91,6 +101,7 @@ def _cosine(spark: SparkSession, arguments: Namespace) -> None:
         arguments.input,
         arguments.output,
         arguments.user,
+        layout=shared.layout(CSV, arguments),
         quarantine=shared.quarantine(spark, arguments),
         max_history=arguments.max_history,
     )
@@ -103,9 +114,14 @@ def _evaluate(spark: SparkSession, arguments: Namespace) -> None:
     """Train on one set of files and report the mean absolute error on another."""
     given = {name: getattr(arguments, name) for name in _EVALUATION_LIMITS}
     limits = {name: value for name, value in given.items() if value is not None}
-    quarantine = shared.quarantine(spark, arguments)
-    error = evaluate_files(spark, arguments.train, arguments.test, quarantine=quarantine, **limits)
-    mae, n_matched = error.first()
+    mae, n_matched = evaluate_files(
+        spark,
+        arguments.train,
+        arguments.test,
+        layout=shared.layout(PIPE, arguments),
+        quarantine=shared.quarantine(spark, arguments),
+        **limits,
+    ).first()
     print(f"mae={mae} n_matched={n_matched}")
 
 
@@ -133,5 +149,5 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _preferences(spark: SparkSession, arguments: Namespace, boolean: bool) -> DataFrame:
-    layout = PREFERENCES.without_ratings() if boolean else PREFERENCES
+    layout = shared.layout(PREFERENCES.without_ratings() if boolean else PREFERENCES, arguments)
     return read_ratings(spark, arguments.input, layout, shared.quarantine(spark, arguments))

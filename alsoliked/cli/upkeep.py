@@ -30,6 +30,7 @@ def register(commands) -> None:
     """Add this module's subcommands."""
     parser = shared.add_command(commands, "seed", _seed, input="preference files", store=_STORE)
     parser.add_argument("--similarities", action="store_true", help="maintain similarities too")
+    shared.add_crlf(parser)
 
     shared.add_command(commands, "merge", _merge, input=_EVENTS, store=_STORE)
     shared.add_command(commands, "erase", _erase, users="one user id per line", store=_STORE)
@@ -39,6 +40,7 @@ def register(commands) -> None:
     parser.add_argument("--model", metavar="PATH", help="for recommendations and error")
     parser.add_argument("--interval", help="keep running, with batches e.g. '1 minute' apart")
     parser.add_argument("--watermark", help="for trending and error: bound state, e.g. '14 days'")
+    shared.add_crlf(parser)
 
     parser = shared.add_command(commands, "show", _show, store=_STORE)
     parser.add_argument("table")
@@ -49,8 +51,8 @@ def register(commands) -> None:
 
 def _seed(spark: SparkSession, arguments: Namespace) -> None:
     """Start a rating table that merge and stream keep current."""
-    store = _store(spark, arguments)
-    ratings = clean_ratings(read_ratings(spark, arguments.input, PREFERENCES, store))
+    store, layout = _store(spark, arguments), shared.layout(PREFERENCES, arguments)
+    ratings = clean_ratings(read_ratings(spark, arguments.input, layout, store))
     with store.transaction() as tables:
         if arguments.similarities or similarity_table.SIMILARITIES in tables:
             similarity_table.build_similarity_table(tables, ratings)
@@ -98,7 +100,8 @@ def _store(spark: SparkSession, arguments: Namespace) -> TableStore:
 def _start_stream(spark: SparkSession, arguments: Namespace) -> list[StreamingQuery]:
     store, interval, watermark = _store(spark, arguments), arguments.interval, arguments.watermark
     if arguments.job == "preferences":
-        return [ingest_preferences(stream_lines(spark, arguments.input), store, interval)]
+        layout = shared.layout(PREFERENCES, arguments)
+        return [ingest_preferences(stream_lines(spark, arguments.input), store, interval, layout)]
 
     events = stream_feed(spark, arguments.input)
     if arguments.job == "ratings":

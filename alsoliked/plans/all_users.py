@@ -70,6 +70,8 @@ class AllUsersJob:
 
     def __post_init__(self) -> None:
         require_choice("output format", self.output_format, LIST_WRITERS)
+        if not self.layout.integer_ids and (self.raw_exports or self.rule_files != RuleFiles()):
+            raise ValueError("raw exports and rule files need integer ids")
 
     def run(self, spark: SparkSession, first: str = PHASES[0], last: str = PHASES[-1]) -> Snapshot:
         """Run the unfinished phases from ``first`` to ``last``, and return the saved tables."""

@@ -15,7 +15,7 @@ from alsoliked.operators.vectors import (
     user_vector_blocks,
 )
 from alsoliked.sources.files import appearing_at_once
-from alsoliked.sources.lines import read_lines_verbatim, write_lines
+from alsoliked.sources.lines import read_lines, write_lines
 from alsoliked.sources.ratings import CSV, PREFERENCES, Layout, read_ratings
 from alsoliked.sources.scratch import materialize
 from alsoliked.sources.sinks import write_ratings
@@ -33,7 +33,7 @@ def reformat_exports(
     ``delimiter`` is a regular expression. Without one, each file's name decides.
     """
     with appearing_at_once(spark, output) as draft:
-        exports = read_lines_verbatim(spark, source)
+        exports = read_lines(spark, source)
         lines = drop_header_rows(normalize_delimiters(exports, delimiter))
         write_lines(lines, draft)
     return lines
@@ -55,13 +55,16 @@ def load_ratings(
     return store.replace("ratings", counted_ratings(lines, repeats))
 
 
-def index_ratings(source: str, store: TableStore, separator: str = "|") -> DataFrame:
+def index_ratings(
+    source: str, store: TableStore, separator: str = "|", *, crlf: bool = False
+) -> DataFrame:
     """Number the string ids of rating files densely, in code point order.
 
     Stores the dictionaries ``user_index`` and ``item_index``, the indexed ``ratings`` and the
     invalid lines.
     """
-    lines = read_ratings(store.spark, source, Layout((separator,), integer_ids=False), store)
+    layout = Layout((separator,), integer_ids=False, crlf=crlf)
+    lines = read_ratings(store.spark, source, layout, store)
     ratings = indexed = materialize(clean_ratings(lines).toDF("user_key", "item_key", "rating"))
     with store.transaction() as tables:
         for key, index in (("user_key", "user_index"), ("item_key", "item_index")):
@@ -70,13 +73,15 @@ def index_ratings(source: str, store: TableStore, separator: str = "|") -> DataF
         return tables.replace("ratings", indexed.select(*columns))
 
 
-def prepare_matrix(source: str, store: TableStore, min_preferences: int = 1) -> DataFrame:
+def prepare_matrix(
+    source: str, store: TableStore, min_preferences: int = 1, layout: Layout = PREFERENCES
+) -> DataFrame:
     """Store preference files as a matrix by user and by item, and return its cells as stored.
 
     The store gets ``user_vectors``, ``item_vectors``, ``item_index``, the invalid lines and the
     property ``n_users``.
     """
-    cleaned = materialize(clean_ratings(read_ratings(store.spark, source, PREFERENCES, store)))
+    cleaned = materialize(clean_ratings(read_ratings(store.spark, source, layout, store)))
     ratings = materialize(keep_active_users(cleaned, min_preferences))
     with store.transaction() as tables:
         tables.replace("user_vectors", user_vector_blocks(ratings))

@@ -8,7 +8,7 @@ from alsoliked.operators.sampling import DEFAULT_LIMIT, cap_history
 from alsoliked.operators.serving import recommend_for_user
 from alsoliked.operators.similarity import item_similarities
 from alsoliked.sources.files import require_absent
-from alsoliked.sources.ratings import CSV, read_ratings
+from alsoliked.sources.ratings import CSV, Layout, read_ratings
 from alsoliked.sources.scratch import materialize
 from alsoliked.sources.sinks import write_score_lines, write_table
 from alsoliked.sources.store import TableStore
@@ -20,6 +20,7 @@ def run_cosine_job(
     output: str,
     user_id: int | None = None,
     *,
+    layout: Layout = CSV,
     quarantine: TableStore | None = None,
     n_recommendations: int = 10,
     max_history: int = DEFAULT_LIMIT,
@@ -31,7 +32,7 @@ def run_cosine_job(
     two-way scoring of unseen items.
     """
     require_absent(spark, output)
-    ratings = clean_ratings(read_ratings(spark, source, CSV, quarantine))
+    ratings = clean_ratings(read_ratings(spark, source, layout, quarantine))
     if user_id is None:
         capped = materialize(cap_history(ratings, max_history))
         return write_table(item_similarities(capped, "cosine_corated"), output)

@@ -8,6 +8,7 @@ from alsoliked.plans.loading import reformat_exports
 from alsoliked.plans.one_user import run_cosine_job
 from alsoliked.plans.options import Options
 from alsoliked.queries import inputs
+from alsoliked.sources.ratings import PIPE
 from alsoliked.sources.rule_files import RuleFiles
 from alsoliked.sources.scratch import scratch_path
 from alsoliked.sources.sinks import read_lists_sequence_file, read_similarities
@@ -99,6 +100,13 @@ def recommend_from_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(spark, options, exports, raw_exports=True).drop("evidence")
 
 
+def recommend_with_string_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new items for every user of the pipe-separated files, under their own string ids."""
+    source = inputs.text_folder(spark, data_dir, "pipe_train_lines")
+    options = Options("cosine_corated", sample_size=None, n_neighbors=50, max_preferences=None)
+    return _recommend(spark, options, source, layout=PIPE)
+
+
 def evaluate_holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the pipe-separated training files and report the error on the held-out files."""
     train = inputs.text_folder(spark, data_dir, "pipe_train_lines")

@@ -76,7 +76,13 @@ EXPORT_LISTS = f"""
     SELECT * EXCLUDE (evidence)
     FROM ({sql.best(_candidates(_ACTIVE_EXPORTS, sql.COOCCURRENCE, 20, 20, "support >= 2"), 5)})"""
 
-_TRAINING = sql.sampled(sql.pipe_ratings("pipe_train_lines"), ("user_id",))
+_PIPE_RATINGS = sql.pipe_ratings("pipe_train_lines")
+_PIPE_MODEL = sql.neighbors(_PIPE_RATINGS, sql.CORATED_COSINE, 50)
+STRING_ID_LISTS = sql.best(
+    sql.without(sql.scores(_PIPE_RATINGS, _PIPE_MODEL, sql.WEIGHTED_MEAN), _PIPE_RATINGS)
+)
+
+_TRAINING = sql.sampled(_PIPE_RATINGS, ("user_id",))
 _TRAINED = sql.neighbors(_TRAINING, sql.CORATED_COSINE, 50)
 _PREDICTED = sql.scores(_TRAINING, _TRAINED, sql.WEIGHTED_MEAN)
 TOP_PREDICTION_ERROR = f"""

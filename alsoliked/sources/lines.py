@@ -1,56 +1,80 @@
 """Folders of text files as ``(file_name, line)`` rows.
 
 A file is either a plain file or a ``file_name=<name>`` folder of parts, which is how many tasks
-write one large file together. Lines end at line feeds; a carriage return belongs to its line.
+write one large file together; a folder may hold both kinds. Lines end at line feeds. A carriage
+return belongs to its line, and so does a byte order mark, wherever the line stands. Only a mark
+that opens a compressed file is lost.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alsoliked.sources import files
+from alsoliked.joins import as_join_side
 from alsoliked.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FILE_FACTS = ("file_path", "file_size", "file_block_start")
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder tree. A byte order mark that opens a file is skipped."""
-    return _scan(spark, spark.read, path).select("file_name", "line")
+    """The lines of a file or folder tree."""
+    return whole_lines(_scan(spark.read, path))
+
+
+def read_windows_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines without what Windows programs add; see ``without_windows_marks``."""
+    line = without_windows_marks(F.col("line")).alias("line")
+    return _scan(spark.read, path).select("file_name", line)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that arrive in a folder, each file exactly once."""
+    """The files that arrive in a folder, each exactly once, in batches for ``whole_lines``."""
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(spark, reader, path).select("file_name", "line")
+    return _scan(reader, path)
 
 
-def read_lines_verbatim(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, but an uncompressed file keeps its opening byte order mark.
+def whole_lines(scanned: DataFrame) -> DataFrame:
+    """The ``(file_name, line)`` rows of scanned files, with their opening byte order marks.
 
-    Spark's reader always swallows that mark. A first pass finds the files that are a mark longer
-    than their lines, at the price of reading the input twice.
+    Spark's reader always swallows that mark. A first pass, which only adds up lengths, finds the
+    files that are a mark longer than their lines.
     """
-    scanned = _scan(spark, spark.read, path)
     lines = scanned.select("file_name", "line")
     mark_size = len(_BYTE_ORDER_MARK.encode())
-    unread = F.max("_file.file_size") - F.sum(F.octet_length("line") + 1)
-    position = F.when(F.col("_file.file_block_start") == 0, F.monotonically_increasing_id())
-    openers = materialize(
-        scanned.withColumn("_position", position)
-        .groupBy("_file.file_path", "file_name")
-        .agg(unread.alias("_unread"), F.min_by("line", "_position").alias("line"))
+    unread = F.max("file_size") - F.sum(F.octet_length("line") + 1)
+    marked_files = (
+        scanned.groupBy("file_path")
+        .agg(unread.alias("unread"))
         # One byte fewer is left over where the last line has no line feed.
-        .where(F.col("_unread").between(mark_size - 1, mark_size))
-        .select(*lines.columns)
+        .where(F.col("unread").between(mark_size - 1, mark_size))
+        .select("file_path")
     )
-    if openers.isEmpty():
+    if marked_files.isEmpty():
         return lines
-    lookalikes = lines.join(openers, lines.columns, "left_semi").exceptAll(openers)
+    marked_files = materialize(marked_files.where(~F.col("file_path").rlike(_COMPRESSED)))
+    n_files = marked_files.count()
+    openers = materialize(
+        scanned.withColumn("position", F.monotonically_increasing_id())
+        .where(F.col("file_block_start") == 0)
+        .join(as_join_side(marked_files, n_files), "file_path", "left_semi")
+        .groupBy("file_path", "file_name")
+        .agg(F.min_by("line", "position").alias("line"))
+        .select(*lines.columns)
+    )
+    lookalikes, others = (
+        lines.join(as_join_side(openers, n_files), lines.columns, how)
+        for how in ("left_semi", "left_anti")
+    )
     marked = openers.withColumn("line", F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
-    return marked.union(lookalikes).union(lines.join(openers, lines.columns, "left_anti"))
+    return marked.union(lookalikes.exceptAll(openers)).union(others)
+
+
+def without_windows_marks(line: Column) -> Column:
+    """A line without a byte order mark at its start and a carriage return at its end."""
+    return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
 
 
 def write_lines(lines: DataFrame, path: str, *, append: bool = False) -> None:
@@ -59,21 +83,23 @@ def write_lines(lines: DataFrame, path: str, *, append: bool = False) -> None:
     writer.partitionBy("file_name").text(path)
 
 
-def _scan(spark: SparkSession, reader, path: str) -> DataFrame:
-    system, pattern = files.locate(spark, f"{path}/file_name=*")
-    if system.globStatus(pattern):
-        schema, file_name = "value string, file_name string", F.coalesce("file_name", F.lit(""))
-    else:
-        reader = reader.option("recursiveFileLookup", True)
-        # Spark reports the name as part of a URI, where a plus sign is not a space.
-        encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        schema, file_name = "value string", F.url_decode(encoded)
+def _scan(reader, path: str) -> DataFrame:
+    # Spark reports a path as a URI, and has escaped a folder's name once more in writing it.
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    of_parts = _unescaped(folder).startswith("file_name=")
+    name_of_parts = F.substr(_unescaped(_unescaped(folder)), F.lit(len("file_name=") + 1))
+    file_name = F.when(of_parts, name_of_parts).otherwise(_unescaped(F.col("_metadata.file_name")))
     return (
-        reader.schema(schema)
-        .text(path, lineSep="\n")
+        reader.schema("value string")
+        .text(path, lineSep="\n", recursiveFileLookup=True)
         .select(
             file_name.alias("file_name"),
             F.col("value").alias("line"),
-            F.struct(*(f"_metadata.{name}" for name in _FILE_FACTS)).alias("_file"),
+            *(f"_metadata.{name}" for name in _FILE_FACTS),
         )
     )
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo percent escapes. A plus sign is not a space here."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alsoliked.functions.fields import literal_pattern, parse_integer, parse_number
-from alsoliked.sources.lines import read_lines
+from alsoliked.sources.lines import read_lines, without_windows_marks
 from alsoliked.sources.store import TableStore
 
 HEADER_FIELD = "userId"
@@ -28,13 +28,15 @@ class Layout:
     """How to read user, item and rating from the start of a line. Later fields are ignored.
 
     ``separators`` are literal strings and quotes are ordinary characters. ``padding`` is trimmed
-    from numbers, while ids that are not integers are taken verbatim.
+    from numbers, while ids that are not integers are taken verbatim. With ``crlf`` a line may end
+    in a carriage return and start with a byte order mark, as in files written on Windows.
     """
 
     separators: tuple[str, ...] = (",",)
     integer_ids: bool = True
     rating: Literal["required", "optional", "ignored"] = "required"
     padding: str = " "
+    crlf: bool = False
 
     def __post_init__(self) -> None:
         if not self.separators or not all(self.separators):
@@ -56,7 +58,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     The status is the first that applies of blank, header, short, bad_id, bad_rating and valid.
     """
     separator, *other_separators = layout.separators
-    text = F.col("line")
+    text = line = without_windows_marks(F.col("line")) if layout.crlf else F.col("line")
     for other in other_separators:
         text = F.replace(text, F.lit(other), F.lit(separator))
     split = _computed_once(lines, _fields=F.split(text, literal_pattern(separator), 4))
@@ -71,7 +73,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     has_ids = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     status = (
         F.when(has_ids & F.col("rating").isNotNull(), VALID)
-        .when(_trimmed(F.col("line"), layout) == "", "blank")
+        .when(_trimmed(line, layout) == "", "blank")
         .when(_trimmed(user, layout) == HEADER_FIELD, "header")
         .when(F.size("_fields") < (3 if layout.rating == "required" else 2), "short")
         .when(~has_ids, "bad_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from alsoliked.functions.fields import ASCII_WHITESPACE, parse_integer
 from alsoliked.rules import Rules, require_compatible
-from alsoliked.sources.lines import read_lines
+from alsoliked.sources.lines import read_windows_lines
 from alsoliked.sources.ratings import set_aside
 from alsoliked.sources.store import TableStore
 
@@ -53,7 +53,7 @@ def read_id_list(spark: SparkSession, path: str, *columns: str) -> tuple[DataFra
         column: parse_integer(F.btrim(F.get(F.split("line", ","), position), padding))
         for position, column in enumerate(columns)
     }
-    parsed = read_lines(spark, path).where(F.btrim("line", padding) != "").withColumns(ids)
+    parsed = read_windows_lines(spark, path).where(F.btrim("line", padding) != "").withColumns(ids)
     complete = reduce(lambda a, b: a & b, (F.col(column).isNotNull() for column in columns))
     invalid = parsed.where(~complete).select("file_name", "line", F.lit("bad_id").alias("reason"))
     return parsed.where(complete).select(*columns), invalid

@@ -40,6 +40,16 @@ def test_recommend_from_raw_exports_with_rules(spark, run, tmp_path):
     assert len(matrix) == 8 and "10\t20\t2.0" in matrix
 
 
+def test_windows_files_with_string_ids_give_the_same_lists(run, tmp_path):
+    text = "".join(f"u{user}|item {item}|{rating}\n" for user, item, rating in WORKED_EXAMPLE)
+    write_files(tmp_path, {"unix": text, "windows": "\ufeff" + text.replace("\n", "\r\n")})
+    options = "--layout pipe --measure cooccurrence --n-recommendations 1"
+    run(f"recommend --input @unix --output @plain {options}")
+    run(f"recommend --input @windows --crlf --output @converted {options}")
+    lists = sorted(written_lines(tmp_path / "converted"))
+    assert lists == sorted(written_lines(tmp_path / "plain")) and "u5\t[item 10:4.000000]" in lists
+
+
 @pytest.mark.parametrize(
     "options",
     [
@@ -51,6 +61,7 @@ def test_recommend_from_raw_exports_with_rules(spark, run, tmp_path):
         "--measure cosine --work @work --first-phase multiply",
         "--measure cosine --first-phase recommend --last-phase prepare",
         "--measure cosine --input @pipe",
+        "--measure cosine --input @pipe --layout pipe --users @users",
     ],
 )
 def test_bad_requests_end_with_an_error_status(run, tmp_path, options):
@@ -90,6 +101,8 @@ def test_train_and_publish(spark, run, tmp_path):
     run("publish --model @model --store @serving --input @new")
     lists = TableStore(spark, str(tmp_path / "serving")).read("lists")
     assert tuples(lists) == [(9, 20, 1), (9, 30, 2)]
+    settings = TableStore(spark, str(tmp_path / "model")).snapshot().properties["settings"]
+    assert settings["sample_size"] is settings["max_preferences"] is None
 
 
 def test_a_store_is_seeded_fed_and_purged(spark, run, store, tmp_path):

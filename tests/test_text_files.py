@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from alsoliked.operators.prepare import clean_ratings
+from alsoliked.operators.profile import line_status_counts
 from alsoliked.plans.loading import index_ratings, load_ratings, prepare_matrix, reformat_exports
-from alsoliked.sources.lines import read_lines, read_lines_verbatim
+from alsoliked.sources.lines import read_lines, write_lines
 from alsoliked.sources.ratings import (
     CSV,
     INVALID_LINES,
@@ -131,10 +132,28 @@ def test_opening_byte_order_marks_survive_file_splits(spark, configured, tmp_pat
     texts = {"marked": f"\ufeff{body}\n", "unended": f"\ufeff{body}", "plain": body}
     source = write_files(tmp_path, texts)
     with configured({"spark.sql.files.maxPartitionBytes": "100"}):
-        lines = tuples(read_lines_verbatim(spark, source))
+        lines = tuples(read_lines(spark, source))
     assert lines == sorted((name, line) for name in texts for line in texts[name].splitlines())
 
 
+@pytest.mark.parametrize("position", range(3))
+def test_the_loader_and_the_audit_reject_a_marked_line_anywhere(spark, store, tmp_path, position):
+    lines = ["1,10,4", "1,20,3"]
+    lines.insert(position, "\ufeff1,10,4")
+    source = write_files(tmp_path / "in", {"f": "\n".join(lines)})
+    assert tuples(load_ratings(source, store)) == [(1, 10, 4.0, 1), (1, 20, 3.0, 1)]
+    assert tuples(store.read(INVALID_LINES)) == [("f", "\ufeff1,10,4", "bad_id")]
+    audit = line_status_counts(parse_lines(read_lines(spark, source), CSV))
+    assert keyed(audit, "status", "n_lines") == {"valid": 2, "bad_id": 1}
+
+
+def test_plain_files_beside_folders_of_parts_are_read_too(spark, tmp_path):
+    written = [("a.csv", "one"), ("b +%41=:é/.csv", "\ufefftwo")]
+    write_lines(frame(spark, written, "file_name string, line string"), str(tmp_path / "mixed"))
+    source = write_files(tmp_path / "mixed", {"c%.csv": "ten\nzwölf\n"})
+    assert tuples(read_lines(spark, source)) == [*written, ("c%.csv", "ten"), ("c%.csv", "zwölf")]
+
+
 def test_compressed_files_in_subfolders_are_read(spark, tmp_path):
     (tmp_path / "january").mkdir()
     (tmp_path / "january" / "r.csv.gz").write_bytes(gzip.compress(b"1,2,3\n"))
