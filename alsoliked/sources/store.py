@@ -2,13 +2,14 @@
 
 Data is only ever written to new folders. A numbered JSON manifest, written last, says which folders
 make up each table, so a job that stops halfway leaves the previous version readable and its own
-files unseen. An upsert writes just the changed rows, which readers lay over the table's base.
-A store expects one writer at a time.
+files unseen. An upsert writes just the changed rows, which readers lay over the table's base. Small
+folders are merged as they pile up, and changes go into the base once they rival it in size, so a
+row is rewritten only a logarithmic number of times. A store expects one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -18,9 +19,13 @@ from pyspark.sql.types import StructType
 
 from alsoliked.joins import as_join_side
 from alsoliked.sources import files
+from alsoliked.sources.scratch import materialize
 
-# A table's change sets are folded into one when there are more than this many.
-MAX_CHANGE_SETS = 16
+# So many written folders are merged into one, and so many of those again.
+FOLDERS_PER_MERGE = 8
+
+# Up to this many wanted keys become a filter, by which Parquet skips most of a sorted base.
+MAX_PUSHED_KEYS = 200
 
 _DELETED = "_deleted"
 
@@ -43,15 +48,29 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
-        if name not in self:
-            raise MissingTableError(f"no table {name!r} in {self.path}")
-        table = self._tables[name]
-        base = self._scan(StructType.fromJson(table["schema"]), *table["base"])
-        if not table["changes"]:
-            return base
-        changed_keys = as_join_side(self._change_log(table), table["n_changed"])
-        untouched = base.join(changed_keys, table["key"], "left_anti").select(*base.columns)
-        return untouched.unionByName(self._latest(table).where(~F.col(_DELETED)).drop(_DELETED))
+        table = self._table(name)
+        return self._overlaid(table, lambda rows: rows, table.get("n_changed", 0))
+
+    def pick(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, which has some or all columns of the key.
+
+        Base and changes are cut down before they meet, so that a small batch never shuffles them.
+        """
+        table, columns = self._table(name), wanted.columns
+        keys = materialize(wanted.distinct())
+        n_keys = keys.count()
+        may_match = F.lit(True)
+        if n_keys <= MAX_PUSHED_KEYS:
+            may_match = F.col(columns[0]).isin([row[0] for row in keys.collect()])
+
+        def matching(rows: DataFrame) -> DataFrame:
+            picked = rows.where(may_match).join(as_join_side(keys, n_keys), columns, "left_semi")
+            return picked.select(*rows.columns)
+
+        n_changed = n_keys
+        if table["changes"] and set(columns) != set(table["key"]):
+            n_changed = matching(self._change_log(table, table["changes"])).count()
+        return self._overlaid(table, matching, n_changed)
 
     def folders(self, name: str) -> list[str]:
         """The names of the data folders that make up a table."""
@@ -61,20 +80,36 @@ class Snapshot:
         paths = (f"{self.path}/data/{folder}" for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _change_log(self, table: dict) -> DataFrame:
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise MissingTableError(f"no table {name!r} in {self.path}")
+        return self._tables[name]
+
+    def _overlaid(
+        self, table: dict, cut: Callable[[DataFrame], DataFrame], n_changed: int
+    ) -> DataFrame:
+        base = cut(self._scan(StructType.fromJson(table["schema"]), *table["base"]))
+        if not table["changes"]:
+            return base
+        log = cut(self._change_log(table, table["changes"]))
+        changed_keys = as_join_side(log.select(*table["key"]).distinct(), n_changed)
+        untouched = base.join(changed_keys, table["key"], "left_anti").select(*base.columns)
+        latest = _latest(log, table["key"]) if len(table["changes"]) > 1 else log
+        return untouched.unionByName(latest.where(~F.col(_DELETED)).select(*base.columns))
+
+    def _change_log(self, table: dict, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table["schema"]).add(_DELETED, "boolean")
         change_sets = (
             self._scan(schema, folder).withColumn("_sequence", F.lit(sequence))
-            for sequence, folder in enumerate(table["changes"])
+            for sequence, folder in enumerate(folders)
         )
         return reduce(DataFrame.unionByName, change_sets)
 
-    def _latest(self, table: dict) -> DataFrame:
-        log = self._change_log(table)
-        if len(table["changes"]) > 1:
-            newest = F.max("_sequence").over(Window.partitionBy(*table["key"]))
-            log = log.withColumn("_newest", newest).where(F.col("_sequence") == F.col("_newest"))
-        return log.drop("_sequence", "_newest")
+
+def _latest(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = F.max("_sequence").over(Window.partitionBy(*key))
+    is_newest = F.col("_sequence") == F.col("_newest")
+    return log.withColumn("_newest", newest).where(is_newest).drop("_sequence", "_newest")
 
 
 class Transaction(Snapshot):
@@ -88,10 +123,11 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is never upserted."""
-        if name in self:
-            self._table_for(name, rows)["base"].append(self._write(name, rows))
-        else:
+        if name not in self:
             self.replace(name, rows)
+            return
+        table = self._table_for(name, rows)
+        self._add_folder(name, table["base"], rows, lambda small: self._scan(rows.schema, *small))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete_where: Column | None = None
@@ -103,10 +139,36 @@ class Transaction(Snapshot):
             return
         table = self._table_for(name, rows)
         table["key"] = list(key)
-        table["changes"].append(self._write(name, rows.withColumn(_DELETED, deleted)))
-        if len(table["changes"]) > MAX_CHANGE_SETS:
-            table["changes"] = [self._write(name, self._latest(table))]
+        merged_any = self._add_folder(
+            name,
+            table["changes"],
+            rows.withColumn(_DELETED, deleted),
+            lambda small: _latest(self._change_log(table, small), key),
+        )
         table["n_changed"] = self._scan(rows.schema, *table["changes"]).count()
+        if merged_any and 2 * table["n_changed"] >= self._scan(rows.schema, *table["base"]).count():
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder, in the order of its key if it has one."""
+        rows, key = self.read(name), self._tables[name].get("key")
+        self.replace(name, rows.orderBy(*key) if key else rows)
+
+    def _add_folder(
+        self,
+        name: str,
+        folders: list[str],
+        rows: DataFrame,
+        merged: Callable[[list[str]], DataFrame],
+    ) -> bool:
+        """Write one more of the ``folders``, and merge the last ones as a counter carries over."""
+        table = self._tables[name]
+        folders.append(self._write(name, rows))
+        table["n_added"] = carry = table.get("n_added", 0) + 1
+        while carry % FOLDERS_PER_MERGE == 0:
+            folders[-FOLDERS_PER_MERGE:] = [self._write(name, merged(folders[-FOLDERS_PER_MERGE:]))]
+            carry //= FOLDERS_PER_MERGE
+        return carry != table["n_added"]
 
     def _table_for(self, name: str, rows: DataFrame) -> dict:
         table = self._tables[name]
@@ -149,7 +211,7 @@ class TableStore:
         with self.transaction() as tables:
             for name in tables:
                 if len(tables.folders(name)) > 1:
-                    tables.replace(name, tables.read(name))
+                    tables.compact(name)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

@@ -1,8 +1,10 @@
 """Applying micro-batches to a table store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alsoliked.sources.scratch import materialize, scratch_scope
@@ -10,6 +12,14 @@ from alsoliked.sources.store import TableStore, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame], object]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 def stream_writer(
     rows: DataFrame, store: TableStore, name: str, interval: str | None
@@ -41,7 +51,8 @@ def apply_batches(
                 tables.properties[progress] = batch_id
 
     writer = stream_writer(rows, store, name, interval).outputMode("update")
-    return writer.foreachBatch(commit).start()
+    with _state_on_disk(rows.sparkSession):
+        return writer.foreachBatch(commit).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -58,10 +69,24 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def first_deliveries(events: DataFrame, clock: str, watermark: str | None) -> DataFrame:
     """Each event once, however often it is delivered.
 
-    Without a ``watermark`` Spark remembers every event id, and arrival order cannot matter. With
-    one, such as "14 days", it forgets ids that far behind the latest ``clock`` value, which bounds
-    the state but drops events that arrive later still.
+    Without a ``watermark`` Spark remembers every event id, on disk, and arrival order cannot
+    matter. With one, such as "14 days", it forgets ids that far behind the latest ``clock`` value,
+    which bounds the state but drops events that arrive later still.
     """
     if watermark is not None:
         events = events.withWatermark(clock, watermark)
     return events.dropDuplicates(["event_id", clock])
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, unless the session has chosen."""
+    with _starting:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

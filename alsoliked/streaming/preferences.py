@@ -1,13 +1,17 @@
 """A validated preference table, fed by text files as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alsoliked.operators.prepare import PAIR, counted_ratings
+from alsoliked.sources.lines import whole_lines
 from alsoliked.sources.ratings import (
     INVALID_LINES,
     PREFERENCES,
+    Layout,
     invalid_lines,
     parse_lines,
     valid_ratings,
@@ -20,10 +24,13 @@ PREFERENCE_TABLE = "preferences"
 
 
 def ingest_preferences(
-    lines: DataFrame, store: TableStore, interval: str | None = None
+    lines: DataFrame, store: TableStore, interval: str | None = None, layout: Layout = PREFERENCES
 ) -> StreamingQuery:
-    """Keep each pair's highest ``rating`` and its ``n_lines``, and quarantine invalid lines."""
-    return apply_batches(parse_lines(lines, PREFERENCES), store, "ingest", _ingest, interval)
+    """Keep each pair's highest ``rating`` and its ``n_lines``, and quarantine invalid lines.
+
+    ``lines`` comes from ``stream_lines``.
+    """
+    return apply_batches(lines, store, "ingest", partial(_ingest, layout=layout), interval)
 
 
 def ingested_preferences(tables: Snapshot) -> DataFrame:
@@ -34,12 +41,13 @@ def ingested_preferences(tables: Snapshot) -> DataFrame:
     return tables.spark.createDataFrame([], schema)
 
 
-def _ingest(tables: Transaction, parsed: DataFrame) -> None:
+def _ingest(tables: Transaction, scanned: DataFrame, layout: Layout) -> None:
+    parsed = parse_lines(whole_lines(scanned), layout)
     tables.append(INVALID_LINES, invalid_lines(parsed))
     arrived = counted_ratings(valid_ratings(parsed))
     if PREFERENCE_TABLE in tables:
         arrived = materialize(arrived)
-        earlier = tables.read(PREFERENCE_TABLE).join(arrived, PAIR, "left_semi")
+        earlier = tables.pick(PREFERENCE_TABLE, arrived.select(*PAIR))
         arrived = (
             arrived.unionByName(earlier)
             .groupBy(*PAIR)

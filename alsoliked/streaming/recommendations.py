@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alsoliked.operators.changes import additions
-from alsoliked.operators.groups import lookup
+from alsoliked.operators.groups import pick_listed
 from alsoliked.operators.prepare import PAIR, binarize
 from alsoliked.operators.recommend import recommendation_lists
 from alsoliked.plans.neighbor_model import NeighborModel
@@ -32,8 +32,8 @@ def refresh_recommendations(
         arrived = binarize(batch)
         tables.upsert(ACTIVITY, arrived, PAIR)
         active = materialize(arrived.select("user_id").distinct())
-        everything = model.ratings.unionByName(tables.read(ACTIVITY))
-        history = materialize(binarize(lookup(everything, active, "user_id", "left_semi")))
+        trained = pick_listed(model.ratings, active, "user_id")
+        history = materialize(binarize(trained.unionByName(tables.pick(ACTIVITY, active))))
         # A user with nothing left to recommend gets a row too, which clears the old list.
         lists = active.join(recommendation_lists(model.recommend(history)), "user_id", "left")
         tables.upsert(LIVE_LISTS, lists, ["user_id"])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alsoliked.functions.dates import utc_date
 from alsoliked.operators.changes import additions
-from alsoliked.operators.groups import keep_listed, top_per_group
+from alsoliked.operators.groups import top_per_group
 from alsoliked.operators.prepare import is_usable
 from alsoliked.sources.store import TableStore, Transaction
 from alsoliked.streaming.batches import apply_batches, first_deliveries, stream_writer
@@ -46,7 +46,7 @@ def track_trending_items(
     def rerank(tables: Transaction, updated: DataFrame) -> None:
         # Counts only grow, so a week's leaders are among its old leaders and the updated items.
         if TRENDING in tables:
-            leaders = keep_listed(tables.read(TRENDING).drop("rank"), updated, "week_start")
+            leaders = tables.pick(TRENDING, updated.select("week_start")).drop("rank")
             unchanged = leaders.join(updated, ["week_start", "item_id"], "left_anti")
             updated = updated.unionByName(unchanged)
         ranked = top_per_group(updated, "week_start", [F.desc("n_ratings"), "item_id"], n_items)

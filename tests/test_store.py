@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from alsoliked import joins
 from alsoliked.sources import store as store_module
 from alsoliked.sources.scratch import materialize, scratch_scope, shared_folder
 from alsoliked.sources.store import MissingTableError
-from tests.support import frame, keyed
+from tests.support import executed_plan, frame, keyed
 
 
 def upsert(store, rows):
@@ -20,7 +21,7 @@ def upsert(store, rows):
 
 
 def test_upserts_insert_replace_delete_and_fold(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     expected = {}
     for batch in (
         {1: "a", 2: "b", 3: "c", 9: None},
@@ -28,6 +29,7 @@ def test_upserts_insert_replace_delete_and_fold(store, monkeypatch):
         {1: None, 4: "d"},
         {2: "back", 8: None},
         {4: "D"},
+        {3: None},
     ):
         upsert(store, batch.items())
         expected = {key: value for key, value in (expected | batch).items() if value}
@@ -39,6 +41,32 @@ def test_upserts_insert_replace_delete_and_fold(store, monkeypatch):
     assert len(store.snapshot().folders("t")) == 1
 
 
+def test_forty_batches_never_shuffle_the_base_and_keep_the_manifest_short(
+    store, monkeypatch, configured
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    expected = dict.fromkeys(range(2000), "base")
+    upsert(store, expected.items())
+    (base,) = store.snapshot().folders("t")
+    for number in range(40):
+        batch = {7 * number + n: f"batch {number}" if n else None for n in range(10)}
+        upsert(store, batch.items())
+        expected |= batch
+        with store.transaction() as tables:
+            tables.append("log", store.spark.range(number, number + 1))
+            assert max(len(tables.folders(name)) for name in tables) <= 12
+        if number % 13 == 0:
+            keys = [0, 1, 7, 7 * number, 7 * number + 1, 1999]
+            with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+                picked = tables.pick("t", frame(store.spark, zip(keys), "k int"))
+                assert "SortMergeJoin" not in executed_plan(picked)
+            assert keyed(picked) == {key: expected[key] for key in keys if expected[key]}
+
+    assert store.snapshot().folders("t")[0] == base
+    assert keyed(store.read("t")) == {key: value for key, value in expected.items() if value}
+    assert sorted(row.id for row in store.read("log").collect()) == list(range(40))
+
+
 def test_rows_of_another_shape_are_refused(store):
     upsert(store, [(1, "a")])
     with pytest.raises(ValueError, match="k:bigint"), store.transaction() as tables:

@@ -3,6 +3,7 @@
 import random
 import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -72,10 +73,11 @@ def test_each_file_is_ingested_exactly_once(spark, store, tmp_path, crash_after_
 
     inbox = write_files(tmp_path / "inbox", {"a": "1,10,3\n1,10,3\nbroken\n"})
     crash_after_commit(start)
-    write_files(tmp_path / "inbox", {"b": "1,10,2\n", "c": "1\t20\n"})
+    write_files(tmp_path / "inbox", {"b": "\ufeff1,10,5\n1,10,2\n", "c": "1\t20\n\ufeff1,10,5"})
     await_all(start())
     assert tuples(store.read(PREFERENCE_TABLE)) == [(1, 10, 3.0, 3), (1, 20, 1.0, 1)]
-    assert tuples(store.read(INVALID_LINES)) == [("a", "broken", "short")]
+    marked = [(name, "\ufeff1,10,5", "bad_id") for name in "bc"]
+    assert tuples(store.read(INVALID_LINES)) == [("a", "broken", "short"), *marked]
 
 
 def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
@@ -129,3 +131,4 @@ def test_daily_error(spark, replay, store, folder):
     model = inputs.model(spark, folder, MONITORED_MODEL)
     replay(lambda events: [monitor_prediction_error(events, store, model)])
     assert_matches(daily_prediction_error(store.snapshot()), folder, streams_sql.DAILY_ERROR)
+    assert any(Path(store.path).rglob("*.changelog")), "the event ids are not in RocksDB"
