@@ -18,6 +18,7 @@ from alsoliked.llm.batches import Columns, column, map_column, map_slices
 from alsoliked.llm.block_max import BlockMaxIndex, SparseVectors
 from alsoliked.llm.documents import document_id, document_text, texts_of
 from alsoliked.llm.ragged import Ragged, offsets_of
+from alsoliked.llm.sampling import hash_sample
 from alsoliked.llm.terms import count_terms, telling_terms
 from alsoliked.sources.scratch import materialize, scratch_scope
 from alsoliked.validation import require_positive
@@ -88,9 +89,11 @@ class ToxicityModel:
         neighbors and gets the lowest score. Ties among neighbors go by their texts' hashes.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return map_slices(
-            texts_of(docs), lambda rows: (rows["doc_id"], *shared.value.judge(rows["text"])), _SCORES
-        )
+
+        def judged(batch: pa.RecordBatch) -> Columns:
+            return batch["doc_id"], *shared.value.judge(batch["text"])
+
+        return map_slices(texts_of(docs), judged, _SCORES)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``."""
@@ -126,16 +129,15 @@ class ToxicityModel:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    sample = (
+    known = materialize(
         labels.select(document_id(), F.col("toxic").cast("boolean").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    sample = hash_sample(known, "doc_id", max_examples, known.count())
     return (
-        texts.join(as_join_side(materialize(sample), max_examples), "doc_id")
+        texts.join(as_join_side(sample, max_examples), "doc_id")
         .groupBy(F.xxhash64("text").alias("text_hash"))
         .agg(F.min("doc_id").alias("doc_id"), *(F.max(x).alias(x) for x in ("label", "text")))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from alsoliked.llm.batches import Columns, column, map_cogroups
 from alsoliked.llm.multiprobe import HashFamily, HashSettings, HashTables, distances_to, fit_family
+from alsoliked.llm.sampling import hash_sample
 from alsoliked.operators.groups import top_per_group
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
@@ -39,8 +40,7 @@ def nearest_vectors(
     with its own id. One whose buckets hold fewer than ``k`` vectors is answered exhaustively.
     """
     settings, search = settings or HashSettings(), _Search(vectors, queries, k)
-    by_chance = search.vectors.orderBy(F.xxhash64("vec_id", F.lit(settings.seed)), "vec_id")
-    family = fit_family(search.matrix(search.sample(by_chance, settings.sample_size)), k, settings)
+    family = fit_family(search.sample(settings.sample_size), k, settings)
 
     found = materialize(search.run(search.queries, family))
     answered = found.where(F.col("rank") == k).select("query_id")
@@ -73,13 +73,10 @@ class _Search:
         self.vectors = usable.where(F.col("dimension") == self._dimension)
         self.queries = materialize(_usable(queries).where(F.col("dimension") == self._dimension))
 
-    def sample(self, shuffled: DataFrame, size: int) -> pa.Table:
-        """The first rows in a random order, by way of a table so that tasks send nothing else."""
-        return materialize(shuffled.limit(size)).toArrow()
-
-    def matrix(self, rows: pa.Table) -> np.ndarray:
-        """The rows' vectors."""
-        return _matrix(rows, self._dimension)
+    def sample(self, size: int) -> np.ndarray:
+        """At most ``size`` vectors, in a random order."""
+        rows = hash_sample(self.vectors, "vec_id", size, self._n_vectors)
+        return _matrix(rows.toArrow(), self._dimension)
 
     def run(self, queries: DataFrame, family: HashFamily | None) -> DataFrame:
         """Rank the candidates from a family's tables or, without a family, all vectors."""
