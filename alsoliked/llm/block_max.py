@@ -73,7 +73,8 @@ class BlockMaxIndex:
                 break
             found = self.block_products(queries.take(active), blocks[active])
             members = blocks[active, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)
-            found, members = np.hstack([products[active], found]), np.hstack([rows[active], members])
+            found = np.hstack([products[active], found])
+            members = np.hstack([rows[active], members])
             best = np.lexsort((members, -found))[:, :k]
             products[active] = np.take_along_axis(found, best, axis=1)
             rows[active] = np.take_along_axis(members, best, axis=1)

@@ -39,7 +39,12 @@ _GNU_HEADER = (
 )
 
 # The Creative Commons conditions, and their combinations.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 # The grants and standard headers, as the licenses publish them.

@@ -40,7 +40,8 @@ covered AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
@@ -48,9 +49,9 @@ GROUP BY doc_id
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_LOWER_CASE_WORDS} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words), 4) - 2)])
-           AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words), 4) - 2)
+    ]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (

@@ -21,9 +21,9 @@ AWKWARD_TEXTS = [
     "It's 3.14159, isn't it?  They'll SAY so.\n\n\nNew   paragraph \n",
     "trailing spaces   ",
     "   leading spaces",
-    "café café ÉTÉ İstanbul ΣΟΦΟΣ ́x",
-    "日本語　 текст \U0001f600\U0001f600 a՘b",
-    "no  break  thin \u0085 next  line \x1c\x1f \x00 nul",
+    "café cafe\u0301 ÉTÉ İstanbul ΣΟΦΟΣ \u0301x",
+    "日本語\u3000 текст \U0001f600\U0001f600 a\u0558b",
+    "no\u00a0 break\u2009 thin \u0085 next\u2028 line \x1c\x1f \x00 nul",
     "before  <|endoftext|>  after<|endoftext|><|startoftext|>\n <|endoftext",
     "a" * 301 + " " + "ab" * 150 + " " + "=" * 257,
 ]

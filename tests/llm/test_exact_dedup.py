@@ -1,8 +1,8 @@
 """The tree merge of digest runs, against grouping the texts themselves."""
 
-import hashlib
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -10,7 +10,7 @@ from alsoliked.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, m
 from tests.llm.corpora import AWKWARD_TEXTS, CLASHING_NAMES, by_id, documents, prose
 from tests.support import executed_plan, frame, tuples
 
-SPACINGS = ["a b", "a  b", "a\tb", "a \r\n b", " a b", "a b ", "A b", "a b"]
+SPACINGS = ["a b", "a  b", "a\tb", "a \r\n b", " a b", "a b ", "A b", "a\u00a0b"]
 TEXTS = [*SPACINGS, *AWKWARD_TEXTS, *["hot"] * 60, *[prose(0, 50_000)] * 2]
 ROWS = [*enumerate(TEXTS), (0, "a b"), (1, "a  b"), (None, "a b"), (None, "no id"), (None, "no id")]
 
@@ -26,7 +26,7 @@ def groups():
 def test_any_tree_finds_the_groups_without_python(spark, fan_in, n_rounds):
     report = exact_duplicates(documents(spark, ROWS).repartition(11), fan_in)
     expected = Counter(
-        (doc_id, rows[0][0], len(rows), doc_id == rows[0][0], hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, rows[0][0], len(rows), doc_id == rows[0][0], sha256(text.encode()).hexdigest())
         for text, rows in groups().items()
         for doc_id, _ in rows
     )
@@ -43,6 +43,7 @@ def test_one_whole_row_of_each_text_stays(spark):
 
 def test_a_shared_digest_alone_merges_nothing(spark):
     schema = "origin int, digest binary, n_bytes int, checksum int, keeper int, group_size int"
-    runs = [(0, b"d", 5, 1, 10, 1), (1, b"d", 5, 1, 7, 2), (2, b"d", 5, 2, 3, 1), (3, b"d", 6, 1, 4, 1)]
+    entries = [(5, 1, 10, 1), (5, 1, 7, 2), (5, 2, 3, 1), (6, 1, 4, 1)]
+    runs = [(origin, b"same", *entry) for origin, entry in enumerate(entries)]
     merged = merge_runs(frame(spark, runs, schema), n_partitions=4, fan_in=2)
     assert tuples(merged, "keeper", "group_size") == [(3, 1), (4, 1), (7, 3)]

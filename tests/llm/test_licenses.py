@@ -38,9 +38,9 @@ TREE = [
     ("app/odd/LICENCE", "Ask us first.", UNRECOGNIZED, "license_file", "app/odd/LICENCE"),
     ("app/odd/w.c", "int w;", UNRECOGNIZED, "inherited", "app/odd/LICENCE"),
     ("tag.c", "// SPDX-License-Identifier: LGPL-2.1\nint t;", "LGPL-2.1", "notice", "tag.c"),
-    ("far.txt", f"{prose(0, 30_000)}\nReleased under the GPLv2.\nend", "GPL-2.0", "notice", "far.txt"),
+    ("far", f"{prose(0, 30_000)}\nReleased under the GPLv2.\nend", "GPL-2.0", "notice", "far"),
     ("mine.txt", "All rights reserved.", ALL_RIGHTS_RESERVED, "notice", "mine.txt"),
-    ("both.txt", "All rights reserved.\nLicensed under CC BY 4.0", "CC-BY-4.0", "notice", "both.txt"),
+    ("both", "All rights reserved.\nLicensed under CC BY 4.0", "CC-BY-4.0", "notice", "both"),
     ("new.txt", "Released under the Made-Up Moon License.", None, "none", None),
     ("", "text", None, "none", None),
     (None, "text", None, "none", None),
@@ -57,7 +57,7 @@ def test_notices_license_files_and_inheritance(spark):
     scan = scan_licenses(files(spark, [(n, *entry[:2]) for n, entry in numbered]))
     found = tuples(scan, "doc_id", "license", "origin", "license_path")
     assert Counter(found) == Counter((n, *entry[2:]) for n, entry in numbered)
-    both = scan.where("path = 'both.txt'")
+    both = scan.where("path = 'both'")
     assert tuples(both, "licenses") == [(["CC-BY-4.0", ALL_RIGHTS_RESERVED],)]
     assert "Python" not in executed_plan(both)
 

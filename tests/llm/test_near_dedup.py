@@ -15,9 +15,13 @@ from tests.llm.corpora import AWKWARD_TEXTS, CLASHING_NAMES, documents, edited,
 from tests.support import frame, keyed, tuples
 
 
+def shingles(text, size):
+    words = words_of(text, lower=True)
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size, 0) + 1) if words}
+
+
 def brute_force(texts, size):
-    word_lists = [words_of(text, lower=True) for text in texts]
-    sets = [{tuple(w[i : i + size]) for i in range(max(len(w) - size, 0) + 1) if w} for w in word_lists]
+    sets = [shingles(text, size) for text in texts]
     labels = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
@@ -36,7 +40,9 @@ def test_sketches_merge_by_their_maximum():
     assert (parts.max(axis=0) == sketches([elements])[0]).all()
 
 
-@pytest.mark.parametrize(("shared", "only_ours", "only_theirs"), [(80, 10, 10), (4, 0, 1), (30, 50, 20)])
+@pytest.mark.parametrize(
+    ("shared", "only_ours", "only_theirs"), [(80, 10, 10), (4, 0, 1), (30, 50, 20)]
+)
 def test_the_joint_estimate_is_the_likeliest_and_close(shared, only_ours, only_theirs):
     union = shared + only_ours + only_theirs
     elements = np.random.default_rng(1).integers(1 << 63, size=(400, union))

@@ -97,7 +97,8 @@ def test_classes_beat_unigrams_on_held_out_documents(spark):
 def test_toxicity_is_accurate_on_held_out_labels(spark):
     folder = data_folder("sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    flagged = keyed(scores.join(read_labels(spark, folder), "doc_id").groupBy("toxic").avg("predicted"))
+    labelled = scores.join(read_labels(spark, folder), "doc_id")
+    flagged = keyed(labelled.groupBy("toxic").avg("predicted"))
     assert flagged[1] > 0.85 and flagged[0] < 0.02
 
 

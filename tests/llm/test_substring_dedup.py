@@ -40,7 +40,9 @@ def found(report):
     )
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(1, 9000), (4, 3000), (20, 3000), (20, 1 << 22)])
+@pytest.mark.parametrize(
+    ("window", "block_bytes"), [(1, 9000), (4, 3000), (20, 3000), (20, 1 << 22)]
+)
 def test_any_number_of_blocks_removes_the_same_words(spark, monkeypatch, window, block_bytes):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
     texts = [

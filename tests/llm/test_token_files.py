@@ -15,7 +15,8 @@ from tests.support import executed_plan, tuples
 
 
 def write(spark, rows, folder, layout=None):
-    write_token_files(documents(spark, rows), str(folder), tokenizer_file(WORD_TOKENIZER), 2, layout)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    write_token_files(documents(spark, rows), str(folder), tokenizer, 2, layout)
     return sorted((folder / "tokens").glob("*.orc"))
 
 

@@ -24,13 +24,14 @@ def text_of(n):
 
 
 def sparse(dense):
-    return SparseVectors(Ragged.from_lists([np.flatnonzero(row) for row in dense]), dense[dense > 0])
+    terms = Ragged.from_lists([np.flatnonzero(row) for row in dense])
+    return SparseVectors(terms, dense[dense > 0])
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rant = f"{prose('rant', 60, 100_000)} snarl dolt"
-    rows = [*((n, text_of(n)) for n in range(600)), *((n, edited(rant, n, 1)) for n in range(600, 620))]
+    rows = [(n, text_of(n) if n < 600 else edited(rant, n, 1)) for n in range(620)]
     labels = [(n, int(n % 5 == 0 or n >= 600)) for n in [*range(400), *range(600, 620)]]
     odd_labels = [(None, 1), (1, None), (0, 0), (5, 1), (9999, 1)]
     docs = documents(spark, [*rows, rows[0], (None, "snarl")])
@@ -50,8 +51,8 @@ def test_the_index_is_exact_and_skips_most_blocks(monkeypatch):
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
     queries, vectors = dense[:100], dense[100:][dense[100:].argmax(axis=1).argsort()]
     index, visited = BlockMaxIndex(sparse(vectors), 30), []
-    score_block = index.block_products
-    monkeypatch.setattr(index, "block_products", lambda q, b: visited.extend(b) or score_block(q, b))
+    score = index.block_products
+    monkeypatch.setattr(index, "block_products", lambda q, b: visited.extend(b) or score(q, b))
 
     products, rows = index.search(sparse(queries), 7)
     everything = (queries @ vectors.T).round(9)
