@@ -70,7 +70,7 @@ def test_each_fold_is_predicted_from_the_other(spark):
                 errors.append(abs(sum(n * r for n, r in votes) / weight - rating))
         return fold, len(test), len(errors), sum(errors) / len(errors)
 
-    errors = experiments.cross_validate(frame(spark, ratings), "cooccurrence", 5, n_folds=2)
+    errors = experiments.cross_validate(frame(spark, ratings), "cooccurrence", 100, n_folds=2)
     assert tuples(errors) == about(expected(0), expected(1))
 
 
