@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ from alsoliked.sources.scratch import application_folder
 _PACKAGE = Path(__file__).parent
 
 _supplied_applications: set[str] = set()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -20,14 +22,19 @@ def ship_package(spark: SparkSession) -> None:
     A package that was itself imported from an archive came by ``--py-files`` and is there already.
     """
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
+    with _shipping:
+        if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
+            return
+        path = f"{application_folder(spark)}/{_PACKAGE.name}-sources.zip"
+        files.write_bytes(spark, path, _zipped_sources())
+        system, location = files.locate(spark, path)
+        context.addPyFile(system.makeQualified(location).toString())
+        _supplied_applications.add(context.applicationId)
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{application_folder(spark)}/{_PACKAGE.name}-sources.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    system, location = files.locate(spark, path)
-    context.addPyFile(system.makeQualified(location).toString())
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()
