@@ -21,7 +21,7 @@ from alsoliked.llm.substring_dedup import drop_repeated_passages
 from alsoliked.llm.tables import read_documents
 from alsoliked.llm.tokenizing import tokenizer_file
 from alsoliked.session import build_session
-from alsoliked.sources.scratch import materialize
+from alsoliked.sources.scratch import RollingTable
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +64,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a corpus folder's documents, storing each result as Parquet."""
-    docs = read_documents(spark, sf_dir)
+    docs, results = read_documents(spark, sf_dir), RollingTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
