@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import Split
 
 from alsoliked.llm.batches import map_column
 from alsoliked.llm.ragged import Ragged, offsets_of, run_starts
-from alsoliked.llm.tokenizing import ChunkEncoder, can_cut_at_spaces, read_tokenizer
+from alsoliked.llm.tokenizing import ChunkEncoder, can_cut_into_chunks, read_tokenizer
 
 # How byte-level tokenizers split a text into the words that merges stay within.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -112,7 +112,7 @@ class BytePairModel:
         # Regex engines disagree on which of Unicode's recent characters are letters. The one that
         # tokenizer files are written for decides.
         self._splitter = Split(Regex(_WORD_PATTERN), "isolated")
-        self._chunks = ChunkEncoder(self._encode_chunks, can_cut_at_spaces(config))
+        self._chunks = ChunkEncoder(self._encode_chunks, can_cut_into_chunks(config))
 
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
         tokens = vocabulary | self._special
@@ -142,7 +142,7 @@ class BytePairModel:
         words = Ragged.from_strings(pa.array(list(numbers)[len(self._special) :], pa.string()))
         merged = self._merges.apply(Ragged(self._byte_symbols[words.values], words.offsets))
         special = Ragged.from_lists([[symbol] for symbol in self._special.values()])
-        return special.followed_by(merged).take(layout.values).joined(layout.offsets)
+        return Ragged.concatenated([special, merged]).take(layout.values).joined(layout.offsets)
 
     def _words(self, chunk: str) -> list[str]:
         words = []

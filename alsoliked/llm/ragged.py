@@ -1,6 +1,6 @@
 """Many short sequences in one flat array, so that numpy can work on all of them at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -63,6 +63,19 @@ class Ragged:
         bounds = np.frombuffer(bounds, np.int64)[strings.offset : strings.offset + len(strings) + 1]
         return cls(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def concatenated(cls, parts: Iterable["Ragged"]) -> "Ragged":
+        """The sequences of all parts, one part after the other."""
+        parts = list(parts) or [cls.from_lists([])]
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+    @classmethod
+    def interleaved(cls, is_first: np.ndarray, first: "Ragged", second: "Ragged") -> "Ragged":
+        """The next sequence of ``first`` wherever ``is_first``, and otherwise that of ``second``."""
+        rows = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+        return cls.concatenated([first, second]).take(rows)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -101,11 +114,6 @@ class Ragged:
         values = np.insert(self.values, self.offsets[1:], value)
         return Ragged(values, self.offsets + np.arange(len(self.offsets)))
 
-    def followed_by(self, other: "Ragged") -> "Ragged":
-        """These sequences and then those of ``other``."""
-        offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
-        return Ragged(np.concatenate([self.values, other.values]), offsets)
-
     def to_arrow(self) -> pa.Array:
         """The sequences as an Arrow list array."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

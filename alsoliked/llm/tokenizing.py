@@ -1,37 +1,39 @@
 """Turning texts into token ids, with each distinct word encoded only once.
 
-No token of a byte-level tokenizer spans the place where a space follows a visible character. Texts
-are cut there into chunks, and a worker remembers the ids of the chunks that it has met.
+No token of a byte-level tokenizer spans the place where white space follows a visible character,
+or punctuation a letter. Texts are cut there into chunks, and a worker remembers the ids of the
+chunks that it has met.
 """
 
 import json
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import batched, compress
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from alsoliked.llm.ragged import Ragged
+from alsoliked.llm.words import fingerprints
 from alsoliked.sources import files
 
-MAX_REMEMBERED_CHUNKS = 1 << 19
-MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_CHUNKS = 1 << 21
+MAX_REMEMBERED_IDS = 1 << 23
 
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 256
 
 # The split pattern of the tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# How byte-level vocabularies write a space and a line feed.
+_GAPS = ("Ġ", "Ċ")
 
-# The last of Unicode's white space characters is U+3000.
-_MAY_END_WHITE_SPACE = np.isin(
-    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-)
+_PUNCTUATION = ".,:;!?"
 
 EncodeChunks = Callable[[list[str]], Ragged]
 
@@ -58,23 +60,11 @@ def text_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.Ar
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> "ChunkEncoder":
     """This process's encoder for a tokenizer, without truncation, padding or added markers."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    library, can_cut = _Library(definition), can_cut_into_chunks(json.loads(definition))
+    return ChunkEncoder(library.encode_chunks if can_cut else library.encode_each, can_cut)
 
-    def encode_chunks(chunks: list[str]) -> Ragged:
-        ids = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            batch = chunks[start : start + _CHUNKS_PER_CALL]
-            ids += [one.ids for one in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-        return Ragged.from_lists(ids)
 
-    return ChunkEncoder(encode_chunks, can_cut_at_spaces(json.loads(definition)))
-
-
-def can_cut_at_spaces(config: dict) -> bool:
+def can_cut_into_chunks(config: dict) -> bool:
     """Whether a tokenizer is known to give a text the same ids as its chunks."""
     harmless = [{"type": kind} for kind in ("NFC", "NFD", "Lowercase")]
     harmless.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
@@ -88,7 +78,7 @@ def can_cut_at_spaces(config: dict) -> bool:
         and any(first_split | splitter == first_split for splitter in splitters)
         and not config["model"].get("dropout")
         and not any(
-            token["rstrip"] or len(token["content"].split()) != 1 or " " in token["content"]
+            token["rstrip"] or set(token["content"]) & set(f" \n{_PUNCTUATION}")
             for token in config.get("added_tokens", [])
         )
     )
@@ -97,20 +87,17 @@ def can_cut_at_spaces(config: dict) -> bool:
 class ChunkEncoder:
     """Encodes texts through a function on distinct chunks, with a memory of bounded size."""
 
-    def __init__(self, encode_chunks: EncodeChunks, cut_at_spaces: bool) -> None:
-        self._encode_chunks = encode_chunks
-        self._cut_at_spaces = cut_at_spaces
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = Ragged.from_lists([])
+    def __init__(self, encode_chunks: EncodeChunks, can_cut: bool) -> None:
+        self._encode_chunks, self._can_cut = encode_chunks, can_cut
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
-        if not self._cut_at_spaces:
+        if not self._can_cut:
             return self._encode_chunks(texts.fill_null("").to_pylist())
         text = Ragged.from_strings(texts)
         is_cut = np.zeros(len(text.values) + 1, dtype=bool)
-        spaces = np.flatnonzero(text.values == ord(" "))
-        is_cut[spaces] = ~_MAY_END_WHITE_SPACE[text.values[spaces - 1]]
+        is_cut[1:-1] = _cut_table()[text.values[:-1].astype(np.uint16) << 8 | text.values[1:]]
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(text.values, cuts).to_binary().dictionary_encode()
@@ -118,23 +105,107 @@ class ChunkEncoder:
         return ids.joined(np.searchsorted(cuts, text.offsets))
 
     def _ids_of(self, chunks: pa.Array) -> Ragged:
-        # Arrow hashes the value set on every call, so that has to be the smaller side.
-        matches = pc.index_in(self._known, value_set=chunks).fill_null(-1).to_numpy()
-        slots = np.full(len(chunks), -1)
-        slots[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        is_new = slots < 0
-        new = chunks.filter(is_new)
-        slots[is_new] = len(self._known) + np.arange(len(new))
-
-        new_ids = self._encode_chunks(new.cast(pa.large_string()).to_numpy(False).tolist())
-        known, known_ids = pa.concat_arrays([self._known, new]), self._known_ids.followed_by(new_ids)
-        ids = known_ids.take(slots)
-        while len(known) > MAX_REMEMBERED_CHUNKS or known.nbytes > MAX_REMEMBERED_BYTES:
-            # Frequent chunks turn up early, so the latest arrivals are the ones to forget.
-            oldest = np.arange(len(known) * 3 // 4)
-            known, known_ids = known.take(oldest), known_ids.take(oldest)
-        self._known, self._known_ids = known, known_ids
-        return ids
+        keys = fingerprints(chunks)
+        is_known, known_ids = self._memory.recall(keys)
+        new = chunks.filter(~is_known).cast(pa.large_string())
+        new_ids = self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist())
+        if not self._memory.store(keys[:, ~is_known], new_ids):
+            self._memory = _Memory()
+        return Ragged.interleaved(is_known, known_ids, new_ids)
+
+
+class _Memory:
+    """The ids of chunks by their 128-bit fingerprints, searched by the sorted first halves."""
+
+    def __init__(self) -> None:
+        # The one entry at the start is above all others, and keeps every search inside the array.
+        self._sorted_high = np.array([np.iinfo(np.uint64).max])
+        self._sorted_slots = np.zeros(1, dtype=np.int32)
+        self._low = np.zeros(MAX_REMEMBERED_CHUNKS, dtype=np.uint64)
+        self._ids = Ragged(
+            np.zeros(MAX_REMEMBERED_IDS, dtype=np.int32),
+            np.zeros(MAX_REMEMBERED_CHUNKS + 1, dtype=np.int32),
+        )
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """Which chunks are known, and the ids of those."""
+        high, low = keys
+        order = np.argsort(high)
+        found = np.empty_like(order)
+        found[order] = np.searchsorted(self._sorted_high, high[order])
+        slots = self._sorted_slots[found]
+        is_known = (self._sorted_high[found] == high) & (self._low[slots] == low)
+        return is_known, self._ids.take(slots[is_known])
+
+    def store(self, keys: np.ndarray, ids: Ragged) -> bool:
+        """Add new chunks, and say whether there was room."""
+        (high, low), first = keys, len(self._sorted_high)
+        slots, start = first + np.arange(len(ids)), int(self._ids.offsets[first])
+        if first + len(ids) > len(self._low) or start + len(ids.values) > len(self._ids.values):
+            return False
+        self._low[slots] = low
+        self._ids.offsets[slots + 1] = start + ids.offsets[1:]
+        self._ids.values[start : start + len(ids.values)] = ids.values
+        order = np.argsort(high)
+        places = np.searchsorted(self._sorted_high, high[order])
+        self._sorted_high = np.insert(self._sorted_high, places, high[order])
+        self._sorted_slots = np.insert(self._sorted_slots, places, slots[order])
+        return True
+
+
+class _Library:
+    """Encodes chunks with the ``tokenizers`` library."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+        vocabulary = self._tokenizer.get_vocab()
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._marks_word[list(vocabulary.values())] = [
+            token.endswith(self._word_end) if self._word_end else token.startswith(_GAPS)
+            for token in vocabulary
+        ]
+
+    def encode_each(self, texts: list[str]) -> Ragged:
+        """The ids of each text on its own."""
+        batches = batched(texts, _CHUNKS_PER_CALL)
+        return Ragged.from_lists([ids for batch in batches for ids in self._ids(batch)])
+
+    def encode_chunks(self, chunks: list[str]) -> Ragged:
+        """The same for chunks. Plain words go as one text, which halves the library's work."""
+        is_word = np.array([chunk[0] in " \n" and chunk[1:].isalpha() for chunk in chunks], bool)
+        words = map(self._encode_words, batched(compress(chunks, is_word), _CHUNKS_PER_CALL))
+        others = self.encode_each(list(compress(chunks, ~is_word)))
+        return Ragged.interleaved(is_word, Ragged.concatenated(words), others)
+
+    def _encode_words(self, words: tuple[str, ...]) -> Ragged:
+        ids = np.array(self._ids(["".join(words)])[0], dtype=np.int32)
+        marks = np.flatnonzero(self._marks_word[ids])
+        if len(marks) != len(words):
+            # Normalizing has split a word, so the marks do not say where each one's ids are.
+            return self.encode_each(list(words))
+        return Ragged(ids, np.append(0, marks + 1) if self._word_end else np.append(marks, len(ids)))
+
+    def _ids(self, texts) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+@lru_cache(maxsize=1)
+def _cut_table() -> np.ndarray:
+    """For each pair of bytes, whether to cut between them."""
+    # The last of Unicode's white space characters is U+3000.
+    may_end_white_space = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+    table = np.zeros((256, 256), dtype=bool)
+    table[:, list(b" \n")] = True
+    table[may_end_white_space] = False
+    table[np.ix_(list(string.ascii_letters.encode()), list(_PUNCTUATION.encode()))] = True
+    return table.ravel()
 
 
 def _steps(stage: dict | None, key: str) -> list[dict]:

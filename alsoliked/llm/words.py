@@ -25,9 +25,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """Two independent 64-bit hashes of each word of the vocabulary, in two rows."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        digests = b"".join(map(xxhash.xxh3_128_digest, spellings))
-        return np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        return fingerprints(self.vocabulary)
+
+
+def fingerprints(strings: pa.Array) -> np.ndarray:
+    """The two halves of each string's 128-bit hash, in two rows."""
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), "<u8").reshape(-1, 2).T
 
 
 def split_words(texts: pa.Array) -> Words:

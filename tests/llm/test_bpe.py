@@ -14,11 +14,11 @@ from alsoliked.llm import tokenizing
 from alsoliked.llm.bpe import BytePairCodec, MergeTable, load_model
 from alsoliked.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from alsoliked.llm.ragged import Ragged
-from alsoliked.llm.tokenizing import can_cut_at_spaces, library_encoder, tokenizer_file
+from alsoliked.llm.tokenizing import can_cut_into_chunks, library_encoder, tokenizer_file
 from tests.llm.corpora import AWKWARD_TEXTS, documents, library, library_ids, prose
 from tests.support import frame, keyed, tuples
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", " ", "'s", "the", "é", "<|endoftext|>", "1"])
+FRAGMENTS = st.sampled_from([*" \n\u00a0.,;é1İ", "  ", "'s", "the", " word", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=5), max_size=12).map("".join), max_size=6)
 
 
@@ -55,15 +55,15 @@ def test_cutting_texts_into_chunks_changes_no_id(name, texts):
 
 def test_a_full_memory_forgets_but_stays_right(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_CHUNKS", 50)
-    for seed in range(5):
-        texts = [prose(seed, 200, vocabulary=300), *AWKWARD_TEXTS]
-        expected = [library_ids(WORD_TOKENIZER, text) for text in texts]
-        assert encoded(library_encoder(definition(WORD_TOKENIZER)), texts) == expected
+    encoder = library_encoder.__wrapped__(definition(WORD_TOKENIZER))
+    for texts in [*([prose(seed, 30, vocabulary=90)] for seed in range(9)), AWKWARD_TEXTS]:
+        assert encoded(encoder, texts) == [library_ids(WORD_TOKENIZER, text) for text in texts]
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
     config = json.loads(definition(BYTE_TOKENIZER))
-    assert can_cut_at_spaces(config) and can_cut_at_spaces(json.loads(definition(WORD_TOKENIZER)))
+    assert can_cut_into_chunks(config)
+    assert can_cut_into_chunks(json.loads(definition(WORD_TOKENIZER)))
     config["normalizer"] = {"type": "Prepend", "prepend": "_"}
     expected = Tokenizer.from_str(json.dumps(config)).encode("a b c").ids
     assert encoded(library_encoder(json.dumps(config)), ["a b c"]) == [expected]
