@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from alsoliked.llm.batches import Columns, column, map_cogroups, map_groups, unpacked
 from alsoliked.llm.count_min import CountMinSketch
 from alsoliked.llm.documents import document_id, document_text, texts_of
-from alsoliked.llm.ragged import Ragged, offsets_of, run_starts
+from alsoliked.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from alsoliked.llm.words import span_hashes, split_words
 from alsoliked.operators.groups import shuffle_partitions
 from alsoliked.validation import require_positive
@@ -45,7 +45,9 @@ _FINDINGS = (
 )
 
 
-def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed``, ``removed``.
 
     Words lie between ASCII white space and are compared as they are. A word goes if it is in a
@@ -55,24 +57,30 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Rows that share an id come in the order of their texts' hashes, so of repeated rows one keeps
     its text.
+
+    ``block_bytes`` changes no result. A worker needs about fifty times that much memory, and the
+    number of shuffled rows falls with its square, so tens of terabytes want about 64 MB.
     """
-    return _cut_repeats(texts_of(docs), window).select("others.doc_id", *_findings().names)
+    cut = _cut_repeats(texts_of(docs), window, block_bytes)
+    return cut.select("others.doc_id", *_findings().names)
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """All rows and columns, with each ``text`` cut as by ``repeated_passages``; null stays null."""
     text = F.when(~F.col("no_text"), F.col("text"))
     kept = (text if name.lower() == "text" else F.col("others")[name] for name in docs.columns)
-    return _cut_repeats(docs, window).select(*kept).toDF(*docs.columns)
+    return _cut_repeats(docs, window, block_bytes).select(*kept).toDF(*docs.columns)
 
 
 def _findings() -> StructType:
     return StructType.fromDDL(_FINDINGS)
 
 
-def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
-    require_positive(window=window)
-    blocks, n_blocks = _blocks(docs)
+def _cut_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    require_positive(window=window, block_bytes=block_bytes)
+    blocks, n_blocks = _blocks(docs, block_bytes)
     n_shards = math.ceil(n_blocks / BLOCKS_PER_SHARD)
     n_tasks = min(n_blocks, shuffle_partitions(docs.sparkSession))
     blocks = blocks.repartition(n_tasks, "block")
@@ -92,7 +100,7 @@ def _cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     return with_blocks(repeats, _Block.without, schema)
 
 
-def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The documents with the number of their block, and how many blocks there are."""
     rows = docs.select(
         document_id(),
@@ -106,8 +114,8 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     total, most_repeated = alike.selectExpr("sum(n * size)", "max((n - 1) * size)").first()
     # A block is a range of keys. If one row is repeated so often that it alone would fill blocks,
     # every range is dealt over that many.
-    n_salts = 1 + (most_repeated or 0) // BLOCK_BYTES
-    n_ranges = 1 + (total or 0) // (BLOCK_BYTES * n_salts)
+    n_salts = 1 + (most_repeated or 0) // block_bytes
+    n_ranges = 1 + (total or 0) // (block_bytes * n_salts)
     key_range = F.expr(f"key DIV {(1 << 62) // n_ranges + 1}")
     salt = F.monotonically_increasing_id() % n_salts if n_salts > 1 else 0
     return rows.withColumn("block", (key_range * n_salts + salt).cast("int")), n_ranges * n_salts
@@ -136,7 +144,10 @@ class _Block:
         addresses = self._addresses(high)
         order = np.argsort(addresses)
         is_repeated = np.ones(len(order), dtype=bool)
-        is_repeated[order[_first_two(addresses[order])]] = _flags(estimates.sort_by("shard"))
+        sent = order[_first_two(addresses[order])]
+        n_sent = np.unique(addresses[sent] >> np.uint64(32), return_counts=True)[1]
+        bits = np.unpackbits(unpacked(estimates.sort_by("shard")["repeated"], np.uint8))
+        is_repeated[sent] = bits[_bit_layout(n_sent)[1]]
 
         starts, high, addresses = starts[is_repeated], high[is_repeated], addresses[is_repeated]
         low = span_hashes(low_hashes[self._words.codes.values], starts, starts + self._window)
@@ -201,16 +212,16 @@ def _estimate(sketches: pa.Table) -> Columns:
     keys = unpacked(sketches["keys"], np.uint32)
     merged = CountMinSketch(len(keys))
     merged.add(keys)
-    answers = Ragged(merged.estimate(keys) > 1, _extents(sketches["keys"], keys))
-    # A final set bit marks where the padding to whole bytes begins.
-    bits = [np.packbits(np.append(answer, True)).tobytes() for answer in answers]
-    return sketches["block"], sketches["shard"], bits
+    extents, places = _bit_layout(np.diff(_extents(sketches["keys"], keys)))
+    bits = np.zeros(8 * extents[-1], dtype=bool)
+    bits[places] = merged.estimate(keys) > 1
+    return sketches["block"], sketches["shard"], Ragged(np.packbits(bits), extents).to_binary()
 
 
-def _flags(estimates: pa.Table) -> np.ndarray:
-    bits = map(np.unpackbits, Ragged.from_strings(column(estimates, "repeated")))
-    answers = [answer[: len(answer) - 1 - answer[:-9:-1].argmax()] for answer in bits]
-    return np.concatenate([np.zeros(0, dtype=np.uint8), *answers])
+def _bit_layout(n_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For answers that each start at a whole byte: their byte offsets, and every bit's place."""
+    extents = offsets_of(-(-n_bits // 8))
+    return extents, ranges(8 * extents[:-1], n_bits)
 
 
 def _later_occurrences(candidates: pa.Table) -> Columns:

@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from alsoliked.llm import substring_dedup
 from alsoliked.llm.count_min import CountMinSketch
 from alsoliked.llm.substring_dedup import drop_repeated_passages, repeated_passages
 from tests.llm.corpora import AWKWARD_TEXTS, CLASHING_NAMES, by_id, documents, prose, words_of
@@ -43,8 +42,7 @@ def found(report):
 @pytest.mark.parametrize(
     ("window", "block_bytes"), [(1, 9000), (4, 3000), (20, 3000), (20, 1 << 22)]
 )
-def test_any_number_of_blocks_removes_the_same_words(spark, monkeypatch, window, block_bytes):
-    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
+def test_any_number_of_blocks_removes_the_same_words(spark, window, block_bytes):
     texts = [
         *AWKWARD_TEXTS,
         *(f"{prose(n, n)}\n{PASSAGE} {prose(-n, n % 7)}" for n in range(40)),
@@ -54,13 +52,13 @@ def test_any_number_of_blocks_removes_the_same_words(spark, monkeypatch, window,
         f"{prose('long', 9000)} {PASSAGE} {prose('long', 1000)}",
     ]
     rows = [*((n * 37 % 101, text) for n, text in enumerate(texts)), (None, PASSAGE)]
-    assert found(repeated_passages(documents(spark, rows), window)) == brute_force(rows, window)
+    report = repeated_passages(documents(spark, rows), window, block_bytes)
+    assert found(report) == brute_force(rows, window)
 
 
-def test_one_row_repeated_over_many_blocks_keeps_its_text_once(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 3000)
+def test_one_row_repeated_over_many_blocks_keeps_its_text_once(spark):
     rows = [*[(5, PASSAGE)] * 60, *((n, prose(n, 25)) for n in range(6, 60)), (70, PASSAGE)]
-    assert found(repeated_passages(documents(spark, rows))) == brute_force(rows, 20)
+    assert found(repeated_passages(documents(spark, rows), 20, 3000)) == brute_force(rows, 20)
 
 
 def test_layout_and_other_columns_survive_and_texts_are_shuffled_once(spark):
