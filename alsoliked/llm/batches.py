@@ -15,6 +15,9 @@ from alsoliked.workers import ship_package
 SLICE_BYTES = 3 << 20
 SLICE_ROWS = 10_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 5 << 20
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -77,7 +80,7 @@ def map_cogroups(
 
 def map_column(column: Column | str, kernel: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """An expression of the type ``kind`` that applies ``kernel`` to slices of a column."""
-    ship_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     @F.arrow_udf(kind)
     def run(values: pa.Array) -> pa.Array:
@@ -97,7 +100,17 @@ def unpacked(fragments: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(fragments.to_pylist()), dtype)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the session has a choice of its own, ask for small batches.
+
+    By default a batch is 10,000 rows, and as many documents take hundreds of megabytes in a worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _table_maker(rows: DataFrame, schema: str | StructType) -> Callable[[Columns], pa.Table]:
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return lambda columns: pa.table(list(columns), schema=fields)
