@@ -22,11 +22,12 @@ def ids_sha256(ids: Column | str) -> Column:
 
 def ids_crc32(ids: Column | str) -> Column:
     """The unsigned CRC-32."""
+    return map_column(ids, crc32_of_each, "bigint")
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(raw) for raw in _raw(lists)], pa.int64())
 
-    return map_column(ids, checksums, "bigint")
+def crc32_of_each(lists: pa.Array) -> pa.Array:
+    """``ids_crc32`` for a kernel that has the ids at hand."""
+    return pa.array([zlib.crc32(raw) for raw in _raw(lists)], pa.int64())
 
 
 def _raw(lists: pa.Array) -> Iterator[bytes]:

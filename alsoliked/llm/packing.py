@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alsoliked.llm.batches import map_slices
+from alsoliked.llm.digests import crc32_of_each
 from alsoliked.llm.documents import texts_of
 from alsoliked.llm.ragged import Ragged, offsets_of, ranges
 from alsoliked.llm.tokenizing import text_encoder
@@ -22,6 +23,9 @@ from alsoliked.operators.groups import group_sizes, running_totals
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
 
+_PIECES = (
+    "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, token_ids array<int>"
+)
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "start")
 
 
@@ -34,7 +38,7 @@ class Pattern:
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """Tokenize into pieces: ``doc_id, piece, start, length, token_ids``.
+    """Tokenize into pieces: ``doc_id, piece, start, length, ids_crc32, token_ids``.
 
     Every document ends in ``end_id``, so an empty one is a piece of one token. A document longer
     than ``capacity`` is cut into full pieces, after a first piece that takes the remainder.
@@ -50,10 +54,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
         end = ids.lengths[owner] - (n_pieces[owner] - 1 - piece) * capacity
         start = np.maximum(end - capacity, 0)
         tokens = Ragged(ids.values, offsets_of(end - start)).to_arrow()
-        return batch["doc_id"].take(owner), piece, start, end - start, tokens
+        return batch["doc_id"].take(owner), piece, start, end - start, crc32_of_each(tokens), tokens
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, token_ids array<int>"
-    return map_slices(texts_of(docs), cut, schema)
+    return map_slices(texts_of(docs), cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

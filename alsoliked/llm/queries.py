@@ -48,8 +48,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     pieces = cut_documents(read_documents(spark, sf_dir), tokenizer, SEQUENCE_LENGTH, END_ID)
-    checked = pieces.withColumn("ids_crc32", ids_crc32("token_ids")).drop("token_ids")
-    return pack(checked, SEQUENCE_LENGTH)
+    return pack(pieces.drop("token_ids"), SEQUENCE_LENGTH)
 
 
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
