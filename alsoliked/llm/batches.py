@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from alsoliked.llm.ragged import Ragged
 from alsoliked.workers import ship_package
 
 # Kernels need a few dozen bytes of work space per byte of text.
@@ -95,9 +96,11 @@ def column(table: pa.Table, name: str) -> pa.Array:
     return table[name].combine_chunks()
 
 
-def unpacked(fragments: pa.ChunkedArray, dtype) -> np.ndarray:
+def unpacked(fragments: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
     """The numbers in a column of binary values, one value after the other."""
-    return np.frombuffer(b"".join(fragments.to_pylist()), dtype)
+    if isinstance(fragments, pa.ChunkedArray):
+        fragments = fragments.combine_chunks()
+    return Ragged.from_strings(fragments).values.copy().view(dtype)
 
 
 def _prepare_workers(spark: SparkSession) -> None:

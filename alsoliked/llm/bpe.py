@@ -121,6 +121,9 @@ class BytePairModel:
             in_letters = set(token) <= byte_of.keys()
             spellings[symbol] = bytes(map(byte_of.get, token)) if in_letters else token.encode()
         self._spellings = Ragged.from_lists(spellings, np.uint8)
+        spelled, is_inside = self._spellings.values, ~run_starts(self._spellings.owners)[1:]
+        self._can_join = np.zeros((256, 256), dtype=bool)
+        self._can_join[spelled[:-1][is_inside], spelled[1:][is_inside]] = True
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -140,10 +143,18 @@ class BytePairModel:
             [[number(word, len(numbers)) for word in self._words(chunk)] for chunk in chunks]
         )
         words = Ragged.from_strings(pa.array(list(numbers)[len(self._special) :], pa.string()))
-        merged = self._merges.apply(Ragged(self._byte_symbols[words.values], words.offsets))
+        merged = self._merged(words)
         special = Ragged.from_lists([[symbol] for symbol in self._special.values()])
         return Ragged.concatenated([special, merged]).take(layout.values).joined(layout.offsets)
 
+    def _merged(self, words: Ragged) -> Ragged:
+        # No merge joins bytes that are neighbors in no token. Cutting there spares an endless word,
+        # such as encoded data, thousands of rounds over its whole length.
+        seams = 1 + np.flatnonzero(~self._can_join[words.values[:-1], words.values[1:]])
+        cuts = np.union1d(words.offsets, seams)
+        parts = self._merges.apply(Ragged(self._byte_symbols[words.values], cuts))
+        return parts.joined(np.searchsorted(cuts, words.offsets))
+
     def _words(self, chunk: str) -> list[str]:
         words = []
         for part in self._special_pattern.split(chunk):

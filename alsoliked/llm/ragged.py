@@ -72,7 +72,7 @@ class Ragged:
 
     @classmethod
     def interleaved(cls, is_first: np.ndarray, first: "Ragged", second: "Ragged") -> "Ragged":
-        """The next sequence of ``first`` wherever ``is_first``, and otherwise that of ``second``."""
+        """The next sequence of ``first`` wherever ``is_first``, and else that of ``second``."""
         rows = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
         return cls.concatenated([first, second]).take(rows)
 

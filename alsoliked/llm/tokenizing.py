@@ -189,7 +189,8 @@ class _Library:
         if len(marks) != len(words):
             # Normalizing has split a word, so the marks do not say where each one's ids are.
             return self.encode_each(list(words))
-        return Ragged(ids, np.append(0, marks + 1) if self._word_end else np.append(marks, len(ids)))
+        offsets = np.append(0, marks + 1) if self._word_end else np.append(marks, len(ids))
+        return Ragged(ids, offsets)
 
     def _ids(self, texts) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)

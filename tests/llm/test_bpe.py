@@ -1,6 +1,8 @@
 """Byte-level BPE and the encoding by chunks, against the tokenizers library."""
 
 import json
+import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -70,7 +72,8 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 
 
 def test_columns_of_awkward_and_long_texts(spark):
-    texts = [*AWKWARD_TEXTS, prose(0, 60_000)]
+    endless_word = "".join(random.Random(0).choices(string.ascii_letters, k=200_000))
+    texts = [*AWKWARD_TEXTS, prose(0, 60_000), endless_word]
     codec = BytePairCodec(spark, tokenizer_file(BYTE_TOKENIZER))
     rows = documents(spark, enumerate(texts)).withColumn("ids", codec.encode("text"))
     assert tuples(rows.select("doc_id", "ids", codec.decode("ids"))) == [

@@ -69,6 +69,19 @@ def test_layout_and_other_columns_survive_and_texts_are_shuffled_once(spark):
     assert executed_plan(cut).count("ReusedExchange") == 2
 
 
+def test_columns_of_any_type_come_back_unchanged(spark):
+    docs = spark.range(3).selectExpr(
+        "int(id) AS doc_id",
+        "concat('text ', id) AS text",
+        "timestamp_seconds(id) AS `seen.at`",
+        "map('k', array(id)) AS tags",
+        "named_struct('text', 1.5, 'raw', X'00ff') AS nested",
+        "NULL AS nothing",
+    )
+    cut = drop_repeated_passages(docs)
+    assert cut.dtypes == docs.dtypes and cut.orderBy("doc_id").collect() == docs.collect()
+
+
 def test_the_sketch_never_underestimates_and_seldom_overestimates():
     keys = np.random.default_rng(0).integers(0, 300_000, 1 << 16).astype(np.uint32) * 9973
     sketch = CountMinSketch(len(keys))

@@ -19,7 +19,8 @@ def table(spark, rows):
 
 def clustered(n, seed=0):
     random = np.random.default_rng(seed)
-    return random.normal(size=(50, 24))[random.integers(50, size=n)] * 4 + random.normal(size=(n, 24))
+    centers = 4 * random.normal(size=(50, 24))
+    return centers[random.integers(50, size=n)] + random.normal(size=(n, 24))
 
 
 def true_neighbors(vectors, queries, k):
