@@ -12,7 +12,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alsoliked.llm.digests import ids_crc32
 from alsoliked.llm.exact_dedup import drop_exact_duplicates
 from alsoliked.llm.near_dedup import drop_near_duplicates
 from alsoliked.llm.packing import assemble_sequences, cut_documents, pack
@@ -50,7 +49,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token ids and its place in a training sequence."""
     pieces = cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_LENGTH, END_ID)
-    return pack(pieces.withColumn("ids_crc32", ids_crc32("token_ids")), SEQUENCE_LENGTH)
+    return pack(pieces, SEQUENCE_LENGTH)
 
 
 STAGES = [
