@@ -146,14 +146,15 @@ def _tighter_pair(unpacked: np.ndarray, replaced: int, gap: int) -> list[int]:
     """The two unpacked lengths that best fill ``replaced + gap``, if they beat ``replaced``."""
     room = replaced + gap
     lengths = np.flatnonzero(unpacked[:room])
+    # As in the paper, pieces of up to a sixth of the capacity are saved for filling gaps.
+    lengths = lengths[6 * lengths > len(unpacked) - 1]
     index = np.arange(len(lengths))
     partner = np.searchsorted(lengths, room - lengths, side="right") - 1
     is_pair = (partner > index) | ((partner == index) & (unpacked[lengths] > 1))
     totals = np.where(is_pair, lengths + lengths[partner], 0)
     if totals.max(initial=0) <= replaced:
         return []
-    # Of equally tight pairs the most even one spares the short pieces, which fill gaps best.
-    best = np.flatnonzero(totals == totals.max())[-1]
+    best = totals.argmax()
     return [int(lengths[partner[best]]), int(lengths[best])]
 
 

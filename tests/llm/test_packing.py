@@ -33,10 +33,11 @@ def packed_one_by_one(lengths, capacity):
         while len(content) > 1:
             shortest = min(content)
             room = capacity - sum(content) + shortest
-            pairs = [p for p in combinations(unpacked, 2) if shortest < sum(p) <= room]
+            sizeable = [length for length in unpacked if length > capacity / 6]
+            pairs = [p for p in combinations(sizeable, 2) if shortest < sum(p) <= room]
             if not pairs:
                 break
-            for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):
+            for length in max(pairs, key=lambda pair: (sum(pair), max(pair))):
                 unpacked.remove(length)
                 content.append(length)
             content.remove(shortest)
