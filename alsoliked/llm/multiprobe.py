@@ -16,8 +16,8 @@ from alsoliked.validation import require_positive
 
 _VECTORS_PER_STEP = 2048
 _N_TRIAL_QUERIES = 128
-_WIDENING = 1.15
-_MAX_WIDENINGS = 100
+_MAX_DOUBLINGS = 60
+_N_BISECTIONS = 6
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def distances_to(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_family(sample: np.ndarray, k: int, settings: HashSettings) -> HashFamily:
-    """Widen the slots until the sample's first vectors find enough of their ``k`` nearest."""
+    """The narrowest slots at which the sample's first vectors find enough of their neighbors."""
     queries, wanted, radii = sample[:_N_TRIAL_QUERIES], [], []
     for row, query in enumerate(queries):
         distances = distances_to(query, sample)
@@ -114,17 +114,22 @@ def fit_family(sample: np.ndarray, k: int, settings: HashSettings) -> HashFamily
         wanted.append(nearest[nearest != row][:k])
         radii.append(distances[wanted[-1]].max(initial=0))
 
-    width = 2 * float(np.median([radius for radius in radii if radius > 0] or [1]))
-    for _ in range(_MAX_WIDENINGS):
+    def suffices(width: float) -> bool:
         family = HashFamily(sample.shape[1], width, settings)
         n_found = sum(
             np.isin(family.keys(sample[rows]), family.probes(query)).any(axis=1).sum()
             for query, rows in zip(queries, wanted, strict=True)
         )
-        if n_found >= settings.target_recall * sum(map(len, wanted)):
-            break
-        width *= _WIDENING
-    return family
+        return n_found >= settings.target_recall * sum(map(len, wanted))
+
+    typical_radius = float(np.median([radius for radius in radii if radius > 0] or [1]))
+    doubled = typical_radius * 2.0 ** np.arange(1, _MAX_DOUBLINGS)
+    wide = next(filter(suffices, doubled), doubled[-1])
+    narrow = wide / 2
+    for _ in range(_N_BISECTIONS):
+        middle = (narrow + wide) / 2
+        narrow, wide = (narrow, middle) if suffices(middle) else (middle, wide)
+    return HashFamily(sample.shape[1], wide, settings)
 
 
 @lru_cache
