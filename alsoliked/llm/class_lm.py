@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from alsoliked.llm.batches import Columns, column, map_partitions, map_slices
 from alsoliked.llm.documents import texts_of
 from alsoliked.llm.exchange import BOUNDARY, cluster
-from alsoliked.llm.ragged import Ragged
 from alsoliked.llm.words import Words, split_words
 from alsoliked.operators.groups import lookup
 from alsoliked.sources.scratch import materialize, scratch_scope

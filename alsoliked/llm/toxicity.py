@@ -57,9 +57,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from rows of ``doc_id, toxic``; a term's rarity is counted over all documents.
 
-        At most ``max_examples`` labelled ids are used, chosen by hash. Labels that are null or have
-        no document are ignored. Equal texts are one example, which is toxic if any label says so.
-        Without examples, every score is 0.
+        At most ``max_examples`` labelled ids are used, chosen by hash, and the vectors have at most
+        ``max_terms`` terms. Labels that are null or have no document are ignored. Equal texts are
+        one example, which is toxic if any label says so. Without examples, every score is 0.
         """
         require_positive(n_neighbors=n_neighbors, max_examples=max_examples, max_terms=max_terms)
         texts = texts_of(docs)
