@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from alsoliked.functions.measures import Measure, MeasureLike, resolve_measure
 from alsoliked.functions.numeric import best_first, ratio, reaches
-from alsoliked.operators.groups import lookup, pick_listed, top_per_group, union_all
+from alsoliked.joins import as_join_side
+from alsoliked.operators.groups import lookup, top_per_group, union_all
 from alsoliked.operators.lookalikes import Lookalikes
 from alsoliked.operators.pairs import (
     ITEM_PAIR,
@@ -159,7 +160,12 @@ def _as_edges(pairs: DataFrame) -> DataFrame:
 
 
 def _histories_with(ratings: DataFrame, items: DataFrame) -> DataFrame:
-    return pick_listed(ratings, pick_listed(ratings, items, "item_id"), "user_id")
+    """The ratings of the users who have a listed item. Short lists make this two plain scans."""
+
+    def matching(keys: DataFrame) -> DataFrame:
+        return lookup(ratings, as_join_side(keys, keys.count()), keys.columns, "left_semi")
+
+    return matching(materialize(matching(items.select("item_id")).select("user_id").distinct()))
 
 
 def _co_ratings(ratings: DataFrame, measure: Measure, items: DataFrame | None = None) -> CoRatings:

@@ -14,6 +14,7 @@ from alsoliked.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FILE_FACTS = ("file_path", "file_size", "file_block_start")
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
@@ -88,7 +89,11 @@ def _scan(reader, path: str) -> DataFrame:
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     of_parts = _unescaped(folder).startswith("file_name=")
     name_of_parts = F.substr(_unescaped(_unescaped(folder)), F.lit(len("file_name=") + 1))
-    file_name = F.when(of_parts, name_of_parts).otherwise(_unescaped(F.col("_metadata.file_name")))
+    file_name = (
+        F.when(~of_parts, _unescaped(F.col("_metadata.file_name")))
+        .when(name_of_parts == _NO_NAME, "")
+        .otherwise(name_of_parts)
+    )
     return (
         reader.schema("value string")
         .text(path, lineSep="\n", recursiveFileLookup=True)

@@ -148,7 +148,7 @@ def test_the_loader_and_the_audit_reject_a_marked_line_anywhere(spark, store, tm
 
 
 def test_plain_files_beside_folders_of_parts_are_read_too(spark, tmp_path):
-    written = [("a.csv", "one"), ("b +%41=:é/.csv", "\ufefftwo")]
+    written = [("", "nameless"), ("a.csv", "one"), ("b +%41=:é/.csv", "\ufefftwo")]
     write_lines(frame(spark, written, "file_name string, line string"), str(tmp_path / "mixed"))
     source = write_files(tmp_path / "mixed", {"c%.csv": "ten\nzwölf\n"})
     assert tuples(read_lines(spark, source)) == [*written, ("c%.csv", "ten"), ("c%.csv", "zwölf")]
