@@ -14,7 +14,9 @@ import numpy as np
 from alsoliked.llm.ragged import ranges
 from alsoliked.validation import require_positive
 
-_VECTORS_PER_STEP = 2048
+# So few vectors at a time stay in the processor's cache.
+_VECTORS_PER_STEP = 256
+
 _N_TRIAL_QUERIES = 128
 _MAX_DOUBLINGS = 60
 _N_BISECTIONS = 6
@@ -100,16 +102,22 @@ class HashTables:
         return np.flatnonzero(is_candidate)
 
 
-def distances_to(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Euclidean distances, from the differences so that close vectors lose no precision."""
-    return np.sqrt(np.square(vectors - query).sum(axis=1))
+def distances_to(query: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Euclidean distances to some rows, from differences so that close ones lose no precision."""
+    squares = np.empty(len(rows))
+    for start in range(0, len(rows), _VECTORS_PER_STEP):
+        step = slice(start, start + _VECTORS_PER_STEP)
+        differences = vectors.take(rows[step], axis=0)
+        differences -= query
+        squares[step] = np.square(differences, out=differences).sum(axis=1)
+    return np.sqrt(squares)
 
 
 def fit_family(sample: np.ndarray, k: int, settings: HashSettings) -> HashFamily:
     """The narrowest slots at which the sample's first vectors find enough of their neighbors."""
     queries, wanted, radii = sample[:_N_TRIAL_QUERIES], [], []
     for row, query in enumerate(queries):
-        distances = distances_to(query, sample)
+        distances = distances_to(query, sample, np.arange(len(sample)))
         nearest = distances.argsort(kind="stable")
         wanted.append(nearest[nearest != row][:k])
         radii.append(distances[wanted[-1]].max(initial=0))

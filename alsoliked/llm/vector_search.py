@@ -28,6 +28,8 @@ from alsoliked.validation import require_positive
 VALUES_PER_PART = 1 << 21
 _VALUES_PER_ENTRY = 32
 
+_MAX_TASKS = 100_000
+
 _NEIGHBORS = "query_id bigint, vec_id bigint, score double"
 
 
@@ -88,12 +90,13 @@ class _Search:
             part = F.pmod(F.hash("vec_id"), F.lit(n_own)).alias(own)
             every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
             spread = rows.select(part, every, "vec_id", "embedding").where(F.lit(n_blocks > 0))
-            return spread.repartition(max(n_shards * n_blocks, 1), "shard", "block")
+            numbered = spread.withColumn("cell", F.col("block") * n_shards + F.col("shard"))
+            return numbered.repartitionById(min(n_shards * max(n_blocks, 1), _MAX_TASKS), "cell")
 
         best = map_cogroups(
             cells(self.vectors, "shard", n_shards, "block", n_blocks),
             cells(queries, "block", n_blocks, "shard", n_shards),
-            ["shard", "block"],
+            ["cell"],
             partial(_search_shard, dimension=self._dimension, k=self._k, family=family),
             _NEIGHBORS,
         )
@@ -130,7 +133,7 @@ def _search_shard(
     for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block, dimension), strict=True):
         rows = tables.candidates(query) if tables else np.arange(len(ids))
         rows = rows[ids[rows] != query_id]
-        distances = distances_to(query, vectors[rows])
+        distances = distances_to(query, vectors, rows)
         if len(rows) > k:
             is_close = distances <= np.partition(distances, k - 1)[k - 1]
             rows, distances = rows[is_close], distances[is_close]
