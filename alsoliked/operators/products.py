@@ -149,35 +149,49 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
 def self_stripes(groups: SizedGroups, row_id: str, ascending: bool = False) -> Stripes:
     """``stripes`` of sides a and b of the same rows, which need no counting again.
 
-    A group that fits one tile is packed once and needs no join. With ``ascending``, most terms in
-    which b does not have the greater ``row_id`` are left out.
+    Both sides of a tile are packed after one shuffle, with no join. With ``ascending``, a row gets
+    only the partners with a greater ``row_id``.
     """
     key, columns = groups.key, [row_id, *groups.members.drop(groups.key, row_id).columns]
-    n_tasks = _task_count(groups.rows.sparkSession, groups.n_terms, PACKED_TERMS_PER_TASK)
-    fits = F.col("_size") <= TILE_SIZE
-    packing, partners = "collect_list({0})", "{0}"
+    n_blocks = f"ceil(_size / {TILE_SIZE})"
+    # A tile pairs a block with the one at some distance after it, or at distance 0 with itself.
+    step = F.expr(f"explode(sequence(1 - {n_blocks}, {n_blocks} - 1))")
+    copies = groups.rows.withColumn("_step", step).selectExpr(
+        key,
+        *columns,
+        "_step >= 0 AS _is_a",
+        f"pmod(hash({row_id}) + least(_step, 0), {n_blocks}) AS _block",
+        "abs(_step) AS _distance",
+    )
+
+    def packed(name: str, side: str) -> str:
+        if not ascending:
+            return f"collect_list(if({side}, {name}, NULL))"
+        return f"sort_array(collect_list(if({side}, struct({row_id} AS _id, {name}), NULL))).{name}"
+
+    lists = {f"{name}_a": packed(name, "_is_a") for name in columns}
+    for name in columns:
+        lists[f"{name}_b"] = f"if(_distance = 0, {lists[f'{name}_a']}, {packed(name, 'NOT _is_a')})"
+    partners = "{0}"
     if ascending:
-        packing = f"sort_array(collect_list(struct({row_id} AS _id, {{0}}))).{{0}}"
-        partners = "slice({0}, _position + 2, size({0}))"
+        places = f"array_compact(transform({packed('_is_a', 'true')}, (a, i) -> if(a, i, NULL)))"
+        lists["_n_lower"] = f"transform({places}, (i, n) -> if(_distance = 0, n + 1, i - n))"
+        partners = "slice({0}, get(_n_lower, _position) + 1, size({0}))"
+
+    tile = [key, "_block", "_distance"]
+    n_tasks = _task_count(copies.sparkSession, groups.n_terms, PACKED_TERMS_PER_TASK)
     rows = (
-        groups.rows.where(fits)
-        .repartition(n_tasks, key)
-        .groupBy(key)
-        .agg(*(F.expr(packing.format(name)).alias(name) for name in columns))
-        .selectExpr("*", f"posexplode({row_id}) AS (_position, {row_id}_a)")
+        copies.repartition(n_tasks, *tile)
+        .groupBy(*tile)
+        .agg(*(F.expr(expression).alias(name) for name, expression in lists.items()))
+        .selectExpr("*", f"posexplode({row_id}_a) AS (_position, _id)")
         .selectExpr(
             key,
-            f"{row_id}_a",
-            *(f"get({name}, _position) AS {name}_a" for name in columns[1:]),
-            *(f"{partners.format(name)} AS {name}_b" for name in columns),
+            f"_id AS {row_id}_a",
+            *(f"get({name}_a, _position) AS {name}_a" for name in columns[1:]),
+            *(f"{partners.format(f'{name}_b')} AS {name}_b" for name in columns),
         )
     )
-    if groups.largest_size > TILE_SIZE:
-        large = groups.rows.where(~fits).select(key, *columns, "_size", "_size")
-        left, right = ([f"{name}_{side}" for name in columns] for side in "ab")
-        sized = (large.toDF(key, *names, "_left", "_right") for names in (left, right))
-        sides = _tiled(*sized, key, left[0], right[0])
-        rows = rows.unionByName(_packed_join(*sides, [key, *left], right, groups.n_terms).rows)
     return Stripes(rows, groups.n_terms / 2 if ascending else groups.n_terms)
 
 

@@ -113,8 +113,7 @@ def test_terms_are_summed_and_ranked_without_being_shuffled(skewed):
     assert "rating#" not in training and "count_a" not in training
 
 
-def test_histories_are_shuffled_once_and_not_joined(skewed, everything_is_large, monkeypatch):
-    monkeypatch.setattr(products, "TILE_SIZE", 1024)
+def test_histories_are_shuffled_once_and_not_joined(skewed, everything_is_large):
     plan = executed_plan(nearest_neighbors(materialize(skewed), "cosine", 5))
     assert "Union" in plan and "Join" not in plan
     assert len(re.findall(r"- Exchange hashpartitioning\(user_id", plan)) == 1
@@ -127,9 +126,10 @@ def test_any_number_of_heavy_rows_is_spread(skewed, everything_is_large, monkeyp
     assert "LeftAnti" in executed_plan(neighbors) and tuples(neighbors) == expected
 
 
-def test_only_half_of_the_terms_travel_for_unordered_pairs(skewed):
+def test_only_half_of_the_terms_travel_for_unordered_pairs(skewed, everything_is_large):
     striped = products.self_stripes(CoRatings(skewed).histories, "item", ascending=True)
-    assert products.unpack(striped.rows).count() == item_pairs(skewed).count()
+    expected = item_pairs(skewed)
+    assert tuples(products.unpack(striped.rows), *expected.columns) == tuples(expected)
 
 
 @pytest.fixture
