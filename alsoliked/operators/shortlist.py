@@ -34,7 +34,9 @@ def shortlisted_pairs(
     """
     whole = math.ceil(math.log2(history.count()))
     lone = F.struct(*(F.lit(1.0).alias(name) for name in _PROFILE))
-    profiled = history.withColumn("profile", F.struct(*_PROFILE))
+    # A history carries only the totals that the measure reads.
+    known = (name if name in history.columns else lone[name].alias(name) for name in _PROFILE)
+    profiled = history.withColumn("profile", F.struct(*known))
     pull = _alone(measure, lone, F.col("profile"))
     ordered = _in_order_of_pull(profiled.withColumn("pull", pull))
 
