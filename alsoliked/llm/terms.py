@@ -1,5 +1,7 @@
 """Counting terms, and finding those that tell the documents with a label from the others."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,13 +10,19 @@ from pyspark.sql import functions as F
 
 from alsoliked.llm.batches import Columns, column, map_slices
 from alsoliked.llm.block_max import SparseVectors
-from alsoliked.llm.ragged import Ragged, ranges
-from alsoliked.llm.words import split_words
+from alsoliked.llm.ragged import Ragged, offsets_of, ranges
+from alsoliked.llm.words import Words, split_words
 from alsoliked.sources.scratch import materialize
 
+N_TOTALS = 2
+
 _NOT_A_TERM = r"[^\pL\pN\pM]+"
 _MAX_TERM_LENGTH = 100
 
+# A stem such as "idiot*" stands for all longer words that begin with it, in any language.
+_STEM_LENGTHS = range(4, 9)
+_STEM_MARK = "*"
+
 # A term must be so much likelier with the label, and so unlikely to be that by chance (a G
 # statistic for about one in ten thousand).
 _MIN_ODDS_RATIO = 4.0
@@ -25,29 +33,37 @@ _NOMINATIONS_PER_EXAMPLE = 2
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array, SparseVectors]:
     """The vocabulary, by default all terms, and how often each text has each, in that order.
 
-    Terms are runs of letters and digits, in lower case.
+    Terms are words, meaning runs of letters and digits in lower case, and their stems. Of a given
+    vocabulary, a word counts only for the first term that it matches.
     """
-    words = split_words(texts)
-    pieces = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), _NOT_A_TERM)
-    if vocabulary is None:
-        vocabulary = pc.unique(pieces.flatten())
-        vocabulary = vocabulary.filter(pc.not_equal(vocabulary, ""))
-    codes = pc.index_in(pieces.flatten(), vocabulary).fill_null(-1).to_numpy()
-    per_word = Ragged(codes, pieces.offsets.to_numpy()).where(codes >= 0)
-    telling = words.codes.where((per_word.lengths > 0)[words.codes.values])
-    per_text = per_word.take(telling.values).joined(telling.offsets)
+    return _counted(split_words(texts), vocabulary)
 
-    width = max(len(vocabulary), 1)
-    cells, counts = np.unique(per_text.owners * width + per_text.values, return_counts=True)
-    terms = Ragged(cells % width, np.searchsorted(cells, np.arange(len(texts) + 1) * width))
-    return vocabulary, SparseVectors(terms, counts)
+
+def count_with_totals(texts: pa.Array, vocabulary: pa.Array) -> SparseVectors:
+    """Each text's counts of the terms. If it has any, their sum and its number of words follow.
+
+    These two totals are numbered after the vocabulary, like further terms.
+    """
+    words = split_words(texts)
+    counts = _counted(words, vocabulary)[1]
+    terms, has_terms = counts.terms, counts.terms.lengths > 0
+    n_matches = np.bincount(terms.owners, counts.weights, len(texts))
+    totals = np.column_stack([n_matches, words.codes.lengths])[has_terms]
+    places = np.repeat(terms.offsets[1:][has_terms], N_TOTALS)
+    codes = np.tile(len(vocabulary) + np.arange(N_TOTALS), len(totals))
+    offsets = terms.offsets + N_TOTALS * offsets_of(has_terms)
+    return SparseVectors(
+        Ragged(np.insert(terms.values, places, codes), offsets),
+        np.insert(counts.weights, places, totals.ravel()),
+    )
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that mark the rows of ``text, label`` whose label is true, strongest first.
+    """The words, then the stems, that mark the rows of ``text, label`` whose label is true.
 
     Every such row nominates its strongest significant terms. Without that step, a labelled text
-    with many near copies would make all its rare words look telling.
+    with many near copies would make all its rare words look telling. A row turns to stems only if
+    it has too few such words: they pool the evidence of forms that are each too rare to show.
     """
     candidates = _significant_terms(examples, max_terms)
 
@@ -60,6 +76,34 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     return candidates.take(column(nominated.distinct().toArrow(), "term").sort())
 
 
+def _counted(words: Words, vocabulary: pa.Array | None) -> tuple[pa.Array, SparseVectors]:
+    pieces = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), _NOT_A_TERM)
+    forms = [pieces.flatten(), *_stems(pieces.flatten())]
+    if vocabulary is None:
+        vocabulary = pc.unique(pa.concat_arrays(forms))
+        vocabulary = vocabulary.filter(pc.not_equal(vocabulary, ""))
+        matches = [pc.index_in(form, vocabulary) for form in forms]
+    else:
+        matches = [pc.min_element_wise(*(pc.index_in(form, vocabulary) for form in forms))]
+    codes = np.column_stack([match.fill_null(-1).to_numpy() for match in matches]).ravel()
+    per_word = Ragged(codes, pieces.offsets.to_numpy() * len(matches)).where(codes >= 0)
+    telling = words.codes.where((per_word.lengths > 0)[words.codes.values])
+    per_text = per_word.take(telling.values).joined(telling.offsets)
+
+    width = max(len(vocabulary), 1)
+    cells, counts = np.unique(per_text.owners * width + per_text.values, return_counts=True)
+    terms = Ragged(cells % width, np.searchsorted(cells, np.arange(len(per_text) + 1) * width))
+    return vocabulary, SparseVectors(terms, counts)
+
+
+def _stems(words: pa.Array) -> Iterator[pa.Array]:
+    """For each length, the words' stems. A word that is no longer than that has a null."""
+    lengths = pc.utf8_length(words)
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, _STEM_MARK)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
+
+
 def _significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     def tally(batch: pa.RecordBatch) -> Columns:
         vocabulary, counts = count_terms(batch["text"], None)
@@ -82,10 +126,11 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         F.when(n > 0, n * F.log(n / (share * (n_with + n_without)))).otherwise(0)
         for n, share in ((n_with, chance), (n_without, 1 - chance))
     )
+    is_stem = F.col("term").endswith(_STEM_MARK)
     strongest = (
         tallies.where(n_with / chance >= _MIN_ODDS_RATIO * n_without / (1 - chance))
         .where((significance >= _MIN_SIGNIFICANCE) & (F.length("term") <= _MAX_TERM_LENGTH))
-        .orderBy(significance.desc(), "term")
+        .orderBy(is_stem, significance.desc(), F.length("term").desc(), "term")
         .limit(max_terms)
     )
     return column(strongest.toArrow(), "term")

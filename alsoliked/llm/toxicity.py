@@ -1,9 +1,11 @@
 """Scoring documents for toxicity by the votes of their nearest labelled examples.
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would follow a document's topic,
-so the vectors have only the terms that the labels show to matter (Yang and Pedersen, 1997). Each
-neighbor votes with its similarity, and a logistic curve turns the toxic share of the votes into a
-probability. The neighbors and the terms are returned as evidence.
+so the vectors have only the words and stems that the labels show to matter (Yang and Pedersen,
+1997). Two more entries, for all such terms together and for all words, tell a stray insult in a
+long text from a text full of them. Each neighbor votes with its similarity, and a logistic curve
+turns the toxic share of the votes into a probability. The neighbors and the terms are returned as
+evidence.
 """
 
 from dataclasses import dataclass, replace
@@ -19,7 +21,7 @@ from alsoliked.llm.block_max import BlockMaxIndex, SparseVectors
 from alsoliked.llm.documents import document_id, document_text, texts_of
 from alsoliked.llm.ragged import Ragged, offsets_of
 from alsoliked.llm.sampling import hash_sample
-from alsoliked.llm.terms import count_terms, telling_terms
+from alsoliked.llm.terms import N_TOTALS, count_with_totals, telling_terms
 from alsoliked.sources.scratch import materialize, scratch_scope
 from alsoliked.validation import require_positive
 
@@ -57,9 +59,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from rows of ``doc_id, toxic``; a term's rarity is counted over all documents.
 
-        At most ``max_examples`` labelled ids are used, chosen by hash, and the vectors have at most
-        ``max_terms`` terms. Labels that are null or have no document are ignored. Equal texts are
-        one example, which is toxic if any label says so. Without examples, every score is 0.
+        At most ``max_examples`` labelled ids are used, chosen by hash, and at most ``max_terms``
+        words and stems. Labels that are null or have no document are ignored. Equal texts are one
+        example, which is toxic if any label says so. Without examples, every score is 0.
         """
         require_positive(n_neighbors=n_neighbors, max_examples=max_examples, max_terms=max_terms)
         texts = texts_of(docs)
@@ -73,7 +75,7 @@ class ToxicityModel:
         order = np.flatnonzero(counts.terms.lengths)
         order = order[np.argsort(counts.terms.values[counts.terms.offsets[order]], kind="stable")]
         vectors = _tf_idf(counts.take(order), rarity)
-        index = BlockMaxIndex(vectors, len(vocabulary))
+        index = BlockMaxIndex(vectors, len(rarity))
         model = cls(vocabulary, rarity, index, ids[order], is_toxic[order], n_neighbors)
         if not len(ids):
             return model
@@ -103,17 +105,17 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> Columns:
         """The score, the terms and the neighbors of each text."""
-        counts = count_terms(texts, self.vocabulary)[1]
+        counts = count_with_totals(texts, self.vocabulary)
         similarities, rows = self.index.search(_tf_idf(counts, self.rarity), self.n_neighbors)
         found = similarities > 0
         neighbors = pa.StructArray.from_arrays(
             [self.example_ids[rows[found]], similarities[found], self.is_toxic[rows[found]]],
             ["example_id", "similarity", "toxic"],
         )
-        terms = self.vocabulary.take(counts.terms.values)
+        terms = counts.terms.where(counts.terms.values < len(self.vocabulary))
         return (
             _logistic(self.slope * self._toxic_shares(similarities, rows) + self.intercept),
-            pa.ListArray.from_arrays(counts.terms.offsets, terms),
+            pa.ListArray.from_arrays(terms.offsets, self.vocabulary.take(terms.values)),
             pa.ListArray.from_arrays(offsets_of(found.sum(axis=1)), neighbors),
         )
 
@@ -149,7 +151,7 @@ def _collected(
     """The ids, labels and term counts of one text per id, in the order of the texts' hashes."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        counts = count_terms(batch["text"], vocabulary)[1]
+        counts = count_with_totals(batch["text"], vocabulary)
         lists = counts.terms.to_arrow(), Ragged(counts.weights, counts.terms.offsets).to_arrow()
         return batch["text_hash"], batch["doc_id"], batch["label"], *lists
 
@@ -162,19 +164,23 @@ def _collected(
 
 
 def _rarity(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """Each term's smoothed inverse document frequency."""
+    """Each term's smoothed inverse document frequency. The last, any word at all, is not rare."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        return np.unique(count_terms(batch["text"], vocabulary)[1].terms.values, return_counts=True)
+        terms = count_with_totals(batch["text"], vocabulary).terms
+        return np.unique(terms.values, return_counts=True)
 
     partial = map_slices(texts.select("text"), tally, "term bigint, n bigint")
     found = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    n_documents = np.bincount(found["term"].to_numpy(), found["n"].to_numpy(), len(vocabulary))
-    return 1 + np.log((1 + texts.count()) / (1 + n_documents))
+    n_terms = len(vocabulary) + N_TOTALS
+    n_documents = np.bincount(found["term"].to_numpy(), found["n"].to_numpy(), n_terms)
+    n_documents[-1] = texts.count()
+    return 1 + np.log((1 + n_documents[-1]) / (1 + n_documents))
 
 
 def _tf_idf(counts: SparseVectors, rarity: np.ndarray) -> SparseVectors:
-    weights = (1 + np.log(counts.weights)) * rarity[counts.terms.values]
+    """With roots of the counts, a vector follows a text's proportions and not its length."""
+    weights = np.sqrt(counts.weights) * rarity[counts.terms.values]
     return SparseVectors(counts.terms, weights).normalized()
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from alsoliked.llm.block_max import BlockMaxIndex, SparseVectors
 from alsoliked.llm.ragged import Ragged
-from alsoliked.llm.terms import count_terms
+from alsoliked.llm.terms import count_terms, count_with_totals
 from alsoliked.llm.toxicity import ToxicityModel
 from tests.llm.corpora import AWKWARD_TEXTS, CLASHING_NAMES, documents, edited, prose
 from tests.support import frame, keyed, tuples
@@ -45,6 +45,32 @@ def test_terms_ignore_case_and_punctuation():
     assert counts.weights.tolist() == [2, 1, 1, 1]
 
 
+def test_a_word_counts_for_the_first_term_that_it_matches():
+    assert count_terms(pa.array(["Tölpel"]), None)[0].to_pylist() == ["tölpel", "tölp*", "tölpe*"]
+    vocabulary = pa.array(["dolts", "dolt*"])
+    counts = count_terms(pa.array(["dolts doltish DOLTHOOD dolt"]), vocabulary)[1]
+    assert counts.terms[0].tolist() == [0, 1] and counts.weights.tolist() == [1, 2]
+
+
+def test_totals_follow_the_counts_of_texts_that_have_terms():
+    texts = pa.array(["fine", "snarl you dolt, dolt", "", "a snarl"])
+    counts = count_with_totals(texts, pa.array(["dolt", "snarl"]))
+    assert [row.tolist() for row in counts.terms] == [[], [0, 1, 2, 3], [], [1, 2, 3]]
+    assert counts.weights.tolist() == [2, 1, 3, 4, 1, 1, 2]
+
+
+def test_rare_forms_pool_their_evidence_and_labels_can_excuse_a_stray_one(spark):
+    def text(n):
+        n_insults, n_others = {0: (4, 60), 1: (1, 600)}.get(n % 20, (0, 60))
+        return " ".join([prose(n, n_others, 100), *(f"dolt{n}x{k}" for k in range(n_insults))])
+
+    docs = documents(spark, [(n, text(n)) for n in range(1000)])
+    labels = frame(spark, [(n, int(n % 20 == 0)) for n in range(800)], LABEL_SCHEMA)
+    scores = ToxicityModel.fit(docs, labels).score(docs.where("doc_id >= 800"))
+    flagged = keyed(scores.where("score >= 0.5"), "doc_id", "terms")
+    assert flagged == {n: ["dolt*"] for n in range(800, 1000, 20)}
+
+
 def test_the_index_is_exact_and_skips_most_blocks(monkeypatch):
     chance = np.random.default_rng(0)
     dense = chance.integers(1, 3, (4100, 30)) * (chance.random((4100, 30)) < 0.03)
@@ -80,7 +106,8 @@ def test_rarity_counts_unlabelled_documents_too(model):
 
 
 def test_evidence_names_the_terms_and_the_nearest_examples(spark, model):
-    (row,) = model.score(documents(spark, [(1, "you Blight, you wretch")])).collect()
+    as_long_as_an_example = f"{prose('other', 58, 800)} you Blight, you wretch"
+    (row,) = model.score(documents(spark, [(1, as_long_as_an_example)])).collect()
     nearest = row.neighbors[0]
     assert sorted(row.terms) == ["blight", "wretch"] and len(row.neighbors) == 15
     assert nearest.toxic and nearest.similarity == 1
