@@ -78,7 +78,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
 def _counted(words: Words, vocabulary: pa.Array | None) -> tuple[pa.Array, SparseVectors]:
     pieces = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), _NOT_A_TERM)
-    forms = [pieces.flatten(), *_stems(pieces.flatten())]
+    forms = [pieces.flatten(), *_stems(pieces.flatten(), vocabulary)]
     if vocabulary is None:
         vocabulary = pc.unique(pa.concat_arrays(forms))
         vocabulary = vocabulary.filter(pc.not_equal(vocabulary, ""))
@@ -96,10 +96,13 @@ def _counted(words: Words, vocabulary: pa.Array | None) -> tuple[pa.Array, Spars
     return vocabulary, SparseVectors(terms, counts)
 
 
-def _stems(words: pa.Array) -> Iterator[pa.Array]:
-    """For each length, the words' stems. A word that is no longer than that has a null."""
-    lengths = pc.utf8_length(words)
-    for length in _STEM_LENGTHS:
+def _stems(words: pa.Array, vocabulary: pa.Array | None) -> Iterator[pa.Array]:
+    """For each length that can match, the words' stems. A word that is no longer has a null."""
+    wanted, lengths = _STEM_LENGTHS, pc.utf8_length(words)
+    if vocabulary is not None:
+        known = vocabulary.filter(pc.ends_with(vocabulary, _STEM_MARK))
+        wanted = {len(stem) - 1 for stem in known.to_pylist()}
+    for length in wanted:
         stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, _STEM_MARK)
         yield pc.if_else(pc.greater(lengths, length), stems, None)
 
