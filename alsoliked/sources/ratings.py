@@ -18,6 +18,10 @@ INVALID_LINES = "invalid_lines"
 # The value of a preference that was expressed without one.
 IMPLICIT_RATING = 1.0
 
+_USUAL_SEPARATORS = set(",;|\t")
+# Up to 18 digits always fit 64 bits.
+_DIGITS = "[0-9]{1,18}+"
+
 
 class InvalidLineError(ValueError):
     """A line is invalid and there is no quarantine to put it in."""
@@ -87,9 +91,13 @@ def valid_ratings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == VALID).select("user_id", "item_id", "rating")
 
 
-def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """Every other line, as ``(file_name, line, reason)``."""
-    rejected = parsed.where(F.col("status") != VALID)
+def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Every line that is not valid, as ``(file_name, line, reason)``.
+
+    One pattern clears nearly all lines of a sound file, and only the others are parsed.
+    """
+    doubtful = lines.where(~_is_plainly_valid(layout))
+    rejected = parse_lines(doubtful, layout).where(F.col("status") != VALID)
     return rejected.select("file_name", "line", F.col("status").alias("reason"))
 
 
@@ -112,9 +120,21 @@ def read_ratings(
     quarantine_table: str = INVALID_LINES,
 ) -> DataFrame:
     """One ``(user_id, item_id, rating)`` row per valid line. Strict unless given a quarantine."""
-    parsed = parse_lines(read_lines(spark, path), layout)
-    set_aside(invalid_lines(parsed), quarantine, quarantine_table)
-    return valid_ratings(parsed)
+    lines = read_lines(spark, path)
+    set_aside(invalid_lines(lines, layout), quarantine, quarantine_table)
+    return valid_ratings(parse_lines(lines, layout))
+
+
+def _is_plainly_valid(layout: Layout) -> Column:
+    """True for lines of the commonest valid shape, and never for an invalid one."""
+    if not set(layout.separators) <= _USUAL_SEPARATORS or layout.padding.strip():
+        return F.lit(False)
+    gap = f"[{literal_pattern(''.join(layout.separators))}]"
+    end = r"\r?\z" if layout.crlf else r"\z"
+    key = _DIGITS if layout.integer_ids else r"[\w.:@-]++"
+    rating = rf"{gap}{_DIGITS}(?:\.{_DIGITS})?+(?:{gap}|{end})"
+    rest = {"required": rating, "optional": f"{end}|{rating}", "ignored": f"{end}|{gap}"}
+    return F.col("line").rlike(rf"\A{key}{gap}{key}(?:{rest[layout.rating]})")
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

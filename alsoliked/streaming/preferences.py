@@ -42,9 +42,9 @@ def ingested_preferences(tables: Snapshot) -> DataFrame:
 
 
 def _ingest(tables: Transaction, scanned: DataFrame, layout: Layout) -> None:
-    parsed = parse_lines(whole_lines(scanned), layout)
-    tables.append(INVALID_LINES, invalid_lines(parsed))
-    arrived = counted_ratings(valid_ratings(parsed))
+    lines = whole_lines(scanned)
+    tables.append(INVALID_LINES, invalid_lines(lines, layout))
+    arrived = counted_ratings(valid_ratings(parse_lines(lines, layout)))
     if PREFERENCE_TABLE in tables:
         arrived = materialize(arrived)
         earlier = tables.pick(PREFERENCE_TABLE, arrived.select(*PAIR))

@@ -3,6 +3,8 @@
 import gzip
 import math
 import re
+from dataclasses import replace
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -18,6 +20,8 @@ from alsoliked.sources.ratings import (
     PIPE,
     PREFERENCES,
     InvalidLineError,
+    Layout,
+    invalid_lines,
     parse_lines,
     valid_ratings,
 )
@@ -70,6 +74,27 @@ def test_preferences_may_lack_a_value_and_boolean_data_ignores_it(spark):
     assert keyed(boolean, "item_id", "rating") == {10: 1, 20: 1, 30: 1, 40: 1}
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        CSV,
+        PIPE,
+        PREFERENCES,
+        PREFERENCES.without_ratings(),
+        replace(PREFERENCES, crlf=True),
+        Layout((",", ".")),
+        Layout(padding="1"),
+    ],
+)
+def test_skipping_plainly_valid_lines_hides_no_invalid_one(spark, layout):
+    fields = ["", " ", "1", "2.5", "1.2.3", "x", "9" * 19, "9" * 400, "1\r", "\ufeff1"]
+    texts = [gap.join(x) for gap in ",\t|" for n in (2, 3) for x in product(fields, repeat=n)]
+    everything = parsed(spark, [*texts, "1,1,1,x", "1,1,x,1"], layout)
+    expected = tuples(everything.where("status != 'valid'"), "line", "status")
+    found = invalid_lines(everything.select("file_name", "line"), layout)
+    assert tuples(found, "line", "reason") == expected
+
+
 def test_string_ids_are_verbatim(spark):
     lines = ["a |01| 3 ", "userId|x,y|4", "|b|3", "a||3"]
     ratings = valid_ratings(parsed(spark, lines, PIPE))
