@@ -234,6 +234,13 @@ def self_stripes(groups: SizedGroups, row_id: str, ascending: bool = False) -> S
     return Stripes(spread(tiles), n_terms, tiles, spread)
 
 
+def stripe_load(left: DataFrame, right: DataFrame, on: str, row: str) -> DataFrame:
+    """A ``load`` for the stripes of a join: each left ``row`` once per full block that it meets."""
+    large = group_sizes(right, on, "_size").where(f"_size >= {TILE_SIZE}")
+    copies = f"explode(array_repeat({row}, int(_size div {TILE_SIZE}))) AS {row}"
+    return lookup(left, materialize(large), on).selectExpr(copies)
+
+
 def as_side(rows: DataFrame, key: str, side: str) -> DataFrame:
     """Append ``_<side>`` to the name of every column but the join key."""
     return rows.toDF(*(name if name == key else f"{name}_{side}" for name in rows.columns))

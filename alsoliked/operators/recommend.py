@@ -7,16 +7,18 @@ from alsoliked.functions.numeric import best_first
 from alsoliked.functions.scores import ScoreRule, weighted_mean
 from alsoliked.operators.groups import keep_listed, top_per_group, union_all
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import Reducer, Stripes, reduce_rows, stripes
+from alsoliked.operators.products import Reducer, Stripes, reduce_rows, stripe_load, stripes
 from alsoliked.operators.sampling import strongest_preferences
 from alsoliked.operators.similarity import EDGE
 from alsoliked.rules import NO_RULES, Rules
 from alsoliked.sources.scratch import materialize
 from alsoliked.validation import require_positive
 
-# What a term says about its candidate. The highest mark wins.
+# What a term says about its candidate. The highest mark wins, and a term without one nominates.
 _NOMINATED, _ALLOWED, _BLOCKED = range(3)
 
+_NAN = "double('NaN')"
+
 
 def nominations(
     history: DataFrame,
@@ -33,10 +35,7 @@ def nominations(
         nominators = strongest_preferences(nominators, max_preferences)
     if nominators is not history:
         nominators = materialize(nominators)
-    edges = neighbors.select(*EDGE, "similarity").where("similarity IS NOT NULL")
-    if rules.items is not None:
-        edges = keep_listed(edges, rules.items.selectExpr("item_id AS neighbor_id"), "neighbor_id")
-    rated = nominators.select(*PAIR, "rating")
+    rated, edges = nominators.select(*PAIR, "rating"), _edges_to(rules.items, neighbors)
     return stripes(rated, edges, "item_id", "user_id", "neighbor_id").drop("item_id")
 
 
@@ -59,20 +58,15 @@ def score_nominations(
     seen = _marks(_of_served_users(history, rules), _BLOCKED)
     ruled = ((rules.denied, _BLOCKED), (rules.allowed, _ALLOWED))
     listed = [_marks(pairs, mark) for pairs, mark in ruled if pairs is not None]
-    rows = nominated.rows.withColumn("_mark", F.lit(_NOMINATED))
     for marks in [seen, *listed] if exclude_seen else listed:
-        rows = rows.unionByName(marks, allowMissingColumns=True)
-    sums = (score().alias("score"), F.expr("count(similarity) AS evidence"))
+        nominated = nominated.union(Stripes(marks, 0))
     wanted = _NOMINATED if rules.allowed is None else _ALLOWED
 
     def scored(terms: DataFrame) -> DataFrame:
-        candidates = terms.groupBy("user_id", F.expr("neighbor_id AS item_id"))
-        marked = candidates.agg(*sums, F.expr("max(_mark) AS _mark"))
-        eligible = marked.where(f"_mark = {wanted} AND evidence >= {min_evidence}")
-        return finish(eligible.drop("_mark"))
+        return finish(_scores(terms, score, wanted, min_evidence))
 
     load = union_all([seen, *listed])
-    return reduce_rows(Stripes(rows, nominated.n_terms), "user_id", load, scored)
+    return reduce_rows(nominated, "user_id", load, scored)
 
 
 def recommend(
@@ -111,11 +105,27 @@ def top_items(scores: DataFrame, n: int) -> DataFrame:
 def likely_audience(
     history: DataFrame, neighbors: DataFrame, items: DataFrame, n: int, score: ScoreRule
 ) -> DataFrame:
-    """For each listed item, the ``n`` users who lack it and score it highest."""
-    nominated = nominations(history, neighbors, Rules(items=items))
-    scores = score_nominations(nominated, history, score=score)
-    best = top_per_group(scores, "item_id", [best_first("score"), "user_id"], n)
-    return best.select("item_id", "user_id", "rank", "score", "evidence")
+    """For each listed item, the ``n`` users who lack it and score it highest.
+
+    The terms meet by candidate item, so the task that sums its scores also drops all but the best.
+    """
+    edges, rated = materialize(_edges_to(items, neighbors)), history.select(*PAIR, "rating")
+    # Stripes hold no nulls, so NaN stands for a missing rating.
+    audiences = rated.dropna(subset=PAIR).withColumn("rating", F.expr(f"nvl(rating, {_NAN})"))
+    nominated = stripes(edges, audiences, "item_id", "neighbor_id", "user_id").drop("item_id")
+    owners = materialize(keep_listed(audiences.select(*PAIR), items, "item_id"))
+    seen = owners.selectExpr(
+        "item_id AS neighbor_id", "array(user_id) AS user_id", f"{_BLOCKED} AS _mark"
+    )
+
+    def best_users(terms: DataFrame) -> DataFrame:
+        scores = _scores(terms.withColumn("rating", F.expr(f"nullif(rating, {_NAN})")), score)
+        best = top_per_group(scores, "item_id", [best_first("score"), "user_id"], n)
+        return best.select("item_id", "user_id", "rank", "score", "evidence")
+
+    load = stripe_load(edges, audiences, "item_id", "neighbor_id").union(owners.select("item_id"))
+    terms = nominated.union(Stripes(seen, owners.count()))
+    return reduce_rows(terms, "neighbor_id", load, best_users, keeps_little=True)
 
 
 def recommendation_lists(recommendations: DataFrame) -> DataFrame:
@@ -124,6 +134,25 @@ def recommendation_lists(recommendations: DataFrame) -> DataFrame:
     return recommendations.groupBy("user_id").agg(entries.alias("items"))
 
 
+def _edges_to(items: DataFrame | None, neighbors: DataFrame) -> DataFrame:
+    edges = neighbors.select(*EDGE, "similarity").where("similarity IS NOT NULL")
+    if items is None:
+        return edges
+    return keep_listed(edges, items.selectExpr("item_id AS neighbor_id"), "neighbor_id")
+
+
+def _scores(
+    terms: DataFrame, score: ScoreRule, wanted: int = _NOMINATED, min_evidence: int = 1
+) -> DataFrame:
+    highest = "max(_mark)" if "_mark" in terms.columns else "NULL"
+    marked = terms.groupBy("user_id", F.expr("neighbor_id AS item_id")).agg(
+        score().alias("score"),
+        F.expr("count(similarity) AS evidence"),
+        F.expr(f"coalesce({highest}, {_NOMINATED}) AS _mark"),
+    )
+    return marked.where(f"_mark = {wanted} AND evidence >= {min_evidence}").drop("_mark")
+
+
 def _of_served_users(rows: DataFrame, rules: Rules) -> DataFrame:
     users = rules.users if rules.allowed is None else rules.allowed
     return rows if users is None else keep_listed(rows, users, "user_id")

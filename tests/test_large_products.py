@@ -5,11 +5,13 @@ from urllib.parse import urlparse
 
 import pytest
 
+from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators import products
+from alsoliked.operators.recommend import likely_audience
 from alsoliked.operators.similarity import nearest_neighbors
 from alsoliked.plans import experiments
 from alsoliked.sources.scratch import application_folder, materialize, materialize_parts
-from tests.support import assert_same_table
+from tests.support import assert_same_table, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +19,11 @@ def ratings(skewed):
     return materialize(skewed)
 
 
+@pytest.fixture(scope="module")
+def neighbors(ratings):
+    return materialize(nearest_neighbors(ratings, "tanimoto", 5))
+
+
 @pytest.fixture
 def assert_sliced(monkeypatch, planned_terms):
     """Compare a step in one piece and with room for only half of its largest product."""
@@ -44,3 +51,12 @@ def test_a_finished_fold_leaves_only_its_result(spark, ratings):
     before = set(folder.iterdir())
     assert experiments.cross_validate(ratings, "cosine", 5, n_folds=2).count() == 2
     assert len(set(folder.iterdir()) - before) == 1 + 2
+
+
+def test_audiences_are_cut_where_they_are_summed(ratings, neighbors):
+    plan = executed_plan(likely_audience(ratings, neighbors, ratings, 3, weighted_mean))
+    assert "Exchange" not in plan[: plan.index("Generate posexplode")]
+
+
+def test_audiences_are_found_in_slices(ratings, neighbors, everything_is_large, assert_sliced):
+    assert_sliced(lambda: likely_audience(ratings, neighbors, ratings, 3, weighted_mean))
