@@ -7,7 +7,7 @@ import pytest
 
 from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators import products
-from alsoliked.operators.recommend import likely_audience
+from alsoliked.operators.recommend import likely_audience, recommend
 from alsoliked.operators.similarity import nearest_neighbors
 from alsoliked.plans import experiments
 from alsoliked.sources.scratch import application_folder, materialize, materialize_parts
@@ -60,3 +60,7 @@ def test_audiences_are_cut_where_they_are_summed(ratings, neighbors):
 
 def test_audiences_are_found_in_slices(ratings, neighbors, everything_is_large, assert_sliced):
     assert_sliced(lambda: likely_audience(ratings, neighbors, ratings, 3, weighted_mean))
+
+
+def test_users_are_scored_in_slices(ratings, neighbors, everything_is_large, assert_sliced):
+    assert_sliced(lambda: recommend(ratings, neighbors, 3))
