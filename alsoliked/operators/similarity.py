@@ -122,7 +122,7 @@ def neighbor_variants(
         edges = statistics.withColumn("n_users", n_users).select(*ITEM_PAIR, "support", stacked)
         return prune_edges(_as_edges(edges.dropna()), n_neighbors, ["variant"])
 
-    return co_ratings.rows(pruned)
+    return co_ratings.rows(pruned, keeps_little=True)
 
 
 def filter_similarities(

@@ -8,7 +8,7 @@ import pytest
 from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators import products
 from alsoliked.operators.recommend import likely_audience, recommend
-from alsoliked.operators.similarity import nearest_neighbors
+from alsoliked.operators.similarity import nearest_neighbors, neighbor_variants
 from alsoliked.plans import experiments
 from alsoliked.sources.scratch import application_folder, materialize, materialize_parts
 from tests.support import assert_same_table, executed_plan
@@ -64,3 +64,7 @@ def test_audiences_are_found_in_slices(ratings, neighbors, everything_is_large,
 
 def test_users_are_scored_in_slices(ratings, neighbors, everything_is_large, assert_sliced):
     assert_sliced(lambda: recommend(ratings, neighbors, 3))
+
+
+def test_several_measures_share_their_slices(ratings, assert_sliced):
+    assert_sliced(lambda: neighbor_variants(ratings, [("tanimoto", 1), ("cosine", 2)], 5))
