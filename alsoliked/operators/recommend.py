@@ -55,7 +55,8 @@ def score_nominations(
     afterwards would shuffle every candidate once more.
     """
     require_positive(min_evidence=min_evidence)
-    seen = _marks(_of_served_users(history, rules), _BLOCKED)
+    served = _of_served_users(history, rules)
+    seen = _marks(history if served is history else materialize(served.select(*PAIR)), _BLOCKED)
     ruled = ((rules.denied, _BLOCKED), (rules.allowed, _ALLOWED))
     listed = [_marks(pairs, mark) for pairs, mark in ruled if pairs is not None]
     for marks in [seen, *listed] if exclude_seen else listed:

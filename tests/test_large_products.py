@@ -10,6 +10,7 @@ from alsoliked.operators import products
 from alsoliked.operators.recommend import likely_audience, recommend
 from alsoliked.operators.similarity import nearest_neighbors, neighbor_variants
 from alsoliked.plans import experiments
+from alsoliked.rules import Rules
 from alsoliked.sources.scratch import application_folder, materialize, materialize_parts
 from tests.support import assert_same_table, executed_plan
 
@@ -68,3 +69,8 @@ def test_users_are_scored_in_slices(ratings, neighbors, everything_is_large, ass
 
 def test_several_measures_share_their_slices(ratings, assert_sliced):
     assert_sliced(lambda: neighbor_variants(ratings, [("tanimoto", 1), ("cosine", 2)], 5))
+
+
+def test_listed_users_are_scored_in_slices(ratings, neighbors, assert_sliced):
+    rules = Rules(users=ratings.where("user_id % 2 = 0"))
+    assert_sliced(lambda: recommend(ratings, neighbors, 3, rules=rules))
