@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from alsoliked.operators.pairs import count_users
-from alsoliked.operators.products import Stripes
+from alsoliked.operators.products import Stripes, spread_tiles
 from alsoliked.operators.recommend import (
     nominations,
     recommendation_lists,
@@ -43,7 +43,8 @@ class AllUsersJob:
     """From preferences to a ranked list for every user.
 
     The phases save these tables: *prepare* ``ratings`` and the property ``n_users``, *similarity*
-    ``neighbors``, *multiply* ``nominations``, and *recommend* ``recommendations``.
+    ``neighbors``, *multiply* ``nominations``, and *recommend* ``recommendations``. A row of
+    ``nominations`` holds an item's neighbors once, next to a block of the users who rated it.
 
     Attributes:
         options: How to train and score.
@@ -127,7 +128,7 @@ class AllUsersJob:
                 tables.replace("neighbors", neighbors)
             case "multiply" if self.work is not None:
                 nominated = self._nominations(tables, rules)
-                tables.replace("nominations", nominated.rows)
+                tables.replace("nominations", nominated.tiles)
                 tables.properties["n_nominations"] = nominated.n_terms
             case "recommend":
                 recommendations = score_nominations(
@@ -155,7 +156,8 @@ class AllUsersJob:
 
     def _nominations(self, tables: Snapshot, rules: Rules) -> Stripes:
         if "nominations" in tables:
-            return Stripes(tables.read("nominations"), tables.properties["n_nominations"])
+            rows = spread_tiles(tables.read("nominations")).drop("item_id")
+            return Stripes(rows, tables.properties["n_nominations"])
         ratings, neighbors = tables.read("ratings"), tables.read("neighbors")
         return nominations(ratings, neighbors, rules, self.options.max_preferences)
 

@@ -93,3 +93,9 @@ def test_a_saved_model_scores_newcomers_and_stays_unchanged(spark, example, stor
     lists = model.recommend_to_newcomers(frame(spark, [(1, 50, 1.0), (7, 50, 1.0)]))
     assert tuples(lists) == [(7, 20, 1, 2.0, 1)]
     assert model.settings["measure"] == "cooccurrence" and store.version() == 1
+
+
+def test_saved_nominations_hold_each_neighbor_list_once(spark, example, tmp_path):
+    tables = AllUsersJob(COUNTING, example, work=str(tmp_path)).run(spark, last="multiply")
+    saved = tables.read("nominations").selectExpr("explode(neighbor_id)")
+    assert tuples(saved) == tuples(tables.read("neighbors"), "neighbor_id")
