@@ -7,6 +7,7 @@ import pytest
 
 from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators import products
+from alsoliked.operators.metrics import exposure
 from alsoliked.operators.recommend import likely_audience, recommend
 from alsoliked.operators.similarity import nearest_neighbors, neighbor_variants
 from alsoliked.plans import experiments
@@ -74,3 +75,7 @@ def test_several_measures_share_their_slices(ratings, assert_sliced):
 def test_listed_users_are_scored_in_slices(ratings, neighbors, assert_sliced):
     rules = Rules(users=ratings.where("user_id % 2 = 0"))
     assert_sliced(lambda: recommend(ratings, neighbors, 3, rules=rules))
+
+
+def test_exposure_counts_the_lists_of_every_slice(ratings, neighbors, assert_sliced):
+    assert_sliced(lambda: exposure(recommend(ratings, neighbors, 3), ratings))
