@@ -7,7 +7,7 @@ import pytest
 
 from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators import products
-from alsoliked.operators.metrics import exposure
+from alsoliked.operators.metrics import exposure, list_variety
 from alsoliked.operators.recommend import likely_audience, recommend
 from alsoliked.operators.similarity import nearest_neighbors, neighbor_variants
 from alsoliked.plans import experiments
@@ -79,3 +79,7 @@ def test_listed_users_are_scored_in_slices(ratings, neighbors, assert_sliced):
 
 def test_exposure_counts_the_lists_of_every_slice(ratings, neighbors, assert_sliced):
     assert_sliced(lambda: exposure(recommend(ratings, neighbors, 3), ratings))
+
+
+def test_the_overlaps_of_listed_items_are_counted_in_slices(ratings, assert_sliced):
+    assert_sliced(lambda: list_variety(ratings.where("item_id < 25"), ratings))
