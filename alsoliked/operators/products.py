@@ -53,6 +53,9 @@ MIN_TERMS_PER_TASK = 100_000
 SUMMED_TERMS_PER_TASK = 2_000_000
 PACKED_TERMS_PER_TASK = 10_000_000
 
+# The rows that one task sorts for a join, however few of them find a partner.
+JOINED_ROWS_PER_TASK = 2_000_000
+
 # The terms whose shuffle files lie on disk together, at 5 to 15 bytes each.
 TERMS_PER_SLICE = 300_000_000
 
@@ -164,8 +167,9 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     """
     sides = left.selectExpr(on, "1 AS _left", "0 AS _right").union(right.selectExpr(on, "0", "1"))
     sizes = sides.groupBy(on).sum("_left", "_right").toDF(on, "_left", "_right")
-    n_terms, largest_group, n_left_keys, matched_share = sizes.selectExpr(
+    n_terms, n_rows, largest_group, n_left_keys, matched_share = sizes.selectExpr(
         "zeroifnull(sum(double(_left) * _right))",
+        "zeroifnull(sum(_left + _right))",
         "zeroifnull(max(greatest(_left, _right)))",
         "count_if(_left > 0)",
         "coalesce(try_divide(sum(if(_left > 0, _right, 0)), sum(_right)), 1)",
@@ -179,7 +183,7 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
         large = sizes.where(f"greatest(_left, _right) > {TILE_SIZE}")
         sized = (lookup(side, large, on, "left") for side in (left, right))
         sides = _tiled(*sized, on, left_id, right_id)
-    return _packed_join(*sides, left.columns, packed, n_terms)
+    return _packed_join(*sides, left.columns, packed, n_terms, n_rows)
 
 
 def self_stripes(groups: SizedGroups, row_id: str, ascending: bool = False) -> Stripes:
@@ -344,9 +348,11 @@ def _packed_join(
     plain: list[str],
     packed: list[str],
     n_terms: float,
+    n_rows: int,
 ) -> Stripes:
     """Give the ``plain`` columns of each left row the ``packed`` columns of its tile."""
     n_tasks = _task_count(left.sparkSession, n_terms, PACKED_TERMS_PER_TASK)
+    n_tasks = max(n_tasks, math.ceil(n_rows / JOINED_ROWS_PER_TASK))
     # One list per column lets Spark prune unused ones. They line up because no value is null.
     lists = (F.expr(f"collect_list({name}) AS {name}") for name in packed)
     # If Spark saw that a tile has one block, it would take the terms to be as few as the input

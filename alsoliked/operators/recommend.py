@@ -60,7 +60,7 @@ def score_nominations(
     ruled = ((rules.denied, _BLOCKED), (rules.allowed, _ALLOWED))
     listed = [_marks(pairs, mark) for pairs, mark in ruled if pairs is not None]
     for marks in [seen, *listed] if exclude_seen else listed:
-        nominated = nominated.union(Stripes(marks, 0))
+        nominated = nominated.union(Stripes(marks, marks.count()))
     wanted = _NOMINATED if rules.allowed is None else _ALLOWED
 
     def scored(terms: DataFrame) -> DataFrame:

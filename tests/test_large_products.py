@@ -1,5 +1,6 @@
 """Large products keep only a slice of their terms on disk at a time, with the same results."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,7 +14,7 @@ from alsoliked.operators.similarity import nearest_neighbors, neighbor_variants
 from alsoliked.plans import experiments
 from alsoliked.rules import Rules
 from alsoliked.sources.scratch import application_folder, materialize, materialize_parts
-from tests.support import assert_same_table, executed_plan
+from tests.support import assert_same_table, executed_plan, frame
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,13 @@ def test_exposure_counts_the_lists_of_every_slice(ratings, neighbors, assert_sli
 
 def test_the_overlaps_of_listed_items_are_counted_in_slices(ratings, assert_sliced):
     assert_sliced(lambda: list_variety(ratings.where("item_id < 25"), ratings))
+
+
+def test_many_ratings_are_spread_even_if_the_model_is_tiny(spark, monkeypatch):
+    for limit in ("MIN_TERMS_PER_TASK", "SUMMED_TERMS_PER_TASK", "JOINED_ROWS_PER_TASK"):
+        monkeypatch.setattr(products, limit, 100)
+    history = materialize(frame(spark, [(user, user, 3.0) for user in range(1000)]))
+    model = frame(spark, [(1, 2, 0.5)], "item_id bigint, neighbor_id bigint, similarity double")
+    plan = executed_plan(recommend(history, materialize(model)))
+    task_counts = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert min(map(int, task_counts)) >= 10
