@@ -4,12 +4,14 @@ Their state is written to shared storage as they go, which keeps plans short and
 its executors.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alsoliked.joins import as_join_side
-from alsoliked.operators.groups import group_sizes, lookup, shuffle_partitions
+from alsoliked.operators.groups import group_sizes, lookup
 from alsoliked.operators.prepare import PAIR
+from alsoliked.operators.products import Reducer
+from alsoliked.operators.recommend import nominations, score_nominations
 from alsoliked.operators.similarity import EDGE
 from alsoliked.sources.scratch import RollingTable, materialize
 from alsoliked.validation import require_positive
@@ -104,28 +106,40 @@ def centrality(
     return values
 
 
-def random_walk_scores(history: DataFrame, neighbors: DataFrame, n_steps: int = 3) -> DataFrame:
-    """Per user and unseen item, the expected visits of a walk from a random item of the user."""
+def random_walk_scores(
+    history: DataFrame, neighbors: DataFrame, n_steps: int = 3, finish: Reducer | None = None
+) -> DataFrame:
+    """Per user and unseen item, the expected visits of a walk from a random item of the user.
+
+    After its first step a walk no longer depends on the user, so the rest is worked out once per
+    item. ``finish`` may cut each user's scores down in the task that sums them.
+    """
     require_positive(n_steps=n_steps)
-    exits = materialize(
-        transitions(neighbors)
-        .groupBy("item_id")
-        .agg(F.collect_list(F.struct("neighbor_id", "probability")).alias("exits"))
-    )
+    exits = materialize(transitions(neighbors).withColumnRenamed("probability", "similarity"))
+
+    def visits(walkers: DataFrame, paths: DataFrame, **options) -> DataFrame:
+        nominated = nominations(walkers.withColumnRenamed("score", "rating"), paths)
+        scores = score_nominations(nominated, score=_expected_visits, **options)
+        return scores.drop("evidence")
+
+    def step(walkers: DataFrame) -> DataFrame:
+        return visits(walkers, exits, history=walkers, exclude_seen=False)
+
     sized = lookup(history, group_sizes(history, "user_id", "size"), "user_id")
     start = materialize(sized.select(*PAIR, (1 / F.col("size")).alias("score")))
+    arrived = materialize(step(start))
 
-    # Setting off a new walk before every step sums all path lengths in one table.
-    walkers, n_tasks = start, shuffle_partitions(start.sparkSession)
-    for _ in range(n_steps):
-        with_exits = lookup(walkers.repartition(n_tasks, *PAIR), exits, "item_id")
-        visits = (
-            with_exits.select("user_id", "score", F.inline("exits"))
-            .groupBy("user_id", F.col("neighbor_id").alias("item_id"))
-            .agg(F.sum(F.col("score") * F.col("probability")).alias("score"))
-        )
-        walkers = start.unionByName(visits)
-    return visits.join(start, PAIR, "left_anti")
+    # Each item reached walks on like a user. Setting off anew before every step sums all lengths.
+    origins = arrived.select("item_id").distinct()
+    onward = stay = materialize(origins.selectExpr("item_id AS user_id", "item_id", "1D AS score"))
+    rounds = RollingTable()
+    for _ in range(n_steps - 1):
+        onward = rounds.store(stay.unionByName(step(onward)))
+    return visits(arrived, onward.toDF(*EDGE, "similarity"), history=start, finish=finish)
+
+
+def _expected_visits() -> Column:
+    return F.sum(F.col("rating") * F.col("similarity"))
 
 
 def _arcs(ratings: DataFrame) -> DataFrame:

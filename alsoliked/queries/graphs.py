@@ -42,4 +42,4 @@ def random_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     preferences = inputs.preferences(spark, data_dir)
     neighbors = nearest_neighbors(preferences, "tanimoto", N_NEIGHBORS)
     history = keep_listed(preferences, read_table(spark, data_dir, "target_users"), "user_id")
-    return top_items(graph.random_walk_scores(history, neighbors), 10)
+    return graph.random_walk_scores(history, neighbors, finish=lambda scores: top_items(scores, 10))

@@ -8,8 +8,9 @@ import pytest
 
 from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators import products
+from alsoliked.operators.graph import random_walk_scores
 from alsoliked.operators.metrics import exposure, list_variety
-from alsoliked.operators.recommend import likely_audience, recommend
+from alsoliked.operators.recommend import likely_audience, recommend, top_items
 from alsoliked.operators.similarity import nearest_neighbors, neighbor_variants
 from alsoliked.plans import experiments
 from alsoliked.rules import Rules
@@ -94,3 +95,8 @@ def test_many_ratings_are_spread_even_if_the_model_is_tiny(spark, monkeypatch):
     plan = executed_plan(recommend(history, materialize(model)))
     task_counts = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
     assert min(map(int, task_counts)) >= 10
+
+
+def test_walks_are_summed_and_ranked_without_being_shuffled(ratings, neighbors):
+    plan = executed_plan(top_items(random_walk_scores(ratings, neighbors), 3))
+    assert "Exchange" not in plan[: plan.index("Generate")]
