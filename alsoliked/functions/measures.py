@@ -8,10 +8,11 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alsoliked.functions.numeric import ratio, zero_if_negligible
+from alsoliked.functions.numeric import array_ratio, ratio, zero_if_negligible
 from alsoliked.validation import require_choice
 
 # A likelihood ratio below this is rounding noise around two independent items.
@@ -175,6 +176,19 @@ BUILT_IN = {
 }
 
 
+def _array_cosine(product: np.ndarray, squares_a: np.ndarray, squares_b: np.ndarray) -> np.ndarray:
+    both, apart = squares_a * squares_b, np.sqrt(squares_a) * np.sqrt(squares_b)
+    return array_ratio(product, np.where((both >= 1e-300) & (both <= 1e300), np.sqrt(both), apart))
+
+
+# The formulas that are also known for statistics held in arrays. Plain arithmetic suits both.
+ARRAY_FORMULAS = {
+    **{formula: formula for formula in (cooccurrence, confidence, tanimoto, city_block)},
+    cosine: lambda pair: _array_cosine(pair.sum_xy, pair.squares_a, pair.squares_b),
+    cosine_corated: lambda pair: _array_cosine(pair.sum_xy, pair.sum_xx, pair.sum_yy),
+}
+
+
 def resolve_measure(measure: MeasureLike) -> Measure:
     """Accept a built-in name, a formula or a ``Measure``, and refuse anything else."""
     if isinstance(measure, Measure):

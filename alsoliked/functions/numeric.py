@@ -1,5 +1,6 @@
 """Guarded arithmetic and the rounding rule that makes rankings reproducible."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def array_ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    """``ratio`` for arrays."""
+    return np.divide(numerator, denominator, out=np.zeros(len(numerator)), where=denominator != 0)
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, which is 0 rather than null over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alsoliked.functions.numeric import ratio
+from alsoliked.functions.numeric import array_ratio, ratio
 
 ScoreRule = Callable[[], Column]
 
@@ -23,3 +23,17 @@ def signed_weighted_mean() -> Column:
 def similarity_sum() -> Column:
     """The rule for preferences without values, whose weighted mean would always be 1."""
     return F.sum("similarity")
+
+
+def weighted_sum() -> Column:
+    """The sum of the user's ratings, weighted by similarity."""
+    return F.sum(F.col("similarity") * F.col("rating"))
+
+
+# The same rules for arrays of similarities and ratings, given a function that sums by candidate.
+ARRAY_RULES = {
+    weighted_mean: lambda total, s, r: array_ratio(total(s * r), total(abs(s))),
+    signed_weighted_mean: lambda total, s, r: array_ratio(total(s * r), total(s)),
+    similarity_sum: lambda total, s, r: total(s),
+    weighted_sum: lambda total, s, r: total(s * r),
+}

@@ -4,13 +4,13 @@ Their state is written to shared storage as they go, which keeps plans short and
 its executors.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alsoliked.functions.scores import weighted_sum
 from alsoliked.joins import as_join_side
 from alsoliked.operators.groups import group_sizes, lookup
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import Reducer
 from alsoliked.operators.recommend import nominations, score_nominations
 from alsoliked.operators.similarity import EDGE
 from alsoliked.sources.scratch import RollingTable, materialize
@@ -107,19 +107,19 @@ def centrality(
 
 
 def random_walk_scores(
-    history: DataFrame, neighbors: DataFrame, n_steps: int = 3, finish: Reducer | None = None
+    history: DataFrame, neighbors: DataFrame, n_steps: int = 3, n_best: int | None = None
 ) -> DataFrame:
     """Per user and unseen item, the expected visits of a walk from a random item of the user.
 
     After its first step a walk no longer depends on the user, so the rest is worked out once per
-    item. ``finish`` may cut each user's scores down in the task that sums them.
+    item. With ``n_best``, the task that sums a user's scores cuts them to the ``top_items``.
     """
     require_positive(n_steps=n_steps)
     exits = materialize(transitions(neighbors).withColumnRenamed("probability", "similarity"))
 
     def visits(walkers: DataFrame, paths: DataFrame, **options) -> DataFrame:
         nominated = nominations(walkers.withColumnRenamed("score", "rating"), paths)
-        scores = score_nominations(nominated, score=_expected_visits, **options)
+        scores = score_nominations(nominated, score=weighted_sum, **options)
         return scores.drop("evidence")
 
     def step(walkers: DataFrame) -> DataFrame:
@@ -135,11 +135,7 @@ def random_walk_scores(
     rounds = RollingTable()
     for _ in range(n_steps - 1):
         onward = rounds.store(stay.unionByName(step(onward)))
-    return visits(arrived, onward.toDF(*EDGE, "similarity"), history=start, finish=finish)
-
-
-def _expected_visits() -> Column:
-    return F.sum(F.col("rating") * F.col("similarity"))
+    return visits(arrived, onward.toDF(*EDGE, "similarity"), history=start, n_best=n_best)
 
 
 def _arcs(ratings: DataFrame) -> DataFrame:

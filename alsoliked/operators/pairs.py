@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alsoliked.operators.blocks import BlockReducer
 from alsoliked.operators.groups import group_sizes, keep_listed, lookup
 from alsoliked.operators.products import (
     Reducer,
@@ -90,19 +91,21 @@ class CoRatings:
         items: DataFrame | None = None,
         shortlist: Shortlist | None = None,
         keeps_little: bool = False,
+        in_blocks: BlockReducer | None = None,
     ) -> DataFrame:
         """The same for each item (``item_a``) with every other, passed through ``finish``.
 
         ``finish`` must treat each ``item_a`` on its own. It runs in the task that summed the item's
-        pairs, so whatever it drops is never shuffled. Give at most one of these:
+        pairs, so whatever it drops is never shuffled. ``items`` excludes ``shortlist``.
 
         Args:
             items: Limits the work to these rows of the matrix. Everybody's ratings still count.
             shortlist: Names the pairs that ``finish`` may keep although only a dominant user
                 connects them.
             keeps_little: ``finish`` drops most pairs, so a large matrix is best stored in slices.
+            in_blocks: Gets the result of such a ``finish`` from the co-ratings, held in arrays.
         """
-        return self._reduce(False, min_support, finish, items, shortlist, keeps_little)
+        return self._reduce(False, min_support, finish, items, shortlist, keeps_little, in_blocks)
 
     def attach(self, asked: DataFrame, moments: Sequence[str] = tuple(MOMENTS)) -> DataFrame:
         """Add ``moments`` to rows with ``item_a < item_b``, dropping those without common user.
@@ -131,6 +134,7 @@ class CoRatings:
         items: DataFrame | None = None,
         shortlist: Shortlist | None = None,
         keeps_little: bool = False,
+        in_blocks: BlockReducer | None = None,
     ) -> DataFrame:
         require_positive(min_support=min_support)
         histories, carried = self.histories, list(self.totals)
@@ -155,7 +159,8 @@ class CoRatings:
             return finish(pairs.where(f"support >= {min_support}"))
 
         load = histories.members.selectExpr("item AS item_a")
-        return reduce_rows(striped, "item_a", load, summed, keeps_little)
+        in_blocks = None if anchored else in_blocks
+        return reduce_rows(striped, "item_a", load, summed, keeps_little, in_blocks)
 
 
 def item_totals(

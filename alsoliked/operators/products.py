@@ -13,6 +13,7 @@ cell by cell.
 
 Stripes repeat a block for every left row, so together they are far larger than their tiles. A large
 product therefore stores its tiles, and forms the stripes for one *slice* of output rows at a time.
+Where its sums and ranking are also known for arrays, it needs no stripes: see ``blocks``.
 """
 
 import math
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from alsoliked.joins import MAX_BROADCAST_ROWS, as_join_side
-from alsoliked.operators.groups import group_sizes, lookup
+from alsoliked.operators.blocks import BlockReducer, reduce_blocks
+from alsoliked.operators.groups import group_sizes, lookup, union_all
 from alsoliked.sources.scratch import materialize, materialize_parts
 
 # The expected number of rows along one side of a tile, and so the length of a stripe.
@@ -59,6 +61,18 @@ JOINED_ROWS_PER_TASK = 2_000_000
 # The terms whose shuffle files lie on disk together, at 5 to 15 bytes each.
 TERMS_PER_SLICE = 300_000_000
 
+# From this many terms on, blocks are worth starting Python workers for.
+MIN_TERMS_FOR_BLOCKS = 5_000_000
+
+# A block holds at most this many partners in memory, and fewer where its rows share tiles.
+TERMS_PER_BLOCK = 12_000_000
+
+# So many slices of stripes take as much disk space as one slice of blocks.
+_BLOCK_SAVING = 4
+
+# Up to this many heavy rows are listed for blocks to skip. With more, all rows travel as stripes.
+_MAX_SKIPPED_ROWS = 100_000
+
 # Every slice scans all tiles, so beyond this many the slices grow instead.
 _MAX_SLICES = 50
 
@@ -82,12 +96,14 @@ class Stripes:
     """Rows whose array columns line up, and about how many terms they hold together.
 
     ``tiles`` is a compact form that holds each block once, and ``spread`` turns it into the rows.
+    Those include the ``loose`` stripes, which come from no tile.
     """
 
     rows: DataFrame
     n_terms: float
     tiles: DataFrame | None = None
     spread: Reducer = spread_tiles
+    loose: tuple[DataFrame, ...] = ()
 
     @property
     def n_slices(self) -> int:
@@ -105,7 +121,7 @@ class Stripes:
     def union(self, other: "Stripes") -> "Stripes":
         """The terms of both. A column that one of them lacks is null in its terms."""
         both = self._then(lambda rows: rows.unionByName(other.rows, allowMissingColumns=True))
-        return replace(both, n_terms=self.n_terms + other.n_terms)
+        return replace(both, n_terms=self.n_terms + other.n_terms, loose=(*self.loose, other.rows))
 
     def _then(self, step: Reducer) -> "Stripes":
         return replace(self, rows=step(self.rows), spread=lambda tiles: step(self.spread(tiles)))
@@ -234,8 +250,11 @@ def self_stripes(groups: SizedGroups, row_id: str, ascending: bool = False) -> S
             *(f"{partners.format(f'{name}_b')} AS {name}_b" for name in columns),
         )
 
-    n_terms = groups.n_terms / 2 if ascending else groups.n_terms
-    return Stripes(spread(tiles), n_terms, tiles, spread)
+    if ascending:
+        return Stripes(spread(tiles), groups.n_terms / 2, tiles, spread)
+    left_rows = F.arrays_zip(*(f"{name}_a" for name in columns)).alias(_LEFT_ROWS)
+    folded = tiles.select(key, left_rows, *(f"{name}_b" for name in columns))
+    return Stripes(spread(tiles), groups.n_terms, folded)
 
 
 def stripe_load(left: DataFrame, right: DataFrame, on: str, row: str) -> DataFrame:
@@ -268,7 +287,12 @@ def tiled_join(
 
 
 def reduce_rows(
-    striped: Stripes, row: str, load: DataFrame, reducer: Reducer, keeps_little: bool = False
+    striped: Stripes,
+    row: str,
+    load: DataFrame,
+    reducer: Reducer,
+    keeps_little: bool = False,
+    in_blocks: BlockReducer | None = None,
 ) -> DataFrame:
     """Apply ``reducer`` to the terms of the stripes.
 
@@ -277,10 +301,12 @@ def reduce_rows(
     take the route for heavy ones, and never changes the result.
 
     If the reducer ``keeps_little``, a large product is run at once, slice by slice, and stored.
+    ``in_blocks`` does the same as such a reducer, and takes over the light rows of a large product.
     """
     spark, n_slices = load.sparkSession, max(striped.n_slices, 1) if keeps_little else 1
     n_tasks = _task_count(spark, striped.n_terms / n_slices, SUMMED_TERMS_PER_TASK)
-    split = _heavy_row_splitter(load, row) if striped.n_terms > MIN_TERMS_TO_ROUTE else None
+    is_routed = striped.n_terms > MIN_TERMS_TO_ROUTE
+    heavy_keys, split = _heavy_rows(load, row) if is_routed else ([], None)
 
     def gathered(rows: DataFrame) -> DataFrame:
         return reducer(unpack(rows.repartition(n_tasks, row).sortWithinPartitions(row)))
@@ -294,6 +320,20 @@ def reduce_rows(
         for number in range(n_slices):
             yield gathered(light.where(f"pmod(xxhash64({row}), {n_slices}) = {number}"))
 
+    def slices_of_blocks() -> Iterator[DataFrame]:
+        tiles = materialize(striped.tiles)
+        rows = striped.spread(tiles)
+        if split is not None:
+            yield reducer(unpack(split(rows)[1]))
+        arrays = union_all(_as_arrays(part, row, in_blocks) for part in (tiles, *striped.loose))
+        schema, n_turns = reducer(unpack(rows)).schema, math.ceil(n_slices / _BLOCK_SAVING)
+        width = _task_count(spark, striped.n_terms / n_turns, TERMS_PER_BLOCK)
+        for turn in range(n_turns):
+            due = range(turn * width, (turn + 1) * width)
+            yield reduce_blocks(arrays, row, in_blocks, schema, n_turns * width, due, heavy_keys)
+
+    if in_blocks and suits_blocks(striped.n_terms) and len(heavy_keys) <= _MAX_SKIPPED_ROWS:
+        return materialize_parts(spark, slices_of_blocks)
     if n_slices > 1:
         return materialize_parts(spark, slices)
     if split is None:
@@ -302,19 +342,39 @@ def reduce_rows(
     return gathered(light).unionByName(reducer(unpack(heavy)))
 
 
-def _heavy_row_splitter(load: DataFrame, row: str) -> Callable[[DataFrame], list[DataFrame]] | None:
-    """A function that parts stripes into light and heavy ones, or None if all are light."""
+def suits_blocks(n_terms: float) -> bool:
+    """Whether a product is large enough to be reduced in blocks."""
+    return n_terms > MIN_TERMS_FOR_BLOCKS
+
+
+def _as_arrays(part: DataFrame, row: str, reducer: BlockReducer) -> DataFrame:
+    """Tiles or stripes with one array per column that the reducer needs, zeros if they lack it."""
+    is_tile, known = _LEFT_ROWS in part.columns, spread_tiles(part).columns
+
+    def side(ids: str, names: list[str], form: str) -> Iterator[str]:
+        yield f"{form.format(ids)} AS {ids}"
+        zeros = f"array_repeat(0, size({form.format(ids)}))"
+        for name in names:
+            values = form.format(name) if name in known else zeros
+            yield f"cast({values} AS array<double>) AS {name}"
+
+    left = side(row, reducer.left, f"{_LEFT_ROWS}.{{}}" if is_tile else "array({})")
+    return part.selectExpr(*left, *side(reducer.column, reducer.right, "{}"))
+
+
+def _heavy_rows(load: DataFrame, row: str) -> tuple[list, Callable | None]:
+    """The first heavy rows and, if there are any, a function that parts light and heavy stripes."""
     sizes = group_sizes(load, row, "_size")
     heavy_keys = sizes.where(f"_size > {HEAVY_ROW_SIZE} AND {row} IS NOT NULL").select(row)
-    found = heavy_keys.take(MAX_NAMED_HEAVY_ROWS + 1)
+    found = [key for (key,) in heavy_keys.take(_MAX_SKIPPED_ROWS + 1)]
     if not found:
-        return None
+        return found, None
     if len(found) <= MAX_NAMED_HEAVY_ROWS:
-        is_heavy = F.col(row).isin([key for (key,) in found])
-        return lambda rows: [rows.where(~is_heavy), rows.where(is_heavy)]
+        is_heavy = F.col(row).isin(found)
+        return found, lambda rows: [rows.where(~is_heavy), rows.where(is_heavy)]
     listed = materialize(heavy_keys)
     listed = as_join_side(listed, listed.count())
-    return lambda rows: [lookup(rows, listed, row, how) for how in ("anti", "semi")]
+    return found, lambda rows: [lookup(rows, listed, row, how) for how in ("anti", "semi")]
 
 
 def _tiled(

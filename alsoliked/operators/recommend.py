@@ -1,13 +1,17 @@
 """Top-N recommendations from user histories and neighbor lists."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alsoliked.functions.numeric import best_first
-from alsoliked.functions.scores import ScoreRule, weighted_mean
+from alsoliked.functions.scores import ARRAY_RULES, ScoreRule, weighted_mean
+from alsoliked.operators.blocks import BlockReducer, Cells
 from alsoliked.operators.groups import keep_listed, top_per_group, union_all
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import Reducer, Stripes, reduce_rows, stripe_load, stripes
+from alsoliked.operators.products import Stripes, reduce_rows, stripe_load, stripes
 from alsoliked.operators.sampling import strongest_preferences
 from alsoliked.operators.similarity import EDGE
 from alsoliked.rules import NO_RULES, Rules
@@ -47,9 +51,9 @@ def score_nominations(
     rules: Rules = NO_RULES,
     exclude_seen: bool = True,
     min_evidence: int = 1,
-    finish: Reducer | None = None,
+    n_best: int | None = None,
 ) -> DataFrame:
-    """Sum nominations into scores and let ``finish`` cut them down, user by user.
+    """Sum nominations into scores, and with ``n_best`` cut them to each user's ``top_items``.
 
     Seen, denied and allowed pairs join the terms as marks, because joining them to the scores
     afterwards would shuffle every candidate once more.
@@ -65,10 +69,13 @@ def score_nominations(
 
     def scored(terms: DataFrame) -> DataFrame:
         scores = _scores(terms, score, wanted, min_evidence)
-        return scores if finish is None else finish(scores)
+        return scores if n_best is None else top_items(scores, n_best)
 
     load = union_all([seen, *listed])
-    return reduce_rows(nominated, "user_id", load, scored, keeps_little=finish is not None)
+    if n_best is None:
+        return reduce_rows(nominated, "user_id", load, scored)
+    in_blocks = _best_in_blocks("user_id", score, n_best, wanted, min_evidence)
+    return reduce_rows(nominated, "user_id", load, scored, True, in_blocks)
 
 
 def recommend(
@@ -94,7 +101,7 @@ def recommend(
         rules=rules,
         exclude_seen=exclude_seen,
         min_evidence=min_evidence,
-        finish=lambda scores: top_items(scores, n),
+        n_best=n,
     )
 
 
@@ -127,7 +134,8 @@ def likely_audience(
 
     load = stripe_load(edges, audiences, "item_id", "neighbor_id").union(owners.select("item_id"))
     terms = nominated.union(Stripes(seen, owners.count()))
-    return reduce_rows(terms, "neighbor_id", load, best_users, keeps_little=True)
+    in_blocks = _best_in_blocks("item_id", score, n)
+    return reduce_rows(terms, "neighbor_id", load, best_users, True, in_blocks)
 
 
 def recommendation_lists(recommendations: DataFrame) -> DataFrame:
@@ -155,6 +163,31 @@ def _scores(
     return marked.where(f"_mark = {wanted} AND evidence >= {min_evidence}").drop("_mark")
 
 
+def _best_in_blocks(
+    per: str, score: ScoreRule, n: int, wanted: int = _NOMINATED, min_evidence: int = 1
+) -> BlockReducer | None:
+    """The ``n`` best ``_scores`` per user or item, if the rule is known for arrays."""
+    rule = ARRAY_RULES.get(score)
+    if rule is None:
+        return None
+
+    def keep(cells: Cells) -> Iterator[tuple]:
+        marks, ratings = cells.terms("_mark"), cells.terms("rating")
+        if per == "item_id":
+            ratings[np.isnan(ratings)] = 0.0
+        scores = rule(cells.sum, cells.terms("similarity"), ratings)
+        evidence = cells.sum(marks == _NOMINATED)
+        eligible = evidence == cells.n_terms
+        if wanted == _ALLOWED:
+            eligible = ~eligible & (cells.sum(marks == _BLOCKED) == 0)
+        places, ranks = cells.best(scores, eligible & (evidence >= min_evidence), n)
+        yield places, {"rank": ranks, "score": scores[places], "evidence": evidence[places]}
+
+    if per == "item_id":
+        return BlockReducer("user_id", ["similarity", "_mark"], ["rating"], PAIR[::-1], keep)
+    return BlockReducer("neighbor_id", ["rating", "_mark"], ["similarity"], PAIR, keep)
+
+
 def _of_served_users(rows: DataFrame, rules: Rules) -> DataFrame:
     users = rules.users if rules.allowed is None else rules.allowed
     return rows if users is None else keep_listed(rows, users, "user_id")

@@ -1,14 +1,17 @@
 """Item-to-item similarities and the neighbor lists that are cut from them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alsoliked.functions.measures import Measure, MeasureLike, resolve_measure
-from alsoliked.functions.numeric import best_first, ratio, reaches
+from alsoliked.functions.measures import ARRAY_FORMULAS, Measure, MeasureLike, resolve_measure
+from alsoliked.functions.numeric import RANKING_SCALE, best_first, ratio, reaches
 from alsoliked.joins import as_join_side
+from alsoliked.operators.blocks import BlockReducer, Cells
 from alsoliked.operators.groups import lookup, top_per_group, union_all
 from alsoliked.operators.lookalikes import Lookalikes
 from alsoliked.operators.pairs import (
@@ -20,6 +23,7 @@ from alsoliked.operators.pairs import (
     count_users,
 )
 from alsoliked.operators.prepare import center_ratings
+from alsoliked.operators.products import suits_blocks
 from alsoliked.operators.sampling import cap_history
 from alsoliked.operators.shortlist import shortlisted_pairs
 from alsoliked.sources.scratch import materialize
@@ -89,6 +93,11 @@ def nearest_neighbors(
     if lookalikes := _lookalikes(co_ratings, measure, min_support):
         measured = partial(_measured, measure=measure, n_users=n_users)
         return pruned(lookalikes.statistics(measured, n_neighbors, min_support))
+    in_blocks = _neighbors_in_blocks(co_ratings, [(measure, min_support)], n_neighbors, threshold)
+    if in_blocks is not None:
+        return co_ratings.rows(
+            pruned, min_support=min_support, keeps_little=True, in_blocks=in_blocks
+        )
     if min_support > 1:
         # Most pairs have one common user, so it pays to sum half the matrix and mirror the rest.
         return pruned(both_directions(co_ratings.pairs(min_support)))
@@ -122,7 +131,8 @@ def neighbor_variants(
         edges = statistics.withColumn("n_users", n_users).select(*ITEM_PAIR, "support", stacked)
         return prune_edges(_as_edges(edges.dropna()), n_neighbors, ["variant"])
 
-    return co_ratings.rows(pruned, keeps_little=True)
+    in_blocks = _neighbors_in_blocks(co_ratings, variants, n_neighbors)
+    return co_ratings.rows(pruned, keeps_little=True, in_blocks=in_blocks)
 
 
 def filter_similarities(
@@ -161,6 +171,42 @@ def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed(dict(zip(ITEM_PAIR, EDGE, strict=True)))
 
 
+def _neighbors_in_blocks(
+    co_ratings: CoRatings,
+    variants: Sequence[tuple[Measure, int]],
+    n_neighbors: int,
+    threshold: float | None = None,
+) -> BlockReducer | None:
+    """``prune_edges`` for a large, ordinary matrix, if all measures are known for arrays."""
+    formulas = [(ARRAY_FORMULAS.get(measure.formula), support) for measure, support in variants]
+    is_ordinary = co_ratings.dominant_user is None and not co_ratings.has_extreme_ratings
+    is_known = all(formula for formula, _ in formulas)
+    if not (is_known and is_ordinary and suits_blocks(co_ratings.histories.n_terms)):
+        return None
+    inputs = set().union(*(measure.inputs() for measure, _ in variants))
+    totals, sums = inputs - set(MOMENTS), (inputs & set(MOMENTS)) - {"support"}
+
+    def keep(cells: Cells) -> Iterator[tuple]:
+        statistics = {name: cells.constant(name) for name in totals}
+        if sums:
+            x, y = cells.terms("rating_a"), cells.terms("rating_b")
+            factors = {"sum_xx": (x, x), "sum_yy": (y, y), "sum_xy": (x, y)}
+            statistics |= {name: cells.sum(np.multiply(*factors[name])) for name in sums}
+        pair = SimpleNamespace(support=cells.n_terms, **statistics)
+        is_other = cells.column != cells.constant("_own_column")
+        for number, (formula, min_support) in enumerate(formulas):
+            similarity, eligible = formula(pair), is_other & (pair.support >= min_support)
+            if threshold is not None:
+                eligible &= np.rint(similarity * RANKING_SCALE) / RANKING_SCALE >= threshold
+            places, ranks = cells.best(similarity, eligible, n_neighbors, pair.support)
+            values = {"similarity": similarity[places], "support": pair.support[places]}
+            yield places, {"variant": np.full(len(places), number), "rank": ranks, **values}
+
+    carried = sorted(totals) + (["rating_a", "rating_b"] if sums else [])
+    left, right = ([name for name in carried if name.endswith(side)] for side in ("_a", "_b"))
+    return BlockReducer("item_b", left, right, EDGE, keep)
+
+
 def _histories_with(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """The ratings of the users who have a listed item. Short lists make this two plain scans."""
 

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alsoliked.operators.pairs import count_users
 from alsoliked.operators.products import Stripes, spread_tiles
-from alsoliked.operators.recommend import (
-    nominations,
-    recommendation_lists,
-    score_nominations,
-    top_items,
-)
+from alsoliked.operators.recommend import nominations, recommendation_lists, score_nominations
 from alsoliked.operators.similarity import neighbor_pairs
 from alsoliked.plans.loading import REFORMATTED, reformat_exports
 from alsoliked.plans.options import Options
@@ -137,7 +132,7 @@ class AllUsersJob:
                     score=self.options.score_rule,
                     rules=rules,
                     min_evidence=self.options.min_evidence,
-                    finish=lambda scores: top_items(scores, self.options.n_recommendations),
+                    n_best=self.options.n_recommendations,
                 )
                 tables.replace("recommendations", recommendations)
 
@@ -156,8 +151,8 @@ class AllUsersJob:
 
     def _nominations(self, tables: Snapshot, rules: Rules) -> Stripes:
         if "nominations" in tables:
-            rows = spread_tiles(tables.read("nominations")).drop("item_id")
-            return Stripes(rows, tables.properties["n_nominations"])
+            tiles, n_terms = tables.read("nominations"), tables.properties["n_nominations"]
+            return Stripes(spread_tiles(tiles), n_terms, tiles).drop("item_id")
         ratings, neighbors = tables.read("ratings"), tables.read("neighbors")
         return nominations(ratings, neighbors, rules, self.options.max_preferences)
 

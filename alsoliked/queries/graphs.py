@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alsoliked.operators import graph
 from alsoliked.operators.groups import keep_listed
-from alsoliked.operators.recommend import top_items
 from alsoliked.operators.search import account_rings, overlap_links
 from alsoliked.operators.similarity import nearest_neighbors
 from alsoliked.queries import inputs
@@ -42,4 +41,4 @@ def random_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     preferences = inputs.preferences(spark, data_dir)
     neighbors = nearest_neighbors(preferences, "tanimoto", N_NEIGHBORS)
     history = keep_listed(preferences, read_table(spark, data_dir, "target_users"), "user_id")
-    return graph.random_walk_scores(history, neighbors, finish=lambda scores: top_items(scores, 10))
+    return graph.random_walk_scores(history, neighbors, n_best=10)

@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from alsoliked.functions.scores import weighted_mean
+from alsoliked.functions.measures import ARRAY_FORMULAS
+from alsoliked.functions.scores import signed_weighted_mean, similarity_sum, weighted_mean
 from alsoliked.operators import products
 from alsoliked.operators.graph import random_walk_scores
 from alsoliked.operators.metrics import exposure, list_variety
@@ -100,3 +101,66 @@ def test_many_ratings_are_spread_even_if_the_model_is_tiny(spark, monkeypatch):
 def test_walks_are_summed_and_ranked_without_being_shuffled(ratings, neighbors):
     plan = executed_plan(top_items(random_walk_scores(ratings, neighbors), 3))
     assert "Exchange" not in plan[: plan.index("Generate")]
+
+
+@pytest.fixture
+def assert_same_in_blocks(monkeypatch):
+    """Compare a step in stripes and in blocks, with heavy rows among them."""
+
+    def check(step):
+        striped, calls, reduce_blocks = step().toArrow(), [], products.reduce_blocks
+
+        def recorded(*arguments):
+            calls.append(arguments)
+            return reduce_blocks(*arguments)
+
+        monkeypatch.setattr(products, "reduce_blocks", recorded)
+        monkeypatch.setattr(products, "MIN_TERMS_FOR_BLOCKS", 0)
+        monkeypatch.setattr(products, "MIN_TERMS_TO_ROUTE", 0)
+        monkeypatch.setattr(products, "HEAVY_ROW_SIZE", 30)
+        assert_same_table(step().toArrow(), striped)
+        assert striped.num_rows > 0 and calls
+
+    return check
+
+
+def test_blocks_take_turns_and_sum_similarities(
+    ratings, neighbors, monkeypatch, assert_same_in_blocks
+):
+    monkeypatch.setattr(products, "TERMS_PER_SLICE", 1000)
+    monkeypatch.setattr(products, "_BLOCK_SAVING", 1)
+    assert_same_in_blocks(lambda: recommend(ratings, neighbors, 3, score=similarity_sum))
+
+
+def test_blocks_follow_rules_with_string_ids_and_odd_values(
+    ratings, neighbors, assert_same_in_blocks
+):
+    history = ratings.selectExpr(
+        "string(nullif(user_id, 7)) AS user_id",
+        "string(item_id) AS item_id",
+        "CASE item_id WHEN 3 THEN NULL WHEN 4 THEN double('NaN') ELSE rating END AS rating",
+    )
+    model = neighbors.selectExpr(
+        "string(item_id) AS item_id",
+        "string(neighbor_id) AS neighbor_id",
+        "(rank - 3) / 4 AS similarity",
+    )
+    pairs = history.select("user_id").distinct().crossJoin(history.select("item_id").distinct())
+    allowed = materialize(pairs.where("hash(user_id, item_id) % 4 != 0"))
+    rules = Rules(allowed=allowed, denied=allowed.where("hash(item_id, user_id) % 5 = 0"))
+    assert_same_in_blocks(
+        lambda: recommend(history, model, 3, score=signed_weighted_mean, rules=rules)
+    )
+
+
+def test_blocks_find_audiences(ratings, neighbors, assert_same_in_blocks):
+    assert_same_in_blocks(lambda: likely_audience(ratings, neighbors, ratings, 3, weighted_mean))
+
+
+def test_blocks_find_neighbors_across_tiles(ratings, everything_is_large, assert_same_in_blocks):
+    assert_same_in_blocks(lambda: nearest_neighbors(ratings, "tanimoto", 5, 0.1, min_support=2))
+
+
+def test_blocks_know_each_measure_and_support(ratings, assert_same_in_blocks):
+    variants = [(formula, support) for formula in ARRAY_FORMULAS for support in (1, 3)]
+    assert_same_in_blocks(lambda: neighbor_variants(ratings, variants, 5))
