@@ -38,13 +38,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     Spark broadcasts the table if it measures it to be small, and otherwise splits the partitions
     of hot keys. It declines to split a join whose partitioning an aggregate before or after it
     shares, which is the usual case here. Joining on the keys' hash as well gives the join a
-    partitioning of its own.
+    partitioning of its own. The hash is no column, since it would add to every shuffled row.
     """
-    keys = _names(keys)
-    types = dict(rows.dtypes)
-    route = F.expr(f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")
-    left, right = (side.withColumn("_route", route) for side in (rows, table))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    keys, types = _names(keys), dict(rows.dtypes)
+    renamed = {key: f"_listed_{key}" for key in keys}
+
+    def route(prefix: str) -> str:
+        return f"hash({', '.join(f'try_cast({prefix}{key} AS {types[key]})' for key in keys)})"
+
+    equal = [*renamed.items(), (route(""), route("_listed_"))]
+    condition = F.expr(" AND ".join(f"{own} = {listed}" for own, listed in equal))
+    joined = rows.join(table.withColumnsRenamed(renamed), condition, how)
+    others = (name for name in joined.columns if name not in (*keys, *renamed.values()))
+    return joined.select(*keys, *(f"`{name.replace('`', '``')}`" for name in others))
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Keys) -> DataFrame:

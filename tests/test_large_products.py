@@ -10,6 +10,7 @@ from alsoliked.functions.measures import ARRAY_FORMULAS
 from alsoliked.functions.scores import signed_weighted_mean, similarity_sum, weighted_mean
 from alsoliked.operators import products
 from alsoliked.operators.graph import random_walk_scores
+from alsoliked.operators.groups import lookup
 from alsoliked.operators.metrics import exposure, list_variety
 from alsoliked.operators.recommend import likely_audience, recommend, top_items
 from alsoliked.operators.similarity import nearest_neighbors, neighbor_variants
@@ -164,3 +165,9 @@ def test_blocks_find_neighbors_across_tiles(ratings, everything_is_large, assert
 def test_blocks_know_each_measure_and_support(ratings, assert_same_in_blocks):
     variants = [(formula, support) for formula in ARRAY_FORMULAS for support in (1, 3)]
     assert_same_in_blocks(lambda: neighbor_variants(ratings, variants, 5))
+
+
+def test_a_lookup_shuffles_no_extra_column(ratings, neighbors, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(lookup(ratings, neighbors.where("rank = 1"), "item_id"))
+    assert len(re.findall(r"Exchange hashpartitioning\(\w+#\d+L, hash\(", plan)) == 2
