@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ _SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_stored_in_parts: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,6 +73,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in ``spark`` if given."""
+    if spark is None and rows in _stored_in_parts:
+        return rows
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
@@ -94,7 +98,9 @@ def materialize_parts(spark: SparkSession, job: Callable[[], Iterable[DataFrame]
             release_shuffles(spark)
             part.write.mode("append").parquet(path)
     release_shuffles(spark)
-    return spark.read.schema(part.schema).parquet(path)
+    stored = spark.read.schema(part.schema).parquet(path)
+    _stored_in_parts.add(stored)
+    return stored
 
 
 def release_shuffles(spark: SparkSession) -> None:

@@ -171,3 +171,9 @@ def test_a_lookup_shuffles_no_extra_column(ratings, neighbors, configured):
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(lookup(ratings, neighbors.where("rank = 1"), "item_id"))
     assert len(re.findall(r"Exchange hashpartitioning\(\w+#\d+L, hash\(", plan)) == 2
+
+
+def test_a_table_stored_in_parts_is_not_written_again(spark):
+    stored = materialize_parts(spark, lambda: [spark.range(2), spark.range(2, 5)])
+    assert stored.count() == 5
+    assert sorted(materialize(stored).inputFiles()) == sorted(stored.inputFiles())
