@@ -4,25 +4,36 @@ Explicit ratings follow Zhou et al. (2008) and implicit feedback Hu, Koren and V
 both, the regularization of a vector grows with the number of its ratings.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alsoliked.functions.vectors import length
-from alsoliked.learning.least_squares import gram_matrix, normal_equations, solution, summed_systems
+from alsoliked.joins import as_join_side
+from alsoliked.learning.factor_blocks import PARCEL_SCHEMA, STUB, Equations, RatingBlock, pack_block
 from alsoliked.operators.groups import group_sizes, lookup
 from alsoliked.operators.prepare import PAIR
-from alsoliked.operators.products import SizedGroups
 from alsoliked.operators.sampling import DEFAULT_SEED
-from alsoliked.sources.scratch import RollingTable
+from alsoliked.sources.scratch import RollingTable, materialize, release_shuffles
 from alsoliked.sources.store import Snapshot, Transaction
 from alsoliked.validation import require_positive
+from alsoliked.workers import ship_package
 
 # The equations of an id with more ratings are added up in parts, which changes no result.
 PART_SIZE = 25_000
 
+# A block receives at most about this many numbers, and fewer where its ratings share vectors.
+NUMBERS_PER_BLOCK = 24_000_000
+
+# The ratings that are worth starting a task for.
+MIN_RATINGS_PER_BLOCK = 20_000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -64,13 +75,25 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings) -> Factors:
     The start is a hash of the ids, and every step solves each id's equations exactly, so the result
     depends neither on the partitioning nor on the size of the cluster.
     """
-    by_user, by_item = (SizedGroups.store(ratings.select(*PAIR, "rating"), key) for key in PAIR)
-    users, items = (_random_vectors(groups, settings) for groups in (by_user, by_item))
-    user_rounds, item_rounds = RollingTable(), RollingTable()
-    for _ in range(settings.iterations if by_user.n_terms else 0):
-        items = item_rounds.store(_best_response(by_item, users, settings))
-        users = user_rounds.store(_best_response(by_user, items, settings))
-    return Factors(users, items)
+    ratings = ratings.select(*PAIR, F.col("rating").cast("double")).dropna(subset=PAIR)
+    users, items = (_random_vectors(ratings, key, settings) for key in PAIR)
+    n_blocks = _block_count(ratings, settings.rank)
+    if n_blocks == 0:
+        return Factors(users, items)
+    ship_package(ratings.sparkSession)
+    ratings = _with_large_ids_marked(ratings)
+    by_user, by_item = (_Side(ratings, *keys, n_blocks, settings) for keys in (PAIR, PAIR[::-1]))
+    try:
+        rounds, from_users = RollingTable(), by_user.send(users)
+        for _ in range(settings.iterations):
+            items = rounds.store(by_item.solve(from_users))
+            from_users = by_user.answer(by_item.send(items))
+            if n_blocks > 1:
+                release_shuffles(ratings.sparkSession)
+        return Factors(materialize(by_user.solve(by_item.send(items))), items)
+    finally:
+        for side in (by_user, by_item):
+            side.blocks.unpersist()
 
 
 def with_popularity(factors: Factors, preferences: DataFrame, weight: float) -> Factors:
@@ -89,40 +112,98 @@ def with_popularity(factors: Factors, preferences: DataFrame, weight: float) ->
     )
 
 
-def _random_vectors(groups: SizedGroups, settings: FactorSettings) -> DataFrame:
+def _random_vectors(ratings: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
     """For each id a vector of about unit length."""
     scale = (3 / settings.rank) ** 0.5 / 2**63
-    draws = (F.xxhash64(groups.key, F.lit(settings.seed), F.lit(n)) for n in range(settings.rank))
+    draws = (F.xxhash64(key, F.lit(settings.seed), F.lit(n)) for n in range(settings.rank))
     vector = F.array(*(draw * scale for draw in draws))
-    return groups.rows.select(groups.key).distinct().withColumn("factors", vector)
-
-
-def _best_response(groups: SizedGroups, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
-    """The vectors of one side that best explain the ratings, given those of the other."""
-    key, other_key, rank = groups.key, fixed.columns[0], settings.rank
-    # With implicit feedback every unrated cell counts as a zero, which all ids have in common.
-    implicit = settings.confidence is not None
-    shared = gram_matrix(fixed.select("factors"), rank) if implicit else np.zeros((rank, rank))
-
-    def systems(rows: DataFrame, *part: Column) -> DataFrame:
-        observations = F.collect_list(_observation(settings)).alias("observations")
-        lists = lookup(rows, fixed, other_key).groupBy(key, *part).agg(observations)
-        return lists.select(key, normal_equations("observations", rank).alias("system"))
-
-    def solved(rows: DataFrame) -> DataFrame:
-        return rows.select(key, solution("system", shared).alias("factors"))
-
-    is_large = F.col("_size") > PART_SIZE
-    small = solved(systems(groups.rows.where(~is_large)))
-    if groups.largest_size <= PART_SIZE:
-        return small
-    part = F.pmod(F.xxhash64(other_key), F.ceil(F.col("_size") / PART_SIZE))
-    return small.union(solved(summed_systems(systems(groups.rows.where(is_large), part), key)))
-
-
-def _observation(settings: FactorSettings) -> Column:
-    weight, target = F.lit(1.0), F.col("rating").cast("double")
-    if settings.confidence is not None:
-        weight = settings.confidence * F.abs(target)
-        target = F.when(target > 0, 1 + weight).otherwise(0.0)
-    return F.struct("factors", weight, target, F.lit(float(settings.regularization)))
+    return ratings.select(key).distinct().withColumn("factors", vector)
+
+
+def _with_large_ids_marked(ratings: DataFrame) -> DataFrame:
+    """Add ``large_<key>`` for both keys: 1 above ``PART_SIZE`` ratings, and otherwise null."""
+    marked = ratings
+    for key in PAIR:
+        sizes = group_sizes(ratings, key, "size").where(F.col("size") > PART_SIZE)
+        large = materialize(sizes.selectExpr(key, f"1Y AS large_{key}"))
+        marked = lookup(marked, as_join_side(large, large.count()), key, "left")
+    return marked
+
+
+def _block_count(ratings: DataFrame, rank: int) -> int:
+    """As few blocks as fit in memory and fill the cores, since fewer need fewer copies."""
+    n_ratings, n_cores = ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism
+    in_full_waves = n_cores * math.ceil(n_ratings * rank / NUMBERS_PER_BLOCK / n_cores)
+    return min(in_full_waves, math.ceil(n_ratings / MIN_RATINGS_PER_BLOCK))
+
+
+class _Side:
+    """The ratings, cached in blocks of users or of items. Only vectors move between the sides."""
+
+    def __init__(
+        self, ratings: DataFrame, key: str, other_key: str, n_blocks: int, settings: FactorSettings
+    ):
+        self._key, self._id_type, self._n_blocks = key, dict(ratings.dtypes)[key], n_blocks
+        # A system is as large as rank + 1 vectors, about half of which are sent for others anyway.
+        max_vectors = min(2 * (settings.rank + 1), PART_SIZE // n_blocks)
+        self._equations = Equations(
+            settings.rank, settings.regularization, settings.confidence, max_vectors
+        )
+        kind = F.expr(f"nvl(large_{other_key}, 0Y) - nvl(large_{key}, 0Y)")
+        cells = ratings.select(
+            self._block(key), key, self._block(other_key), other_key, "rating", kind
+        ).toDF("block", "id", "other_block", "other_id", "rating", "kind")
+        is_stub = F.col("kind") == STUB
+        stubs = cells.where(is_stub).dropDuplicates(["id", "other_block"])
+        cells = self._dealt(cells.where(~is_stub).unionByName(stubs))
+        schema = f"block int, ids array<{self._id_type}>, cells binary"
+        self.blocks = self._dealt(cells.groupBy("block").applyInArrow(pack_block, schema)).persist()
+        # Spark relies on the partitioning of a cache only once that is filled.
+        self.blocks.count()
+
+    def send(self, vectors: DataFrame) -> DataFrame:
+        """The parcels that tell the other side of these vectors, one for every id of this side."""
+        key, n_blocks = self._key, self._n_blocks
+
+        def step(block: RatingBlock, rows: pa.Table) -> pa.Table:
+            matrix = pc.list_flatten(rows.sort_by(key)["factors"]).to_numpy()
+            return block.parcels(matrix.reshape(len(rows), -1), n_blocks)
+
+        return self._apply(vectors.withColumn("block", self._block(key)), step, PARCEL_SCHEMA)
+
+    def solve(self, parcels: DataFrame) -> DataFrame:
+        """The vectors of this side that best explain the ratings, given the other's parcels."""
+        key = self._key
+
+        def step(block: RatingBlock, rows: pa.Table) -> pa.Table:
+            vectors = block.best_response(rows)
+            offsets = np.arange(len(vectors) + 1) * vectors.shape[1]
+            lists = pa.ListArray.from_arrays(offsets, vectors.ravel())
+            return pa.table({key: block.ids, "factors": lists})
+
+        return self._apply(parcels, step, f"{key} {self._id_type}, factors array<double>")
+
+    def answer(self, parcels: DataFrame) -> DataFrame:
+        """``solve`` and ``send`` in one task."""
+        n_blocks = self._n_blocks
+
+        def step(block: RatingBlock, rows: pa.Table) -> pa.Table:
+            return block.parcels(block.best_response(rows), n_blocks)
+
+        return self._apply(parcels, step, PARCEL_SCHEMA)
+
+    def _apply(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        equations = self._equations
+
+        def run(packed: pa.Table, received: pa.Table) -> pa.Table:
+            return step(RatingBlock(packed, equations), received)
+
+        # The rows may descend from the blocks; new column identities keep them apart.
+        blocks = self.blocks.toDF(*self.blocks.columns).groupBy("block")
+        return blocks.cogroup(self._dealt(rows).groupBy("block")).applyInArrow(run, schema)
+
+    def _block(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._n_blocks)).cast("int")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")

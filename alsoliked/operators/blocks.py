@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from alsoliked.functions.numeric import RANKING_SCALE
+from alsoliked.functions.runs import opens_run, ranges, runs
 from alsoliked.workers import ship_package
 
 # The bytes of tiles that are dealt together, and the terms that are summed together.
@@ -38,7 +39,7 @@ class Cells:
 
     def __init__(self, rows, columns, left: dict, right: dict, at_left, at_right):
         keys, order = _sorted_with_order((rows - rows[0]) * (int(columns.max()) + 1) + columns)
-        opens = _opens_run(keys)
+        opens = opens_run(keys)
         self._cell, self._first = np.cumsum(opens) - 1, np.flatnonzero(opens)
         self._sides = ((left, at_left[order]), (right, at_right[order]))
         first = order[self._first]
@@ -72,8 +73,8 @@ class Cells:
         places, rows = places[close], rows[close]
         ties = (-other[places] for other in reversed(then))
         order = np.lexsort((*ties, -rounded[close], is_number[close], rows))
-        starts, sizes = _runs(_opens_run(rows))
-        ranks = _ranges(np.ones_like(starts), sizes)
+        starts, sizes = runs(opens_run(rows))
+        ranks = ranges(np.ones_like(starts), sizes)
         return places[order][ranks <= n], ranks[ranks <= n]
 
 
@@ -155,9 +156,9 @@ def _parcels(
     bounds = np.searchsorted(block_of[due], np.arange(n_blocks + 1))
     for block in np.flatnonzero(np.diff(bounds)):
         members = due[bounds[block] : bounds[block + 1]]
-        opens = _opens_run(tile_of[members])
+        opens = opens_run(tile_of[members])
         met = tile_of[members[opens]]
-        entries = _ranges(starts[met], sizes[met])
+        entries = ranges(starts[met], sizes[met])
         own = _packed(left.take(members), opens)
         partners = _packed(right.take(entries), entries == np.repeat(starts[met], sizes[met]))
         yield pa.record_batch({"block": np.int32([block]), "a": [own], "b": [partners]})
@@ -203,12 +204,12 @@ def _reduced(parcels: pa.Table, row: str, reducer: BlockReducer) -> Iterator[dic
 
     by_row = np.argsort(rows)
     tile_of, rows = (np.cumsum(left_opens) - 1)[by_row], rows[by_row].astype(np.int64)
-    starts, sizes = (of_tile[tile_of] for of_tile in _runs(right_opens))
-    row_starts = np.flatnonzero(_opens_run(rows))
+    starts, sizes = (of_tile[tile_of] for of_tile in runs(right_opens))
+    row_starts = np.flatnonzero(opens_run(rows))
     step_of = (np.cumsum(sizes) - sizes)[row_starts] // TERMS_PER_STEP
-    for begin, end in pairwise([*row_starts[_opens_run(step_of)], len(rows)]):
+    for begin, end in pairwise([*row_starts[opens_run(step_of)], len(rows)]):
         step = slice(begin, end)
-        at_left, at_right = np.repeat(by_row[step], sizes[step]), _ranges(starts[step], sizes[step])
+        at_left, at_right = np.repeat(by_row[step], sizes[step]), ranges(starts[step], sizes[step])
         term_rows = np.repeat(rows[step], sizes[step])
         cells = Cells(term_rows, columns[at_right], left, right, at_left, at_right)
         with np.errstate(all="ignore"):
@@ -223,7 +224,7 @@ def _contenders(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     bits = values.astype(np.float32).view(np.int32)
     # Flipping the magnitude of negative floats makes their bits sort as the numbers do.
     keys = (rows << 32) - (bits ^ ((bits >> 31) & 0x7FFFFFFF))
-    starts, sizes = _runs(_opens_run(rows))
+    starts, sizes = runs(opens_run(rows))
     last = np.sort(keys)[starts + np.minimum(sizes, n) - 1]
     return np.flatnonzero(keys <= np.repeat(last, sizes))
 
@@ -236,18 +237,3 @@ def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return keys[order], order
     tagged = np.sort(keys << n_bits | np.arange(len(keys)))
     return tagged >> n_bits, tagged & ((1 << n_bits) - 1)
-
-
-def _opens_run(values: np.ndarray) -> np.ndarray:
-    opens = np.ones(len(values), bool)
-    opens[1:] = values[1:] != values[:-1]
-    return opens
-
-
-def _runs(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.flatnonzero(opens)
-    return starts, np.diff(starts, append=len(opens))
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
