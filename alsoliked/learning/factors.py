@@ -76,15 +76,14 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings) -> Factors:
     depends neither on the partitioning nor on the size of the cluster.
     """
     ratings = ratings.select(*PAIR, F.col("rating").cast("double")).dropna(subset=PAIR)
-    users, items = (_random_vectors(ratings, key, settings) for key in PAIR)
     n_blocks = _block_count(ratings, settings.rank)
     if n_blocks == 0:
-        return Factors(users, items)
+        return Factors(*(_random_vectors(ratings.select(key), key, settings) for key in PAIR))
     ship_package(ratings.sparkSession)
     ratings = _with_large_ids_marked(ratings)
     by_user, by_item = (_Side(ratings, *keys, n_blocks, settings) for keys in (PAIR, PAIR[::-1]))
     try:
-        rounds, from_users = RollingTable(), by_user.send(users)
+        rounds, from_users = RollingTable(), by_user.start(settings)
         for _ in range(settings.iterations):
             items = rounds.store(by_item.solve(from_users))
             from_users = by_user.answer(by_item.send(items))
@@ -112,12 +111,12 @@ def with_popularity(factors: Factors, preferences: DataFrame, weight: float) ->
     )
 
 
-def _random_vectors(ratings: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+def _random_vectors(ids: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
     """For each id a vector of about unit length."""
     scale = (3 / settings.rank) ** 0.5 / 2**63
     draws = (F.xxhash64(key, F.lit(settings.seed), F.lit(n)) for n in range(settings.rank))
     vector = F.array(*(draw * scale for draw in draws))
-    return ratings.select(key).distinct().withColumn("factors", vector)
+    return ids.withColumn("factors", vector)
 
 
 def _with_large_ids_marked(ratings: DataFrame) -> DataFrame:
@@ -161,15 +160,14 @@ class _Side:
         # Spark relies on the partitioning of a cache only once that is filled.
         self.blocks.count()
 
+    def start(self, settings: FactorSettings) -> DataFrame:
+        """``send`` for random vectors, which are drawn where their block lies."""
+        ids = self.blocks.select("block", F.explode_outer("ids").alias(self._key))
+        return self._parcels(_random_vectors(ids, self._key, settings))
+
     def send(self, vectors: DataFrame) -> DataFrame:
         """The parcels that tell the other side of these vectors, one for every id of this side."""
-        key, n_blocks = self._key, self._n_blocks
-
-        def step(block: RatingBlock, rows: pa.Table) -> pa.Table:
-            matrix = pc.list_flatten(rows.sort_by(key)["factors"]).to_numpy()
-            return block.parcels(matrix.reshape(len(rows), -1), n_blocks)
-
-        return self._apply(vectors.withColumn("block", self._block(key)), step, PARCEL_SCHEMA)
+        return self._parcels(self._dealt(vectors.withColumn("block", self._block(self._key))))
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """The vectors of this side that best explain the ratings, given the other's parcels."""
@@ -181,7 +179,8 @@ class _Side:
             lists = pa.ListArray.from_arrays(offsets, vectors.ravel())
             return pa.table({key: block.ids, "factors": lists})
 
-        return self._apply(parcels, step, f"{key} {self._id_type}, factors array<double>")
+        schema = f"{key} {self._id_type}, factors array<double>"
+        return self._apply(self._dealt(parcels), step, schema)
 
     def answer(self, parcels: DataFrame) -> DataFrame:
         """``solve`` and ``send`` in one task."""
@@ -190,7 +189,16 @@ class _Side:
         def step(block: RatingBlock, rows: pa.Table) -> pa.Table:
             return block.parcels(block.best_response(rows), n_blocks)
 
-        return self._apply(parcels, step, PARCEL_SCHEMA)
+        return self._apply(self._dealt(parcels), step, PARCEL_SCHEMA)
+
+    def _parcels(self, vectors: DataFrame) -> DataFrame:
+        key, n_blocks = self._key, self._n_blocks
+
+        def step(block: RatingBlock, rows: pa.Table) -> pa.Table:
+            matrix = pc.list_flatten(rows.sort_by(key)["factors"]).to_numpy()
+            return block.parcels(matrix.reshape(len(rows), -1), n_blocks)
+
+        return self._apply(vectors, step, PARCEL_SCHEMA)
 
     def _apply(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
         equations = self._equations
@@ -200,7 +208,7 @@ class _Side:
 
         # The rows may descend from the blocks; new column identities keep them apart.
         blocks = self.blocks.toDF(*self.blocks.columns).groupBy("block")
-        return blocks.cogroup(self._dealt(rows).groupBy("block")).applyInArrow(run, schema)
+        return blocks.cogroup(rows.groupBy("block")).applyInArrow(run, schema)
 
     def _block(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self._n_blocks)).cast("int")

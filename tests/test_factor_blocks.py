@@ -35,3 +35,13 @@ def test_the_number_of_blocks_changes_no_factor(skewed, monkeypatch):
         return np.array([row[1] for side in (model.users, model.items) for row in tuples(side)])
 
     assert fitted(7, part_size=14) == pytest.approx(fitted(1, part_size=1000), abs=1e-9)
+
+
+def test_starting_vectors_are_not_shuffled(skewed, capsys):
+    settings = FactorSettings(3, 1, 0.1)
+    users = factors._Side(factors._with_large_ids_marked(skewed), "user_id", "item_id", 3, settings)
+    users.start(settings).explain()
+    users.blocks.unpersist()
+    plan = capsys.readouterr().out
+    above_the_draw = plan[: plan.index("Generate ")].splitlines()[-4:]
+    assert not any("Exchange" in line for line in above_the_draw)
