@@ -37,6 +37,11 @@ class Equations:
     confidence: float | None
     max_vectors: int
 
+    @property
+    def sent_cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The part of a system that travels: half of its symmetric matrix, and the row below."""
+        return np.tril_indices(self.rank + 1, m=self.rank)
+
     def systems(self, owners, ratings, places, vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Some of the sorted ``owners`` at a time, with the systems of their ratings."""
         weights, targets = np.ones(len(ratings)), ratings
@@ -92,22 +97,22 @@ class RatingBlock:
 
     def parcels(self, vectors: np.ndarray, n_blocks: int) -> pa.Table:
         """What each block of the other side needs to know about this block's ``vectors``."""
-        rank = self._equations.rank
+        rows, columns = self._equations.sent_cells
         is_summed = self._is_frequent(self._other) | (self._kind == ONLY_HERE)
         at = np.flatnonzero(is_summed)
         at = at[np.argsort(self._other[at], kind="stable")]
         firsts = at[opens_run(self._other[at])]
-        summed, sums = self._other[firsts], np.empty((len(firsts), rank + 1, rank))
+        summed, sums = self._other[firsts], np.empty((len(firsts), len(rows)))
         observed = self._other[at], self._rating[at], self._own[at]
         for owners, systems in self._equations.systems(*observed, vectors):
-            sums[np.searchsorted(summed, owners)] = systems
+            sums[np.searchsorted(summed, owners)] = systems[:, rows, columns]
 
         blocks, own = self._other_block[~is_summed], self._own[~is_summed]
         copies = np.flatnonzero(opens_run(own) | opens_run(blocks))
         copies = copies[np.argsort(blocks[copies], kind="stable")]
 
-        def by_block(rows: np.ndarray, blocks: np.ndarray) -> list[np.ndarray]:
-            return np.split(rows, np.searchsorted(blocks, np.arange(1, n_blocks)))
+        def by_block(values: np.ndarray, blocks: np.ndarray) -> list[np.ndarray]:
+            return np.split(values, np.searchsorted(blocks, np.arange(1, n_blocks)))
 
         sent = by_block(own[copies], blocks[copies])
         return pa.table(
@@ -140,8 +145,10 @@ class RatingBlock:
         firsts = np.flatnonzero(is_summed)[opens_run(parts[is_summed])]
         firsts = firsts[np.argsort(self._other_block[firsts], kind="stable")]
         large, slots = np.unique(self._own[firsts], return_inverse=True)
+        rows, columns = self._equations.sent_cells
         sums = np.zeros((len(large), rank + 1, rank))
-        np.add.at(sums, slots, received("systems", rank + 1, rank))
+        np.add.at(sums, (slots[:, None], rows, columns), received("systems", len(rows)))
+        sums[:, :rank] += np.tril(sums[:, :rank], -1).mT
 
         at = ~is_summed
         places = np.cumsum(np.bincount(self._other[at]) > 0)[self._other[at]] - 1

@@ -143,8 +143,8 @@ class _Side:
         self, ratings: DataFrame, key: str, other_key: str, n_blocks: int, settings: FactorSettings
     ):
         self._key, self._id_type, self._n_blocks = key, dict(ratings.dtypes)[key], n_blocks
-        # A system is as large as rank + 1 vectors, about half of which are sent for others anyway.
-        max_vectors = min(2 * (settings.rank + 1), PART_SIZE // n_blocks)
+        # A system travels as (rank + 3) / 2 vectors, and about half of all vectors go anyway.
+        max_vectors = min(settings.rank + 3, PART_SIZE // n_blocks)
         self._equations = Equations(
             settings.rank, settings.regularization, settings.confidence, max_vectors
         )

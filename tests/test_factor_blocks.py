@@ -45,3 +45,10 @@ def test_starting_vectors_are_not_shuffled(skewed, capsys):
     plan = capsys.readouterr().out
     above_the_draw = plan[: plan.index("Generate ")].splitlines()[-4:]
     assert not any("Exchange" in line for line in above_the_draw)
+
+
+def test_a_popular_item_gets_half_of_a_symmetric_system():
+    parcel, vectors = parcel_of_five_users(max_vectors=4), np.arange(15.0).reshape(5, 3)
+    half = (vectors.T @ vectors + 0.5 * np.eye(3))[np.tril_indices(3)]
+    assert np.frombuffer(parcel["systems"]) == pytest.approx([*half, *2 * vectors.sum(axis=0)] * 4)
+    assert parcel["vectors"] == b""
