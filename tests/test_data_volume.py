@@ -6,9 +6,14 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from alsoliked import joins
+from alsoliked.operators.similarity import item_similarities
+from alsoliked.plans import similarity_table
 from alsoliked.plans.neighbor_model import NeighborModel
 from alsoliked.plans.options import Options
+from alsoliked.plans.rating_table import current_ratings
 from alsoliked.sources.scratch import application_folder, materialize
+from tests.support import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +29,23 @@ def test_training_leaves_only_the_compressed_model(spark, ratings, store):
     footers = [pq.read_metadata(urlparse(name).path) for name in model.neighbors.inputFiles()]
     codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
     assert codecs == {"ZSTD"}
+
+
+def test_a_large_refresh_joins_the_stored_pairs_once(ratings, store, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    events = ratings.where("hash(user_id, item_id) % 5 = 0").selectExpr(
+        "xxhash64(user_id, item_id) AS event_id",
+        "user_id",
+        "item_id + 1 AS item_id",
+        "rating",
+        "timestamp_seconds(1) AS rated_at",
+        "user_id % 2 = 0 AS withdrawn",
+    )
+    with store.transaction() as tables:
+        similarity_table.build_similarity_table(tables, ratings)
+        picked, pick = [], tables.pick
+        tables.pick = lambda name, wanted: picked.append(name) or pick(name, wanted)
+        similarity_table.refresh_similarity_table(tables, events)
+    fresh = item_similarities(current_ratings(tables), "cosine_corated")
+    assert_same_table(similarity_table.stored_similarities(tables).toArrow(), fresh.toArrow())
+    assert similarity_table.SIMILARITIES not in picked
