@@ -73,7 +73,11 @@ def _last_useful_shelf(items: DataFrame) -> Column:
 
 
 def _search_shelves(visits: DataFrame, items: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best unseen items of each visited shelf, for parties of users at a time."""
+    """The ``n`` best unseen items of each visited shelf, for parties of users at a time.
+
+    Where a visit has a score ``to_beat``, worse items are dropped before they are shuffled.
+    """
+    bounds = [name for name in visits.columns if name == "to_beat"]
 
     def best_on_shelf(users: pa.Table, shelves: pa.Table) -> pa.Table:
         def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -84,6 +88,8 @@ def _search_shelves(visits: DataFrame, items: DataFrame, seen: DataFrame, n: int
         scores = matrix(users["factors"]) @ matrix(pc.struct_field(entries, "factors")).T
         seen_columns = pc.index_in(pc.list_flatten(users["seen"]), item_ids.combine_chunks())
         scores[pc.list_parent_indices(users["seen"]).to_numpy(), seen_columns.to_numpy()] = -np.inf
+        if bounds:
+            scores[scores < users["to_beat"].fill_null(-np.inf).to_numpy()[:, None]] = -np.inf
 
         width = min(n, len(item_ids))
         best = np.argpartition(scores, -width, axis=1)[:, -width:]
@@ -97,7 +103,8 @@ def _search_shelves(visits: DataFrame, items: DataFrame, seen: DataFrame, n: int
     entries = F.sort_array(F.collect_list(F.struct("item_id", "factors"))).alias("entries")
     calls = visits.select(*call).distinct().repartition(n_tasks, *call)
     shelves = lookup(calls, items.groupBy("shelf").agg(entries), "shelf")
-    visitors = visits.select("user_id", "factors", *call).join(seen, ["user_id", "shelf"], "left")
+    visitors = visits.select("user_id", "factors", *bounds, *call)
+    visitors = visitors.join(seen, ["user_id", "shelf"], "left")
     # Both sides descend from the visits; new column identities keep Spark from confusing them.
     left, right = (
         side.repartition(n_tasks, *call).toDF(*side.columns).groupBy(*call)

@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from alsoliked.learning import factors
+from alsoliked.learning import factors, retrieval
 from alsoliked.learning.factor_blocks import ON_BOTH_SIDES, Equations, RatingBlock, pack_block
 from alsoliked.learning.factors import FactorSettings, fit_factors
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def parcel_of_five_users(max_vectors):
@@ -52,3 +52,16 @@ def test_a_popular_item_gets_half_of_a_symmetric_system():
     half = (vectors.T @ vectors + 0.5 * np.eye(3))[np.tril_indices(3)]
     assert np.frombuffer(parcel["systems"]) == pytest.approx([*half, *2 * vectors.sum(axis=0)] * 4)
     assert parcel["vectors"] == b""
+
+
+def test_a_later_shelf_yields_only_items_that_can_enter_the_list(spark):
+    visits = frame(
+        spark,
+        [(1, [1.0], 2.0, 1, 0), (2, [1.0], None, 1, 0)],
+        "user_id bigint, factors array<double>, to_beat double, shelf bigint, party bigint",
+    )
+    shelved = [(item, [float(item)], 1) for item in (1, 2, 3)]
+    items = frame(spark, shelved, "item_id bigint, factors array<double>, shelf bigint")
+    seen = frame(spark, [(2, 1, [3])], "user_id bigint, shelf bigint, seen array<bigint>")
+    found = tuples(retrieval._search_shelves(visits, items, seen, 3), "user_id", "item_id")
+    assert found == [(1, 2), (1, 3), (2, 1), (2, 2)]
