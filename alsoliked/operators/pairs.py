@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,9 @@ _LOOKUP_COST = 3
 # From a dominant user's cells and everybody else's, that user's co-ratings that must be formed.
 Shortlist = Callable[[DataFrame, SizedGroups], Stripes]
 
+# From arrays of pair statistics and of one user's ratings of item_b, votes on item_a and weights.
+Vote = Callable[[SimpleNamespace, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 class CoRatings:
     """A rating matrix, stored in the form in which its ratings are paired up.
@@ -126,6 +130,49 @@ class CoRatings:
 
         return _pairs_in_grid(ratings, self.histories.n_terms, summed, schema)
 
+    def votes(self, asked: DataFrame, statistics: Sequence[str], vote: Vote) -> DataFrame:
+        """Let a user's items vote on distinct ``user_id, item_id``, in the task that sums a pair.
+
+        Returns the sums ``votes`` and ``weight``, and as ``evidence`` the number of votes with a
+        positive weight, for the rows that have any. It is meant for a matrix that ``suits_arrays``.
+        """
+        questions = asked.selectExpr("user_id", "item_id AS item", "true AS asks").dropna()
+        ratings = self._complete_cells().unionByName(questions, allowMissingColumns=True)
+        ratings = ratings.fillna(False, "asks").fillna(0, ["rating", *self.totals])
+        totals = self.totals
+
+        def one_way(a: Group, b: Group) -> Iterator[dict]:
+            is_asked = np.bincount(a.items, a.values["asks"]) > 0
+            for cells in co_rating_cells(a, b, is_asked[a.items], ~b.values["asks"]):
+                asks = cells.terms("asks_a")
+                at, askers = cells.of_terms(asks)
+                found = _statistics(cells, statistics, ~asks)
+                pair = SimpleNamespace(**{name: value[at] for name, value in found.items()})
+                votes, weights = vote(pair, cells.terms("rating_b")[asks])
+                counts = (weights > 0) & ((cells.row[at] != cells.column[at]) | (a is not b))
+                askers, slots = np.unique(askers[counts], return_inverse=True)
+                yield {
+                    "user_id": a.users.take(askers).combine_chunks(),
+                    "item_id": a.ids.take(a.items[askers]),
+                    "votes": np.bincount(slots, votes[counts]),
+                    "weight": np.bincount(slots, weights[counts]),
+                    "evidence": np.bincount(slots),
+                }
+
+        def reduce(a: Group, b: Group) -> Iterator[dict]:
+            for own, other in [(a, a)] if a is b else [(a, b), (b, a)]:
+                rated = ~own.values["asks"]
+                for name in totals:
+                    of_item = np.zeros(len(own.ids))
+                    of_item[own.items[rated]] = own.values[name][rated]
+                    own.values[name] = of_item[own.items]
+                yield from one_way(own, other)
+
+        sums = {"votes": F.lit(0.0), "weight": F.lit(0.0), "evidence": F.lit(0).cast("bigint")}
+        schema = ratings.selectExpr("user_id", "item AS item_id").withColumns(sums).schema
+        parts = meet_groups(ratings, self.histories.n_terms, reduce, schema)
+        return parts.groupBy("user_id", "item_id").agg(*(F.sum(name).alias(name) for name in sums))
+
     def rows(
         self,
         finish: Reducer,

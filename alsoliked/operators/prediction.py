@@ -5,7 +5,9 @@ Each predictor takes distinct ``pairs`` and returns them all, other columns incl
 """
 
 from collections.abc import Sequence
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,9 @@ def predict_slope_one(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     by their number of common users.
     """
     co_ratings, asked, predictions = CoRatings(ratings, totals=()), pairs.select(*PAIR), []
+    if co_ratings.suits_arrays:
+        votes = co_ratings.votes(asked, ["support", "sum_x", "sum_y"], _slope_one_vote)
+        return _mean_votes(pairs, votes)
     if co_ratings.dominant_user is not None:
         is_dominant = F.col("user_id") == co_ratings.dominant_user
         own, others = ratings.where(is_dominant), ratings.where(~is_dominant)
@@ -122,6 +127,14 @@ def _slope_one_by_item(asked: DataFrame, history: DataFrame, others: DataFrame)
     return asked.join(by_all.agg(prediction, F.max("evidence").alias("evidence")), "item_id")
 
 
+def _slope_one_vote(pair: SimpleNamespace, rating: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pair.support * rating + (pair.sum_x - pair.sum_y), pair.support
+
+
+def _mean_votes(pairs: DataFrame, votes: DataFrame) -> DataFrame:
+    return _answered(pairs, votes.selectExpr(*PAIR, "votes / weight AS prediction", "evidence"))
+
+
 def _summed(terms: DataFrame, prediction: Column, within: Sequence[str] = ()) -> DataFrame:
     return terms.groupBy(*within, *PAIR).agg(
         prediction.alias("prediction"), F.count("*").alias("evidence")

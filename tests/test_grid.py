@@ -3,7 +3,7 @@
 import pytest
 
 from alsoliked import joins
-from alsoliked.operators import grid, pairs, products
+from alsoliked.operators import grid, pairs, prediction, products
 from alsoliked.plans import similarity_table
 from alsoliked.sources.scratch import materialize, scratch_path
 from alsoliked.sources.store import TableStore
@@ -48,3 +48,15 @@ def test_a_large_erasure_is_recounted(spark, ratings, assert_same_in_grid):
             return report, tables.read(similarity_table.SIMILARITIES)
 
     assert_same_in_grid(erased)
+
+
+@pytest.fixture(scope="module")
+def asked(spark, ratings):
+    """Pairs that are rated, unrated, unknown and incomplete."""
+    known = ratings.selectExpr("user_id", "explode(array(item_id, item_id + 1)) AS item_id")
+    odd = frame(spark, [(-5, 1), (1, -5), (None, 1), (1, None)], "user_id bigint, item_id bigint")
+    return materialize(known.union(odd).distinct())
+
+
+def test_slope_one_votes_where_pairs_are_summed(ratings, asked, assert_same_in_grid):
+    assert_same_in_grid(lambda: [prediction.predict_slope_one(asked, ratings)])
