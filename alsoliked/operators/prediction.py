@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alsoliked.functions.measures import ARRAY_FORMULAS, cosine
 from alsoliked.functions.scores import weighted_mean
 from alsoliked.operators.groups import group_sizes, lookup, union_all
 from alsoliked.operators.pairs import CoRatings
@@ -18,6 +19,7 @@ from alsoliked.operators.prepare import PAIR, center_ratings, mean_ratings
 from alsoliked.operators.products import tiled_join
 from alsoliked.operators.similarity import EDGE, item_similarities, similarity_edges
 from alsoliked.sources.scratch import materialize
+from alsoliked.validation import require_positive
 
 # Up to this many pairs, trying each against a rated item is too cheap to count the alternative.
 FEW_PAIRS = 200
@@ -64,10 +66,22 @@ def predict_mean_centered(pairs: DataFrame, ratings: DataFrame, min_support: int
     Negative correlations count too. Without evidence the prediction is the item's mean, which is
     null for an item that nobody rated.
     """
+    require_positive(min_support=min_support)
     deviations = materialize(center_ratings(ratings, "item_id"))
-    correlations = item_similarities(deviations, "cosine", min_support=min_support)
-    usable = materialize(correlations.where(F.abs("similarity") >= _MIN_CORRELATION))
-    shifts = predict_ratings(pairs, deviations, similarity_edges(usable))
+    co_ratings = CoRatings(deviations, ["squares"])
+
+    def vote(pair: SimpleNamespace, deviation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        similarity = ARRAY_FORMULAS[cosine](pair)
+        is_usable = (pair.support >= min_support) & (abs(similarity) >= _MIN_CORRELATION)
+        return similarity * deviation, abs(similarity) * is_usable
+
+    if co_ratings.suits_arrays:
+        statistics = ["support", "sum_xy", "squares_a", "squares_b"]
+        shifts = _mean_votes(pairs, co_ratings.votes(pairs, statistics, vote))
+    else:
+        correlations = item_similarities(deviations, "cosine", min_support=min_support)
+        usable = materialize(correlations.where(F.abs("similarity") >= _MIN_CORRELATION))
+        shifts = predict_ratings(pairs, deviations, similarity_edges(usable))
     with_means = lookup(shifts, mean_ratings(ratings, "item_id", "_mean"), "item_id", "left")
     prediction = F.col("_mean") + F.coalesce("prediction", F.lit(0.0))
     return with_means.withColumn("prediction", prediction).select(*shifts.columns)

@@ -60,3 +60,7 @@ def asked(spark, ratings):
 
 def test_slope_one_votes_where_pairs_are_summed(ratings, asked, assert_same_in_grid):
     assert_same_in_grid(lambda: [prediction.predict_slope_one(asked, ratings)])
+
+
+def test_deviations_vote_where_pairs_are_summed(ratings, asked, assert_same_in_grid):
+    assert_same_in_grid(lambda: [prediction.predict_mean_centered(asked, ratings)])
