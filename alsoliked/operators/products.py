@@ -183,10 +183,11 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     """
     sides = left.selectExpr(on, "1 AS _left", "0 AS _right").union(right.selectExpr(on, "0", "1"))
     sizes = sides.groupBy(on).sum("_left", "_right").toDF(on, "_left", "_right")
-    n_terms, n_rows, largest_group, n_left_keys, matched_share = sizes.selectExpr(
+    is_large = f"greatest(_left, _right) > {TILE_SIZE}"
+    n_terms, n_rows, n_large, n_left_keys, matched_share = sizes.selectExpr(
         "zeroifnull(sum(double(_left) * _right))",
         "zeroifnull(sum(_left + _right))",
-        "zeroifnull(max(greatest(_left, _right)))",
+        f"count_if({is_large})",
         "count_if(_left > 0)",
         "coalesce(try_divide(sum(if(_left > 0, _right, 0)), sum(_right)), 1)",
     ).first()
@@ -195,8 +196,8 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
 
     packed = [right_id, *right.drop(on, right_id).columns]
     sides = (left, right, [on])
-    if largest_group > TILE_SIZE:
-        large = sizes.where(f"greatest(_left, _right) > {TILE_SIZE}")
+    if n_large:
+        large = as_join_side(materialize(sizes.where(is_large)), n_large)
         sized = (lookup(side, large, on, "left") for side in (left, right))
         sides = _tiled(*sized, on, left_id, right_id)
     return _packed_join(*sides, left.columns, packed, n_terms, n_rows)

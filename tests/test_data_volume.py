@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from alsoliked import joins
+from alsoliked.operators import products
 from alsoliked.operators.similarity import item_similarities
 from alsoliked.plans import similarity_table
 from alsoliked.plans.neighbor_model import NeighborModel
 from alsoliked.plans.options import Options
 from alsoliked.plans.rating_table import current_ratings
 from alsoliked.sources.scratch import application_folder, materialize
-from tests.support import assert_same_table
+from tests.support import assert_same_table, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,13 @@ def test_a_large_refresh_joins_the_stored_pairs_once(ratings, store, monkeypatch
     fresh = item_similarities(current_ratings(tables), "cosine_corated")
     assert_same_table(similarity_table.stored_similarities(tables).toArrow(), fresh.toArrow())
     assert similarity_table.SIMILARITIES not in picked
+
+
+def test_large_groups_are_found_without_shuffling_the_sides(ratings, monkeypatch, configured):
+    monkeypatch.setattr(products, "TILE_SIZE", 4)
+    left, right = (products.as_side(ratings, "item_id", side) for side in "ab")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        striped = products.stripes(left, right, "item_id", "user_id_a", "user_id_b")
+        assert "SortMergeJoin" not in "".join(
+            line for line in executed_plan(striped.rows).splitlines() if "LeftOuter" in line
+        )
