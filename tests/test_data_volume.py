@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from alsoliked import joins
-from alsoliked.operators import products, sampling
+from alsoliked.operators import prediction, products, sampling
 from alsoliked.operators.metrics import neighbor_overlap
-from alsoliked.operators.similarity import item_similarities
-from alsoliked.plans import similarity_table
+from alsoliked.operators.similarity import item_similarities, nearest_neighbors
+from alsoliked.plans import experiments, similarity_table
 from alsoliked.plans.neighbor_model import NeighborModel
 from alsoliked.plans.options import Options
 from alsoliked.plans.rating_table import current_ratings
@@ -84,3 +84,15 @@ def test_neighbor_lists_are_compared_without_a_join(spark):
     overlap = neighbor_overlap(full, sampled)
     assert tuples(overlap) == [(1, 2, 3, 1, 0.5), (2, 1, 0, 0, 0.0)]
     assert "Join" not in executed_plan(overlap)
+
+
+def test_list_lengths_share_their_edges(ratings, monkeypatch):
+    n_edges, neighbor_terms = [], prediction.neighbor_terms
+
+    def recorded(pairs, history, neighbors):
+        n_edges.append(neighbors.count())
+        return neighbor_terms(pairs, history, neighbors)
+
+    monkeypatch.setattr(prediction, "neighbor_terms", recorded)
+    assert experiments.tune_neighborhood(ratings, ratings, "tanimoto", (2, 5), (1,)).count() == 2
+    assert n_edges == [nearest_neighbors(ratings, "tanimoto", 5).count()]
