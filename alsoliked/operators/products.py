@@ -47,7 +47,7 @@ MIN_DOMINANT_SIZE = 4_000
 # At most this many large groups can be set aside together. All others are paired up in tiles.
 _MAX_LARGE_GROUPS = 8
 
-# If less of the right side has a partner, as when few users are scored, the rest is not shuffled.
+# If less of one side has a partner, as when few users are scored, the rest is not shuffled.
 _MAX_MATCHED_SHARE_TO_FILTER = 0.5
 
 # The terms that are worth starting a task for, that one can sum in memory, and that one can pack.
@@ -184,15 +184,23 @@ def stripes(left: DataFrame, right: DataFrame, on: str, left_id: str, right_id:
     sides = left.selectExpr(on, "1 AS _left", "0 AS _right").union(right.selectExpr(on, "0", "1"))
     sizes = sides.groupBy(on).sum("_left", "_right").toDF(on, "_left", "_right")
     is_large = f"greatest(_left, _right) > {TILE_SIZE}"
-    n_terms, n_rows, n_large, n_left_keys, matched_share = sizes.selectExpr(
+    n_terms, n_rows, n_large, *matches = sizes.selectExpr(
         "zeroifnull(sum(double(_left) * _right))",
         "zeroifnull(sum(_left + _right))",
         f"count_if({is_large})",
         "count_if(_left > 0)",
         "coalesce(try_divide(sum(if(_left > 0, _right, 0)), sum(_right)), 1)",
+        "count_if(_right > 0)",
+        "coalesce(try_divide(sum(if(_right > 0, _left, 0)), sum(_left)), 1)",
     ).first()
-    if matched_share < _MAX_MATCHED_SHARE_TO_FILTER and n_left_keys <= MAX_BROADCAST_ROWS:
-        right = right.join(F.broadcast(left.select(on).distinct()), on, "left_semi")
+
+    def matched(side: DataFrame, other: DataFrame, n_other_keys: int, share: float) -> DataFrame:
+        if share >= _MAX_MATCHED_SHARE_TO_FILTER or n_other_keys > MAX_BROADCAST_ROWS:
+            return side
+        keys = F.broadcast(other.select(on).distinct())
+        return side.join(keys, on, "left_semi").select(*side.columns)
+
+    right, left = matched(right, left, *matches[:2]), matched(left, right, *matches[2:])
 
     packed = [right_id, *right.drop(on, right_id).columns]
     sides = (left, right, [on])

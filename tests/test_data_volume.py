@@ -96,3 +96,10 @@ def test_list_lengths_share_their_edges(ratings, monkeypatch):
     monkeypatch.setattr(prediction, "neighbor_terms", recorded)
     assert experiments.tune_neighborhood(ratings, ratings, "tanimoto", (2, 5), (1,)).count() == 2
     assert n_edges == [nearest_neighbors(ratings, "tanimoto", 5).count()]
+
+
+def test_histories_without_a_question_are_not_shuffled(ratings, monkeypatch):
+    asked = ratings.where("user_id = 3").selectExpr("user_id", "item_id AS neighbor_id")
+    monkeypatch.setattr(products, "_packed_join", lambda left, *_: left)
+    shuffled = products.stripes(ratings, asked, "user_id", "item_id", "neighbor_id")
+    assert shuffled.count() == asked.count() > 0
