@@ -29,6 +29,9 @@ TERMS_PER_STEP = 1 << 16
 # Marks the first entry of each tile in a parcel.
 _OPENS = "_opens"
 
+# Stands in for the integer ids of a parcel's right side.
+_GAPS = "_gaps"
+
 
 class Cells:
     """The terms of some whole output rows, by ``row`` and then ``column``.
@@ -168,6 +171,9 @@ def _parcels(
     )
     sizes = pc.list_value_length(tiles[right_names[0]]).to_numpy()
     starts = np.cumsum(sizes) - sizes
+    as_gaps = pa.types.is_integer(right[0].type) and not right[0].null_count
+    if as_gaps:
+        right = right.take(np.lexsort((right[0].to_numpy(), np.repeat(starts, sizes))))
     tile_of = np.repeat(np.arange(len(tiles)), pc.list_value_length(tiles["_block"]).to_numpy())
     block_of = pc.list_flatten(tiles["_block"]).to_numpy()
     is_skipped = pc.is_in(left[0], pa.array(skipped, left[0].type)).to_numpy()
@@ -180,10 +186,23 @@ def _parcels(
         met = tile_of[members[opens]]
         entries = ranges(starts[met], sizes[met])
         own = _packed(left.take(members), opens)
-        partners = _packed(right.take(entries), entries == np.repeat(starts[met], sizes[met]))
+        partners = _to_gaps(right.take(entries)) if as_gaps else right.take(entries)
+        partners = _packed(partners, entries == np.repeat(starts[met], sizes[met]))
         yield pa.record_batch({"block": np.int32([block]), "a": [own], "b": [partners]})
 
 
+def _to_gaps(side: pa.Table) -> pa.Table:
+    """Replace ids by their differences, which are small within a sorted tile, sign bit last."""
+    ids = side[0].to_numpy()
+    gaps = np.diff(ids, prepend=ids.dtype.type(0))
+    return side.set_column(0, _GAPS, pa.array((gaps << 1) ^ (gaps >> (8 * gaps.itemsize - 1))))
+
+
+def _from_gaps(coded: np.ndarray) -> np.ndarray:
+    gaps = ((coded >> 1) & np.iinfo(coded.dtype).max) ^ -(coded & 1)
+    return np.cumsum(gaps, dtype=coded.dtype)
+
+
 def _packed(side: pa.Table, opens: np.ndarray) -> bytes:
     ids, *values = side.column_names
     sink = pa.BufferOutputStream()
@@ -203,8 +222,13 @@ def _unpacked(parcels: pa.ChunkedArray, key: str, names: Sequence[str]) -> tuple
     """One side's sorted distinct ids, each entry's number among them, values and tile openings."""
     files = [pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels]
 
+    def column(file: pq.ParquetFile, name: str) -> pa.Table:
+        if name == key and _GAPS in file.schema.names:
+            return pa.table({key: _from_gaps(file.read([_GAPS], use_threads=False)[0].to_numpy())})
+        return file.read([name], use_threads=False)
+
     def read(name: str) -> pa.ChunkedArray:
-        return pa.concat_tables(file.read([name], use_threads=False) for file in files)[0]
+        return pa.concat_tables(column(file, name) for file in files)[0]
 
     coded = pc.dictionary_encode(read(key), null_encoding="encode")
     ids = coded.chunks[-1].dictionary

@@ -3,11 +3,13 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from alsoliked import joins
-from alsoliked.operators import prediction, products, sampling
+from alsoliked.operators import blocks, prediction, products, sampling
 from alsoliked.operators.metrics import neighbor_overlap
 from alsoliked.operators.similarity import item_similarities, nearest_neighbors
 from alsoliked.plans import experiments, similarity_table
@@ -103,3 +105,12 @@ def test_histories_without_a_question_are_not_shuffled(ratings, monkeypatch):
     monkeypatch.setattr(products, "_packed_join", lambda left, *_: left)
     shuffled = products.stripes(ratings, asked, "user_id", "item_id", "neighbor_id")
     assert shuffled.count() == asked.count() > 0
+
+
+def test_a_parcel_holds_a_history_in_less_than_two_bytes_per_id():
+    ids = [2**63 - 1, -(2**63), *np.random.default_rng(1).choice(2**20, 4000, False).tolist()]
+    tile = pa.table({"row": [[1]], "_block": [[0]], "id": [ids]})
+    parcels = pa.Table.from_batches(blocks._parcels(tile, ["row"], ["id"], 1, []))["b"]
+    distinct, numbers, *_ = blocks._unpacked(parcels, "id", [])
+    assert sorted(distinct.take(numbers).to_pylist()) == sorted(ids)
+    assert parcels.nbytes < 2 * len(ids)
