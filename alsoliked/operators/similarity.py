@@ -221,6 +221,9 @@ def _co_ratings(ratings: DataFrame, measure: Measure, items: DataFrame | None =
     if measure.center_on is not None:
         ratings = materialize(center_ratings(ratings, measure.center_on))
     inputs = measure.inputs()
+    if inputs <= _COUNTS:
+        # Unused values would be shuffled along, and a single extreme one would rule out blocks.
+        ratings = ratings.withColumn("rating", F.lit(1.0))
     totals = [name for name in TOTALS if inputs & {f"{name}_a", f"{name}_b"}]
 
     def stored(cells: DataFrame) -> CoRatings:
@@ -240,10 +243,7 @@ def _lookalikes(co_ratings: CoRatings, measure: Measure, min_support: int) -> Lo
     has_simpler_way = len(large_users) == 1 and (measure.common_order or min_support > 1)
     if not large_users or has_simpler_way:
         return None
-    ratings = co_ratings.ratings
-    if measure.inputs() <= _COUNTS:
-        ratings = ratings.withColumn("rating", F.lit(1.0))
-    found = Lookalikes(ratings, large_users, co_ratings.totals)
+    found = Lookalikes(co_ratings.ratings, large_users, co_ratings.totals)
     return found if _PROFILE_COST * found.n_profiles**2 < co_ratings.histories.n_terms else None
 
 

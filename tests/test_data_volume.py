@@ -114,3 +114,13 @@ def test_a_parcel_holds_a_history_in_less_than_two_bytes_per_id():
     distinct, numbers, *_ = blocks._unpacked(parcels, "id", [])
     assert sorted(distinct.take(numbers).to_pylist()) == sorted(ids)
     assert parcels.nbytes < 2 * len(ids)
+
+
+def test_overlaps_are_counted_in_blocks_whatever_the_ratings(ratings, monkeypatch):
+    expected = nearest_neighbors(ratings, "tanimoto", 5).toArrow()
+    calls, reduce_blocks = [], products.reduce_blocks
+    monkeypatch.setattr(products, "MIN_TERMS_FOR_BLOCKS", 0)
+    monkeypatch.setattr(products, "reduce_blocks", lambda *a: calls.append(a) or reduce_blocks(*a))
+    extreme = ratings.selectExpr("user_id", "item_id", "rating * 1e200 AS rating")
+    assert_same_table(nearest_neighbors(extreme, "tanimoto", 5).toArrow(), expected)
+    assert calls
