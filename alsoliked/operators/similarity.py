@@ -23,7 +23,6 @@ from alsoliked.operators.pairs import (
     count_users,
 )
 from alsoliked.operators.prepare import center_ratings
-from alsoliked.operators.products import suits_blocks
 from alsoliked.operators.sampling import cap_history
 from alsoliked.operators.shortlist import shortlisted_pairs
 from alsoliked.sources.scratch import materialize
@@ -42,7 +41,7 @@ def item_similarities(
 ) -> DataFrame:
     """The similarity of every pair ``item_a < item_b`` with enough common users."""
     measure = resolve_measure(measure)
-    pairs = _co_ratings(ratings, measure).pairs(min_support)
+    pairs = _co_ratings(ratings, measure).pairs(min_support, measure.inputs())
     return filter_similarities(_measured(pairs, measure, count_users(ratings).scalar()), threshold)
 
 
@@ -100,7 +99,7 @@ def nearest_neighbors(
         )
     if min_support > 1:
         # Most pairs have one common user, so it pays to sum half the matrix and mirror the rest.
-        return pruned(both_directions(co_ratings.pairs(min_support)))
+        return pruned(both_directions(co_ratings.pairs(min_support, measure.inputs())))
     shortlist = partial(shortlisted_pairs, measure=measure, n_neighbors=n_neighbors)
     return co_ratings.rows(
         pruned, shortlist=shortlist if measure.common_order else None, keeps_little=True
@@ -179,9 +178,7 @@ def _neighbors_in_blocks(
 ) -> BlockReducer | None:
     """``prune_edges`` for a large, ordinary matrix, if all measures are known for arrays."""
     formulas = [(ARRAY_FORMULAS.get(measure.formula), support) for measure, support in variants]
-    is_ordinary = co_ratings.dominant_user is None and not co_ratings.has_extreme_ratings
-    is_known = all(formula for formula, _ in formulas)
-    if not (is_known and is_ordinary and suits_blocks(co_ratings.histories.n_terms)):
+    if not (co_ratings.suits_arrays and all(formula for formula, _ in formulas)):
         return None
     inputs = set().union(*(measure.inputs() for measure, _ in variants))
     totals, sums = inputs - set(MOMENTS), (inputs & set(MOMENTS)) - {"support"}

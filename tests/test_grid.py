@@ -4,6 +4,7 @@ import pytest
 
 from alsoliked import joins
 from alsoliked.operators import grid, pairs, prediction, products
+from alsoliked.operators.similarity import item_similarities
 from alsoliked.plans import similarity_table
 from alsoliked.sources.scratch import materialize, scratch_path
 from alsoliked.sources.store import TableStore
@@ -64,3 +65,7 @@ def test_slope_one_votes_where_pairs_are_summed(ratings, asked, assert_same_in_g
 
 def test_deviations_vote_where_pairs_are_summed(ratings, asked, assert_same_in_grid):
     assert_same_in_grid(lambda: [prediction.predict_mean_centered(asked, ratings)])
+
+
+def test_correlations_need_no_stripes(ratings, assert_same_in_grid):
+    assert_same_in_grid(lambda: [item_similarities(ratings, "pearson")])
